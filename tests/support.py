@@ -9,14 +9,17 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playmetrics.schemas import DAY_NAMES, INPUT_SCHEMAS, PLAY_FIELDS
+from playmetrics.sources.releases import Output
 
 HEADER = ",".join(PLAY_FIELDS)
 day = dt.date.fromisoformat
@@ -91,7 +94,9 @@ def add_files(folder: Path, **tables: Iterable[dict]) -> str:
     for name, records in tables.items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, records), files / f"part-{len(list(files.iterdir()))}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        pq.write_table(arrow_table(name, records), files / ".draft")
+        (files / ".draft").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
     return str(folder)
 
 
@@ -159,3 +164,21 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application."""
+
+
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Expect a job to die at the worst moment: the table's rows are written, but not yet published."""
+    publish = Output.publish
+
+    def stop(output: Output, path: str, **details) -> None:
+        if f"/{table_name}/" in path and output.current is not None:
+            raise Stopped(Stopped.__name__)
+        publish(output, path, **details)
+
+    with mock.patch.object(Output, "publish", stop), pytest.raises(Exception, match=Stopped.__name__):
+        yield
