@@ -76,6 +76,22 @@ def like_rate_pct(places: int | None = None, weight: str | None = None) -> Colum
     return rate_pct("is_liked", places, weight).alias("like_rate_pct")
 
 
+def flag_counts() -> dict[str, Column]:
+    """The counts behind the skip and like rates by name. Unlike the rates, they can be added up."""
+    counts = {
+        "streams": F.count("*"),
+        "skips": F.count_if("is_skipped"),
+        "skip_known": F.count("is_skipped"),
+        "likes": F.count_if("is_liked"),
+        "like_known": F.count("is_liked"),
+    }
+    return {name: count.alias(name) for name, count in counts.items()}
+
+
+def sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
 def money(amount: Column | str) -> Column:
     """An exact amount in the type of all revenue totals, 0 for null."""
     return or_zero(amount).cast(MONEY_TOTAL)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.operators.grouping import top_per_group
-from playmetrics.operators.joins import lookup
+from playmetrics.operators.joins import Lookups, lookup
 from playmetrics.session import materialize
 
 SHELF_SIZE = 1000
@@ -50,13 +50,13 @@ def _unheard_on_shelves(visits: DataFrame, heard: DataFrame, placed: DataFrame,
 
 def _from_taste_charts(heard: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
     """Each user's picks from the one shelf that holds the tracks most heard by their taste group."""
-    visits = tastes.withColumnRenamed("taste", "shelf")
-    grouped = lookup(heard, visits.select("user_id", "shelf"), "user_id", "inner")
+    visits, lookups = tastes.withColumnRenamed("taste", "shelf"), Lookups(heard)
+    grouped = lookups.join(heard, visits.select("user_id", "shelf"), "user_id", "inner")
     popularity = grouped.groupBy("shelf", "track_id").count()
     charts = materialize(top_per_group(popularity, ["shelf"], [F.desc("count"), "track_id"], SHELF_SIZE, "position"))
     charted_in = charts.groupBy("track_id").agg(F.collect_list("shelf").alias("charted_in"))
-    on_own_chart = lookup(grouped, charted_in, "track_id", "inner").where(F.array_contains("charted_in", F.col("shelf")))
-    return _unheard_on_shelves(visits, on_own_chart, charts, k)
+    charted = lookups.join(grouped, charted_in, "track_id", "inner")
+    return _unheard_on_shelves(visits, charted.where(F.array_contains("charted_in", F.col("shelf"))), charts, k)
 
 
 def _by_popularity(heard: DataFrame) -> DataFrame:
@@ -74,8 +74,9 @@ def _from_whole_catalog(heard: DataFrame, users: DataFrame, k: int) -> DataFrame
     placed = materialize(_by_popularity(heard).withColumn("shelf", F.floor(F.col("position") / SHELF_SIZE)))
     last_shelf = F.floor((F.col("tracks_heard") + k - 1) / SHELF_SIZE)
     visits = users.select("user_id", F.explode(F.sequence(F.lit(0), last_shelf)).alias("shelf"))
-    theirs = lookup(heard, users.select("user_id"), "user_id", "left_semi")
-    return _unheard_on_shelves(visits, lookup(theirs, placed, "track_id", "inner"), placed, k)
+    lookups = Lookups(heard)
+    theirs = lookups.join(heard, users.select("user_id"), "user_id", "left_semi")
+    return _unheard_on_shelves(visits, lookups.join(theirs, placed, "track_id", "inner"), placed, k)
 
 
 def track_recommendations(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:

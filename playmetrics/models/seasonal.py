@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import money, or_zero, total_revenue
-from playmetrics.operators.calendar import in_calendar
+from playmetrics.operators.calendar import calendar_between, in_calendar
 from playmetrics.operators.grouping import for_each, tally
 from playmetrics.operators.joins import with_attributes
 from playmetrics.session import shipped
@@ -103,6 +103,7 @@ def _level_ahead(levels: dict[int, float], month: int) -> float:
 
 @shipped
 def _platform_forecast(days: pa.Table) -> pa.Table:
+    days = days.sort_by("listen_date")
     ahead = days["is_ahead"].to_numpy()
     month, weekday = days["month_no"].to_numpy(), days["day_of_week"].to_numpy()
     earned = days["actual_revenue"].cast(pa.float64()).to_numpy()[~ahead].clip(min=0)
@@ -119,10 +120,10 @@ def revenue_forecast(
 ) -> DataFrame:
     """Each platform's daily revenue from ``first`` to ``last``, as forecast from earlier days and as earned."""
     day = F.col("listen_date")
-    earned = plays.groupBy("platform_id", day).agg(total_revenue().alias("actual_revenue"))
-    days = calendar.withColumnRenamed("time_key", "listen_date").where(day <= last)
+    earned = in_calendar(plays, calendar).groupBy("platform_id", day).agg(total_revenue().alias("actual_revenue"))
+    days = calendar.where(F.col("time_key") < first).unionByName(calendar_between(plays.sparkSession, first, last))
     return (
-        for_each(days, platforms.select("platform_id"))
+        for_each(days.withColumnRenamed("time_key", "listen_date"), platforms.select("platform_id"))
         .join(earned, ["platform_id", "listen_date"], "left")
         .select(
             "platform_id",

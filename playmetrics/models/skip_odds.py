@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from playmetrics.functions.measures import or_zero
 from playmetrics.functions.plays import has_known_source, has_valid_hour, part_of_day
 from playmetrics.operators.calendar import in_calendar
-from playmetrics.operators.joins import lookup
+from playmetrics.operators.joins import with_attributes
 from playmetrics.schemas import ALGORITHMIC, INTEGER, NUMBER, RADIO, SEARCH, TEXT, record
 from playmetrics.session import materialize, small_table
 
@@ -72,41 +73,31 @@ def skip_odds_ratios(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     return small_table(plays.sparkSession, rows, record(term=TEXT, streams=INTEGER, odds_ratio=NUMBER))
 
 
-def _add_effect(rows: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add each row's effect to its ``log_odds``. A key that training never saw adds nothing."""
-    found = lookup(rows, effects, effects.columns[0])
-    return found.withColumn("log_odds", F.col("log_odds") + or_zero("effect")).drop("effect")
-
-
-def _chance() -> Column:
-    return 1 / (1 + F.exp(-F.col("log_odds")))
+def predict_skips(rows: DataFrame, model: Sequence[DataFrame]) -> DataFrame:
+    """Add ``skip_probability`` to rows that name a source, a track and a user. Unseen ones have no effect."""
+    effects = [table.columns[1] for table in model]
+    chance = 1 / (1 + F.exp(-sum(map(or_zero, effects))))
+    return with_attributes(rows, effects, *model).select(*rows.columns, chance.alias("skip_probability"))
 
 
 def fit_skip_model(training: DataFrame) -> list[DataFrame]:
     """Tables of log-odds per source, track and user, each fitted to what the earlier ones leave unexplained."""
-    skipped = F.col("is_skipped").cast("double")
+    skipped, chance = F.col("is_skipped").cast("double"), F.col("skip_probability")
     base = F.log((F.sum(skipped) + 1) / (F.sum(1 - skipped) + 1))
-    model = [materialize(training.groupBy("stream_source").agg(base.alias("effect")))]
-    scored = training.withColumn("log_odds", F.lit(0.0))
+    model = [materialize(training.groupBy("stream_source").agg(base.alias("source_effect")))]
     for key, precision in PRIOR_PRECISION.items():
-        scored, chance = _add_effect(scored, model[-1]), _chance()
         step = F.sum(skipped - chance) / (F.sum(chance * (1 - chance)) + precision)
-        bounded = F.greatest(F.least(step, F.lit(MAX_EFFECT)), F.lit(-MAX_EFFECT))
-        model.append(materialize(scored.groupBy(key).agg(bounded.alias("effect"))))
+        effect = F.greatest(F.least(step, F.lit(MAX_EFFECT)), F.lit(-MAX_EFFECT)).alias(f"{key}_effect")
+        model.append(materialize(predict_skips(training, model).groupBy(key).agg(effect)))
     return model
 
 
-def predict_skips(rows: DataFrame, model: list[DataFrame]) -> DataFrame:
-    """Add ``skip_probability`` to rows that name a user, a track and a source."""
-    scored = rows.withColumn("log_odds", F.lit(0.0))
-    for effects in model:
-        scored = _add_effect(scored, effects)
-    return scored.select(*rows.columns, _chance().alias("skip_probability"))
-
-
 def skip_prediction(plays: DataFrame, calendar: DataFrame, test_from: dt.date) -> DataFrame:
     """Train on the plays before ``test_from``, and set predictions beside the plays and skips from then on."""
     usable = in_calendar(plays.dropna(subset=["user_id", "track_id", "is_skipped"]).where(has_known_source()), calendar)
     earlier = F.col("listen_date") < test_from
-    tests = usable.where(~earlier).groupBy("user_id", "track_id", "stream_source").agg(*_skip_counts())
-    return predict_skips(tests, fit_skip_model(usable.where(earlier)))
+    return (
+        predict_skips(usable.where(~earlier), fit_skip_model(usable.where(earlier)))
+        .groupBy("user_id", "track_id", "stream_source")
+        .agg(*_skip_counts(), F.max("skip_probability").alias("skip_probability"))
+    )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import count_where, percent, ratio, share_pct
 from playmetrics.functions.plays import part_of_day
-from playmetrics.operators.grouping import top_per_group
-from playmetrics.operators.insights import SEGMENT_FACTORS, factor_values, skip_cells
+from playmetrics.operators.grouping import factor_values, top_per_group
+from playmetrics.operators.insights import SEGMENT_FACTORS, skip_cells
 
 # A split must separate skip rates by this many standard errors.
 MIN_Z_SCORE = 4

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import month_start
-from playmetrics.functions.measures import count_where, or_zero, percent, share_pct
+from playmetrics.functions.measures import count_where, or_zero, percent, share_pct, sums
 from playmetrics.functions.plays import tier
 from playmetrics.operators.calendar import calendar_months, fill_months, in_calendar, with_previous_month
 from playmetrics.operators.grouping import for_each
@@ -31,6 +31,22 @@ def active_users(plays: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame
     return plays.groupBy(*by).agg(F.count_distinct("user_id").alias("active_users"))
 
 
+def users_per_subset(
+    rows: DataFrame, subsets: Sequence[Sequence[str]], totals: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Exact ``active_users`` and the summed ``totals`` for several subsets of keys at once, each per ``by``.
+
+    The first subset names all keys. For each key, the flag ``by_<key>`` says if a row is grouped by it.
+    """
+    keys = subsets[0]
+    return (
+        rows.groupingSets([["user_id", *by, *subset] for subset in subsets], "user_id", *by, *keys)
+        .agg(*[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *sums(*totals))
+        .groupBy(*by, *keys, *[f"by_{key}" for key in keys])
+        .agg(F.count("user_id").alias("active_users"), *sums(*totals))
+    )
+
+
 def active_users_with_subtotals(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     """Active users by month and platform, by each of the two alone, and in total."""
     grain = F.get(F.lit(["month_platform", "month", "platform", "total"]), F.grouping_id().cast("int"))
@@ -44,23 +60,28 @@ def active_users_with_subtotals(plays: DataFrame, calendar: DataFrame) -> DataFr
     )
 
 
-def monthly_active_users(plays: DataFrame, calendar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def monthly_active_users(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     """Active users in every calendar month, 0 in silent ones."""
-    return fill_months(active_users(in_calendar(plays, calendar), [*by, month_start()]), calendar, by)
+    return fill_months(active_users(in_calendar(plays, calendar), [month_start()]), calendar)
+
+
+def with_growth(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add to monthly ``active_users`` those of the month before and the growth on them."""
+    compared = with_previous_month(monthly, {"previous_users": "active_users"}, by)
+    return compared.withColumn("growth_pct", percent(F.col("active_users") - F.col("previous_users"), "previous_users"))
 
 
-def mau_growth(plays: DataFrame, calendar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def mau_growth(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     """Monthly active users and their growth on the month before."""
-    monthly = with_previous_month(monthly_active_users(plays, calendar, by), {"previous_users": "active_users"}, by)
-    return monthly.withColumn("growth_pct", percent(F.col("active_users") - F.col("previous_users"), "previous_users"))
+    return with_growth(monthly_active_users(plays, calendar))
 
 
-def premium_free_mix(plays: DataFrame, calendar: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def premium_free_mix(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each month's users per tier and the tier's share. A user who changes tier counts in both."""
     return (
-        active_users(_user_plays(plays, calendar), [*by, month_start(), tier().alias("tier")])
-        .withColumnRenamed("active_users", "users")
-        .withColumn("share_pct", share_pct("users", *by, "month_start"))
+        active_users(_user_plays(plays, calendar), [month_start(), "is_subscriber"])
+        .select("month_start", tier().alias("tier"), F.col("active_users").alias("users"))
+        .withColumn("share_pct", share_pct("users", "month_start"))
     )
 
 

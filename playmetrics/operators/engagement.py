@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import month_start
-from playmetrics.functions.measures import count_plays, like_rate_pct, percent, share_pct, skip_rate_pct
+from playmetrics.functions.measures import (
+    count_plays,
+    flag_counts,
+    like_rate_pct,
+    percent,
+    share_pct,
+    skip_rate_pct,
+    sums,
+)
+from playmetrics.operators.audience import users_per_subset
 from playmetrics.operators.calendar import in_calendar
 from playmetrics.operators.grouping import tally
-from playmetrics.operators.joins import lookup, with_attributes
+from playmetrics.operators.joins import Lookups, with_attributes
 
 Filters = Mapping[str, Sequence]
 
@@ -38,10 +47,11 @@ def slice_streams(
     if unknown:
         raise ValueError(f"no table has the columns {sorted(unknown)}")
     kept = _matching(plays.where(F.col("listen_date").between(*dates)) if dates else plays, filters)
+    lookups = Lookups(kept)
     for dimension in dimensions:
         if set(filters).intersection(dimension.columns).difference(plays.columns):
             key = dimension.columns[0]
-            kept = lookup(kept, _matching(dimension, filters).select(key), key, "left_semi")
+            kept = lookups.join(kept, _matching(dimension, filters).select(key), key, "left_semi")
     return kept.select(*plays.columns)
 
 
@@ -83,35 +93,22 @@ def engagement_cube(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, c
     A user has one country, so user counts add up over countries: users are counted for the four
     subsets of month and genre only, and the other four are sums of those.
     """
-    sums = [F.sum(name).alias(name) for name in ("streams", "skips", "skip_known", "likes", "like_known")]
+    counts = flag_counts()
     per_user = (
         with_attributes(in_calendar(plays, calendar), ["main_genre"], tracks)
         .groupBy("user_id", month_start(), "main_genre")
-        .agg(
-            F.count("*").alias("streams"),
-            F.count_if("is_skipped").alias("skips"),
-            F.count("is_skipped").alias("skip_known"),
-            F.count_if("is_liked").alias("likes"),
-            F.count("is_liked").alias("like_known"),
-        )
-        # A user now has at most one row per month and genre. This one shuffle serves the join and the cube.
-        .repartition("user_id")
+        .agg(*counts.values())
         .join(listeners, "user_id", "left")
-        .groupingSets(
-            [["user_id", "country", *subset] for subset in (["month_start", "main_genre"], ["month_start"], ["main_genre"], [])],
-            "user_id",
-            "country",
-            "month_start",
-            "main_genre",
-        )
-        .agg((5 - 4 * F.grouping("month_start") - F.grouping("main_genre")).alias("mask"), *sums)
     )
-    others = ["mask", "month_start", "main_genre"]
+    subsets = [["month_start", "main_genre"], ["month_start"], ["main_genre"], []]
+    cell = ["month_start", "by_month_start", "main_genre", "by_main_genre"]
+    mask = 4 * F.col("by_month_start").cast("bigint") + 2 * F.col("by_country") + F.col("by_main_genre").cast("bigint")
     return (
-        per_user.groupingSets([[*others, "country"], others], *others, "country")
-        .agg(F.grouping("country").alias("all_countries"), F.count("user_id").alias("active_users"), *sums)
+        users_per_subset(per_user, subsets, list(counts), by=["country"])
+        .groupingSets([[*cell, "country"], cell], *cell, "country")
+        .agg((1 - F.grouping("country")).alias("by_country"), *sums("active_users", *counts))
         .select(
-            (F.col("mask") + 2 - 2 * F.col("all_countries")).cast("bigint").alias("slicer_mask"),
+            mask.alias("slicer_mask"),
             "month_start",
             "country",
             "main_genre",

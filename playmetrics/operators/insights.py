@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import count_where, percent, ratio
+from playmetrics.operators.grouping import factor_values
 from playmetrics.schemas import INTEGER, NUMBER, TEXT, record
 from playmetrics.session import materialize, small_table
 
@@ -22,12 +23,6 @@ DRILL_PATH = ("stream_source", "main_genre", "country")
 _PATH_STEP = record(step_no=INTEGER, factor=TEXT, factor_value=TEXT, streams=INTEGER, skip_rate_pct=NUMBER)
 
 
-def factor_values(rows: DataFrame, factors: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Each row once per factor, as ``factor`` and ``factor_value`` (text) beside the ``keep`` columns."""
-    pairs = [part for name in factors for part in (F.lit(name), F.col(name).cast("string"))]
-    return rows.select(*keep, F.stack(F.lit(len(factors)), *pairs).alias("factor", "factor_value"))
-
-
 def influence_counts(
     rows: DataFrame, targets: Sequence[str], factors: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

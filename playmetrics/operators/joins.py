@@ -8,11 +8,13 @@ key first and join the counts. Where every play needs its own attributes, they u
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.session import estimated_bytes
+
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.02
@@ -21,7 +23,7 @@ HOT_KEY_SAMPLE = 0.02
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list:
@@ -33,40 +35,41 @@ def find_hot_keys(rows: DataFrame, key: str) -> list:
     return keys.stat.freqItems([key], HOT_SHARE).first()[0]
 
 
-class RepeatedLookup:
-    """Joins of the same facts on the same key, which look for hot keys at most once."""
+class Lookups:
+    """Dimension joins for ``source`` and for rows derived from it, safe from hot keys.
+
+    Hot keys are looked for in ``source``, and once per key. A chain of joins therefore never has to
+    run its first link just to plan the second.
+    """
 
-    def __init__(self, facts: DataFrame, key: str):
-        self._facts, self._key = facts, key
+    def __init__(self, source: DataFrame):
+        self._hot_keys = cache(partial(find_hot_keys, source))
 
-    @cached_property
-    def _is_hot(self) -> Column:
-        return F.col(self._key).isin(find_hot_keys(self._facts, self._key))
+    def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
 
-    def join(self, dimension: DataFrame, how: str = "inner") -> DataFrame:
-        facts, key = self._facts, self._key
+        A dimension that fits is broadcast. Otherwise a small job finds the hot keys; their fact rows,
+        and those with a null key, are spread over all shuffle partitions, and only the dimension rows
+        of hot keys are repeated.
+        """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), key, how)
 
+        is_hot = F.col(key).isin(self._hot_keys(key))
         salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # The input partition, unlike a hash of the row, also separates identical plays; unlike a random
         # number, it is the same when a lost task is run again.
-        salt = F.when(self._is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0)))
+        salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         spread, repeated = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
         return spread.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join, safe from hot keys.
-
-    A dimension that fits is broadcast. Otherwise a small job finds the hot keys; their fact rows, and
-    those with a null key, are spread over all shuffle partitions, and only the dimension rows of hot
-    keys are repeated.
-    """
-    return RepeatedLookup(facts, key).join(dimension, how)
+    """A single join of ``Lookups``."""
+    return Lookups(facts).join(facts, dimension, key, how)
 
 
 def with_attributes(plays: DataFrame, attributes: Sequence[str], *dimensions: DataFrame) -> DataFrame:
@@ -75,9 +78,15 @@ def with_attributes(plays: DataFrame, attributes: Sequence[str], *dimensions: Da
     A dimension's first column is its key. A play appears once per matching dimension row, or once
     with null attributes if there is none.
     """
+    lookups = Lookups(plays)
     for dimension in dimensions:
         key = dimension.columns[0]
         supplied = [name for name in dimension.columns if name in attributes and name not in plays.columns]
         if supplied:
-            plays = lookup(plays, dimension.select(key, *supplied), key)
+            plays = lookups.join(plays, dimension.select(key, *supplied), key)
     return plays
+
+
+def known_keys(dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Each key of a dimension once, with ``flag`` true. Joined to plays, it marks them without repeating any."""
+    return dimension.select(key).distinct().withColumn(flag, F.lit(True))

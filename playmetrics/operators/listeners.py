@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.measures import percent, seconds_heard, total_revenue
+from playmetrics.functions.measures import flag_counts, percent, seconds_heard, total_revenue
 from playmetrics.functions.plays import has_valid_hour
 from playmetrics.operators.calendar import in_calendar
 from playmetrics.operators.grouping import tally
@@ -26,13 +26,7 @@ def listener_profiles(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     own = plays.dropna(subset="user_id")
     habits = (
         own.groupBy("user_id", "listen_hour")
-        .agg(
-            F.count("*").alias("streams"),
-            F.count_if("is_skipped").alias("skips"),
-            F.count("is_skipped").alias("skip_known"),
-            F.count_if("is_liked").alias("likes"),
-            F.count("is_liked").alias("like_known"),
-        )
+        .agg(*flag_counts().values())
         .groupBy("user_id")
         .agg(
             F.sum("streams").alias("streams"),

@@ -11,16 +11,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.functions.csv_text import field_text, parse_value, split_fields
+from playmetrics.functions.csv_text import parse_value, split_fields
 from playmetrics.functions.plays import has_valid_duration
 from playmetrics.operators.joins import lookup
-from playmetrics.schemas import DATE, FLAG, INTEGER, NUMBER, PLAY, PLAY_FIELDS, PLAY_KEYS
-from playmetrics.session import materialize
+from playmetrics.schemas import DATE, FLAG, INTEGER, NUMBER, PLAY, PLAY_FIELDS, PLAY_KEYS, TEXT
+from playmetrics.session import materialize, spread
 
 OK, BAD_SHAPE, BAD_TYPE, MISSING_KEY = "ok", "bad_shape", "bad_type", "missing_key"
 
 # The types a column may be inferred to have, narrowest first.
-_INFERABLE = (INTEGER, NUMBER, FLAG, DATE)
+_TYPES = (INTEGER, NUMBER, FLAG, DATE, TEXT)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -39,15 +39,13 @@ def parse_play_lines(lines: DataFrame) -> DataFrame:
     fit its type, ``missing_key`` if one of the first four is empty, and otherwise ``ok``. Good lines
     keep their typed fields and bad lines keep their text.
     """
-    text = {name: F.col(f"{name}_text") for name in PLAY_FIELDS}
-    typed = (
-        _with_fields(lines.where(~is_header()))
-        .withColumns({f"{name}_text": field_text(F.get("fields", at)) for at, name in enumerate(PLAY_FIELDS)})
-        .withColumns({field.name: parse_value(text[field.name], field.dataType) for field in PLAY})
+    typed = _with_fields(spread(lines.where(~is_header()))).withColumns(
+        {field.name: parse_value(F.get("fields", at), field.dataType) for at, field in enumerate(PLAY)}
     )
+    unreadable = [F.isnull(name) & (F.get("fields", at) != "") for at, name in enumerate(PLAY_FIELDS)]
     status = (
         F.when(~F.array_size("fields").eqNullSafe(len(PLAY_FIELDS)), BAD_SHAPE)
-        .when(reduce(or_, [text[name].isNotNull() & F.isnull(name) for name in PLAY_FIELDS]), BAD_TYPE)
+        .when(reduce(or_, unreadable), BAD_TYPE)
         .when(reduce(or_, map(F.isnull, PLAY_KEYS)), MISSING_KEY)
         .otherwise(OK)
     )
@@ -73,14 +71,14 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file with a valid header, stored so that their true size is known."""
-    named = _with_fields(lines.where(is_header())).select("file_name", F.transform("fields", field_text).alias("names"))
+    named = lines.where(is_header()).select("file_name", split_fields(F.col("line_text")).alias("names"))
     return materialize(named.dropna(subset="names").dropDuplicates(["file_name"]))
 
 
 def _records(lines: DataFrame, headers: DataFrame, *header_columns: Column) -> DataFrame:
     """The data lines that are valid CSV with as many fields as their header."""
     layouts = headers.select("file_name", F.array_size("names").alias("width"), *header_columns)
-    paired = lookup(lines.where(~is_header()), layouts, "file_name", "inner")
+    paired = lookup(spread(lines.where(~is_header())), layouts, "file_name", "inner")
     return _with_fields(paired).where(F.array_size("fields") == F.col("width"))
 
 
@@ -92,28 +90,32 @@ def stage_play_files(lines: DataFrame) -> DataFrame:
     """
     positions = [(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in PLAY_FIELDS]
     typed = [
-        parse_value(field_text(F.get("fields", f"{field.name}_at")), field.dataType, point_zero=True).alias(field.name)
+        parse_value(F.get("fields", f"{field.name}_at"), field.dataType, point_zero=True).alias(field.name)
         for field in PLAY
     ]
     records = _records(lines, _headers(lines), *positions)
     return records.select("file_name", "line_no", *typed).where(has_valid_duration())
 
 
+def _common_type(seen: Column) -> Column:
+    """The name of the type that fits a column, given a bit for the narrowest type of each of its values."""
+    alone = [F.when(seen == 1 << n, kind.simpleString()) for n, kind in enumerate(_TYPES)]
+    numbers = sum(1 << _TYPES.index(kind) for kind in (INTEGER, NUMBER))
+    return F.coalesce(*alone, F.when(seen == numbers, NUMBER.simpleString()).otherwise(TEXT.simpleString()))
+
+
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Each file's columns with the narrowest type that fits all their values, and the play fields it lacks."""
     headers, value = _headers(lines), F.col("value")
-    narrowest = F.coalesce(
-        *[F.when(F.bool_and(parse_value(value, kind).isNotNull()), kind.simpleString()) for kind in _INFERABLE]
-    )
+    own_type = F.coalesce(*[F.when(parse_value(value, kind).isNotNull(), 1 << n) for n, kind in enumerate(_TYPES)])
     types = (
         _records(lines, headers)
-        .select("file_name", F.posexplode("fields").alias("position", "field"))
-        .withColumn("value", field_text(F.col("field")))
-        .dropna(subset="value")
+        .select("file_name", F.posexplode("fields").alias("position", "value"))
+        .where(value != "")
         .groupBy("file_name", "position")
-        .agg(narrowest.alias("narrowest"))
+        .agg(F.bit_or(own_type).alias("seen"))
     )
-    named = headers.select("file_name", F.posexplode("names").alias("position", "column_name")).fillna("", "column_name")
+    named = headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
     expected = lines.select("file_name").distinct().withColumn("column_name", F.explode(F.lit(list(PLAY_FIELDS))))
     present = F.col("position").isNotNull()
     return (
@@ -129,7 +131,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             .when(F.col("column_name").isin(*PLAY_FIELDS), "expected")
             .otherwise("extra")
             .alias("status"),
-            F.when(present, F.coalesce("narrowest", F.lit("string"))).alias("inferred_type"),
+            F.when(present, _common_type(F.col("seen"))).alias("inferred_type"),
         )
     )
 

@@ -12,17 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import month_start
-from playmetrics.functions.measures import count_where, or_zero, percent
+from playmetrics.functions.measures import count_where, or_zero, percent, revenue_per_thousand, share_pct, sums, total_revenue
+from playmetrics.functions.plays import tier
 from playmetrics.operators import audience, insights
-from playmetrics.operators.calendar import in_calendar
+from playmetrics.operators.calendar import fill_months, in_calendar
 from playmetrics.operators.engagement import engagement_measures
 from playmetrics.operators.grouping import labelled, tally
 from playmetrics.operators.joins import lookup, with_attributes
-from playmetrics.operators.revenue import rpm
 from playmetrics.session import materialize, run_together
 from playmetrics.sources.warehouse import Warehouse
 
@@ -36,13 +36,16 @@ PAGES = {
 _COUNTRY, _GENRE = 2, 1
 
 
+def _selects(slicer: int) -> Column:
+    return F.col("slicer_mask").bitwiseAND(slicer) > 0
+
+
 def _under_every_setting(rows: DataFrame) -> DataFrame:
     """Each row under the four slicer settings that include it."""
-    mask = F.col("slicer_mask")
     return rows.withColumn("slicer_mask", F.explode(F.lit([0, _GENRE, _COUNTRY, _COUNTRY + _GENRE]))).withColumns(
         {
-            "slicer_country": F.when(mask.bitwiseAND(_COUNTRY) > 0, F.col("country")),
-            "slicer_genre": F.when(mask.bitwiseAND(_GENRE) > 0, F.col("main_genre")),
+            "slicer_country": F.when(_selects(_COUNTRY), F.col("country")),
+            "slicer_genre": F.when(_selects(_GENRE), F.col("main_genre")),
         }
     )
 
@@ -72,51 +75,65 @@ def _with_retention(active: DataFrame, signed_up: DataFrame, *keys: str) -> Data
     )
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _audience(wide: DataFrame) -> DataFrame:
+    """Users, plays and revenue per setting: overall, by month, and by month and tier.
+
+    A user has one country, so users are counted per country and "all countries" is a sum of those counts.
+    """
+    period = ["month_start", "is_subscriber"]
+    subsets = [[*genre, *period[:depth]] for genre in (["main_genre"], []) for depth in (2, 1, 0)]
+    per_user = wide.groupBy("user_id", "country", "main_genre", month_start(), "is_subscriber").agg(
+        F.count("*").alias("streams"), *sums("revenue")
+    )
+    return (
+        _under_every_setting(audience.users_per_subset(per_user, subsets, ["streams", "revenue"], by=["country"]))
+        .where(F.col("by_main_genre") == _selects(_GENRE))
+        .withColumn("grain", F.when(F.col("by_is_subscriber"), "tier").when(F.col("by_month_start"), "month").otherwise("all"))
+    )
 
 
 def _summaries(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, calendar: DataFrame) -> Sequence[DataFrame]:
-    """The four aggregates that all datasets are cut from, so that the plays are joined only once."""
+    """The four small aggregates that all datasets are cut from, so that the plays are joined only once."""
     one_per_track = tracks.groupBy("track_id").agg(
         F.min("main_genre").alias("main_genre"), F.bool_or("is_frontline").alias("is_frontline")
     )
     factors, targets, slicers = insights.INFLUENCE_FACTORS, insights.INFLUENCE_TARGETS, ["country", "main_genre"]
     joined = with_attributes(in_calendar(plays, calendar), factors, one_per_track, listeners)
     wide = materialize(joined.select("user_id", "listen_date", "revenue", *factors, *targets))
-    summaries = [
-        # One of its days stands for a user's month, so these rows can be read as plays.
-        wide.groupBy(*slicers, "user_id", "is_subscriber", month_start()).agg(
-            F.min("listen_date").alias("listen_date"), F.count("*").alias("streams"), *_sums("revenue")
-        ).drop("month_start"),
+    additive = [
         tally(wide, *slicers, "platform_id", "stream_source", *targets),
         tally(wide, *slicers, "listen_date"),
         insights.influence_counts(wide, targets, factors, slicers),
     ]
-    return run_together(plays.sparkSession, materialize, summaries)
+    users, *others = run_together(plays.sparkSession, materialize, [_audience(wide), *additive])
+    return users, *map(_under_every_setting, others)
 
 
 def dashboard_datasets(
     plays: DataFrame, tracks: DataFrame, listeners: DataFrame, platforms: DataFrame, calendar: DataFrame
 ) -> dict[str, DataFrame]:
     """Every dataset of ``PAGES`` for the plays dated in the calendar."""
-    users, cells, days, influences = map(_under_every_setting, _summaries(plays, tracks, listeners, calendar))
+    users, cells, days, influences = _summaries(plays, tracks, listeners, calendar)
+
+    def users_by(grain: str, *keys: Column | str) -> GroupedData:
+        return users.where(F.col("grain") == grain).groupBy(*SETTING, *keys)
+
     accounts = listeners.groupBy("country").agg(F.count("*").alias("signed_up_users"))
     monthly_accounts = audience.signed_up_by_month(listeners, calendar, ["country"])
-    growth = materialize(audience.mau_growth(users, calendar, SETTING))
-    influences = influences.groupBy(*SETTING, "target", "factor", "factor_value").agg(*_sums("support", "hits"))
+    cards = users_by("all").agg(*sums("active_users"), total_revenue().alias("revenue"))
+    monthly = fill_months(users_by("month", "month_start").agg(*sums("active_users")), calendar, SETTING)
+    tiers = users_by("tier", "month_start", tier().alias("tier")).agg(F.sum("active_users").alias("users"))
+    influences = influences.groupBy(*SETTING, "target", "factor", "factor_value").agg(*sums("support", "hits"))
     return {
-        "kpi_cards": _with_retention(rpm(users, SETTING), accounts),
-        "mau_growth": growth,
-        "premium_free_mix": audience.premium_free_mix(users, calendar, SETTING),
-        "retention_trend": _with_retention(growth.drop("previous_users", "growth_pct"), monthly_accounts, "month_start"),
+        "kpi_cards": _with_retention(cards.withColumn("rpm", revenue_per_thousand("revenue", "active_users")), accounts),
+        "mau_growth": audience.with_growth(monthly, SETTING),
+        "premium_free_mix": tiers.withColumn("share_pct", share_pct("users", *SETTING, "month_start")),
+        "retention_trend": _with_retention(monthly, monthly_accounts, "month_start"),
         "engagement_breakdown": engagement_measures(
             lookup(cells, platforms, "platform_id"), ["main_genre", "service_name", "stream_source"], SETTING, "streams"
         ),
-        "streams_per_day": days.groupBy(*SETTING, "listen_date").agg(*_sums("streams")),
-        "country_breakdown": users.groupBy(*SETTING, "country").agg(
-            *_sums("streams"), F.count_distinct("user_id").alias("active_users")
-        ),
+        "streams_per_day": days.groupBy(*SETTING, "listen_date").agg(*sums("streams")),
+        "country_breakdown": users_by("all", "country").agg(*sums("streams", "active_users")),
         "key_influencers": insights.rank_influencers(influences, by=SETTING),
         "decomposition_tree": insights.decomposition_tree(cells, measure=F.sum("streams"), by=SETTING),
     }

@@ -1,7 +1,6 @@
 """Getting delivered lines and raw plays into tables, and setting aside what cannot go in.
 
-Each job judges its input once into scratch space and fills all of its tables from that copy, so the
-accepted and the refused rows always add up to the input.
+Lines are parsed once into scratch space, and all of a job's tables are filled from that copy.
 """
 
 from __future__ import annotations
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import or_zero, seconds_recorded
-from playmetrics.operators.joins import lookup
+from playmetrics.operators.joins import fits_broadcast, lookup
 from playmetrics.operators.play_lines import OK, bad_lines, good_lines, is_header, parse_play_lines
 from playmetrics.operators.quality import with_broken_rules
 from playmetrics.plans.load import LOADED, REJECTED
@@ -83,7 +82,10 @@ def summarize_backfill(fact: DataFrame, replaced_days: DataFrame) -> DataFrame:
 
 def quarantine_plays(plays: DataFrame, tracks: DataFrame, platforms: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Split plays by the gate's row rules, so that a few bad ones need not block a load. Returns the bad ones."""
-    judged = materialize(with_broken_rules(plays.select(*PLAY_FIELDS), tracks, platforms))
+    judged = with_broken_rules(plays.select(*PLAY_FIELDS), tracks, platforms)
+    # Judging twice is cheaper than a scratch copy of all plays, unless the catalog has to be shuffled.
+    if not fits_broadcast(tracks.select("track_id")):
+        judged = materialize(judged)
     accepted = F.col("reasons") == ""
     warehouse.write_fact(ACCEPTED_PLAYS, judged.where(accepted).drop("reasons"))
     return warehouse.materialize_table(QUARANTINED_PLAYS, judged.where(~accepted))

@@ -83,6 +83,22 @@ def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for stored data comes from file sizes. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that is too small to give every core a split, ahead of costly work on each row.
+
+    Large inputs, which have splits enough, are returned as they are and not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not 2**19 < estimated_bytes(rows) < cores * 2**22:
+        return rows
+    return rows.repartition(cores)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few report rows as a DataFrame. Going through Arrow avoids starting Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -31,9 +31,9 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def largest_file_bytes(self) -> int:
-        """The size of this file, or of the largest file directly inside this folder."""
-        return max((entry.getLen() for entry in self._files.listStatus(self._path)), default=0)
+    def has_file_above(self, size: int) -> bool:
+        """Whether this file, or one directly inside this folder, has more than ``size`` bytes."""
+        return any(entry.getLen() > size for entry in self._files.listStatus(self._path))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

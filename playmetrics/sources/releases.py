@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -39,8 +40,7 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = SharedPath(spark, folder)
-        notes = (self._folder / "_releases").children()
-        self._number = max((int(name[:-5]) for name in notes if name.endswith(".json")), default=0)
+        self._number = self._newest_number()
         self.current: Release | None = None
         if self._number:
             note = json.loads(self._note(self._number).read_text())
@@ -49,6 +49,14 @@ class Output:
     def _note(self, number: int) -> SharedPath:
         return self._folder / f"_releases/{number:06d}.json"
 
+    def _newest_number(self) -> int:
+        """Notes are numbered without gaps, so a search finds the last one without listing a stream's thousands."""
+        beyond = 1
+        while self._note(beyond).exists():
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self._note(number).exists())
+
     def new_data_path(self) -> str:
         """Where to write the next release. Nothing reads it until it is published."""
         return f"{self._folder}/v{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"

@@ -23,11 +23,11 @@ def start_line_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
     create_appendable(warehouse, QUARANTINED_LINES, bad_lines(parsed).schema)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        with materialized(batch) as judged:
+        with materialized(parse_play_lines(batch)) as judged:
             append_delivery(warehouse, FACT.name, good_lines(judged), delivery)
             append_delivery(warehouse, QUARANTINED_LINES, bad_lines(judged), delivery)
 
-    return start_job("line_ingest", parsed, warehouse, apply, every)
+    return start_job("line_ingest", lines, warehouse, apply, every)
 
 
 def summarize_ingest(warehouse: Warehouse) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playmetrics.functions.csv_text import field_text, parse_value, split_fields
+from playmetrics.functions.csv_text import parse_value, split_fields
 from playmetrics.functions.measures import percent, round_half_up
 from playmetrics.functions.plays import completion_ratio, is_engaged_stream, part_of_day, release_type
 from playmetrics.schemas import DATE, FLAG, INTEGER, NUMBER, TEXT, record
@@ -81,13 +81,13 @@ def strict_fields(line):
             return None
         else:
             rest = rest[len(field) + 1 :]
-    return [field or None for field in fields]
+    return fields
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text('""",, a\\ \U0001f3b5', max_size=9), min_size=100, max_size=200))
 def test_lines_split_as_strict_csv(spark, lines):
-    fields = F.transform(split_fields(F.col("line")), field_text)
+    fields = split_fields(F.col("line"))
     assert evaluate(spark, fields, zip(lines), line=TEXT) == [strict_fields(line) for line in lines]
 
 
@@ -100,6 +100,7 @@ def test_very_long_lines_are_read_whole(spark):
     ("kind", "accepted", "refused"),
     [
         (INTEGER, {"-007": -7, str(2**63 - 1): 2**63 - 1}, ["+1", " 1", "1\n", "1.0", "1e3", "١", str(2**63), "-"]),
+        (TEXT, {" a ": " a "}, [""]),
         (NUMBER, {"1": 1.0, "-0.50": -0.5}, [".5", "5.", "1e3", "NaN"]),
         (FLAG, {"TRUE": True, "fAlSe": False}, ["t", "1", "yes", "true ", "falſe"]),
         (DATE, {"2024-02-29": day("2024-02-29")}, ["2025-02-29", "2025-1-1", "2025-01", "0000-01-01", "2025-01-01 10"]),
