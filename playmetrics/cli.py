@@ -97,6 +97,10 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def _stores_tables(name: str) -> bool:
+    return "target" in inspect.signature(all_queries()[name]).parameters
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = all_queries()[args.name]
@@ -132,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     command("superseded", _superseded).add_argument("folder", help="a folder of tables, such as TARGET/raw")
 
     queries = all_queries()
-    listing = "\n".join(f"  {name:27}{query.__doc__}" for name, query in queries.items())
+    listing = "\n".join(f"  {name:27}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
     named = command("query", _query, "--data", "--rows", "--output", epilog=f"queries:\n{listing}")
     named.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     named.add_argument("--target", help="where to keep the tables that the query stores (default: scratch space)")
@@ -142,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.handler is _query and args.target and "target" not in inspect.signature(all_queries()[args.name]).parameters:
+    if args.handler is _query and args.target and not _stores_tables(args.name):
         parser.error(f"{args.name} stores no tables; use --output to keep its result")
     logging.basicConfig(format="%(levelname)s: %(message)s")
     if failures := args.handler(start_session(args.local), args):

@@ -110,7 +110,8 @@ def _platform_forecast(days: pa.Table) -> pa.Table:
     forecast = np.zeros(ahead.sum())
     if earned.any():
         levels, shape = _fit_factors(month[~ahead], weekday[~ahead], np.ones(len(earned)), earned)
-        forecast = [_level_ahead(levels, m) * shape.get(w, 1.0) for m, w in zip(month[ahead], weekday[ahead], strict=True)]
+        coming = zip(month[ahead], weekday[ahead], strict=True)
+        forecast = [_level_ahead(levels, month_no) * shape.get(day_name, 1.0) for month_no, day_name in coming]
     reported = days.filter(ahead).select(["platform_id", "listen_date", "actual_revenue"])
     return reported.append_column("forecast_revenue", pa.array(forecast, pa.float64()))
 

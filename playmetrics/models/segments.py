@@ -30,8 +30,7 @@ def listener_segments(plays: DataFrame, k: int = 5, seed: int = 0, starts: int =
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0).cast("bigint"))
     points = users.withColumn("features", array_to_vector(F.array(*users.columns[1:])))
-    fits = run_together(
-        plays.sparkSession, lambda start: KMeans(k=k, seed=seed + start, maxIter=60, tol=1e-3).fit(points), range(starts)
-    )
+    attempts = [KMeans(k=k, seed=seed + start, maxIter=60, tol=1e-3) for start in range(starts)]
+    fits = run_together(plays.sparkSession, lambda attempt: attempt.fit(points), attempts)
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
     return tightest.transform(points).select(*users.columns, F.col("prediction").cast("bigint").alias("segment"))

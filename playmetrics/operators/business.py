@@ -1,7 +1,6 @@
 """The standing business questions about sources, genres, releases, hours and tiers.
 
-They use only the ten play fields, so they take raw or enriched plays. Those that need the catalog
-count plays per track first: a hit then reaches the join as a few rows.
+They use only the ten play fields, so they take raw or enriched plays.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import like_rate_pct, ratio, round_half_up, share_pct, skip_rate_pct
 from playmetrics.functions.plays import release_type
-from playmetrics.operators.grouping import tally
+from playmetrics.operators.joins import counted, join_counted
 
 
 def discovery_efficiency(plays: DataFrame) -> DataFrame:
@@ -25,18 +24,19 @@ def discovery_efficiency(plays: DataFrame) -> DataFrame:
 
 def genre_quality(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each genre's volume against its skip rate and its mean completion, which is not capped here."""
-    per_track = plays.groupBy("track_id", "is_skipped").agg(
-        F.count("*").alias("streams"),
-        F.count("listen_duration_sec").alias("timed"),
-        F.sum(F.col("listen_duration_sec").cast("double")).alias("seconds"),
+    duration = F.col("listen_duration_sec")
+    timing = duration.isNotNull().cast("int").alias("timed"), duration.cast("double").alias("seconds")
+    matched = join_counted(
+        counted(plays, "track_id", "is_skipped", *timing),
+        tracks.select("track_id", "main_genre", "total_duration_sec"),
+        totals=["streams", "timed", "seconds"],
     )
     completion = ratio(
         F.sum(F.try_divide("seconds", "total_duration_sec")),
         F.sum(F.when(F.col("total_duration_sec") != 0, F.col("timed"))),
     )
     return (
-        per_track.join(tracks, "track_id")
-        .groupBy("main_genre")
+        matched.groupBy("main_genre")
         .agg(
             F.sum("streams").alias("streams"),
             skip_rate_pct(1, weight="streams"),
@@ -61,8 +61,7 @@ def genre_rank_shift(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 def frontline_vs_catalog(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """How the plays of known tracks split between new releases and the back catalog."""
     return (
-        tally(plays, "track_id", "is_skipped")
-        .join(tracks, "track_id")
+        join_counted(counted(plays, "track_id", "is_skipped"), tracks.select("track_id", "is_frontline"))
         .groupBy(release_type().alias("release_type"))
         .agg(F.sum("streams").alias("streams"), skip_rate_pct(1, weight="streams"))
         .select("release_type", "streams", share_pct("streams", places=1).alias("share_pct"), "skip_rate_pct")

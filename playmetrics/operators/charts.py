@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import or_zero, rate_pct, skip_rate_pct
 from playmetrics.operators.grouping import tally
+from playmetrics.operators.joins import counted, join_counted
 from playmetrics.schemas import ALGORITHMIC
 
 # A skip rate of this percentage or more is a warning sign.
@@ -51,8 +52,7 @@ def frontline_share(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """The percentage of plays on new releases and on the catalog, among tracks whose flag is known."""
     frontline = F.col("is_frontline")
     return (
-        tally(plays, "track_id")
-        .join(tracks, "track_id")
+        join_counted(counted(plays, "track_id"), tracks.select("track_id", "is_frontline"))
         .agg(
             or_zero(rate_pct(frontline, weight="streams")).alias("Frontline"),
             or_zero(rate_pct(~frontline, weight="streams")).alias("Catalog"),

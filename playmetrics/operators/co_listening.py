@@ -24,7 +24,7 @@ from playmetrics.session import materialize, shipped
 
 # These bound a task's memory: the basket entries sent to one tile, and the additions done in one step.
 TILE_ENTRIES = 2_000_000
-ADDITIONS_PER_STEP = 500_000
+ADDITIONS_PER_STEP = 200_000
 
 _BASKET = ["user_id", "listen_date"]
 _PARTNERS = "track_id bigint, other_track_id bigint, shared_baskets bigint, similarity double"
@@ -46,9 +46,29 @@ def _flatten(pieces: pa.ChunkedArray) -> _Pieces:
     return _Pieces(entries.field("track_id").to_numpy(), entries.field("baskets").to_numpy(), piece, sizes)
 
 
+def _starts(lengths: np.ndarray) -> np.ndarray:
+    return lengths.cumsum() - lengths
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``range(start, start + length)`` for each start and length."""
-    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+    return np.repeat(starts - _starts(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _sum_by_key(keys: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and the sum of ``amounts[codes]`` for each. One plain sort does it."""
+    keys, codes = np.divmod(np.sort(keys * len(amounts) + codes), len(amounts))
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(amounts[codes], starts)
+
+
+def _top_per_run(run: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the ``k`` highest scores, each in (0, 1], per value of the sorted ``run``; ties to the first."""
+    # A fast sort on one slightly lossy key leaves only the contenders for the exact sort.
+    rough = run - score / 2
+    contenders = np.flatnonzero(rough <= np.sort(rough).take(_starts(np.bincount(run)) + k - 1, mode="clip")[run])
+    ranked = contenders[np.lexsort((-score[contenders], run[contenders]))]
+    return ranked[np.arange(len(ranked)) - np.searchsorted(run[ranked], run[ranked]) < k]
 
 
 def _best_partners(own: _Pieces, other: _Pieces, copies: np.ndarray, k: int, min_shared: int) -> Iterator[pa.Table]:
@@ -58,34 +78,32 @@ def _best_partners(own: _Pieces, other: _Pieces, copies: np.ndarray, k: int, min
     baskets with it, so none can beat the first few, which have the fewest baskets of their own.
     """
     partner_id, partner_at, partner = np.unique(other.track_id, return_index=True, return_inverse=True)
-    width = len(partner_id)
-    memberships = np.append(np.sort(other.piece * width + partner), np.iinfo(np.int64).max)
-    piece_start = other.piece_size.cumsum() - other.piece_size
+    partner_baskets, width = other.baskets[partner_at], len(partner_id)
+    memberships = np.sort(other.piece * width + partner)
 
+    # Order the entries by track, each track's widest piece last.
     order = np.lexsort((other.piece_size[own.piece], own.track_id))
-    piece = own.piece[order]
-    track_id, first, track, count = np.unique(
-        own.track_id[order], return_index=True, return_inverse=True, return_counts=True
-    )
-    widest = first + count - 1
-    reach, gain = other.piece_size[piece], copies[piece]
+    piece, sorted_ids = own.piece[order], own.track_id[order]
+    widest = np.flatnonzero(np.append(sorted_ids[1:] != sorted_ids[:-1], True))
+    track = np.repeat(np.arange(len(widest)), np.diff(widest, prepend=-1))
+    track_id, track_baskets, probed = sorted_ids[widest], own.baskets[order[widest]], piece[widest]
+
+    start, reach, gain = _starts(other.piece_size)[piece], other.piece_size[piece], copies[piece]
     reach[widest], gain[widest] = np.minimum(reach[widest], k + 1), 0
+    gains, gain_code = np.unique(gain, return_inverse=True)
 
-    _, step_starts = np.unique(reach.cumsum()[widest] // ADDITIONS_PER_STEP, return_index=True)
-    for step in np.split(np.arange(len(piece)), first[step_starts[1:]]):
-        met = np.repeat(track[step], reach[step]) * width + partner[_ranges(piece_start[piece[step]], reach[step])]
-        cells, cell = np.unique(met, return_inverse=True)
+    cuts = widest[np.flatnonzero(np.diff(reach.cumsum()[widest] // ADDITIONS_PER_STEP))] + 1
+    for step in np.split(np.arange(len(piece)), cuts):
+        met = np.repeat(track[step] * width, reach[step]) + partner[_ranges(start[step], reach[step])]
+        cells, shared = _sum_by_key(met, np.repeat(gain_code[step], reach[step]), gains)
         a, b = np.divmod(cells, width)
-        probed = piece[widest[a]]
-        probe = probed * width + b
-        in_widest = memberships[np.searchsorted(memberships, probe)] == probe
-        shared = np.bincount(cell, np.repeat(gain[step], reach[step])).astype(np.int64) + copies[probed] * in_widest
+        probe = probed[a] * width + b
+        shared += copies[probed[a]] * (memberships.take(np.searchsorted(memberships, probe), mode="clip") == probe)
 
         eligible = (shared >= min_shared) & (track_id[a] != partner_id[b])
         a, b, shared = a[eligible], b[eligible], shared[eligible]
-        similarity = shared / (own.baskets[order[first[a]]] + other.baskets[partner_at[b]] - shared)
-        ranked = np.lexsort((b, -similarity, a))
-        best = ranked[np.arange(len(a)) - np.searchsorted(a, a) < k]
+        similarity = shared / (track_baskets[a] + partner_baskets[b] - shared)
+        best = _top_per_run(a, similarity, k)
         yield pa.table(
             {
                 "track_id": track_id[a[best]],
@@ -111,26 +129,31 @@ def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> Da
     def solve_tile(tile: pa.Table) -> pa.Table:
         left, right, copies = _flatten(tile["left"]), _flatten(tile["right"]), tile["copies"].to_numpy()
         found = list(_best_partners(left, right, copies, k, min_shared))
-        if tile["left_block"][0] != tile["right_block"][0]:
+        if tile["low_block"][0] != tile["high_block"][0]:
             found += _best_partners(right, left, copies, k, min_shared)
         return pa.concat_tables(found)
 
     members = materialize(plays.where(~F.col("is_skipped")).select(*_BASKET, "track_id").dropna().distinct())
     frequent = members.groupBy("track_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)
+    spark, blocks = plays.sparkSession, _block_count(members)
     pieces = (
         lookup(members, frequent, "track_id", "inner")
-        .groupBy(*_BASKET, F.pmod(F.xxhash64("track_id"), F.lit(_block_count(members))))
+        .groupBy(*_BASKET, F.pmod(F.hash("track_id"), F.lit(blocks)))
         .agg(F.sort_array(F.collect_list(F.struct("baskets", "track_id"))))
     )
-    across, within = F.col("left_block") < F.col("right_block"), F.col("left_block") == F.col("right_block")
+    low, high = F.col("low_block"), F.col("high_block")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     candidates = (
-        pieces.toDF(*_BASKET, "left_block", "left")
-        .join(pieces.toDF(*_BASKET, "right_block", "right"), _BASKET)
-        .where(across | (within & (F.size("left") > 1)))
+        pieces.toDF(*_BASKET, "low_block", "left")
+        .join(pieces.toDF(*_BASKET, "high_block", "right"), _BASKET)
+        .where((low < high) | ((low == high) & (F.size("left") > 1)))
         # Equal pieces are counted rather than repeated, or two hits would flood their tile.
-        .groupBy("left_block", "right_block", "left", "right")
+        .groupBy(low, high, "left", "right")
         .agg(F.count("*").alias("copies"))
-        .groupBy("left_block", "right_block")
+        # A tile's work is not in proportion to its bytes, so tiles are dealt out in turn, not packed by size.
+        .withColumn("task", ((high / 2 * (high + 1) + low) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", low, high)
         .applyInArrow(solve_tile, _PARTNERS)
     )
     nearest = top_per_group(candidates, ["track_id"], [F.desc("similarity"), "other_track_id"], k, "neighbor_rank")

@@ -21,7 +21,7 @@ from playmetrics.functions.measures import (
 from playmetrics.operators.audience import users_per_subset
 from playmetrics.operators.calendar import in_calendar
 from playmetrics.operators.grouping import tally
-from playmetrics.operators.joins import Lookups, with_attributes
+from playmetrics.operators.joins import Lookups, counted, join_counted, suppliers, with_attributes
 
 Filters = Mapping[str, Sequence]
 
@@ -48,10 +48,9 @@ def slice_streams(
         raise ValueError(f"no table has the columns {sorted(unknown)}")
     kept = _matching(plays.where(F.col("listen_date").between(*dates)) if dates else plays, filters)
     lookups = Lookups(kept)
-    for dimension in dimensions:
-        if set(filters).intersection(dimension.columns).difference(plays.columns):
-            key = dimension.columns[0]
-            kept = lookups.join(kept, _matching(dimension, filters).select(key), key, "left_semi")
+    for dimension in suppliers(plays, filters, dimensions):
+        key = dimension.columns[0]
+        kept = lookups.join(kept, _matching(dimension, filters).select(key), key, "left_semi")
     return kept.select(*plays.columns)
 
 
@@ -72,7 +71,14 @@ def engagement_breakdown(
 ) -> DataFrame:
     """``engagement_measures`` by any columns of the plays or their dimensions, optionally for a slice."""
     selected = slice_streams(plays, dimensions, filters) if filters else plays
-    return engagement_measures(with_attributes(selected, by, *dimensions), by)
+    needed = suppliers(plays, by, dimensions)
+    used = {*by, "is_skipped", "is_liked", *(dimension.columns[0] for dimension in needed)}
+    rows = counted(selected, *[name for name in plays.columns if name in used])
+    for dimension in needed:
+        key = dimension.columns[0]
+        rows = join_counted(rows, dimension, "left")
+        rows = rows if key in by else rows.drop(key)
+    return engagement_measures(rows, by, weight="streams")
 
 
 def country_breakdown(plays: DataFrame, listeners: DataFrame) -> DataFrame:

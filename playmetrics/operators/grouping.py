@@ -29,7 +29,9 @@ def factor_values(rows: DataFrame, factors: Sequence[str], keep: Sequence[str])
     return rows.select(*keep, F.stack(F.lit(len(factors)), *pairs).alias("factor", "factor_value"))
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark keeps only ``k`` rows per group in each task before the shuffle, so groups may be any size.

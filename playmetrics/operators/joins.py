@@ -1,18 +1,20 @@
 """Joining plays to dimensions that grow with them.
 
 Tracks and listeners are too large to broadcast at scale, and one hit or one shared account can
-hold a third of all plays. There are two remedies. Where the answer allows it, jobs count plays per
-key first and join the counts. Where every play needs its own attributes, they use ``lookup``.
+hold a third of all plays. Both joins here broadcast a dimension only while it fits, and differ in
+what they do beyond that: ``join_counted`` adds plays up per key first, and ``lookup``, for when every
+play needs its own attributes, splits the hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmetrics.functions.measures import sums
 from playmetrics.session import estimated_bytes
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE hot keys.
@@ -26,6 +28,25 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def counted(plays: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns of each play with ``streams`` of 1: the starting point for ``join_counted``."""
+    return plays.select(*columns, F.lit(1).alias("streams"))
+
+
+def join_counted(
+    rows: DataFrame, dimension: DataFrame, how: str = "inner", totals: Sequence[str] = ("streams",)
+) -> DataFrame:
+    """Join rows whose ``totals`` are going to be summed to a dimension, on its first column.
+
+    If that takes a shuffle, rows that are equal but for their totals are added up first, and even the
+    biggest hit reaches the join as a few rows.
+    """
+    key = dimension.columns[0]
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    return rows.groupBy(*rows.drop(*totals).columns).agg(*sums(*totals)).join(dimension, key, how)
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> list:
     """The most frequent non-null keys, from a fixed-size summary of a sample of that one column.
 
@@ -72,6 +93,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return Lookups(facts).join(facts, dimension, key, how)
 
 
+def suppliers(plays: DataFrame, attributes: Iterable[str], dimensions: Iterable[DataFrame]) -> list[DataFrame]:
+    """The dimensions that have one of the attributes the plays lack, cut down to their key and those."""
+    wanted = set(attributes).difference(plays.columns)
+    return [
+        dimension.select(dimension.columns[0], *supplied)
+        for dimension in dimensions
+        if (supplied := [name for name in dimension.columns if name in wanted])
+    ]
+
+
 def with_attributes(plays: DataFrame, attributes: Sequence[str], *dimensions: DataFrame) -> DataFrame:
     """Add the named attributes to each play, joining only the dimensions that supply one.
 
@@ -79,11 +110,8 @@ def with_attributes(plays: DataFrame, attributes: Sequence[str], *dimensions: Da
     with null attributes if there is none.
     """
     lookups = Lookups(plays)
-    for dimension in dimensions:
-        key = dimension.columns[0]
-        supplied = [name for name in dimension.columns if name in attributes and name not in plays.columns]
-        if supplied:
-            plays = lookups.join(plays, dimension.select(key, *supplied), key)
+    for dimension in suppliers(plays, attributes, dimensions):
+        plays = lookups.join(plays, dimension, dimension.columns[0])
     return plays
 
 

@@ -66,7 +66,8 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The other parsed lines, each with its place, its text and the reason."""
-    return parsed.where(F.col("status") != OK).select("file_name", "line_no", "line_text", F.col("status").alias("reason"))
+    status = F.col("status")
+    return parsed.where(status != OK).select("file_name", "line_no", "line_text", status.alias("reason"))
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from playmetrics.functions.measures import count_where, or_zero, ratio, share_pc
 from playmetrics.functions.plays import has_valid_hour
 from playmetrics.operators.calendar import in_calendar
 from playmetrics.operators.grouping import for_each, tally, top_per_group
+from playmetrics.operators.joins import counted, join_counted
 
 
 def seasonality(plays: DataFrame, calendar: DataFrame, by_year: bool = False) -> DataFrame:
@@ -31,8 +32,8 @@ def seasonality(plays: DataFrame, calendar: DataFrame, by_year: bool = False) ->
 
 def daily_streams(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     """The calendar with each day's ``streams``, 0 on silent days."""
-    counted = tally(plays, F.col("listen_date").alias("time_key"))
-    return calendar.join(counted, "time_key", "left").withColumn("streams", or_zero("streams"))
+    per_day = tally(plays, F.col("listen_date").alias("time_key"))
+    return calendar.join(per_day, "time_key", "left").withColumn("streams", or_zero("streams"))
 
 
 def seasonal_lift(plays: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -73,9 +74,9 @@ def streams_over_time(plays: DataFrame, grains: Sequence[str] = ("day", "week",
 
 def peak_hours(plays: DataFrame, listeners: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` busiest hours overall and in each country, to time notifications and releases."""
+    timed = counted(plays.where(has_valid_hour()), "user_id", "listen_hour")
     hours = (
-        tally(plays.where(has_valid_hour()), "user_id", "listen_hour")
-        .join(listeners, "user_id", "left")
+        join_counted(timed, listeners.select("user_id", "country"), "left")
         .groupingSets([["country", "listen_hour"], ["listen_hour"]], "country", "listen_hour")
         .agg(
             F.when(F.grouping("country") == 1, "total").otherwise("country").alias("grain"),

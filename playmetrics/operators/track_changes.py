@@ -10,7 +10,7 @@ from playmetrics.functions.measures import count_where, percent, share_pct
 from playmetrics.functions.plays import CATALOG, FRONTLINE, release_type
 from playmetrics.operators.calendar import fill_months, in_calendar, with_previous_month
 from playmetrics.operators.grouping import tally, top_per_group
-from playmetrics.operators.joins import lookup
+from playmetrics.operators.joins import counted, join_counted, lookup
 from playmetrics.schemas import TRACK
 
 UNLISTED = "Unlisted"
@@ -78,9 +78,9 @@ def frontline_as_of_play(plays: DataFrame, tracks: DataFrame, updates: DataFrame
 
 def frontline_growth(plays: DataFrame, tracks: DataFrame, calendar: DataFrame) -> DataFrame:
     """How many points of each month's growth in plays came from new releases and from the catalog."""
+    dated = counted(in_calendar(plays, calendar), "track_id", month_start())
     monthly = (
-        tally(in_calendar(plays, calendar), "track_id", month_start())
-        .join(tracks, "track_id")
+        join_counted(dated, tracks.select("track_id", "is_frontline"))
         .groupBy("month_start")
         .agg(F.sum("streams").alias("both"), count_where("is_frontline", "streams").alias("frontline"))
     )

@@ -52,10 +52,11 @@ def track_monthly_trend(plays: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def track_scorecard(plays: DataFrame, top_pct: int = 10, high_skip_pct: float = HIGH_SKIP_PCT) -> DataFrame:
     """Every played track's volume, reach, rates and rank, flagging top tracks that are often skipped."""
+    users = F.count_distinct("user_id").alias("users")
     per_track = materialize(
         plays.dropna(subset="track_id")
         .groupBy("track_id")
-        .agg(F.count("*").alias("streams"), F.count_distinct("user_id").alias("users"), skip_rate_pct(), like_rate_pct())
+        .agg(F.count("*").alias("streams"), users, skip_rate_pct(), like_rate_pct())
     )
     rank = F.col("tracks_above") + 1
     flagged = (rank * 100 <= F.col("all_tracks") * top_pct) & (F.col("skip_rate_pct") >= high_skip_pct)

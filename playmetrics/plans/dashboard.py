@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import month_start
-from playmetrics.functions.measures import count_where, or_zero, percent, revenue_per_thousand, share_pct, sums, total_revenue
+from playmetrics.functions.measures import (
+    count_where,
+    or_zero,
+    percent,
+    revenue_per_thousand,
+    share_pct,
+    sums,
+    total_revenue,
+)
 from playmetrics.functions.plays import tier
 from playmetrics.operators import audience, insights
 from playmetrics.operators.calendar import fill_months, in_calendar
@@ -85,10 +93,11 @@ def _audience(wide: DataFrame) -> DataFrame:
     per_user = wide.groupBy("user_id", "country", "main_genre", month_start(), "is_subscriber").agg(
         F.count("*").alias("streams"), *sums("revenue")
     )
+    grain = F.when(F.col("by_is_subscriber"), "tier").when(F.col("by_month_start"), "month").otherwise("all")
     return (
         _under_every_setting(audience.users_per_subset(per_user, subsets, ["streams", "revenue"], by=["country"]))
         .where(F.col("by_main_genre") == _selects(_GENRE))
-        .withColumn("grain", F.when(F.col("by_is_subscriber"), "tier").when(F.col("by_month_start"), "month").otherwise("all"))
+        .withColumn("grain", grain)
     )
 
 
@@ -121,11 +130,12 @@ def dashboard_datasets(
     accounts = listeners.groupBy("country").agg(F.count("*").alias("signed_up_users"))
     monthly_accounts = audience.signed_up_by_month(listeners, calendar, ["country"])
     cards = users_by("all").agg(*sums("active_users"), total_revenue().alias("revenue"))
+    cards = cards.withColumn("rpm", revenue_per_thousand("revenue", "active_users"))
     monthly = fill_months(users_by("month", "month_start").agg(*sums("active_users")), calendar, SETTING)
     tiers = users_by("tier", "month_start", tier().alias("tier")).agg(F.sum("active_users").alias("users"))
     influences = influences.groupBy(*SETTING, "target", "factor", "factor_value").agg(*sums("support", "hits"))
     return {
-        "kpi_cards": _with_retention(cards.withColumn("rpm", revenue_per_thousand("revenue", "active_users")), accounts),
+        "kpi_cards": _with_retention(cards, accounts),
         "mau_growth": audience.with_growth(monthly, SETTING),
         "premium_free_mix": tiers.withColumn("share_pct", share_pct("users", *SETTING, "month_start")),
         "retention_trend": _with_retention(monthly, monthly_accounts, "month_start"),
@@ -147,8 +157,10 @@ def _manifest(datasets: Mapping[str, DataFrame]) -> DataFrame:
         streams = count_where(unsliced, "streams") if "streams" in rows.columns else F.lit(None).cast("bigint")
         return rows.agg(F.count("*").alias("row_count"), streams.alias("unsliced_streams"))
 
-    pages = {page: labelled("dataset", {name: describe(datasets[name]) for name in names}) for page, names in PAGES.items()}
-    return labelled("page", pages)
+    def page_of(names: Sequence[str]) -> DataFrame:
+        return labelled("dataset", {name: describe(datasets[name]) for name in names})
+
+    return labelled("page", {page: page_of(names) for page, names in PAGES.items()})
 
 
 def refresh_dashboard(

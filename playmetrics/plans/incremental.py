@@ -40,7 +40,11 @@ class Delivery:
 
 
 def create_appendable(
-    warehouse: Warehouse, table: str, schema: StructType, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    warehouse: Warehouse,
+    table: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> None:
     """Create a table for ``append_delivery`` if it is missing: ``delivery`` is its innermost partition."""
     warehouse.create(table, record(schema, delivery=TEXT), [*partition_by, "delivery"], cluster_by)
@@ -58,7 +62,11 @@ def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery:
     if delivery.name in applied:
         return False
     marked = rows.withColumn("delivery", F.lit(delivery.name))
-    warehouse.replace_partitions(table, marked, delivery.recorded_after(applied))
+    if applied:
+        warehouse.replace_partitions(table, marked, delivery.recorded_after(applied))
+    else:
+        # The first delivery is usually the whole history, and a plain write spares it a move per partition.
+        warehouse.revise(table, lambda empty: empty.unionByName(marked.to(empty.schema)), [delivery.name])
     return True
 
 

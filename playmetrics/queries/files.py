@@ -51,7 +51,8 @@ def backfill_days(spark: SparkSession, data_dir: str, target: str | None = None)
 def export_star_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the star as a CSV delivery, and profile the files to show that nothing was lost."""
     folder = target or scratch_folder(spark)
-    export.export_star({table.input_name: read_table(spark, data_dir, table.input_name) for table in STAR_TABLES}, folder)
+    tables = {table.input_name: read_table(spark, data_dir, table.input_name) for table in STAR_TABLES}
+    export.export_star(tables, folder)
     return export.profile_export(spark, folder)
 
 

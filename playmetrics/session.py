@@ -19,12 +19,15 @@ from pyspark.sql.types import StructType
 from playmetrics.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# By default, Spark does not cut files into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 # Results do not depend on these; they only make jobs faster or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -89,14 +92,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that is too small to give every core a split, ahead of costly work on each row.
+    """Share out rows from files too small to give every core a split, ahead of costly work on each row.
 
-    Large inputs, which have splits enough, are returned as they are and not shuffled.
+    Large inputs have splits enough, and are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or not 2**19 < estimated_bytes(rows) < cores * 2**22:
-        return rows
-    return rows.repartition(cores)
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+    return rows.repartition(cores) if SMALLEST_SPLIT_BYTES / 8 < size < SMALLEST_SPLIT_BYTES * cores / 2 else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -85,7 +85,8 @@ def tables(seed: int = 1, size: int = 4000) -> dict[str, list[dict]]:
             "revenue": Decimal(draw.choice(["0", "0.000001", "0.0044", "-0.003"])),
         }
         arrival = day(draw.choice(["2025-03-01", "2025-11-30", "2025-12-01", "2025-12-31", "2026-02-03"]))
-        return {name: None if draw.random() < 0.04 else value for name, value in values.items()} | {"arrival_date": arrival}
+        with_gaps = {name: None if draw.random() < 0.04 else value for name, value in values.items()}
+        return with_gaps | {"arrival_date": arrival}
 
     def one_update(update_id: int) -> dict:
         deleted = draw.random() < 0.25
@@ -120,7 +121,7 @@ def tables(seed: int = 1, size: int = 4000) -> dict[str, list[dict]]:
             {"user_id": user_id, "country": draw.choice(COUNTRIES), "signup_date": draw.choice([None, *days])}
             for user_id in [2**33, *range(2, 75)]
         ],
-        "platforms": [{"platform_id": n, "service_name": name} for n, name in enumerate(["A", "A", None, "D"], start=1)],
+        "platforms": [{"platform_id": n + 1, "service_name": name} for n, name in enumerate(["A", "A", None, "D"])],
         "calendar_days": calendar,
         "play_lines": file_lines(files) + file_lines({"headless.csv": lines()})[1:],
     }

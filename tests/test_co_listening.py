@@ -43,7 +43,8 @@ def test_neighbours_equal_brute_force(spark, monkeypatch, make_baskets):
     monkeypatch.setattr(co_listening, "TILE_ENTRIES", 600)
     baskets = make_baskets(random.Random(5))
     plays = [play(user_id=user, track_id=track_id) for user, basket in enumerate(baskets) for track_id in basket]
-    assert_close(co_listening.co_listened_tracks(table(spark, "plays", plays), k=3).collect(), by_brute_force(baskets, 3))
+    found = co_listening.co_listened_tracks(table(spark, "plays", plays), k=3)
+    assert_close(found.collect(), by_brute_force(baskets, 3))
 
 
 def test_giant_baskets_do_not_cost_their_pairs(spark):

@@ -37,7 +37,8 @@ def test_a_daily_sketch_does_not_grow_with_the_audience(spark):
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
-    sql = "SELECT stream_source, list_sort(list(listen_duration_sec)) FROM plays WHERE listen_duration_sec >= 0 GROUP BY 1"
+    sql = """SELECT stream_source, list_sort(list(listen_duration_sec))
+             FROM plays WHERE listen_duration_sec >= 0 GROUP BY 1"""
     durations, estimates = dict(sql_rows(sql, folder)), rows(marts.approx_listen_quantiles(spark, folder))
     assert len(estimates) == 6 * len(durations)
     for source, pct, streams, seconds in estimates:
@@ -72,7 +73,8 @@ def test_tracks_at_exactly_one_percent_stand_out_of_a_long_tail(spark):
     month, slot = day("2025-01-01"), F.col("id") % 100
     track_id = F.when(slot < 30, -slot - 1).otherwise(F.col("id")).alias("track_id")
     plays = spark.range(1_000_000, numPartitions=40).select(track_id, F.lit(month).alias("listen_date"))
-    found = rows(sketches.approx_heavy_tracks(plays, table(spark, "calendar_days", calendar_days("2025-01-01", "2025-01-01"))))
+    calendar = table(spark, "calendar_days", calendar_days("2025-01-01", "2025-01-01"))
+    found = rows(sketches.approx_heavy_tracks(plays, calendar))
     assert [row[1] for row in found] == list(range(-30, 0))
     assert all(abs(row[3] - 10_000) <= 1000 for row in found)
 

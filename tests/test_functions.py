@@ -112,5 +112,6 @@ def test_values_must_be_spelled_exactly(spark, kind, accepted, refused):
 
 
 def test_a_point_zero_can_be_allowed(spark):
-    parsed = evaluate(spark, parse_value(F.col("text"), INTEGER, point_zero=True), zip(["7.0", "7", "7.00", "7.5"]), text=TEXT)
+    lenient = parse_value(F.col("text"), INTEGER, point_zero=True)
+    parsed = evaluate(spark, lenient, zip(["7.0", "7", "7.00", "7.5"]), text=TEXT)
     assert parsed == [7, 7, None, None]

@@ -85,7 +85,8 @@ def test_a_backfill_replaces_only_the_redelivered_days(spark, warehouse):
     for _ in range(2):
         assert rows(ingest.backfill_days(lines, warehouse)) == [(day("2025-01-02"),)]
         fact = warehouse.table("fct_streams")
-        assert rows(fact, "user_id", "listen_date") == [(1, None), (1, day("2025-01-03"))] + [(5, day("2025-01-02"))] * 2
+        kept, new = [(1, None), (1, day("2025-01-03"))], [(5, day("2025-01-02"))] * 2
+        assert rows(fact, "user_id", "listen_date") == kept + new
         assert other_days < set(fact.inputFiles())
     assert rows(warehouse.table(ingest.QUARANTINED_LINES)) == [("again.csv", 4, CUT_LINE, "bad_shape")]
 
@@ -97,7 +98,11 @@ def test_a_backfill_without_a_good_line_changes_nothing(spark, warehouse):
 
 
 def test_one_bad_line_refuses_its_file_and_a_rerun_replaces_the_table(spark, warehouse):
-    files = {"good.csv": [HEADER, GOOD_LINE, GOOD_LINE], "bad.csv": [HEADER, GOOD_LINE, CUT_LINE, ""], "bare.csv": ["x"]}
+    files = {
+        "good.csv": [HEADER, GOOD_LINE, GOOD_LINE],
+        "bad.csv": [HEADER, GOOD_LINE, CUT_LINE, ""],
+        "bare.csv": ["x"],
+    }
     for _ in range(2):
         assert rows(ingest.load_play_files(table(spark, "play_lines", file_lines(files)), warehouse)) == [
             ("bad.csv", "rejected", 3, 2, 3, 0, 0),

@@ -10,7 +10,8 @@ from tests.support import data_folder, physical_plan, rows, settings
 def facts(spark):
     """A third of the rows are copies with key 7, a sixth have no key, and the rest are spread evenly."""
     lot = F.col("id") % 6
-    return spark.range(24_000, numPartitions=16).select(F.when(lot < 2, 7).when(lot > 2, F.col("id") % 997).alias("key"))
+    key = F.when(lot < 2, 7).when(lot > 2, F.col("id") % 997)
+    return spark.range(24_000, numPartitions=16).select(key.alias("key"))
 
 
 @pytest.fixture

@@ -38,7 +38,10 @@ def test_conversion_scores_rank(spark):
 
 @pytest.mark.parametrize(
     ("model", "as_of", "sql"),
-    [(models.churn_prediction, models.END_OF_OCTOBER, CHURN), (models.conversion_propensity, models.END_OF_AUGUST, CONVERSION)],
+    [
+        (models.churn_prediction, models.END_OF_OCTOBER, CHURN),
+        (models.conversion_propensity, models.END_OF_AUGUST, CONVERSION),
+    ],
     ids=["churn", "conversion"],
 )
 def test_later_plays_do_not_influence_scores(spark, awkward_tables, tmp_path, model, as_of, sql):

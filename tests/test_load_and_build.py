@@ -65,7 +65,8 @@ def test_a_refused_file_leaves_the_earlier_table(warehouse, healthy, keyless, tm
     assert load_star(warehouse, healthy)[-1] == ("fct_streams", "loaded", 0, 20)
     # A deliberately damaged line, made up for the test.
     (tmp_path / "cut.csv").write_text(f"{HEADER}\n1,1,1,2025-01-06,12,Rad\n")
-    assert load_star(warehouse, healthy, str(tmp_path / "cut.csv"), strict=False)[-1] == ("fct_streams", "rejected", 1, 20)
+    refused = load_star(warehouse, healthy, str(tmp_path / "cut.csv"), strict=False)[-1]
+    assert refused == ("fct_streams", "rejected", 1, 20)
     create_star_schema(warehouse)
     assert [warehouse.table(star.name).count() for star in STAR_TABLES] == [2, 1, 31, 20]
 
@@ -101,7 +102,8 @@ def test_a_failed_fact_stays_stored_and_holds_the_mart_back(target, deliver, hea
 
 def test_a_mart_can_fail_its_own_tests(target, deliver):
     load_star(target.raw, deliver([*HEALTHY, play(is_skipped=None, listen_duration_sec=1)]))
-    assert build_marts(target.raw.namespace, target.marts)[2:] == [("fct_streams", "ok", 21, 0), (DISCOVERY_MART, "failed", 3, 1)]
+    *_, fact, mart = build_marts(target.raw.namespace, target.marts)
+    assert (fact, mart) == (("fct_streams", "ok", 21, 0), (DISCOVERY_MART, "failed", 3, 1))
 
 
 def test_the_marts_cannot_be_built_over_the_raw_tables(target):

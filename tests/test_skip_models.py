@@ -1,6 +1,5 @@
 """Models of skipping against direct solutions, planted effects and held-out plays."""
 
-import math
 import random
 from collections import defaultdict
 from fractions import Fraction
@@ -58,7 +57,7 @@ def test_odds_ratios_maximise_the_likelihood(spark, folder):
 
 
 def test_odds_ratios_are_null_when_a_term_decides_every_skip(spark, awkward_tables):
-    plays = [play | {"is_skipped": True} if play["stream_source"] == "Radio" else play for play in awkward_tables["plays"]]
+    plays = [row | {"is_skipped": True} if row["stream_source"] == "Radio" else row for row in awkward_tables["plays"]]
     calendar = table(spark, "calendar_days", calendar_days("2025-01-01", "2025-12-31"))
     assert rows(skip_odds.skip_odds_ratios(table(spark, "plays", plays), calendar), "odds_ratio") == [(None,)] * 9
 
@@ -90,15 +89,18 @@ def test_skip_predictions_beat_the_source_rates_on_held_out_plays(spark):
     folder = data_folder("sf0.01")
     usable = f"""FROM plays JOIN calendar_days ON listen_date = time_key
                  WHERE COLUMNS(['user_id', 'track_id', 'is_skipped']) IS NOT NULL AND stream_source IN {SOURCES}"""
-    rates = dict(sql_rows(f"SELECT stream_source, avg(is_skipped::INT) {usable} AND time_key < '2025-12-01' GROUP BY 1", folder))
+    earlier, later = (f"{usable} AND time_key {side} '2025-12-01' GROUP BY ALL" for side in ("<", ">="))
+    rates = dict(sql_rows(f"SELECT stream_source, avg(is_skipped::INT) {earlier}", folder))
     cells = "SELECT user_id, track_id, stream_source, count(*), count(*) FILTER (is_skipped)"
     predicted = rows(models.skip_prediction(spark, folder))
-    assert [row[:5] for row in predicted] == sql_rows(f"{cells} {usable} AND time_key >= '2025-12-01' GROUP BY ALL", folder)
+    assert [row[:5] for row in predicted] == sql_rows(f"{cells} {later}", folder)
 
-    def log_loss(chance_of):
-        return -sum(row[4] * math.log(chance_of(row)) + (row[3] - row[4]) * math.log(1 - chance_of(row)) for row in predicted)
+    *_, sources, streams, skips, chances = map(np.array, zip(*predicted, strict=True))
 
-    assert log_loss(lambda row: row[5]) < 0.96 * log_loss(lambda row: rates[row[2]])
+    def log_loss(chance):
+        return -(skips * np.log(chance) + (streams - skips) * np.log(1 - chance)).sum()
+
+    assert log_loss(chances) < 0.96 * log_loss(np.array([rates[source] for source in sources]))
 
 
 def test_held_out_plays_do_not_influence_skip_predictions(spark, awkward_tables, awkward_folder, tmp_path):
@@ -107,7 +109,8 @@ def test_held_out_plays_do_not_influence_skip_predictions(spark, awkward_tables,
         for play in known(awkward_tables["plays"], "listen_date", "is_skipped")
     ]
     changed = add_files(tmp_path, **awkward_tables | {"plays": plays})
-    before, after = (models.skip_prediction(spark, folder).drop("skips").collect() for folder in (awkward_folder, changed))
+    folders = awkward_folder, changed
+    before, after = (models.skip_prediction(spark, folder).drop("skips").collect() for folder in folders)
     assert all(0 < row.skip_probability < 1 for row in before)
     assert_close(after, before)
 
@@ -115,13 +118,15 @@ def test_held_out_plays_do_not_influence_skip_predictions(spark, awkward_tables,
 def random_plays(skip_chance):
     draw = random.Random(2)
     for user_id in range(12_000):
-        drawn = play(user_id=user_id, stream_source=draw.choice([*SOURCES, None]), platform_id=draw.choice([1, 2, None]))
+        source, platform_id = draw.choice([*SOURCES, None]), draw.choice([1, 2, None])
+        drawn = play(user_id=user_id, stream_source=source, platform_id=platform_id)
         yield drawn | {"listen_hour": draw.randrange(25), "is_skipped": draw.random() < skip_chance(drawn)}
 
 
 def test_a_planted_segment_is_found_and_confirmed(spark):
     plays = random_plays(lambda play: 0.7 if (play["stream_source"], play["platform_id"]) == ("Radio", 2) else 0.2)
-    (segment,) = skip_segments.skip_top_segments(table(spark, "plays", plays), ["stream_source", "platform_id"]).collect()
+    found = skip_segments.skip_top_segments(table(spark, "plays", plays), ["stream_source", "platform_id"])
+    (segment,) = found.collect()
     assert set(segment.rule.split(" and ")) == {"stream_source is 'Radio'", "platform_id is '2'"}
     assert segment.share_pct == pytest.approx(100 / 15, abs=1)
     assert (segment.skip_rate_pct, segment.held_out_skip_rate_pct) == pytest.approx((70, 70), abs=8)

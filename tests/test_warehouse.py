@@ -19,7 +19,7 @@ def local(uri):
 
 
 def failing(spark):
-    return spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
+    return spark.range(10).selectExpr("if(id = 7, raise_error('stop'), id) AS id")
 
 
 def test_replacing_never_appends_and_leaves_running_readers_their_files(spark, warehouse):
@@ -70,7 +70,9 @@ def test_a_fact_is_partitioned_by_day_and_sorted_by_track_and_source(spark, ware
 
 def test_a_heavy_day_is_written_by_several_tasks(spark, warehouse):
     plays = spark.range(50_000, numPartitions=8).select(
-        F.lit(day("2025-01-01")).alias("listen_date"), F.col("id").alias("track_id"), F.lit("Radio").alias("stream_source")
+        F.lit(day("2025-01-01")).alias("listen_date"),
+        F.col("id").alias("track_id"),
+        F.lit("Radio").alias("stream_source"),
     )
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):
         warehouse.write_fact("fact", plays)
