@@ -101,12 +101,18 @@ def _level_ahead(levels: dict[int, float], month: int) -> float:
     return max(trend, 0.0) * np.clip(levels[month - 12] / trend_before, 0.5, 2.0)
 
 
+def _without_spikes(amount: np.ndarray, month: np.ndarray) -> np.ndarray:
+    """Daily amounts held between zero and twice their month's ninth decile: one freak day is no season."""
+    ceilings = {each: 2 * np.quantile(amount[month == each], 0.9) for each in np.unique(month)}
+    return np.minimum(amount, [ceilings[each] for each in month]).clip(min=0)
+
+
 @shipped
 def _platform_forecast(days: pa.Table) -> pa.Table:
     days = days.sort_by("listen_date")
     ahead = days["is_ahead"].to_numpy()
     month, weekday = days["month_no"].to_numpy(), days["day_of_week"].to_numpy()
-    earned = days["actual_revenue"].cast(pa.float64()).to_numpy()[~ahead].clip(min=0)
+    earned = _without_spikes(days["actual_revenue"].cast(pa.float64()).to_numpy()[~ahead], month[~ahead])
     forecast = np.zeros(ahead.sum())
     if earned.any():
         levels, shape = _fit_factors(month[~ahead], weekday[~ahead], np.ones(len(earned)), earned)

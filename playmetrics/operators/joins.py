@@ -9,9 +9,10 @@ play needs its own attributes, splits the hot keys.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import cache, partial
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import sums
@@ -64,7 +65,8 @@ class Lookups:
     """
 
     def __init__(self, source: DataFrame):
-        self._hot_keys = cache(partial(find_hot_keys, source))
+        self._is_hot = cache(lambda key: F.col(key).isin(find_hot_keys(source, key)))
+        self._salts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
         """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
@@ -78,14 +80,37 @@ class Lookups:
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), key, how)
 
-        is_hot = F.col(key).isin(self._hot_keys(key))
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self._salts - 1).otherwise(0)))
+        repeated = dimension.withColumn("_salt", every_salt)
+        return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")
+
+    def _salted(self, facts: DataFrame, key: str) -> DataFrame:
         # The input partition, unlike a hash of the row, also separates identical plays; unlike a random
         # number, it is the same when a lost task is run again.
-        salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        spread, repeated = facts.withColumn("_salt", salt), dimension.withColumn("_salt", every_salt)
-        return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+        salt = F.when(self._is_hot(key) | F.col(key).isNull(), F.spark_partition_id() % self._salts).otherwise(0)
+        return facts.withColumn("_salt", salt)
+
+
+class RepeatedLookups(Lookups):
+    """``Lookups`` for iterative jobs, which join the same stored facts to new values in every step.
+
+    The facts are shuffled and sorted once per key and kept on the executors' disks, so that a step moves
+    only its dimension. What a lost executor held is rebuilt from the stored facts.
+    """
+
+    def __init__(self, source: DataFrame):
+        super().__init__(source)
+        self._kept: dict[tuple[DataFrame, str], DataFrame] = {}
+
+    def _salted(self, facts: DataFrame, key: str) -> DataFrame:
+        if (facts, key) not in self._kept:
+            arranged = super()._salted(facts, key).repartition(self._salts, key, "_salt")
+            self._kept[facts, key] = arranged.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
+        return self._kept[facts, key]
+
+    def close(self) -> None:
+        for arranged in self._kept.values():
+            arranged.unpersist()
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -32,16 +32,19 @@ def register_table(
     spark: SparkSession, namespace: str, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
 ) -> None:
     """Point ``namespace.name`` at the Parquet data in ``path``. No data is copied or removed."""
-    table = qualified(namespace, name)
-    if spark.catalog.tableExists(table):
-        # Dropping a managed table would delete its files.
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{namespace}.{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {table}")
+    table, draft = qualified(namespace, name), qualified(namespace, f"{name}_{uuid.uuid4().hex[:8]}")
+    exists = spark.catalog.tableExists(table)
+    # Dropping a managed table would delete its files.
+    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{namespace}.{name} exists and is not an external table")
+    # Set up under another name, so that nobody reads the table with only some of its partitions.
     partitioning = f"PARTITIONED BY ({', '.join(map(qualified, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_text_literal(path)}")
+    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_text_literal(path)}")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(draft)
+    if exists:
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
 
 
 def table_location(spark: SparkSession, namespace: str, name: str) -> str | None:

@@ -24,18 +24,18 @@ DAILY_ACTIVE_USERS, USER_DAYS, FIRST_DAYS = "daily_active_users", "user_days", "
 def _new_user_days(user_days: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's user-days that no earlier batch had. Only the months it touches are read."""
     months = [row.month_start for row in user_days.select("month_start").distinct().collect()]
-    return user_days.join(seen.where(F.col("month_start").isin(months)), ["user_id", "listen_date"], "left_anti")
+    key = ["user_id", "listen_date"]
+    # Narrowing the history first lets a small batch be broadcast, where an anti join would shuffle the history.
+    repeats = seen.where(F.col("month_start").isin(months)).join(user_days, key, "left_semi")
+    return user_days.join(repeats, key, "left_anti")
 
 
 def _new_first_days(user_days: DataFrame, seen: DataFrame) -> DataFrame:
     """The users who are new or whose first day moves back, with the day it was before."""
-    former = seen.groupBy("user_id").agg(F.min("first_date").alias("former_date"))
-    return (
-        user_days.groupBy("user_id")
-        .agg(F.min("listen_date").alias("first_date"))
-        .join(former, "user_id", "left")
-        .where(F.col("former_date").isNull() | (F.col("first_date") < F.col("former_date")))
-    )
+    firsts = user_days.groupBy("user_id").agg(F.min("listen_date").alias("first_date"))
+    former = seen.join(firsts, "user_id", "left_semi").groupBy("user_id").agg(F.min("first_date").alias("former_date"))
+    is_earlier = F.col("former_date").isNull() | (F.col("first_date") < F.col("former_date"))
+    return firsts.join(former, "user_id", "left").where(is_earlier)
 
 
 def _daily_changes(user_days: DataFrame, first_days: DataFrame) -> DataFrame:

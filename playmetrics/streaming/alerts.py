@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,19 +23,23 @@ def _reassess(alerts: DataFrame, counts: DataFrame, arrived: DataFrame, calendar
     A play changes its own day and the baseline of the four weeks after it. Only those days of the
     tracks that were played are judged, from the months of ``counts`` they depend on.
     """
-    earliest, latest = map(F.lit, arrived.agg(F.min("listen_date"), F.max("listen_date")).first())
+    span = F.min("listen_date").alias("first_played"), F.max("listen_date").alias("last_played")
+    earliest, latest = map(F.lit, arrived.agg(*span).first())
     since, until = F.date_sub(earliest, ALERT_BASELINE_DAYS), F.date_add(latest, ALERT_BASELINE_DAYS)
-    affected = F.col("listen_date").between(earliest, until)
-    played = arrived.select(F.col("track_id").alias("played_id")).distinct()
-    was_played = F.col("track_id") == F.col("played_id")
+    played = arrived.groupBy(F.col("track_id").alias("played_id")).agg(*span)
+
+    def near_new_plays(days_before: int) -> Column:
+        days = F.date_sub("first_played", days_before), F.date_add("last_played", ALERT_BASELINE_DAYS)
+        return (F.col("track_id") == F.col("played_id")) & F.col("listen_date").between(*days)
+
     daily = (
         counts.where(F.col("month_start").between(F.trunc(since, "month"), until))
-        .join(played, was_played, "left_semi")
+        .join(played, near_new_plays(ALERT_BASELINE_DAYS), "left_semi")
         .groupBy("track_id", "listen_date")
         .agg(F.sum("streams").alias("streams"))
     )
-    unaffected = alerts.join(played, was_played & affected, "left_anti")
-    return unaffected.unionByName(daily_breakouts(daily, calendar).where(affected))
+    judged = daily_breakouts(daily, calendar).join(played, near_new_plays(0), "left_semi")
+    return alerts.join(played, near_new_plays(0), "left_anti").unionByName(judged)
 
 
 def start_breakout_alerts(

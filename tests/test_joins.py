@@ -1,7 +1,9 @@
+from contextlib import closing
+
 import pytest
 from pyspark.sql import functions as F
 
-from playmetrics.operators.joins import find_hot_keys, lookup, with_attributes
+from playmetrics.operators.joins import RepeatedLookups, find_hot_keys, lookup, with_attributes
 from playmetrics.sources.parquet_files import read_tables
 from tests.support import data_folder, physical_plan, rows, settings
 
@@ -35,6 +37,14 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, wi
         assert largest_share(lookup(facts, dimension, "key")) < 0.3
 
 
+def test_repeated_lookups_shuffle_only_the_dimension(spark, facts, dimension, without_broadcasts):
+    with closing(RepeatedLookups(facts)) as lookups:
+        assert rows(lookups.join(facts, dimension, "key")) == rows(facts.join(dimension, "key", "left"))
+        plan = physical_plan(lookups.join(facts, dimension.where("key > 3"), "key", "inner"))
+    assert "InMemoryTableScan" in plan
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_dimension_is_broadcast_only_while_it_fits(spark, facts, dimension):
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, dimension, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):

@@ -53,13 +53,22 @@ def test_the_forecast_does_not_see_the_month_it_predicts(spark, awkward_tables,
     assert all(0 <= row[2] < math.inf for row in whole)
 
 
-def test_trend_season_and_weekend_are_all_carried_forward(spark):
+@pytest.mark.parametrize(("freak_day", "tolerance"), [(None, 1e-6), (day("2024-12-14"), 0.08)])
+def test_trend_season_and_weekend_are_carried_forward_but_not_a_freak_day(spark, freak_day, tolerance):
     def revenue(date):
-        level = 100 + 5 * (date.year * 12 + date.month - 2025 * 12)
+        level = (100 + 5 * (date.year * 12 + date.month - 2025 * 12)) * (200 if date == freak_day else 1)
         return Decimal(level * (13 if date.month in (7, 12) else 10) * (3 if date.weekday() >= 5 else 2))
 
     days = calendar_days("2024-12-01", "2025-12-31")
     plays = table(spark, "plays", [play(listen_date=row["time_key"], revenue=revenue(row["time_key"])) for row in days])
     dimensions = table(spark, "platforms", [{"platform_id": 1}]), table(spark, "calendar_days", days)
     for row in seasonal.revenue_forecast(plays, *dimensions, day("2025-12-01"), day("2025-12-31")).collect():
-        assert row.forecast_revenue == pytest.approx(float(row.actual_revenue), rel=1e-6)
+        assert row.forecast_revenue == pytest.approx(float(row.actual_revenue), rel=tolerance)
+
+
+def test_days_beyond_the_calendar_can_be_forecast(spark):
+    days = calendar_days("2025-01-01", "2025-02-02")
+    plays = table(spark, "plays", [play(listen_date=row["time_key"], revenue=Decimal(4)) for row in days])
+    dimensions = table(spark, "platforms", [{"platform_id": 1}]), table(spark, "calendar_days", days[:31])
+    forecast = seasonal.revenue_forecast(plays, *dimensions, day("2025-02-01"), day("2025-02-03"))
+    assert rows(forecast, "actual_revenue", "forecast_revenue") == [(0, 4.0)] * 3
