@@ -8,12 +8,15 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from playmetrics.operators.staging import STAGED_STREAMS
 from playmetrics.plans import end_to_end, load, marts, reports
 from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
 from playmetrics.session import small_table, start_session
+from playmetrics.sources.catalog import qualified
 from playmetrics.sources.csv_files import csv_path, read_csv_inferred, read_fact
 from playmetrics.sources.warehouse import Warehouse
 
@@ -92,8 +95,10 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run one Spark SQL statement over the stored tables, such as raw.fct_streams."""
-    for namespace in (args.raw, args.marts, args.reports):
-        _warehouse(spark, args, namespace)
+    raw, built, _ = (_warehouse(spark, args, namespace) for namespace in (args.raw, args.marts, args.reports))
+    # Without a metastore, the views of an earlier build ended with its session.
+    if built.exists(marts.ENRICHED_FACT) and not spark.catalog.tableExists(qualified(args.marts, STAGED_STREAMS.name)):
+        marts.publish_staging(raw.namespace, built)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -149,7 +154,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.handler is _query and args.target and not _stores_tables(args.name):
         parser.error(f"{args.name} stores no tables; use --output to keep its result")
     logging.basicConfig(format="%(levelname)s: %(message)s")
-    if failures := args.handler(start_session(args.local), args):
+    try:
+        failures = args.handler(start_session(args.local), args)
+    except (FileNotFoundError, AnalysisException) as mistake:
+        failures = [str(mistake).splitlines()[0]]
+    if failures:
         print(f"FAILED: {', '.join(failures)}", file=sys.stderr)
         return 1
     return 0

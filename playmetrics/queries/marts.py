@@ -44,7 +44,10 @@ def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build and test all four models in order, holding the mart back if the fact fails."""
+    """Build and test all four models in order, holding the mart back if the fact fails.
+
+    The ``build`` command does the same between two named namespaces and exits non-zero on a failed test.
+    """
     results = marts.build_marts(register_star(spark, data_dir), open_warehouse(spark, target, "marts"))
     return small_table(spark, results, marts.BUILD_REPORT)
 

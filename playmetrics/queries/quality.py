@@ -13,7 +13,10 @@ _STAR = ("plays", "tracks", "listeners", "platforms", "calendar_days")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen checks that guard a load."""
+    """The thirteen checks that guard a load.
+
+    The ``validate`` command runs the same checks on a CSV delivery and exits non-zero if any fails.
+    """
     plays = read_as_stored(spark, data_dir, "plays")
     return quality.quality_gate(plays, *read_tables(spark, data_dir, "tracks", "platforms"))
 

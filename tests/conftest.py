@@ -12,7 +12,11 @@ from tests.support import add_files, settings
 def spark(tmp_path_factory):
     session = start_session(
         local_cores=8,
-        settings={"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))},
+        settings={
+            "spark.driver.memory": "6g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.codegen.cache.maxEntries": "5000",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     return session

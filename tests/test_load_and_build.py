@@ -117,6 +117,11 @@ def test_the_gate_command_names_every_failed_check_once(healthy, keyless, capsys
     assert capsys.readouterr().err == "FAILED: not_null_user_id, hour_range\n"
 
 
+def test_a_missing_delivery_is_reported_in_one_line(tmp_path, capsys):
+    assert main(["validate", "--data", str(tmp_path)]) == 1
+    assert capsys.readouterr().err.startswith("FAILED: neither")
+
+
 def test_commands_exit_non_zero_on_a_refusal(target, keyless):
     assert main(["run", "--data", keyless, *target.options]) == 1
     assert target.raw.names() == []
@@ -127,6 +132,8 @@ def test_commands_exit_non_zero_on_a_refusal(target, keyless):
 def test_reports_and_sql_follow_a_run(spark, target, healthy, tmp_path):
     reports = unique_namespace("reports")
     assert main(["run", "--data", healthy, *target.options]) == 0
+    spark.sql(f"DROP VIEW {target.marts.namespace}.stg_streams")
+    assert main(["sql", f"SELECT * FROM {target.marts.namespace}.stg_streams", *target.options]) == 0
     assert main(["answers", *target.raw_options, "--reports", reports]) == 0
     assert main(["charts", "--data", healthy, "--target", str(tmp_path), "--reports", reports]) == 0
     assert main(["sql", f"FROM {reports}.circadian SELECT *", *target.options, "--output", f"{tmp_path}/out"]) == 0
