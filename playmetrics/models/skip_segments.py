@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.measures import count_where, percent, ratio, share_pct
+from playmetrics.functions.measures import count_where, percent, ratio, share_pct, sums
 from playmetrics.functions.plays import part_of_day
 from playmetrics.operators.grouping import factor_values, top_per_group
 from playmetrics.operators.insights import SEGMENT_FACTORS, skip_cells
@@ -56,7 +56,7 @@ def _split_leaves(cells: DataFrame, factors: Sequence[str], leaves: Sequence[Rul
     candidates = (
         factor_values(cells.withColumn("leaf", _leaf_of(leaves)), factors, keep=["leaf", "streams", "skips"])
         .groupBy("leaf", "factor", "factor_value")
-        .agg(F.sum("streams").alias("streams"), F.sum("skips").alias("skips"))
+        .agg(*sums("streams", "skips"))
         # Rounded so that the two values of a flag, which make the same split, tie.
         .withColumns({"z_score": F.round(z_score, 6), "smaller_share": smaller_share})
         .dropna(subset="factor_value")
@@ -92,8 +92,7 @@ def skip_top_segments(
     segments = (
         cells.groupBy(F.get(F.lit([" and ".join(map(str, rule)) for rule in leaves]), _leaf_of(leaves)).alias("rule"))
         .agg(
-            F.sum("streams").alias("streams"),
-            F.sum("skips").alias("skips"),
+            *sums("streams", "skips"),
             percent(F.sum("skips"), F.sum("streams")).alias("skip_rate_pct"),
             percent(count_where(held_out, "skips"), count_where(held_out, "streams")).alias("held_out_skip_rate_pct"),
         )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.measures import count_where, percent, ratio
+from playmetrics.functions.measures import count_plays, count_where, percent, ratio, sums
 from playmetrics.operators.grouping import factor_values
 from playmetrics.schemas import INTEGER, NUMBER, TEXT, record
 from playmetrics.session import materialize, small_table
@@ -123,15 +123,14 @@ def decomposition_best_path(
     are read once; every step then works on their counts.
     """
     cells, unused, steps = skip_cells(rows, factors), list(factors), []
-    streams = F.col("streams")
+    streams, (in_view,) = F.col("streams"), cells.agg(count_plays("streams")).first()
     while unused:
         best = (
             factor_values(cells, unused, keep=["streams", "skips"])
             .groupBy("factor", "factor_value")
-            .agg(F.sum("streams").alias("streams"), F.sum("skips").alias("skips"))
-            .withColumn("in_view", F.sum(streams).over(Window.partitionBy("factor")))
+            .agg(*sums("streams", "skips"))
             .dropna(subset="factor_value")
-            .where((streams >= min_streams) & (streams * 100 >= F.col("in_view") * min_share_pct))
+            .where((streams >= min_streams) & (streams * 100 >= in_view * min_share_pct))
             .orderBy(F.desc(F.col("skips") / streams), "factor", "factor_value")
             .first()
         )
@@ -139,5 +138,6 @@ def decomposition_best_path(
             break
         steps.append((len(steps) + 1, best.factor, best.factor_value, best.streams, 100 * best.skips / best.streams))
         cells = cells.where(F.col(best.factor).cast("string") == best.factor_value)
+        in_view = best.streams
         unused.remove(best.factor)
     return small_table(rows.sparkSession, steps, _PATH_STEP)

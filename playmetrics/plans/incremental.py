@@ -19,7 +19,7 @@ from playmetrics.functions.plays import has_valid_duration
 from playmetrics.operators.listeners import listener_totals
 from playmetrics.operators.track_changes import apply_updates, deciding_updates
 from playmetrics.schemas import DIM_TRACK, TEXT, record
-from playmetrics.sources.warehouse import FACT_CLUSTERING, FACT_PARTITIONS, Warehouse
+from playmetrics.sources.warehouse import FACT_LAYOUT, FLAT, Layout, Warehouse
 
 STAGED_FACT, LISTENER_TOTALS, TRACK_CHANGES = "staged_streams", "listener_totals", "track_changes"
 
@@ -28,26 +28,25 @@ STAGED_FACT, LISTENER_TOTALS, TRACK_CHANGES = "staged_streams", "listener_totals
 class Delivery:
     """A named batch of input.
 
-    A stream only ever repeats its latest batch. Its deliveries are ``sequential``, and a table then
-    remembers just the last one instead of a list that grows for ever.
+    A stream only ever repeats its latest batch. Its deliveries are ``sequential``: their names ascend,
+    and a table remembers just the last one instead of a list that grows for ever.
     """
 
     name: str
     sequential: bool = False
 
     def recorded_after(self, applied: Sequence[str]) -> list[str]:
-        return [self.name] if self.sequential else [*applied, self.name]
+        if not self.sequential:
+            return [*applied, self.name]
+        if applied and self.name < applied[-1]:
+            raise ValueError(f"{self.name} cannot follow {applied[-1]}; has the stream lost its checkpoint?")
+        return [self.name]
 
 
-def create_appendable(
-    warehouse: Warehouse,
-    table: str,
-    schema: StructType,
-    partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
-) -> None:
+def create_appendable(warehouse: Warehouse, table: str, schema: StructType, layout: Layout = FLAT) -> None:
     """Create a table for ``append_delivery`` if it is missing: ``delivery`` is its innermost partition."""
-    warehouse.create(table, record(schema, delivery=TEXT), [*partition_by, "delivery"], cluster_by)
+    by_delivery = Layout((*layout.partition_by, "delivery"), layout.cluster_by)
+    warehouse.create(table, record(schema, delivery=TEXT), by_delivery)
 
 
 def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery: Delivery) -> bool:
@@ -56,7 +55,7 @@ def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery:
     The rows go to partitions of their own. An attempt after a stop therefore overwrites its own
     leftovers, and never rewrites what other deliveries brought.
     """
-    if "delivery" not in warehouse.partitioning(table):
+    if "delivery" not in warehouse.layout(table).partition_by:
         raise ValueError(f"{table} is not partitioned by delivery, so appending would replace its rows")
     applied = warehouse.deliveries(table)
     if delivery.name in applied:
@@ -83,6 +82,7 @@ def merge_delivery(
     Columns are summed unless ``combine`` gives another aggregate. The new totals and the record of
     the delivery are published in one step, so no stop can separate them.
     """
+    warehouse.create(table, totals.schema)
     applied = warehouse.deliveries(table)
     if delivery.name in applied:
         return False
@@ -91,7 +91,6 @@ def merge_delivery(
         for field in totals.schema
         if field.name not in keys
     ]
-    warehouse.create(table, totals.schema)
     warehouse.revise(
         table, lambda stored: stored.unionByName(totals).groupBy(*keys).agg(*merged), delivery.recorded_after(applied)
     )
@@ -109,7 +108,7 @@ def monthly_deliveries(plays: DataFrame, history_before: dt.date) -> dict[Delive
 
 def refresh_fact(warehouse: Warehouse, plays: DataFrame, delivery: Delivery) -> bool:
     """Stage a delivery into the date-partitioned fact. Late plays go under the day they were played."""
-    create_appendable(warehouse, STAGED_FACT, plays.schema, FACT_PARTITIONS, FACT_CLUSTERING)
+    create_appendable(warehouse, STAGED_FACT, plays.schema, FACT_LAYOUT)
     return append_delivery(warehouse, STAGED_FACT, plays.where(has_valid_duration()), delivery)
 
 

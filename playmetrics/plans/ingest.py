@@ -15,7 +15,7 @@ from playmetrics.operators.quality import with_broken_rules
 from playmetrics.plans.load import LOADED, REJECTED
 from playmetrics.schemas import FACT, PLAY_FIELDS
 from playmetrics.session import materialize
-from playmetrics.sources.warehouse import FACT_PARTITIONS, Warehouse
+from playmetrics.sources.warehouse import FACT_LAYOUT, Warehouse
 
 PARSED_PLAYS, QUARANTINED_LINES = "parsed_plays", "quarantined_lines"
 ACCEPTED_PLAYS, QUARANTINED_PLAYS = "accepted_plays", "quarantined_plays"
@@ -61,7 +61,7 @@ def backfill_days(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Other days are not read or written. Running it again, also after a stop, gives the same table.
     """
-    if warehouse.partitioning(FACT.name) != FACT_PARTITIONS:
+    if warehouse.layout(FACT.name).partition_by != FACT_LAYOUT.partition_by:
         raise ValueError(f"whole days can be replaced only if {FACT.name} is partitioned by day alone")
     parsed = materialize(parse_play_lines(lines))
     redelivered = good_lines(parsed)

@@ -3,25 +3,54 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playmetrics.session import run_together, scratch_folder
 from playmetrics.sources import catalog
 from playmetrics.sources.filesystem import SharedPath
-from playmetrics.sources.releases import Output
+from playmetrics.sources.releases import Output, Release
 
-# The layout of every fact table: days are pruned by folder, tracks and sources by Parquet statistics.
-FACT_PARTITIONS = ("listen_date",)
-FACT_CLUSTERING = ("track_id", "stream_source")
 
+@dataclass(frozen=True)
+class Layout:
+    """The columns by which a table's rows are put into folders, and sorted within their files."""
 
-def _arranged(rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Few, sorted files per partition. Unlike ``repartition``, a rebalance splits a heavy day over tasks."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
+    partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Few, sorted files per partition. Unlike ``repartition``, a rebalance splits a heavy day over tasks."""
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        return rows.write.partitionBy(*self.partition_by)
+
+
+FLAT = Layout()
+# For tables of plays: days are pruned by folder, tracks and sources by Parquet statistics.
+FACT_LAYOUT = Layout(partition_by=("listen_date",), cluster_by=("track_id", "stream_source"))
+
+
+@dataclass(frozen=True)
+class _Description:
+    """What a release records about a table. With the schema stored, an empty table can be read too."""
+
+    schema: StructType
+    layout: Layout
+    deliveries: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, release: Release) -> _Description:
+        details = release.details
+        layout = Layout(tuple(details["partition_by"]), tuple(details["cluster_by"]))
+        return cls(StructType.fromJson(details["schema"]), layout, details["deliveries"])
+
+    def details(self) -> dict:
+        return {"schema": self.schema.toNullable().jsonValue(), **asdict(self.layout), "deliveries": self.deliveries}
 
 
 class Warehouse:
@@ -48,46 +77,37 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The table's current rows, with the columns in the order they were written."""
-        release = self._published(name).current
+        output, stored = self._open(name)
         if self.namespace:
-            columns = StructType.fromJson(release.details["schema"]).names
-            return catalog.scan_table(self.spark, self.namespace, name).select(*columns)
-        return self._read(release.path, release.details["schema"])
+            return catalog.scan_table(self.spark, self.namespace, name).select(*stored.schema.names)
+        return self._read(output.current.path, stored.schema)
 
-    def partitioning(self, name: str) -> tuple[str, ...]:
-        return tuple(self._published(name).current.details["partition_by"])
+    def layout(self, name: str) -> Layout:
+        return self._open(name)[1].layout
 
     def deliveries(self, name: str) -> list[str]:
-        """The deliveries recorded as applied to the table; none if it does not exist yet."""
-        release = self._output(name).current
-        return release.details["deliveries"] if release else []
+        """The deliveries recorded as applied to the table."""
+        return list(self._open(name)[1].deliveries)
 
     def superseded(self) -> list[str]:
         """The data folders that no table points to any more."""
         return [path for name in self.names() for path in self._output(name).superseded()]
 
-    def create(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-    ) -> None:
+    def create(self, name: str, schema: StructType, layout: Layout = FLAT) -> None:
         """Create an empty table unless one of that name exists."""
         output = self._output(name)
         if output.current is None:
             path = output.new_data_path()
             SharedPath(self.spark, path).make_folder()
-            self._publish(name, output, path, schema, partition_by, cluster_by, ())
+            self._publish(name, output, path, _Description(schema, layout))
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-    ) -> None:
-        """Replace the whole table. ``rows`` may be derived from the table itself."""
-        output = self._output(name)
-        path = output.new_data_path()
-        _arranged(rows, partition_by, cluster_by).write.partitionBy(*partition_by).parquet(path)
-        self._publish(name, output, path, rows.schema, partition_by, cluster_by, ())
+    def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
+        """Replace the whole table, or create it."""
+        self._write(name, self._output(name), rows, _Description(rows.schema, layout))
 
     def write_fact(self, name: str, plays: DataFrame) -> None:
         """Replace a table of plays, partitioned by day and clustered by track and source."""
-        self.replace(name, plays, FACT_PARTITIONS, FACT_CLUSTERING)
+        self.replace(name, plays, FACT_LAYOUT)
 
     def materialize_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild an unpartitioned table in full and return what was stored."""
@@ -96,13 +116,9 @@ class Warehouse:
 
     def revise(self, name: str, change: Callable[[DataFrame], DataFrame], deliveries: Sequence[str] = ()) -> None:
         """Replace the table with ``change`` of its rows, recording ``deliveries`` in the same step."""
-        output = self._published(name)
-        details = output.current.details
-        layout = details["partition_by"], details["cluster_by"]
-        rows = change(self._read(output.current.path, details["schema"]))
-        path = output.new_data_path()
-        _arranged(rows, *layout).write.partitionBy(*details["partition_by"]).parquet(path)
-        self._publish(name, output, path, rows.schema, *layout, deliveries or details["deliveries"])
+        output, stored = self._open(name)
+        rows = change(self._read(output.current.path, stored.schema))
+        self._write(name, output, rows, _Description(rows.schema, stored.layout, deliveries or stored.deliveries))
 
     def replace_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and no others, then record ``deliveries``.
@@ -110,13 +126,12 @@ class Warehouse:
         This works in place, so after a stop some partitions may be new and some old. Repeating the
         call completes it.
         """
-        output = self._published(name)
-        path, details = output.current.path, output.current.details
-        layout = details["partition_by"], details["cluster_by"]
-        schema = StructType.fromJson(details["schema"])
-        writer = _arranged(rows.to(schema), *layout).write.partitionBy(*details["partition_by"])
+        output, stored = self._open(name)
+        if not stored.layout.partition_by:
+            raise ValueError(f"{name} has no partitions")
+        path, writer = output.current.path, stored.layout.writer(rows.to(stored.schema))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-        self._publish(name, output, path, schema, *layout, deliveries or details["deliveries"])
+        self._publish(name, output, path, _Description(stored.schema, stored.layout, deliveries or stored.deliveries))
 
     def replace_bundle(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables as one, so that no reader sees some new and some old."""
@@ -128,8 +143,10 @@ class Warehouse:
     def bundle(self, name: str) -> dict[str, DataFrame]:
         """The tables of a bundle, all from the same run."""
         release = self._published(name).current
-        members = release.details["members"]
-        return {member: self._read(f"{release.path}/{member}", schema) for member, schema in members.items()}
+        return {
+            member: self._read(f"{release.path}/{member}", StructType.fromJson(schema))
+            for member, schema in release.details["members"].items()
+        }
 
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.root}/{name}")
@@ -140,42 +157,34 @@ class Warehouse:
             raise LookupError(f"no table {name} in {self.root}")
         return output
 
-    def _read(self, path: str, schema_json: dict) -> DataFrame:
-        schema = StructType.fromJson(schema_json)
+    def _open(self, name: str) -> tuple[Output, _Description]:
+        output = self._published(name)
+        return output, _Description.of(output.current)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    def _publish(
-        self,
-        name: str,
-        output: Output,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str],
-        cluster_by: Sequence[str],
-        deliveries: Sequence[str],
-    ) -> None:
-        output.publish(
-            path,
-            schema=schema.toNullable().jsonValue(),
-            partition_by=list(partition_by),
-            cluster_by=list(cluster_by),
-            deliveries=list(deliveries),
-        )
-        self._register(name, output)
-
-    def _register(self, name: str, output: Output) -> None:
-        path, details = output.current.path, output.current.details
-        if self.namespace and "schema" in details:
-            schema = StructType.fromJson(details["schema"])
-            catalog.register_table(self.spark, self.namespace, name, path, schema, details["partition_by"])
+    def _write(self, name: str, output: Output, rows: DataFrame, table: _Description) -> None:
+        path = output.new_data_path()
+        table.layout.writer(rows).parquet(path)
+        self._publish(name, output, path, table)
+
+    def _publish(self, name: str, output: Output, path: str, table: _Description) -> None:
+        output.publish(path, **table.details())
+        if self.namespace:
+            self._register(name, output.current)
+
+    def _register(self, name: str, release: Release) -> None:
+        table = _Description.of(release)
+        catalog.register_table(self.spark, self.namespace, name, release.path, table.schema, table.layout.partition_by)
 
     def _register_missing(self) -> None:
         """Bring the catalog up to date: it may be new, or a job may have stopped just before updating it."""
         for name in self.names():
-            output = self._output(name)
+            release = self._output(name).current
             registered = catalog.table_location(self.spark, self.namespace, name) or ""
-            if not registered.endswith(output.current.path.rpartition("/")[2]):
-                self._register(name, output)
+            if "members" not in release.details and not registered.endswith(release.path.rpartition("/")[2]):
+                self._register(name, release)
 
 
 def open_warehouse(spark: SparkSession, target: str | None, namespace_prefix: str | None = None) -> Warehouse:

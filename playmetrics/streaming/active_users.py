@@ -16,7 +16,7 @@ from playmetrics.plans.incremental import Delivery, append_delivery, create_appe
 from playmetrics.schemas import DATE, INTEGER, record
 from playmetrics.session import materialized
 from playmetrics.sources.warehouse import Warehouse
-from playmetrics.streaming.micro_batches import start_job
+from playmetrics.streaming.micro_batches import BY_MONTH, start_job
 
 DAILY_ACTIVE_USERS, USER_DAYS, FIRST_DAYS = "daily_active_users", "user_days", "first_days"
 
@@ -54,7 +54,7 @@ def _daily_changes(user_days: DataFrame, first_days: DataFrame) -> DataFrame:
 def start_daily_active_users(plays: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``active_users`` and ``new_users`` per day. A late play can move a user's first day back."""
     stream = plays.select("user_id", "listen_date", month_start()).dropna()
-    create_appendable(warehouse, USER_DAYS, stream.schema, ["month_start"])
+    create_appendable(warehouse, USER_DAYS, stream.schema, BY_MONTH)
     create_appendable(warehouse, FIRST_DAYS, record(user_id=INTEGER, first_date=DATE, former_date=DATE))
     warehouse.create(DAILY_ACTIVE_USERS, record(listen_date=DATE, active_users=INTEGER, new_users=INTEGER))
 

@@ -11,7 +11,7 @@ from playmetrics.operators.breakouts import ALERT_BASELINE_DAYS, daily_breakouts
 from playmetrics.plans.incremental import Delivery, append_delivery, create_appendable
 from playmetrics.schemas import DATE, INTEGER, NUMBER, record
 from playmetrics.sources.warehouse import Warehouse
-from playmetrics.streaming.micro_batches import start_job
+from playmetrics.streaming.micro_batches import BY_MONTH, start_job
 
 BREAKOUT_ALERTS, TRACK_DAYS = "breakout_alerts", "track_days"
 _TRACK_DAY = record(track_id=INTEGER, listen_date=DATE, streams=INTEGER)
@@ -46,7 +46,7 @@ def start_breakout_alerts(
     plays: DataFrame, calendar: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Raise, revise and withdraw the alerts of ``breakouts.daily_breakouts`` in a stored table."""
-    create_appendable(warehouse, TRACK_DAYS, record(_TRACK_DAY, month_start=DATE), ["month_start"])
+    create_appendable(warehouse, TRACK_DAYS, record(_TRACK_DAY, month_start=DATE), BY_MONTH)
     warehouse.create(BREAKOUT_ALERTS, record(_TRACK_DAY, prior_streams=INTEGER, spike_ratio=NUMBER))
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:

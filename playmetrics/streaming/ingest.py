@@ -12,14 +12,14 @@ from playmetrics.plans.incremental import Delivery, append_delivery, create_appe
 from playmetrics.plans.ingest import QUARANTINED_LINES
 from playmetrics.schemas import FACT
 from playmetrics.session import materialized
-from playmetrics.sources.warehouse import FACT_CLUSTERING, FACT_PARTITIONS, Warehouse
+from playmetrics.sources.warehouse import FACT_LAYOUT, Warehouse
 from playmetrics.streaming.micro_batches import start_job
 
 
 def start_line_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append good lines to the date-partitioned fact and bad ones to the quarantine, each exactly once."""
     parsed = parse_play_lines(lines)
-    create_appendable(warehouse, FACT.name, good_lines(parsed).schema, FACT_PARTITIONS, FACT_CLUSTERING)
+    create_appendable(warehouse, FACT.name, good_lines(parsed).schema, FACT_LAYOUT)
     create_appendable(warehouse, QUARANTINED_LINES, bad_lines(parsed).schema)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:

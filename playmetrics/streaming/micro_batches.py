@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.plans.incremental import Delivery
-from playmetrics.sources.warehouse import Warehouse
+from playmetrics.sources.warehouse import Layout, Warehouse
+
+# For the history that a job looks back on: a batch reads only the months it touches.
+BY_MONTH = Layout(partition_by=("month_start",))
 
 
 def start_job(
@@ -31,7 +34,7 @@ def start_job(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, Delivery(f"batch-{number}", sequential=True)))
+        .foreachBatch(lambda batch, number: apply(batch, Delivery(f"batch-{number:09d}", sequential=True)))
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{job}")
         .trigger(**trigger)
         .start()

@@ -9,6 +9,7 @@ from playmetrics.plans.incremental import Delivery
 from playmetrics.queries import sql_definition
 from playmetrics.schemas import PLAY_FIELDS
 from playmetrics.sources.parquet_files import read_table, read_tables
+from playmetrics.sources.warehouse import FACT_LAYOUT
 from tests.support import HEADER, assert_matches_sql, day, file_lines, play, rows, stopping_before, table
 
 GOOD_LINE = "5,1,1,2025-01-02,12,Radio,30,False,False,False"
@@ -58,11 +59,20 @@ def test_a_delivery_rewrites_no_earlier_file(spark, warehouse):
 
 
 def test_appending_to_a_table_without_delivery_partitions_is_refused(warehouse, plays):
-    warehouse.create("fact", plays.schema, ["listen_date"])
+    warehouse.create("fact", plays.schema, FACT_LAYOUT)
     with pytest.raises(ValueError, match="not partitioned by delivery"):
         incremental.append_delivery(warehouse, "fact", plays, Delivery("first"))
 
 
+def test_a_stream_that_starts_over_is_refused_instead_of_counted_twice(spark, warehouse):
+    plays = table(spark, "plays", [play()])
+    for name in ("batch-1", "batch-2", "batch-2"):
+        incremental.merge_listener_totals(warehouse, plays, Delivery(name, sequential=True))
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        incremental.merge_listener_totals(warehouse, plays, Delivery("batch-1", sequential=True))
+    assert rows(warehouse.table(incremental.LISTENER_TOTALS), "streams") == [(2,)]
+
+
 def test_catalog_updates_may_come_in_any_order_and_twice(spark, warehouse, awkward_folder):
     tracks, updates = read_tables(spark, awkward_folder, "tracks", "track_updates")
     warehouse.replace("dim_track", tracks)
