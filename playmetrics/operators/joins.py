@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import sums
-from playmetrics.session import estimated_bytes
+from playmetrics.session import estimated_bytes, is_shuffled
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.002
@@ -61,12 +61,13 @@ class Lookups:
     """Dimension joins for ``source`` and for rows derived from it, safe from hot keys.
 
     Hot keys are looked for in ``source``, and once per key. A chain of joins therefore never has to
-    run its first link just to plan the second.
+    run its first link just to plan the second. Inputs must be read in a repeatable order, as files are.
     """
 
     def __init__(self, source: DataFrame):
         self._is_hot = cache(lambda key: F.col(key).isin(find_hot_keys(source, key)))
-        self._salts = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Salts are hashed to partitions; with several for each, the partitions fill evenly.
+        self._salts = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
         """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
@@ -85,9 +86,11 @@ class Lookups:
         return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")
 
     def _salted(self, facts: DataFrame, key: str) -> DataFrame:
-        # The input partition, unlike a hash of the row, also separates identical plays; unlike a random
-        # number, it is the same when a lost task is run again.
-        salt = F.when(self._is_hot(key) | F.col(key).isNull(), F.spark_partition_id() % self._salts).otherwise(0)
+        # A salt has to separate identical plays, which a hash does not, and be the same when a lost task
+        # is run again, which a random number is not. A row's position in its file does both. A shuffle
+        # keeps no order, but leaves rows spread over partitions, so after one the partition is used.
+        place = F.spark_partition_id() if is_shuffled(facts) else F.monotonically_increasing_id()
+        salt = F.when(self._is_hot(key) | F.col(key).isNull(), (place % self._salts).cast("int")).otherwise(0)
         return facts.withColumn("_salt", salt)
 
 
@@ -104,7 +107,7 @@ class RepeatedLookups(Lookups):
 
     def _salted(self, facts: DataFrame, key: str) -> DataFrame:
         if (facts, key) not in self._kept:
-            arranged = super()._salted(facts, key).repartition(self._salts, key, "_salt")
+            arranged = super()._salted(facts, key).repartition(key, "_salt")
             self._kept[facts, key] = arranged.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
         return self._kept[facts, key]
 

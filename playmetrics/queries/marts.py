@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmetrics.operators import calendar, discovery, quality, sketches, staging
 from playmetrics.plans import marts
 from playmetrics.schemas import DIM_TIME
-from playmetrics.session import materialize, small_table
+from playmetrics.session import is_shuffled, materialize, small_table
 from playmetrics.sources.parquet_files import read_table, read_tables, register_star
 from playmetrics.sources.warehouse import open_warehouse
 
@@ -39,7 +39,9 @@ def discovery_mart(spark: SparkSession, data_dir: str, target: str | None = None
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the eight tests on the enriched fact and the discovery mart."""
-    enriched = _enriched(spark, data_dir)
+    enriched = _enriched(spark, data_dir).drop("platform_id", "listen_date", "listen_hour", "is_subscriber")
+    if is_shuffled(enriched):
+        enriched = materialize(enriched)
     return quality.model_tests(enriched, stage_tracks(spark, data_dir), materialize(discovery.discovery_mart(enriched)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 import uuid
@@ -91,6 +92,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing ``rows`` takes a shuffle. Runs no job."""
+    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out rows from files too small to give every core a split, ahead of costly work on each row.
 

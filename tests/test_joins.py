@@ -26,7 +26,12 @@ def test_a_salted_lookup_equals_a_plain_join(facts, dimension, without_broadcast
     assert rows(lookup(facts, dimension, "key", how)) == rows(facts.join(dimension, "key", how))
 
 
-def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, without_broadcasts):
+@pytest.mark.parametrize(
+    "arrange",
+    [lambda facts: facts, lambda facts: facts.coalesce(1), lambda facts: facts.repartition(16)],
+    ids=["in many splits", "all in one split", "after a shuffle"],
+)
+def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, without_broadcasts, arrange):
     def largest_share(joined):
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         return max(sizes) / sum(sizes)
@@ -34,7 +39,12 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, wi
     assert 7 in find_hot_keys(facts, "key")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert largest_share(facts.join(dimension, "key", "left")) > 0.45
-        assert largest_share(lookup(facts, dimension, "key")) < 0.3
+        assert largest_share(lookup(arrange(facts), dimension, "key")) < 0.3
+
+
+def test_row_order_is_not_relied_on_after_a_shuffle(facts, dimension, without_broadcasts):
+    assert "monotonically_increasing_id" in physical_plan(lookup(facts, dimension, "key"))
+    assert "monotonically_increasing_id" not in physical_plan(lookup(facts.distinct(), dimension, "key"))
 
 
 def test_repeated_lookups_shuffle_only_the_dimension(spark, facts, dimension, without_broadcasts):
