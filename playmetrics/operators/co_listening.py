@@ -1,10 +1,12 @@
 """Tracks that are heard together, as material for playlists.
 
 A *basket* is the set of tracks one user heard on one day. Shared baskets are the product of the
-track-by-basket matrix with its transpose, which is computed here in tiles instead of by listing
-pairs of tracks. Tracks are hashed into blocks, and the tile of two blocks receives the pieces of
-the baskets that reach into both. A tile therefore knows its counts in full and passes on only each
-track's best partners. No basket is capped: a large one is shared out over all tiles.
+track-by-basket matrix with its transpose, which is computed here in tiles. Tracks are hashed into
+blocks, and the tile of two blocks receives the *pieces* of the baskets that reach into both. A tile
+therefore knows its counts in full and passes on only each track's best partners.
+
+No basket is capped, and none is expanded into its pairs of tracks: however large it is, each of its
+entries travels at most once per block, and its work is shared out over all tiles.
 """
 
 from __future__ import annotations

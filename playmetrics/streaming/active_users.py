@@ -23,7 +23,9 @@ DAILY_ACTIVE_USERS, USER_DAYS, FIRST_DAYS = "daily_active_users", "user_days", "
 
 def _new_user_days(user_days: DataFrame, seen: DataFrame) -> DataFrame:
     """The batch's user-days that no earlier batch had. Only the months it touches are read."""
-    months = [row.month_start for row in user_days.select("month_start").distinct().collect()]
+    # As text, because PySpark cannot pass on the dates before the year 1000 that a broken clock may report.
+    touched = user_days.select("month_start").distinct().select(F.col("month_start").cast("string")).collect()
+    months = [F.lit(month).cast("date") for (month,) in touched]
     key = ["user_id", "listen_date"]
     # Narrowing the history first lets a small batch be broadcast, where an anti join would shuffle the history.
     repeats = seen.where(F.col("month_start").isin(months)).join(user_days, key, "left_semi")

@@ -39,6 +39,7 @@ def test_a_late_play_moves_a_users_first_day_back(spark, tmp_path):
 
     assert after(play(listen_date=second)) == [(second, 1, 1)]
     assert after(play(listen_date=first), play(listen_date=second)) == [(first, 1, 1), (second, 1, 0)]
+    assert after(play(listen_date=day("0001-01-08"))) == [(day("0001-01-08"), 1, 1), (first, 1, 0), (second, 1, 0)]
 
 
 def test_late_plays_revise_and_then_withdraw_an_alert(spark, tmp_path):
