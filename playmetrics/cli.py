@@ -12,12 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators.staging import STAGED_STREAMS
-from playmetrics.plans import end_to_end, load, marts, reports
+from playmetrics.plans import end_to_end, incremental, ingest, load, marts, reports
 from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
 from playmetrics.session import small_table, start_session
 from playmetrics.sources.catalog import qualified
 from playmetrics.sources.csv_files import csv_path, read_csv_inferred, read_fact
+from playmetrics.sources.parquet_files import read_table
 from playmetrics.sources.warehouse import Warehouse
 
 Arguments = argparse.Namespace
@@ -74,6 +75,28 @@ def _run(spark: SparkSession, args: Arguments) -> Failures:
     return [result.stage for result in results if result.status == marts.FAILED]
 
 
+def _add_delivery(spark: SparkSession, args: Arguments) -> None:
+    """Add a data folder's plays to the staged fact and the lifetime totals, once per delivery name."""
+    warehouse, plays = _warehouse(spark, args, args.marts), read_table(spark, args.data, "plays")
+    jobs = {
+        incremental.STAGED_FACT: incremental.refresh_fact,
+        incremental.LISTENER_TOTALS: incremental.merge_listener_totals,
+    }
+    for table, apply in jobs.items():
+        print(f"{table}: {'added' if apply(warehouse, plays, incremental.Delivery(args.name)) else 'already there'}")
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Replace the days of the loaded fact that a data folder's play lines deliver again."""
+    days = ingest.backfill_days(read_table(spark, args.data, "play_lines"), _warehouse(spark, args, args.raw))
+    _print(days.orderBy("listen_date"))
+
+
+def _update_tracks(spark: SparkSession, args: Arguments) -> None:
+    """Merge a data folder's track updates into the loaded catalog."""
+    incremental.upsert_tracks(_warehouse(spark, args, args.raw), read_table(spark, args.data, "track_updates"))
+
+
 def _answers(spark: SparkSession, args: Arguments) -> None:
     """Answer the seven business questions from the loaded tables."""
     star = _warehouse(spark, args, args.raw)
@@ -86,7 +109,7 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
     _print(reports.publish_charts(plays, tracks, _warehouse(spark, args, args.reports)))
 
 
-def _deliver(result: DataFrame, args: Arguments) -> None:
+def _show_or_save(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -99,7 +122,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     # Without a metastore, the views of an earlier build ended with its session.
     if built.exists(marts.ENRICHED_FACT) and not spark.catalog.tableExists(qualified(args.marts, STAGED_STREAMS.name)):
         marts.publish_staging(raw.namespace, built)
-    _deliver(spark.sql(args.statement), args)
+    _show_or_save(spark.sql(args.statement), args)
 
 
 def _stores_tables(name: str) -> bool:
@@ -109,7 +132,7 @@ def _stores_tables(name: str) -> bool:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     query = all_queries()[args.name]
-    _deliver(query(spark, args.data, target=args.target) if args.target else query(spark, args.data), args)
+    _show_or_save(query(spark, args.data, target=args.target) if args.target else query(spark, args.data), args)
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, "--data", "--fact", "--target", "--raw", "--lenient")
     command("build", _build, "--target", "--raw", "--marts")
     command("run", _run, "--data", "--fact", "--target", "--raw", "--marts")
+    command("add-delivery", _add_delivery, "--data", "--target", "--marts").add_argument("name", help="such as 2025-12")
+    command("backfill", _backfill, "--data", "--target", "--raw")
+    command("update-tracks", _update_tracks, "--data", "--target", "--raw")
     command("answers", _answers, "--target", "--raw", "--reports")
     command("charts", _charts, "--data", "--fact", "--target", "--reports")
     command("sql", _sql, "--target", "--raw", "--marts", "--reports", "--rows", "--output").add_argument("statement")

@@ -137,6 +137,7 @@ def upsert_tracks(warehouse: Warehouse, updates: DataFrame) -> None:
 
     Each track's deciding update, deletions included, is kept in a table of its own. A backdated update
     in a later batch thus cannot undo a newer change, and batches may come in any order or twice.
+    That table outlives a reload of the dimension, so the next merge applies all known changes again.
     """
     warehouse.create(TRACK_CHANGES, updates.schema)
     warehouse.revise(TRACK_CHANGES, lambda known: deciding_updates(known.unionByName(updates), "track_id"))

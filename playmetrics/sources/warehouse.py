@@ -154,7 +154,7 @@ class Warehouse:
     def _published(self, name: str) -> Output:
         output = self._output(name)
         if output.current is None:
-            raise LookupError(f"no table {name} in {self.root}")
+            raise FileNotFoundError(f"no table {name} in {self.root}")
         return output
 
     def _open(self, name: str) -> tuple[Output, _Description]:

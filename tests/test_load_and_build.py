@@ -14,7 +14,7 @@ from playmetrics.sources.catalog import scan_table, unique_namespace
 from playmetrics.sources.csv_files import sample_path
 from playmetrics.sources.parquet_files import read_table
 from playmetrics.sources.warehouse import Warehouse
-from tests.support import HEADER, calendar_days, play, rows, table, track
+from tests.support import HEADER, add_files, calendar_days, day, file_lines, play, rows, table, track
 
 HEALTHY = [play(stream_source="Algorithmic", is_skipped=True)] * 5 + [play(stream_source="Editorial")] * 15
 
@@ -141,6 +141,26 @@ def test_reports_and_sql_follow_a_run(spark, target, healthy, tmp_path):
     assert rows(Warehouse(spark, f"{tmp_path}/{reports}").bundle("charts")["monthly_volume"]) == [("1", 20.0, False)]
 
 
+def test_corrections_to_the_loaded_tables_reach_the_next_build(target, healthy, tmp_path):
+    lines = [HEADER, "9,1,1,2025-01-06,1,Radio,30,False,False,False", "9,1,1,2025-01-07,1,Radio,60,False,False,False"]
+    update = track(1, total_duration_sec=60, update_id=1, effective_date=day("2025-01-01"), is_deleted=False)
+    corrections = add_files(tmp_path / "data", play_lines=file_lines({"again.csv": lines}), track_updates=[update])
+    assert main(["backfill", "--data", corrections, *target.raw_options]) == 1
+    assert main(["run", "--data", healthy, *target.options]) == 0
+    for command in ("backfill", "update-tracks"):
+        assert main([command, "--data", corrections, *target.raw_options]) == 0
+    assert main(["build", *target.options]) == 0
+    assert rows(target.marts.table(DISCOVERY_MART)) == [("Radio", 2, 0.0, 50.0, 75.0, 0.0)]
+
+
+def test_a_delivery_is_added_once_per_name(target, tmp_path):
+    options = ["--data", add_files(tmp_path / "data", plays=HEALTHY), "--target", str(tmp_path)]
+    for name in ("monday", "tuesday", "monday"):
+        assert main(["add-delivery", name, *options, "--marts", target.marts.namespace]) == 0
+    assert target.marts.table("staged_streams").count() == 40
+    assert rows(target.marts.table("listener_totals"), "user_id", "streams", "skips") == [(1, 40, 10)]
+
+
 def test_a_ready_made_query_keeps_its_tables_in_the_target(spark, awkward_folder, tmp_path, capsys):
     assert main(["query", "discovery_mart", "--data", awkward_folder, "--target", str(tmp_path)]) == 0
     assert "Algorithmic" in capsys.readouterr().out
