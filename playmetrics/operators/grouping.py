@@ -34,7 +34,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark keeps only ``k`` rows per group in each task before the shuffle, so groups may be any size.
+    For ``k`` up to 1000, each task passes only its own first ``k`` to the shuffle, so groups may be any size.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))

@@ -81,6 +81,8 @@ class Lookups:
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), key, how)
 
+        if how in ("left_semi", "left_anti"):
+            dimension = dimension.select(key).distinct()
         every_salt = F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self._salts - 1).otherwise(0)))
         repeated = dimension.withColumn("_salt", every_salt)
         return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")

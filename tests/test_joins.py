@@ -3,7 +3,7 @@ from contextlib import closing
 import pytest
 from pyspark.sql import functions as F
 
-from playmetrics.operators.joins import RepeatedLookups, find_hot_keys, lookup, with_attributes
+from playmetrics.operators.joins import RepeatedLookups, counted, find_hot_keys, join_counted, lookup, with_attributes
 from playmetrics.sources.parquet_files import read_tables
 from tests.support import data_folder, physical_plan, rows, settings
 
@@ -55,6 +55,30 @@ def test_repeated_lookups_shuffle_only_the_dimension(spark, facts, dimension, wi
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_repeated_lookups_survive_the_loss_of_all_that_executors_hold(spark, facts, dimension, without_broadcasts):
+    expected, executor = rows(facts.join(dimension, "key", "left")), spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def holds_cached_blocks():
+        return "rdd_" in executor.blockManager().diskBlockManager().getAllBlocks().mkString(" ")
+
+    with closing(RepeatedLookups(facts)) as lookups:
+        assert rows(lookups.join(facts, dimension, "key")) == expected
+        assert holds_cached_blocks()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for kept in spark.sparkContext._jsc.getPersistentRDDs():
+            executor.blockManager().removeRdd(kept)
+        assert not holds_cached_blocks()
+        assert rows(lookups.join(facts, dimension, "key")) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_counted_join_adds_up_a_hot_key_before_it_shuffles(facts, dimension, without_broadcasts, how):
+    joined = join_counted(counted(facts, "key"), dimension, how)
+    assert joined.where("key = 7").count() == dimension.where("key = 7").count()
+    expected = facts.join(dimension, "key", how).groupBy("attribute").count()
+    assert rows(joined.groupBy("attribute").sum("streams")) == rows(expected)
+
+
 def test_a_dimension_is_broadcast_only_while_it_fits(spark, facts, dimension):
     assert "BroadcastHashJoin" in physical_plan(lookup(facts, dimension, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from playmetrics.models.recommendations import SHELF_SIZE
+from playmetrics.operators.grouping import top_per_group
 from playmetrics.queries import all_queries
 from playmetrics.sources.parquet_files import read_table
 from tests.support import physical_plan
@@ -57,6 +59,11 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(name))
 
 
+def test_a_whole_shelf_is_still_short_enough_to_be_cut_before_the_shuffle(spark, awkward_folder):
+    shelves = top_per_group(read_table(spark, awkward_folder, "tracks"), ["main_genre"], ["track_id"], SHELF_SIZE, "at")
+    assert f"{SHELF_SIZE}, Partial" in physical_plan(shelves)
+
+
 @pytest.mark.parametrize(
     ("name", "condition"),
     [
