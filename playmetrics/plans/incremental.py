@@ -52,20 +52,16 @@ def create_appendable(warehouse: Warehouse, table: str, schema: StructType, layo
 def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery: Delivery) -> bool:
     """Add a delivery's rows to a table exactly once. Returns false if it had them already.
 
-    The rows go to partitions of their own. An attempt after a stop therefore overwrites its own
-    leftovers, and never rewrites what other deliveries brought.
+    The rows go to partitions of their own, so nothing that other deliveries brought is rewritten. They
+    appear in the same step that records the delivery, so no stop can separate the two.
     """
     if "delivery" not in warehouse.layout(table).partition_by:
-        raise ValueError(f"{table} is not partitioned by delivery, so appending would replace its rows")
+        raise ValueError(f"{table} is not partitioned by delivery")
     applied = warehouse.deliveries(table)
     if delivery.name in applied:
         return False
     marked = rows.withColumn("delivery", F.lit(delivery.name))
-    if applied:
-        warehouse.replace_partitions(table, marked, delivery.recorded_after(applied))
-    else:
-        # The first delivery is usually the whole history, and a plain write spares it a move per partition.
-        warehouse.revise(table, lambda empty: empty.unionByName(marked.to(empty.schema)), [delivery.name])
+    warehouse.add_partitions(table, marked, delivery.recorded_after(applied))
     return True
 
 

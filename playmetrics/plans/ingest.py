@@ -59,7 +59,7 @@ def load_play_files(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 def backfill_days(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace each day of the stored fact that has a good line with its good lines. Returns those days.
 
-    Other days are not read or written. Running it again, also after a stop, gives the same table.
+    All those days change at once, and other days are not read or written. A second run gives the same table.
     """
     if warehouse.layout(FACT.name).partition_by != FACT_LAYOUT.partition_by:
         raise ValueError(f"whole days can be replaced only if {FACT.name} is partitioned by day alone")

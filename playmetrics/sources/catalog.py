@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# How Spark spells null in the name of a partition folder.
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 def qualified(*parts: str) -> str:
     """A dotted SQL name with every part quoted."""
@@ -28,10 +32,26 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified(namespace)} LOCATION {_text_literal(location)}")
 
 
+def _partition_clause(folder: str, depth: int) -> str:
+    """The DDL that adds a partition folder, whose last ``depth`` names are ``column=value``."""
+    pairs = (name.split("=", 1) for name in folder.split("/")[-depth:])
+    values = [f"{qualified(key)} = {'NULL' if text == _NULL else _text_literal(unquote(text))}" for key, text in pairs]
+    return f"PARTITION ({', '.join(values)}) LOCATION {_text_literal(folder)}"
+
+
 def register_table(
-    spark: SparkSession, namespace: str, name: str, path: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    namespace: str,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    partition_paths: Sequence[str] = (),
 ) -> None:
-    """Point ``namespace.name`` at the Parquet data in ``path``. No data is copied or removed."""
+    """Point ``namespace.name`` at the Parquet data in ``path``. No data is copied or removed.
+
+    Partitions are discovered under ``path`` unless ``partition_paths`` lists them.
+    """
     table, draft = qualified(namespace, name), qualified(namespace, f"{name}_{uuid.uuid4().hex[:8]}")
     exists = spark.catalog.tableExists(table)
     # Dropping a managed table would delete its files.
@@ -40,7 +60,10 @@ def register_table(
     # Set up under another name, so that nobody reads the table with only some of its partitions.
     partitioning = f"PARTITIONED BY ({', '.join(map(qualified, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_text_literal(path)}")
-    if partition_by:
+    if partition_paths:
+        clauses = " ".join(_partition_clause(folder, len(partition_by)) for folder in partition_paths)
+        spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
+    elif partition_by:
         spark.catalog.recoverPartitions(draft)
     if exists:
         spark.sql(f"DROP TABLE {table}")

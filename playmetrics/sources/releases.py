@@ -1,14 +1,15 @@
 """Replacing an output without ever leaving it half written.
 
 Spark's overwrite mode deletes first and writes second, so a failed job destroys the earlier
-result. Here each run writes a new data folder and then adds a small release note that points to
-it; readers follow the newest note::
+result. Here each write goes to a new data folder and then adds a small release note that names the
+folders now in effect; readers follow the newest note::
 
-    fct_streams/v000001-5f1c9e2a/...
-    fct_streams/v000002-b07d44c3/...
+    fct_streams/data_version=000001-5f1c9e2a/...
+    fct_streams/data_version=000002-b07d44c3/...
     fct_streams/_releases/000002.json
 
-Earlier folders are left in place for running readers, and for the storage's retention policy.
+Nothing is ever overwritten or removed. Earlier folders stay for running readers, until the storage's
+retention policy expires them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -23,14 +25,27 @@ from pyspark.sql import SparkSession
 
 from playmetrics.sources.filesystem import SharedPath
 
+# Named like partitions, several data folders can be read in a single scan.
+DATA_PREFIX = "data_version="
+
 
 @dataclass(frozen=True)
 class Release:
-    """A complete data folder and the details its writer recorded."""
+    """The folders under ``root`` that make up an output, and the details their writer recorded."""
 
-    path: str
+    root: str
+    folders: Sequence[str]
     details: dict[str, Any]
 
+    @property
+    def paths(self) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in self.folders]
+
+    @property
+    def newest(self) -> str:
+        """The name of the latest data folder in use."""
+        return self.folders[-1].partition("/")[0]
+
 
 class Output:
     """A replaceable output as it stood when this object was made.
@@ -40,11 +55,12 @@ class Output:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = SharedPath(spark, folder)
+        self.root = str(self._folder)
         self._number = self._newest_number()
         self.current: Release | None = None
         if self._number:
             note = json.loads(self._note(self._number).read_text())
-            self.current = Release(f"{self._folder}/{note['data']}", note["details"])
+            self.current = Release(self.root, note["folders"], note["details"])
 
     def _note(self, number: int) -> SharedPath:
         return self._folder / f"_releases/{number:06d}.json"
@@ -57,19 +73,21 @@ class Output:
         unsure = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect_left(unsure, True, key=lambda number: not self._note(number).exists())
 
-    def new_data_path(self) -> str:
-        """Where to write the next release. Nothing reads it until it is published."""
-        return f"{self._folder}/v{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
+    def write(self, save: Callable[[str], None]) -> str:
+        """Have ``save`` fill the path of a new data folder and return its name. Nothing reads it until published."""
+        folder = f"{DATA_PREFIX}{self._number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        save(f"{self.root}/{folder}")
+        return folder
 
-    def publish(self, path: str, **details: Any) -> None:
-        """Make the data folder at ``path`` the one that readers see."""
-        note = {"data": path.rpartition("/")[2], "details": details}
-        self._note(self._number + 1).create_text(json.dumps(note))
+    def publish(self, folders: Sequence[str], **details: Any) -> None:
+        """Make these data folders, or partitions inside them, what readers see."""
+        self._note(self._number + 1).create_text(json.dumps({"folders": folders, "details": details}))
         self._number += 1
-        self.current = Release(path, details)
+        self.current = Release(self.root, folders, details)
 
     def superseded(self) -> list[str]:
-        """Data folders of earlier releases and of stopped runs, which can be expired."""
-        folders = [name for name in self._folder.children() if name.startswith("v")]
-        settled = [f"{self._folder}/{name}" for name in folders if int(name[1:].split("-")[0]) <= self._number]
-        return [path for path in settled if path != self.current.path]
+        """Data folders of earlier releases and of stopped runs of which no part is in use."""
+        in_use = {folder.partition("/")[0] for folder in self.current.folders}
+        unused = [name for name in self._folder.children() if name.startswith(DATA_PREFIX) and name not in in_use]
+        numbers = {name: int(name.removeprefix(DATA_PREFIX).partition("-")[0]) for name in unused}
+        return [f"{self.root}/{name}" for name in unused if numbers[name] <= self._number]

@@ -80,7 +80,7 @@ class Warehouse:
         output, stored = self._open(name)
         if self.namespace:
             return catalog.scan_table(self.spark, self.namespace, name).select(*stored.schema.names)
-        return self._read(output.current.path, stored.schema)
+        return self._read(output.current, stored.schema)
 
     def layout(self, name: str) -> Layout:
         return self._open(name)[1].layout
@@ -97,13 +97,13 @@ class Warehouse:
         """Create an empty table unless one of that name exists."""
         output = self._output(name)
         if output.current is None:
-            path = output.new_data_path()
-            SharedPath(self.spark, path).make_folder()
-            self._publish(name, output, path, _Description(schema, layout))
+            folder = output.write(lambda path: SharedPath(self.spark, path).make_folder())
+            self._publish(name, output, [folder], _Description(schema, layout))
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
         """Replace the whole table, or create it."""
-        self._write(name, self._output(name), rows, _Description(rows.schema, layout))
+        output = self._output(name)
+        self._publish(name, output, [output.write(layout.writer(rows).parquet)], _Description(rows.schema, layout))
 
     def write_fact(self, name: str, plays: DataFrame) -> None:
         """Replace a table of plays, partitioned by day and clustered by track and source."""
@@ -117,34 +117,38 @@ class Warehouse:
     def revise(self, name: str, change: Callable[[DataFrame], DataFrame], deliveries: Sequence[str] = ()) -> None:
         """Replace the table with ``change`` of its rows, recording ``deliveries`` in the same step."""
         output, stored = self._open(name)
-        rows = change(self._read(output.current.path, stored.schema))
-        self._write(name, output, rows, _Description(rows.schema, stored.layout, deliveries or stored.deliveries))
+        rows = change(self._read(output.current, stored.schema))
+        folder = output.write(stored.layout.writer(rows).parquet)
+        self._publish(name, output, [folder], _Description(rows.schema, stored.layout, deliveries or stored.deliveries))
 
-    def replace_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and no others, then record ``deliveries``.
+    def add_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str]) -> None:
+        """Add rows that fall in partitions the table does not have yet, recording ``deliveries`` in the same step."""
+        output, stored = self._open(name)
+        folders = [*output.current.folders, output.write(stored.layout.writer(rows.to(stored.schema)).parquet)]
+        self._publish(name, output, folders, _Description(stored.schema, stored.layout, deliveries))
 
-        This works in place, so after a stop some partitions may be new and some old. Repeating the
-        call completes it.
-        """
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in, all at once. The others are neither read nor written."""
         output, stored = self._open(name)
         if not stored.layout.partition_by:
             raise ValueError(f"{name} has no partitions")
-        path, writer = output.current.path, stored.layout.writer(rows.to(stored.schema))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-        self._publish(name, output, path, _Description(stored.schema, stored.layout, deliveries or stored.deliveries))
+        folders = [*output.current.folders, output.write(stored.layout.writer(rows.to(stored.schema)).parquet)]
+        self._publish(name, output, self._partitions(output.root, folders, stored.layout) or folders, stored)
 
     def replace_bundle(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables as one, so that no reader sees some new and some old."""
-        output = self._output(name)
-        path = output.new_data_path()
-        run_together(self.spark, lambda member: tables[member].write.parquet(f"{path}/{member}"), tables)
-        output.publish(path, members={member: rows.schema.jsonValue() for member, rows in tables.items()})
+
+        def save(path: str) -> None:
+            run_together(self.spark, lambda member: tables[member].write.parquet(f"{path}/{member}"), tables)
+
+        output, schemas = self._output(name), {member: rows.schema.jsonValue() for member, rows in tables.items()}
+        output.publish([output.write(save)], members=schemas)
 
     def bundle(self, name: str) -> dict[str, DataFrame]:
         """The tables of a bundle, all from the same run."""
         release = self._published(name).current
         return {
-            member: self._read(f"{release.path}/{member}", StructType.fromJson(schema))
+            member: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{release.paths[0]}/{member}")
             for member, schema in release.details["members"].items()
         }
 
@@ -161,29 +165,40 @@ class Warehouse:
         output = self._published(name)
         return output, _Description.of(output.current)
 
-    def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+    def _read(self, release: Release, schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", release.root)
+        return reader.parquet(*release.paths).select(*schema.names)
+
+    def _partitions(self, root: str, folders: Sequence[str], layout: Layout) -> list[str]:
+        """The partition folders within ``folders``. Where several hold the same partition, the last one counts."""
+
+        def leaves(folder: str) -> list[str]:
+            if folder.count("/") == len(layout.partition_by):
+                return [folder]
+            inside = [name for name in SharedPath(self.spark, f"{root}/{folder}").children() if "=" in name]
+            return [leaf for name in inside for leaf in leaves(f"{folder}/{name}")]
 
-    def _write(self, name: str, output: Output, rows: DataFrame, table: _Description) -> None:
-        path = output.new_data_path()
-        table.layout.writer(rows).parquet(path)
-        self._publish(name, output, path, table)
+        return sorted({leaf.partition("/")[2]: leaf for folder in folders for leaf in leaves(folder)}.values())
 
-    def _publish(self, name: str, output: Output, path: str, table: _Description) -> None:
-        output.publish(path, **table.details())
+    def _publish(self, name: str, output: Output, folders: Sequence[str], table: _Description) -> None:
+        output.publish(folders, **table.details())
         if self.namespace:
             self._register(name, output.current)
 
     def _register(self, name: str, release: Release) -> None:
-        table = _Description.of(release)
-        catalog.register_table(self.spark, self.namespace, name, release.path, table.schema, table.layout.partition_by)
+        table, path, scattered = _Description.of(release), f"{release.root}/{release.newest}", []
+        if release.paths != [path]:
+            leaves = self._partitions(release.root, release.folders, table.layout)
+            scattered = [f"{release.root}/{leaf}" for leaf in leaves]
+        partition_by = table.layout.partition_by
+        catalog.register_table(self.spark, self.namespace, name, path, table.schema, partition_by, scattered)
 
     def _register_missing(self) -> None:
         """Bring the catalog up to date: it may be new, or a job may have stopped just before updating it."""
         for name in self.names():
             release = self._output(name).current
             registered = catalog.table_location(self.spark, self.namespace, name) or ""
-            if "members" not in release.details and not registered.endswith(release.path.rpartition("/")[2]):
+            if "members" not in release.details and not registered.endswith(release.newest):
                 self._register(name, release)
 
 

@@ -175,10 +175,10 @@ def stopping_before(table_name: str) -> Iterator[None]:
     """Expect a job to die at the worst moment: the table's rows are written, but not yet published."""
     publish = Output.publish
 
-    def stop(output: Output, path: str, **details) -> None:
-        if f"/{table_name}/" in path and output.current is not None:
+    def stop(output: Output, folders: list[str], **details) -> None:
+        if output.root.endswith(f"/{table_name}") and output.current is not None:
             raise Stopped(Stopped.__name__)
-        publish(output, path, **details)
+        publish(output, folders, **details)
 
     with mock.patch.object(Output, "publish", stop), pytest.raises(Exception, match=Stopped.__name__):
         yield

@@ -92,6 +92,7 @@ def test_a_backfill_replaces_only_the_redelivered_days(spark, warehouse):
     lines = table(spark, "play_lines", file_lines({"again.csv": [HEADER, GOOD_LINE, GOOD_LINE, CUT_LINE]}))
     with stopping_before("fct_streams"):
         ingest.backfill_days(lines, warehouse)
+    assert rows(warehouse.table("fct_streams"), "user_id") == [(1,)] * 3
     for _ in range(2):
         assert rows(ingest.backfill_days(lines, warehouse)) == [(day("2025-01-02"),)]
         fact = warehouse.table("fct_streams")

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from playmetrics.session import materialized, scratch_folder
+from playmetrics.schemas import DATE, INTEGER, TEXT, record
+from playmetrics.session import materialized, scratch_folder, small_table
 from playmetrics.sources.catalog import scan_table, unique_namespace
 from playmetrics.sources.filesystem import SharedPath
-from playmetrics.sources.warehouse import Warehouse
-from tests.support import day, play, rows, settings, table
+from playmetrics.sources.warehouse import Layout, Warehouse
+from tests.support import day, in_order, play, rows, settings, table
 
 
 def local(uri):
@@ -79,6 +80,27 @@ def test_a_heavy_day_is_written_by_several_tasks(spark, warehouse):
     assert len(warehouse.table("fact").inputFiles()) > 3
 
 
+@pytest.mark.parametrize("named", [False, True], ids=["by folder", "by catalog"])
+def test_partitions_are_added_and_replaced_without_removing_a_file(spark, tmp_path, named):
+    def lots(*values):
+        return small_table(spark, values, record(day=DATE, lot=TEXT, amount=INTEGER))
+
+    warehouse = Warehouse(spark, str(tmp_path / "a b"), unique_namespace("test") if named else None)
+    monday, odd_name = day("2025-01-06"), "it's 50%: a/b=c"
+    warehouse.replace("lots", lots((monday, "007", 1), (None, "007", 2)), Layout(("day", "lot")))
+    warehouse.add_partitions("lots", lots((monday, odd_name, 3), (None, odd_name, 4)), ["second"])
+    earlier, files = warehouse.table("lots").inputFiles(), set(tmp_path.rglob("*.parquet"))
+    warehouse.replace_partitions("lots", lots((None, "007", 5)))
+    untouched = [(None, odd_name, 4), (monday, odd_name, 3)]
+    assert rows(warehouse.table("lots")) == in_order([*untouched, (monday, "007", 1), (None, "007", 5)])
+    assert (len(earlier), warehouse.superseded(), warehouse.deliveries("lots")) == (4, [], ["second"])
+
+    warehouse.replace_partitions("lots", lots((monday, "007", 6)))
+    assert rows(warehouse.table("lots").where(F.col("day") == monday), "amount") == [(3,), (6,)]
+    assert len(warehouse.superseded()) == 1
+    assert files < set(tmp_path.rglob("*.parquet"))
+
+
 def test_an_empty_fact_keeps_its_schema(spark, warehouse):
     plays = table(spark, "plays", [])
     warehouse.write_fact("fact", plays)
