@@ -8,6 +8,8 @@ play needs its own attributes, splits the hot keys.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import cache
 
@@ -16,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import sums
-from playmetrics.session import estimated_bytes, is_shuffled
+from playmetrics.session import estimated_bytes, is_shuffled, shuffle_partitions
 
-# A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE hot keys.
-HOT_SHARE = 0.002
 HOT_KEY_SAMPLE = 0.02
+# A key that the sample shows less often than this has too few rows to matter, whatever its share.
+FEWEST_SAMPLED_ROWS = 4
+# Salts are hashed to partitions; with several for each, the partitions fill evenly.
+SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,6 +33,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` marked for a broadcast if they fit one, and otherwise left to a shuffle."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def counted(plays: DataFrame, *columns: Column | str) -> DataFrame:
     """Some columns of each play with ``streams`` of 1: the starting point for ``join_counted``."""
     return plays.select(*columns, F.lit(1).alias("streams"))
@@ -48,13 +57,30 @@ def join_counted(
     return rows.groupBy(*rows.drop(*totals).columns).agg(*sums(*totals)).join(dimension, key, how)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent non-null keys, from a fixed-size summary of a sample of that one column.
+def find_hot_keys(rows: DataFrame, key: str) -> dict:
+    """The non-null keys that would fill half a shuffle partition or more, each with its share of the rows.
 
-    The answer only decides how work is spread. A missed or a needless key never changes a result.
+    There are at most two per partition. They are counted in a sample of that one column: the answer only
+    decides how work is spread, and a missed or a needless key never changes a result.
     """
-    keys = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    return keys.stat.freqItems([key], HOT_SHARE).first()[0]
+    most = 2 * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(F.col(key).alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+    # Two more rows make room for the null key and the grand total, which comes first.
+    largest = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS).orderBy(F.desc("count")).take(most + 2)
+    shares = {value: count / largest[0]["count"] for value, count in largest if value is not None}
+    return {value: share for value, share in shares.items() if share * most >= 1}
+
+
+def _salt_count(rows: DataFrame, key: str) -> Column:
+    """Into how many parts each key is split: a hot key by its share, the null key fully, and others not at all."""
+    full = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    keys_by_count = defaultdict(list)
+    for value, share in find_hot_keys(rows, key).items():
+        keys_by_count[2 ** math.ceil(math.log2(share * full))].append(value)
+    salts = F.when(F.col(key).isNull(), full)
+    for count, values in keys_by_count.items():
+        salts = salts.when(F.col(key).isin(values), count)
+    return salts.otherwise(1)
 
 
 class Lookups:
@@ -65,15 +91,13 @@ class Lookups:
     """
 
     def __init__(self, source: DataFrame):
-        self._is_hot = cache(lambda key: F.col(key).isin(find_hot_keys(source, key)))
-        # Salts are hashed to partitions; with several for each, the partitions fill evenly.
-        self._salts = 4 * int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._salts = cache(lambda key: _salt_count(source, key))
 
     def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
         """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
 
         A dimension that fits is broadcast. Otherwise a small job finds the hot keys; their fact rows,
-        and those with a null key, are spread over all shuffle partitions, and only the dimension rows
+        and those with a null key, are spread over the shuffle partitions, and only the dimension rows
         of hot keys are repeated.
         """
         if how not in ("left", "inner", "left_semi", "left_anti"):
@@ -83,8 +107,8 @@ class Lookups:
 
         if how in ("left_semi", "left_anti"):
             dimension = dimension.select(key).distinct()
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(self._is_hot(key), self._salts - 1).otherwise(0)))
-        repeated = dimension.withColumn("_salt", every_salt)
+        every_salt = F.explode(F.sequence(F.lit(0), self._salts(key) - 1))
+        repeated = dimension.dropna(subset=[key]).withColumn("_salt", every_salt)
         return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")
 
     def _salted(self, facts: DataFrame, key: str) -> DataFrame:
@@ -92,8 +116,7 @@ class Lookups:
         # is run again, which a random number is not. A row's position in its file does both. A shuffle
         # keeps no order, but leaves rows spread over partitions, so after one the partition is used.
         place = F.spark_partition_id() if is_shuffled(facts) else F.monotonically_increasing_id()
-        salt = F.when(self._is_hot(key) | F.col(key).isNull(), (place % self._salts).cast("int")).otherwise(0)
-        return facts.withColumn("_salt", salt)
+        return facts.withColumn("_salt", (place % self._salts(key)).cast("int"))
 
 
 class RepeatedLookups(Lookups):

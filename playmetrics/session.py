@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 import tempfile
 import uuid
@@ -83,6 +82,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         SharedPath(rows.sparkSession, folder).remove_temporary_folder()
 
 
+class LatestStep:
+    """The state of an iterative job in scratch space: storing a step removes the one before it."""
+
+    def __init__(self):
+        self._folder: SharedPath | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the rows, which may derive from the previous step. Nothing may read that one afterwards."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = _stored_in(folder, rows)
+        self.close()
+        self._folder = SharedPath(rows.sparkSession, folder)
+        return stored
+
+    def close(self) -> None:
+        """Remove the latest step as well. Without this call it lasts as long as the application."""
+        if self._folder is not None:
+            self._folder.remove_temporary_folder()
+            self._folder = None
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -95,7 +115,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def is_shuffled(rows: DataFrame) -> bool:
     """Whether computing ``rows`` takes a shuffle. Runs no job."""
-    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+    pending = [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind in ("ShuffleExchangeExec", "ShuffleQueryStageExec"):
+            return True
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.initialPlan())
+        elif kind == "InMemoryTableScanExec":
+            pending.append(node.relation().cachedPlan())
+        children = node.children()
+        pending += [children.apply(n) for n in range(children.size())]
+    return False
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -124,5 +160,5 @@ def run_together(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 def shipped(function: Callable) -> Callable:
     """Send a task function to executors with its code, so that they need not have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return function

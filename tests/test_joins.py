@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.operators.joins import RepeatedLookups, counted, find_hot_keys, join_counted, lookup, with_attributes
+from playmetrics.session import is_shuffled
 from playmetrics.sources.parquet_files import read_tables
 from tests.support import data_folder, physical_plan, rows, settings
 
@@ -42,6 +43,18 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, wi
         assert largest_share(lookup(arrange(facts), dimension, "key")) < 0.3
 
 
+def test_what_counts_as_hot_follows_the_number_of_partitions(spark):
+    skewed = spark.range(400_000).select(F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id")).alias("key"))
+    assert find_hot_keys(skewed, "key") == {}
+    with settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert find_hot_keys(skewed, "key") == {-1: pytest.approx(0.001, abs=0.0007)}
+
+
+def test_a_column_name_is_not_taken_for_a_shuffle(facts):
+    assert not is_shuffled(facts.select(F.lit("Exchange").alias("Exchange"), "key"))
+    assert is_shuffled(facts.distinct().where("key > 1"))
+
+
 def test_row_order_is_not_relied_on_after_a_shuffle(facts, dimension, without_broadcasts):
     assert "monotonically_increasing_id" in physical_plan(lookup(facts, dimension, "key"))
     assert "monotonically_increasing_id" not in physical_plan(lookup(facts.distinct(), dimension, "key"))
