@@ -127,10 +127,8 @@ def assert_close(actual: Iterable[Iterable], expected: Iterable[Iterable], toler
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB, in this process, over a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(sql).arrow())
 
 
