@@ -1,16 +1,15 @@
 """Unheard tracks for each listener, taken from what listeners of the same taste play.
 
-Ranked tracks are kept on *shelves*: arrays of bounded length. A listener is matched against only as
-many shelves as their own history could exhaust, so the work grows with the plays and never with
-listeners times tracks.
+A *chart* ranks all tracks that a group of listeners has heard, and is kept on *shelves*: arrays of bounded
+length. A listener is matched against as many shelves as their own history could exhaust, so the work grows
+with the plays and never with listeners times tracks. The size of a shelf does not change the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.operators.grouping import top_per_group
 from playmetrics.operators.joins import Lookups, lookup
 from playmetrics.session import materialize
 
@@ -36,66 +35,66 @@ def _tastes(heard: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
-def _unheard_on_shelves(visits: DataFrame, heard: DataFrame, placed: DataFrame, k: int) -> DataFrame:
-    """Add ``picks`` to each visit of a user to a shelf: the first ``k`` tracks there that are not ``heard``."""
-    shelves = placed.groupBy("shelf").agg(
-        F.sort_array(F.collect_list(F.struct("position", "track_id")))["track_id"].alias("stock")
-    )
-    known = heard.groupBy("user_id", "shelf").agg(F.collect_list("track_id").alias("known"))
-    seen = F.coalesce("known", F.array())
-    picks = F.slice(F.array_except(F.slice("stock", 1, F.size(seen) + k), seen), 1, k)
-    stocked = lookup(visits.join(known, ["user_id", "shelf"], "left"), shelves, "shelf", "inner")
-    return stocked.select(*visits.columns, picks.alias("picks"))
-
-
-def _from_taste_charts(heard: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
-    """Each user's picks from the one shelf that holds the tracks most heard by their taste group."""
-    visits, lookups = tastes.withColumnRenamed("taste", "shelf"), Lookups(heard)
-    grouped = lookups.join(heard, visits.select("user_id", "shelf"), "user_id", "inner")
-    popularity = grouped.groupBy("shelf", "track_id").count()
-    charts = materialize(top_per_group(popularity, ["shelf"], [F.desc("count"), "track_id"], SHELF_SIZE, "position"))
-    charted_in = charts.groupBy("track_id").agg(F.collect_list("shelf").alias("charted_in"))
-    charted = lookups.join(grouped, charted_in, "track_id", "inner")
-    return _unheard_on_shelves(visits, charted.where(F.array_contains("charted_in", F.col("shelf"))), charts, k)
+def _in_chart(value: Column | str) -> Column:
+    """A single join key for a number and a ``chart``."""
+    return F.concat_ws(":", value, "chart")
 
 
 def _by_popularity(heard: DataFrame) -> DataFrame:
-    """Number all tracks from 0, most listeners first, without sorting them in one task."""
+    """Number the tracks of each ``chart`` from 0, most listeners first, without sorting a chart in one task."""
     lot = F.col("count") * TIE_LOTS + F.pmod(F.xxhash64("track_id"), F.lit(TIE_LOTS))
-    tracks = materialize(heard.groupBy("track_id").count().select("track_id", lot.alias("lot")))
-    before = F.sum("count").over(Window.orderBy(F.desc("lot"))) - F.col("count")
-    offsets = tracks.groupBy("lot").count().select("lot", before.alias("offset"))
-    position = F.col("offset") + F.row_number().over(Window.partitionBy("lot").orderBy("track_id")) - 1
-    return lookup(tracks, offsets, "lot", "inner").select("track_id", position.alias("position"))
+    tracks = materialize(heard.groupBy("chart", "track_id").count().select("chart", "track_id", lot.alias("lot")))
+    before = F.sum("count").over(Window.partitionBy("chart").orderBy(F.desc("lot"))) - F.col("count")
+    offsets = tracks.groupBy("chart", "lot").count().select(_in_chart("lot").alias("tie"), before.alias("offset"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy("tie").orderBy("track_id")) - 1
+    numbered = lookup(tracks.withColumn("tie", _in_chart("lot")), offsets, "tie", "inner")
+    return numbered.select("chart", "track_id", position.alias("position"))
+
 
+def _first_unheard(heard: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """Add ``picks`` to ``users``: the first ``k`` tracks of their ``chart`` that they have not heard.
 
-def _from_whole_catalog(heard: DataFrame, users: DataFrame, k: int) -> DataFrame:
-    """Picks by overall popularity. A user's first ``k`` are among the top ``tracks_heard + k`` tracks."""
-    placed = materialize(_by_popularity(heard).withColumn("shelf", F.floor(F.col("position") / SHELF_SIZE)))
-    last_shelf = F.floor((F.col("tracks_heard") + k - 1) / SHELF_SIZE)
-    visits = users.select("user_id", F.explode(F.sequence(F.lit(0), last_shelf)).alias("shelf"))
-    lookups = Lookups(heard)
-    theirs = lookups.join(heard, users.select("user_id"), "user_id", "left_semi")
-    return _unheard_on_shelves(visits, lookups.join(theirs, placed, "track_id", "inner"), placed, k)
+    ``heard`` says which chart each listener's tracks count for. The picks are among its top ``tracks_heard + k``.
+    """
+    placed = materialize(_by_popularity(heard).withColumn("shelf_no", F.floor(F.col("position") / SHELF_SIZE)))
+    shelves = placed.groupBy(_in_chart("shelf_no").alias("shelf")).agg(
+        F.sort_array(F.collect_list(F.struct("position", "track_id")))["track_id"].alias("stock")
+    )
+    entry = _in_chart("track_id").alias("entry")
+    known = (
+        lookup(heard.select("user_id", "track_id", entry), placed.select(entry, "shelf_no"), "entry", "inner")
+        .groupBy("user_id", "shelf_no")
+        .agg(F.collect_list("track_id").alias("known"))
+    )
+    seen, last_shelf = F.coalesce("known", F.array()), F.floor((F.col("tracks_heard") + k - 1) / SHELF_SIZE)
+    visits = users.withColumn("shelf_no", F.explode(F.sequence(F.lit(0), last_shelf)))
+    visits = visits.withColumn("shelf", _in_chart("shelf_no"))
+    picks = F.slice(F.array_except(F.slice("stock", 1, F.size(seen) + k), seen), 1, k).alias("picks")
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shelf_no", "picks")))["picks"])
+    return (
+        Lookups(visits)
+        .join(visits.join(known, ["user_id", "shelf_no"], "left"), shelves, "shelf", "inner")
+        .select(*users.columns, "shelf_no", picks)
+        .groupBy(users.columns)
+        .agg(F.slice(in_order, 1, k).alias("picks"))
+    )
 
 
 def track_recommendations(plays: DataFrame, tracks: DataFrame, k: int = 10) -> DataFrame:
-    """For every user in ``plays``, ``k`` played tracks they have not heard, or all there are, best first."""
+    """For every user in ``plays``, ``k`` played tracks they have not heard, or all there are, best first.
+
+    They come from the chart of the user's taste. Only who has heard nearly all of that goes on to the overall chart.
+    """
     heard = materialize(plays.select("user_id", "track_id").dropna().distinct())
-    charted = materialize(_from_taste_charts(heard, materialize(_tastes(heard, tracks)), k))
-    is_full = F.size("picks") == k
-    listed = F.posexplode("picks").alias("place", "track_id")
-    served = charted.where(is_full).select("user_id", listed)
-    served = served.select("user_id", (F.col("place") + 1).cast("bigint").alias("pick_rank"), "track_id")
-    short = charted.where(~is_full)
-    if short.isEmpty():
-        return served
-
-    offers = (
-        short.select("user_id", F.lit(-1).alias("shelf"), "picks")
-        .unionByName(_from_whole_catalog(heard, short, k))
-        .select("user_id", "shelf", listed)
-        .groupBy("user_id", "track_id")
-        .agg(F.min(F.col("shelf") * k + F.col("place")).alias("order"))
-    )
-    return served.unionByName(top_per_group(offers, ["user_id"], ["order"], k, "pick_rank").drop("order"))
+    users = materialize(_tastes(heard, tracks).withColumnRenamed("taste", "chart"))
+    by_taste = materialize(lookup(heard, users.select("user_id", "chart"), "user_id", "inner"))
+    picked = materialize(_first_unheard(by_taste, users, k))
+
+    short = picked.where(F.size("picks") < k).drop("picks")
+    if not short.isEmpty():
+        overall = _first_unheard(heard.withColumn("chart", F.lit("")), short.withColumn("chart", F.lit("")), k)
+        both = F.array_distinct(F.concat("picks", F.coalesce("more", F.array())))
+        picked = picked.join(overall.select("user_id", F.col("picks").alias("more")), "user_id", "left")
+        picked = picked.withColumn("picks", F.slice(both, 1, k))
+    listed = picked.select("user_id", F.posexplode("picks").alias("place", "track_id"))
+    return listed.select("user_id", (F.col("place") + 1).cast("bigint").alias("pick_rank"), "track_id")
