@@ -46,6 +46,8 @@ def _fit_factors(
         before, shape = shape, _divide(fitted, fitted.mean())
         if np.abs(shape - before).max() < 1e-14:
             break
+    else:
+        raise RuntimeError(f"the seasonal factors did not converge in {MAX_SWEEPS} sweeps")
     levels = _divide(month_totals, exposure @ shape)
     return dict(zip(months.tolist(), levels, strict=True)), dict(zip(weekdays.tolist(), shape, strict=True))
 
@@ -87,12 +89,11 @@ def _level_ahead(levels: dict[int, float], month: int) -> float:
     """A later month's level: the trend, scaled by how far that month stood from it a year before.
 
     The trend is a Theil-Sen line through the monthly levels, which a few peak months do not tilt.
+    Through a single month it is flat.
     """
     months, values = np.array(list(levels)), np.array(list(levels.values()))
-    if len(months) < 6:
-        return values[-1]
     early, late = np.triu_indices(len(months), 1)
-    slope = np.median((values[late] - values[early]) / (months[late] - months[early]))
+    slope = np.median((values[late] - values[early]) / (months[late] - months[early])) if len(late) else 0.0
     trend = np.median(values + slope * (month - months))
     trend_before = trend - 12 * slope
     if levels.get(month - 12, 0) <= 0 or trend_before <= 0:

@@ -11,6 +11,8 @@ from playmetrics.functions.plays import part_of_day
 from playmetrics.schemas import ALGORITHMIC
 from playmetrics.session import materialize, run_together
 
+MAX_STEPS = 1000
+
 
 def listening_shares(plays: DataFrame) -> DataFrame:
     """The shares of each user's plays that are skipped, algorithmic, paid and in the evening."""
@@ -30,7 +32,9 @@ def listener_segments(plays: DataFrame, k: int = 5, seed: int = 0, starts: int =
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0).cast("bigint"))
     points = users.withColumn("features", array_to_vector(F.array(*users.columns[1:])))
-    attempts = [KMeans(k=k, seed=seed + start, maxIter=60, tol=1e-3) for start in range(starts)]
+    attempts = [KMeans(k=k, seed=seed + start, maxIter=MAX_STEPS, tol=1e-3) for start in range(starts)]
     fits = run_together(plays.sparkSession, lambda attempt: attempt.fit(points), attempts)
     tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if tightest.summary.numIter >= MAX_STEPS:
+        raise RuntimeError(f"the segments did not converge in {MAX_STEPS} steps")
     return tightest.transform(points).select(*users.columns, F.col("prediction").cast("bigint").alias("segment"))

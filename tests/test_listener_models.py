@@ -7,7 +7,7 @@ import pytest
 
 from playmetrics.models import recommendations, segments
 from playmetrics.queries import models
-from tests.support import add_files, assert_close, data_folder, play, rows, sql_rows, table
+from tests.support import add_files, assert_close, data_folder, day, play, rows, sql_rows, table, track
 
 COUNTED = "FROM plays JOIN calendar_days ON listen_date = time_key WHERE user_id IS NOT NULL"
 CHURN = f"""SELECT user_id, count(*) FILTER (time_key <= '2025-10-31') AS past, max(time_key) <= '2025-10-31'
@@ -109,10 +109,37 @@ def test_recommendations_beat_the_overall_hits(spark):
     assert ours >= 1.8 * baseline
 
 
+@pytest.fixture(scope="module")
+def awkward_picks(spark, awkward_folder):
+    return valid_picks(models.track_recommendations(spark, awkward_folder), histories(awkward_folder)[0])
+
+
 @pytest.mark.parametrize("shelf_size", [4, 25])
-def test_listeners_who_exhaust_their_chart_are_served_from_the_whole_catalog(
-    spark, awkward_folder, without_broadcasts, monkeypatch, shelf_size
+def test_listeners_who_exhaust_their_chart_are_served_from_the_whole_catalog_at_any_shelf_size(
+    spark, awkward_folder, awkward_picks, without_broadcasts, monkeypatch, shelf_size
 ):
     monkeypatch.setattr(recommendations, "SHELF_SIZE", shelf_size)
     picks = valid_picks(models.track_recommendations(spark, awkward_folder), histories(awkward_folder)[0])
     assert min(map(len, picks.values())) < 10 == max(map(len, picks.values()))
+    assert picks == awkward_picks
+
+
+def test_a_listener_who_knows_a_thousand_tracks_of_a_genre_stays_with_it(spark):
+    heard = {1: range(1000), 2: range(1200), **dict.fromkeys(range(3, 9), range(2000, 2400))}
+    plays = [play(user_id=user_id, track_id=n) for user_id, own in heard.items() for n in own]
+    tracks = [track(n, main_genre="Jazz" if n < 2000 else "Dance") for n in range(2400)]
+    picks = recommendations.track_recommendations(table(spark, "plays", plays), table(spark, "tracks", tracks))
+    assert [1000 <= track_id < 1200 for (track_id,) in rows(picks.where("user_id = 1"), "track_id")] == [True] * 10
+
+
+def test_later_plays_do_not_influence_recommendations(spark, awkward_tables, awkward_picks, tmp_path):
+    past = [row for row in awkward_tables["plays"] if row["listen_date"] and row["listen_date"] < day("2025-11-01")]
+    later = [row | {"listen_date": day("2025-11-01"), "track_id": 3} for row in past]
+    folder = add_files(tmp_path, **awkward_tables | {"plays": past + later})
+    assert valid_picks(models.track_recommendations(spark, folder), histories(folder)[0]) == awkward_picks
+
+
+def test_segments_that_have_not_settled_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        models.listener_segments(spark, data_folder("sf0.001"))

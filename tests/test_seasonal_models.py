@@ -3,6 +3,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from playmetrics.models import seasonal
 from playmetrics.queries import models
@@ -72,3 +73,17 @@ def test_days_beyond_the_calendar_can_be_forecast(spark):
     dimensions = table(spark, "platforms", [{"platform_id": 1}]), table(spark, "calendar_days", days[:31])
     forecast = seasonal.revenue_forecast(plays, *dimensions, day("2025-02-01"), day("2025-02-03"))
     assert rows(forecast, "actual_revenue", "forecast_revenue") == [(0, 4.0)] * 3
+
+
+def test_a_short_history_has_a_trend_too(spark):
+    days = calendar_days("2025-01-01", "2025-03-31")
+    plays = [play(listen_date=row["time_key"], revenue=Decimal(10 * row["month"])) for row in days]
+    dimensions = table(spark, "platforms", [{"platform_id": 1}]), table(spark, "calendar_days", days)
+    forecast = seasonal.revenue_forecast(table(spark, "plays", plays), *dimensions, *[day("2025-04-01")] * 2)
+    assert forecast.first().forecast_revenue == pytest.approx(40)
+
+
+def test_factors_that_have_not_settled_are_an_error(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(seasonal, "MAX_SWEEPS", 1)
+    with pytest.raises(PySparkException, match="did not converge"):
+        models.seasonal_factors(spark, awkward_folder).collect()
