@@ -74,31 +74,43 @@ def _split_leaves(cells: DataFrame, factors: Sequence[str], leaves: Sequence[Rul
 
 
 def skip_top_segments(
-    rows: DataFrame, factors: Sequence[str] = SEGMENT_FACTORS, k: int = 5, depth: int = 3, min_share: float = 0.01
+    rows: DataFrame,
+    factors: Sequence[str] = SEGMENT_FACTORS,
+    k: int = 5,
+    depth: int = 3,
+    min_share: float = 0.01,
+    held_out_share: float = 0.25,
 ) -> DataFrame:
     """Up to ``k`` disjoint segments with a skip rate above average, highest first.
 
     ``rows`` are plays that carry the ``factors``; the part of the day is always considered too. A rule
     has at most ``depth`` conditions and covers at least about ``min_share`` of the plays.
+
+    About ``held_out_share`` of the listeners have no say in finding, choosing or ranking the segments, so
+    ``held_out_skip_rate_pct`` is a fair test of each. The other figures describe all plays.
     """
-    held_out = F.col("held_out")
-    cells = skip_cells(rows, [*factors, part_of_day(), (F.xxhash64("user_id") >= 2**62).alias("held_out")])
+    held_out, lot = F.col("held_out"), F.xxhash64("user_id") / 2.0**64 + 0.5
+    cells = skip_cells(rows, [*factors, part_of_day(), (lot >= 1 - held_out_share).alias("held_out")])
     leaves: list[Rule] = [()]
     for _ in range(depth):
         leaves = _split_leaves(cells.where(~held_out), [*factors, "part_of_day"], leaves, min_share)
 
-    everything = Window.partitionBy()
-    overall_pct = percent(F.sum("skips").over(everything), F.sum("streams").over(everything))
+    def lift(skips: str, streams: str) -> Column:
+        everything = Window.partitionBy()
+        return ratio(ratio(skips, streams), ratio(F.sum(skips).over(everything), F.sum(streams).over(everything)))
+
     segments = (
         cells.groupBy(F.get(F.lit([" and ".join(map(str, rule)) for rule in leaves]), _leaf_of(leaves)).alias("rule"))
         .agg(
             *sums("streams", "skips"),
+            *(count_where(~held_out, total).alias(f"training_{total}") for total in ("streams", "skips")),
             percent(F.sum("skips"), F.sum("streams")).alias("skip_rate_pct"),
             percent(count_where(held_out, "skips"), count_where(held_out, "streams")).alias("held_out_skip_rate_pct"),
         )
-        .withColumns({"share_pct": share_pct("streams"), "lift": ratio("skip_rate_pct", overall_pct)})
-        .where(F.col("lift") > 1)
+        .withColumns({"share_pct": share_pct("streams"), "lift": lift("skips", "streams")})
+        .withColumn("training_lift", lift("training_skips", "training_streams"))
+        .where(F.col("training_lift") > 1)
     )
-    return top_per_group(segments, [], [F.desc("lift"), "rule"], k, "segment_rank").select(
+    return top_per_group(segments, [], [F.desc("training_lift"), "rule"], k, "segment_rank").select(
         "segment_rank", "rule", "streams", "share_pct", "skip_rate_pct", "lift", "held_out_skip_rate_pct"
     )

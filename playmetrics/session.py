@@ -12,7 +12,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,6 +108,19 @@ def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Callable[[], list]]:
+    """``rows`` with aggregates that are taken while they are written, and a function that gives those afterwards.
+
+    Where Spark finds that there are no rows it may skip the aggregates, and they are then all ``None``.
+    """
+    observation = Observation()
+
+    def values() -> list:
+        return list(observation.get.values()) if observation._jo.getRow().length() else [None] * len(aggregates)
+
+    return rows.observe(observation, *(each.alias(f"value_{n}") for n, each in enumerate(aggregates))), values
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which for stored data comes from file sizes. Runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

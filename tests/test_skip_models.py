@@ -6,11 +6,14 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playmetrics.models import skip_odds, skip_segments
 from playmetrics.operators.insights import SEGMENT_FACTORS
 from playmetrics.queries import engagement, models, sql_definition
 from playmetrics.schemas import SOURCES
+from playmetrics.session import scratch_folder
+from playmetrics.sources.filesystem import SharedPath
 from tests.support import add_files, assert_close, calendar_days, data_folder, day, play, rows, run_sql, sql_rows, table
 
 
@@ -132,6 +135,24 @@ def test_a_planted_segment_is_found_and_confirmed(spark):
     assert (segment.skip_rate_pct, segment.held_out_skip_rate_pct) == pytest.approx((70, 70), abs=8)
 
 
+def test_held_out_listeners_have_no_say_in_the_choice_of_segments(spark):
+    plays = table(spark, "plays", random_plays(lambda play: {"Radio": 0.6, "Search": 0.4}.get(play["stream_source"], 0.1)))
+    contrary = F.when(F.xxhash64("user_id") >= 2**62, F.col("stream_source") == "Search").otherwise(F.col("is_skipped"))
+    before, after = (
+        rows(skip_segments.skip_top_segments(given, ["stream_source"]), "segment_rank", "rule")
+        for given in (plays, plays.withColumn("is_skipped", contrary))
+    )
+    assert len(before) == 2 and after == before
+
+
+def test_the_steps_of_the_skip_effects_leave_no_tables_behind(spark, awkward_folder):
+    scratch = SharedPath(spark, scratch_folder(spark).rpartition("/")[0])
+    before = len(scratch.children())
+    models.adjusted_skip_effects(spark, awkward_folder)
+    # The rates of the sources, the pairs of users and tracks, and the result.
+    assert len(scratch.children()) - before == 3
+
+
 def test_noise_makes_no_segment(spark):
     plays = table(spark, "plays", random_plays(lambda play: 0.25))
     assert skip_segments.skip_top_segments(plays, ["stream_source", "platform_id"]).isEmpty()
