@@ -5,8 +5,9 @@ track-by-basket matrix with its transpose, which is computed here in tiles. Trac
 blocks, and the tile of two blocks receives the *pieces* of the baskets that reach into both. A tile
 therefore knows its counts in full and passes on only each track's best partners.
 
-No basket is capped, and none is expanded into its pairs of tracks: however large it is, each of its
-entries travels at most once per block, and its work is shared out over all tiles.
+No basket is capped. Each of its entries travels at most once per block, and both the pairing of its pieces
+and their arithmetic are shared out over many tasks. With many blocks the pieces of an ordinary basket are
+single tracks; its pairs are then simply counted, within each task first, before they reach their tiles.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from pyspark.sql import functions as F
 
 from playmetrics.operators.grouping import top_per_group
 from playmetrics.operators.joins import lookup
-from playmetrics.session import materialize, shipped
+from playmetrics.session import materialize, shipped, shuffle_partitions
 
 # These bound a task's memory: the basket entries sent to one tile, and the additions done in one step.
 TILE_ENTRIES = 2_000_000
 ADDITIONS_PER_STEP = 200_000
+# The pieces of a basket are paired in one task, or *lane*, per this many of its tracks.
+TRACKS_PER_LANE = 64
 
 _BASKET = ["user_id", "listen_date"]
 _PARTNERS = "track_id bigint, other_track_id bigint, shared_baskets bigint, similarity double"
@@ -116,12 +119,34 @@ def _best_partners(own: _Pieces, other: _Pieces, copies: np.ndarray, k: int, min
         )
 
 
-def _block_count(members: DataFrame) -> int:
+def _block_count(sizes: DataFrame) -> int:
     """Enough blocks to keep a tile near ``TILE_ENTRIES`` and to give every core a tile."""
     size = F.col("count").cast("double")
-    entries, squares = members.groupBy(*_BASKET).count().agg(F.sum(size), F.sum(size * size)).fillna(0).first()
+    entries, squares = sizes.agg(F.sum(size), F.sum(size * size)).fillna(0).first()
     for_memory = min(2 * entries / TILE_ENTRIES, math.sqrt(2 * squares / TILE_ENTRIES))
-    return math.ceil(max(for_memory, math.sqrt(2 * members.sparkSession.sparkContext.defaultParallelism)))
+    return math.ceil(max(for_memory, math.sqrt(2 * sizes.sparkSession.sparkContext.defaultParallelism)))
+
+
+def paired_pieces(members: DataFrame, sizes: DataFrame, blocks: int) -> DataFrame:
+    """For each basket and tile, the basket's pieces in the tile's ``low_block`` (``left``) and ``high_block``.
+
+    A large basket has a pair of pieces for almost every tile, so it is joined in several lanes. Each takes some
+    of the left pieces and all right ones. ``sizes`` has the ``count`` of each basket's tracks.
+    """
+    basket, lanes = F.xxhash64(*_BASKET).alias("basket"), F.coalesce("lanes", F.lit(1))
+    large = sizes.where(F.col("count") > TRACKS_PER_LANE).groupBy(basket)
+    large = large.agg(F.least(F.ceil(F.max("count") / TRACKS_PER_LANE), F.lit(blocks)).alias("lanes"))
+    pieces = materialize(
+        members.groupBy(*_BASKET, F.pmod(F.hash("track_id"), F.lit(blocks)).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("baskets", "track_id"))).alias("piece")
+        )
+    )
+    pieces = lookup(pieces.select("*", basket), materialize(large), "basket")
+    left = pieces.select(*_BASKET, F.col("block") % lanes, "block", "piece")
+    right = pieces.select(*_BASKET, F.explode(F.sequence(F.lit(0), lanes - 1)), "block", "piece")
+    low, high, lane = F.col("low_block"), F.col("high_block"), [*_BASKET, "lane"]
+    paired = left.toDF(*lane, "low_block", "left").join(right.toDF(*lane, "high_block", "right"), lane)
+    return paired.where((low < high) | ((low == high) & (F.size("left") > 1))).drop(*lane)
 
 
 def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
@@ -137,18 +162,11 @@ def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> Da
 
     members = materialize(plays.where(~F.col("is_skipped")).select(*_BASKET, "track_id").dropna().distinct())
     frequent = members.groupBy("track_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)
-    spark, blocks = plays.sparkSession, _block_count(members)
-    pieces = (
-        lookup(members, frequent, "track_id", "inner")
-        .groupBy(*_BASKET, F.pmod(F.hash("track_id"), F.lit(blocks)))
-        .agg(F.sort_array(F.collect_list(F.struct("baskets", "track_id"))))
-    )
-    low, high = F.col("low_block"), F.col("high_block")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    sizes = materialize(members.groupBy(*_BASKET).count())
+    spark, low, high = plays.sparkSession, F.col("low_block"), F.col("high_block")
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
     candidates = (
-        pieces.toDF(*_BASKET, "low_block", "left")
-        .join(pieces.toDF(*_BASKET, "high_block", "right"), _BASKET)
-        .where((low < high) | ((low == high) & (F.size("left") > 1)))
+        paired_pieces(lookup(members, frequent, "track_id", "inner"), sizes, _block_count(sizes))
         # Equal pieces are counted rather than repeated, or two hits would flood their tile.
         .groupBy(low, high, "left", "right")
         .agg(F.count("*").alias("copies"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.operators import co_listening
-from tests.support import assert_close, day, play, table
+from tests.support import assert_close, day, play, settings, table
 
 
 def by_brute_force(baskets, k):
@@ -57,3 +57,18 @@ def test_giant_baskets_do_not_cost_their_pairs(spark):
     )
     found = co_listening.co_listened_tracks(plays)
     assert found.agg(F.count("*"), F.max("other_track_id"), F.min("similarity")).first() == (600_000, 10, 1.0)
+
+
+def test_the_pieces_of_a_giant_basket_are_paired_in_many_tasks(spark, without_broadcasts):
+    members = spark.range(12_000).select(
+        F.when(F.col("id") < 6000, -1).otherwise(F.floor(F.col("id") / 4)).alias("user_id"),
+        F.lit(day("2025-01-01")).alias("listen_date"),
+        (F.col("id") % 6000).alias("track_id"),
+        F.lit(2).alias("baskets"),
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        paired = co_listening.paired_pieces(members, members.groupBy("user_id", "listen_date").count(), blocks=300)
+        tasks = paired.groupBy(F.spark_partition_id()).agg(F.sum(F.size("left") + F.size("right"))).collect()
+    entries = [task[1] for task in tasks]
+    assert sum(entries) > 6000 * 299
+    assert max(entries) < 0.12 * sum(entries)
