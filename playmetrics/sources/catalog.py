@@ -1,7 +1,12 @@
-"""Giving stored data a name in the session's catalog, so that it can be queried with SQL."""
+"""Giving stored data a name in the session's catalog, so that it can be queried with SQL.
+
+A catalog cannot swap one table for another in a single statement, but it can redefine a view. So the name of
+a replaceable table is a view of a versioned table, such as ``fct_streams__v5f1c9e2a``, and is never missing.
+"""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -11,6 +16,7 @@ from pyspark.sql.types import StructType
 
 # How Spark spells null in the name of a partition folder.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+_RELEASE = "playmetrics.release"
 
 
 def qualified(*parts: str) -> str:
@@ -39,43 +45,69 @@ def _partition_clause(folder: str, depth: int) -> str:
     return f"PARTITION ({', '.join(values)}) LOCATION {_text_literal(folder)}"
 
 
+def create_external_table(
+    spark: SparkSession, table: str, path: str, schema: StructType, partition_by: Sequence[str] = (), release: int = 0
+) -> None:
+    """Create the ``qualified`` table over the Parquet data in ``path``. No data is copied, nor removed with it."""
+    partitioning = f"PARTITIONED BY ({', '.join(map(qualified, partition_by))})" if partition_by else ""
+    storage = f"LOCATION {_text_literal(path)} TBLPROPERTIES ('{_RELEASE}' = '{release}')"
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} {storage}")
+
+
+def _add_partitions(spark: SparkSession, table: str, paths: Sequence[str], depth: int) -> None:
+    if paths:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(_partition_clause(folder, depth) for folder in paths)}")
+
+
+def _versions(spark: SparkSession, namespace: str, name: str) -> list[str]:
+    """The tables behind a name: one, unless a job stopped while it registered another."""
+    listed = [row.tableName for row in spark.sql(f"SHOW TABLES IN {qualified(namespace)}").collect()]
+    is_version = re.compile(re.escape(name) + "__v[0-9a-f]{8}", re.IGNORECASE).fullmatch
+    return [qualified(namespace, table) for table in listed if is_version(table)]
+
+
 def register_table(
     spark: SparkSession,
     namespace: str,
     name: str,
+    release: int,
     path: str,
     schema: StructType,
     partition_by: Sequence[str] = (),
     partition_paths: Sequence[str] = (),
 ) -> None:
-    """Point ``namespace.name`` at the Parquet data in ``path``. No data is copied or removed.
+    """Point ``namespace.name`` at a ``release`` of Parquet data in ``path``. No data is copied or removed.
 
     Partitions are discovered under ``path`` unless ``partition_paths`` lists them.
     """
-    table, draft = qualified(namespace, name), qualified(namespace, f"{name}_{uuid.uuid4().hex[:8]}")
-    exists = spark.catalog.tableExists(table)
-    # Dropping a managed table would delete its files.
-    if exists and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{namespace}.{name} exists and is not an external table")
-    # Set up under another name, so that nobody reads the table with only some of its partitions.
-    partitioning = f"PARTITIONED BY ({', '.join(map(qualified, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitioning} LOCATION {_text_literal(path)}")
-    if partition_paths:
-        clauses = " ".join(_partition_clause(folder, len(partition_by)) for folder in partition_paths)
-        spark.sql(f"ALTER TABLE {draft} ADD {clauses}")
-    elif partition_by:
-        spark.catalog.recoverPartitions(draft)
-    if exists:
+    view, version = qualified(namespace, name), qualified(namespace, f"{name}__v{uuid.uuid4().hex[:8]}")
+    exists, earlier = spark.catalog.tableExists(view), _versions(spark, namespace, name)
+    if exists and not earlier:
+        raise ValueError(f"{namespace}.{name} exists and is not an external table of this warehouse")
+    create_external_table(spark, version, path, schema, partition_by, release)
+    if partition_by and not partition_paths:
+        spark.catalog.recoverPartitions(version)
+    _add_partitions(spark, version, partition_paths, len(partition_by))
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS SELECT * FROM {version}")
+    for table in earlier:
         spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
 
 
-def table_location(spark: SparkSession, namespace: str, name: str) -> str | None:
-    """Where the catalog says a table's data is; none if it has no such table."""
-    table = qualified(namespace, name)
-    if not spark.catalog.tableExists(table):
+def register_partitions(
+    spark: SparkSession, namespace: str, name: str, release: int, paths: Sequence[str], depth: int
+) -> None:
+    """Bring a registered table to the next ``release``, which only adds the partitions in ``paths``."""
+    (version,) = _versions(spark, namespace, name)
+    _add_partitions(spark, version, paths, depth)
+    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('{_RELEASE}' = '{release}')")
+
+
+def registered_release(spark: SparkSession, namespace: str, name: str) -> int | None:
+    """The release that the name stands for; none if it is missing or its registration was not finished."""
+    versions = _versions(spark, namespace, name)
+    if len(versions) != 1 or not spark.catalog.tableExists(qualified(namespace, name)):
         return None
-    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}.get("Location")
+    return int(dict(spark.sql(f"SHOW TBLPROPERTIES {versions[0]}").collect())[_RELEASE])
 
 
 def materialize_view(spark: SparkSession, namespace: str, name: str, query: str) -> DataFrame:

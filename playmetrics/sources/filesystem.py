@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +13,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._location = self._files.makeQualified(self._path).toString()
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self._location = self._path.toString()
 
     def __str__(self) -> str:
         return self._location
@@ -31,9 +33,8 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def has_file_above(self, size: int) -> bool:
-        """Whether this file, or one directly inside this folder, has more than ``size`` bytes."""
-        return any(entry.getLen() > size for entry in self._files.listStatus(self._path))
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -51,6 +52,25 @@ class SharedPath:
             raise ValueError(f"{self} is not a temporary folder of this application")
         self._files.delete(self._path, True)
 
+    def replace_folder(self, fill: Callable[[str], None]) -> None:
+        """Have ``fill`` write a new folder, then put it in the place of this one, for readers who know only the path.
+
+        A failed write leaves the earlier folder where it is. After a finished one it is kept under ``_replaced``
+        beside this folder, a name that Spark and Arrow skip.
+        """
+        parent, name = SharedPath(self._spark, self._path.getParent().toString()), self._path.getName()
+        run = uuid.uuid4().hex[:8]
+        draft = parent / f"_draft-{run}-{name}"
+        fill(str(draft))
+        if self.exists():
+            (parent / "_replaced").make_folder()
+            self._move_to(parent / f"_replaced/{name}-{run}")
+        draft._move_to(self)
+
+    def _move_to(self, target: SharedPath) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(str(target))
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

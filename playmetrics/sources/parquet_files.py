@@ -35,10 +35,13 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:
-    """One input table as a stream that picks up new files."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-    # The file source accepts a single file only when it is named by a pattern.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    """One input table as a stream that picks up new files. It may be one file, a folder, or a partitioned folder."""
+    schema, path = INPUT_SCHEMAS[name], table_path(data_dir, name)
+    if not SharedPath(spark, path).is_folder():
+        # The file source accepts a single file only when it is named by a pattern.
+        path = table_path(data_dir, "{" + name + "}")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(path).select(*schema.names)
 
 
 def file_position() -> Column:
@@ -46,14 +49,14 @@ def file_position() -> Column:
     return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
-def register_star(spark: SparkSession, data_dir: str, namespace: str | None = None) -> str:
-    """Make a data folder's star tables readable by name, in place. Returns the namespace, a new one by default."""
-    namespace = namespace or catalog.unique_namespace("raw")
+def register_star(spark: SparkSession, data_dir: str) -> str:
+    """Make a data folder's star tables readable by name, in place. Returns their namespace, which is new."""
+    namespace = catalog.unique_namespace("raw")
     folder = SharedPath(spark, data_dir)
     # The namespace gets a folder of its own, because dropping a namespace removes its folder.
     catalog.create_namespace(spark, namespace, scratch_folder(spark))
     for table in STAR_TABLES:
         path = table_path(str(folder), table.input_name)
         if SharedPath(spark, path).exists():
-            catalog.register_table(spark, namespace, table.name, path, table.schema)
+            catalog.create_external_table(spark, catalog.qualified(namespace, table.name), path, table.schema)
     return namespace

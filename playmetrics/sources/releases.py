@@ -34,6 +34,7 @@ class Release:
     """The folders under ``root`` that make up an output, and the details their writer recorded."""
 
     root: str
+    number: int
     folders: Sequence[str]
     details: dict[str, Any]
 
@@ -60,7 +61,7 @@ class Output:
         self.current: Release | None = None
         if self._number:
             note = json.loads(self._note(self._number).read_text())
-            self.current = Release(self.root, note["folders"], note["details"])
+            self.current = Release(self.root, self._number, note["folders"], note["details"])
 
     def _note(self, number: int) -> SharedPath:
         return self._folder / f"_releases/{number:06d}.json"
@@ -83,7 +84,7 @@ class Output:
         """Make these data folders, or partitions inside them, what readers see."""
         self._note(self._number + 1).create_text(json.dumps({"folders": folders, "details": details}))
         self._number += 1
-        self.current = Release(self.root, folders, details)
+        self.current = Release(self.root, self._number, folders, details)
 
     def superseded(self) -> list[str]:
         """Data folders of earlier releases and of stopped runs of which no part is in use."""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType, TimestampType
 
+from playmetrics.schemas import INTEGER, TEXT, record
 from playmetrics.session import run_together, scratch_folder
 from playmetrics.sources import catalog
 from playmetrics.sources.filesystem import SharedPath
@@ -23,8 +25,10 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """Few, sorted files per partition. Unlike ``repartition``, a rebalance splits a heavy day over tasks."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        return self.task_writer(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
+
+    def task_writer(self, rows: DataFrame) -> DataFrameWriter:
+        """One sorted file for each partition that a task has rows of."""
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         return rows.write.partitionBy(*self.partition_by)
@@ -33,6 +37,8 @@ class Layout:
 FLAT = Layout()
 # For tables of plays: days are pruned by folder, tracks and sources by Parquet statistics.
 FACT_LAYOUT = Layout(partition_by=("listen_date",), cluster_by=("track_id", "stream_source"))
+# The columns of Spark's binary file source.
+_FILE_LISTING = record(path=TEXT, modificationTime=TimestampType(), length=INTEGER, content=BinaryType())
 
 
 @dataclass(frozen=True)
@@ -82,6 +88,14 @@ class Warehouse:
             return catalog.scan_table(self.spark, self.namespace, name).select(*stored.schema.names)
         return self._read(output.current, stored.schema)
 
+    def files(self, name: str) -> DataFrame:
+        """Each data file in use: its partition values, ``folder`` within the table and ``length``. None is opened."""
+        output, stored = self._open(name)
+        keys = stored.layout.partition_by
+        listing = record(_FILE_LISTING, StructType([stored.schema[key] for key in keys]))
+        folder = F.array_join(F.slice(F.split("path", "/"), -len(keys) - 2, len(keys) + 1), "/")
+        return self._read(output.current, listing, "binaryFile").select(*keys, folder.alias("folder"), "length")
+
     def layout(self, name: str) -> Layout:
         return self._open(name)[1].layout
 
@@ -100,10 +114,14 @@ class Warehouse:
             folder = output.write(lambda path: SharedPath(self.spark, path).make_folder())
             self._publish(name, output, [folder], _Description(schema, layout))
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> None:
-        """Replace the whole table, or create it."""
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = FLAT, provided: Callable[[], bool] = lambda: True
+    ) -> None:
+        """Replace the whole table, or create it, if ``provided`` holds once the rows are written."""
         output = self._output(name)
-        self._publish(name, output, [output.write(layout.writer(rows).parquet)], _Description(rows.schema, layout))
+        folder = output.write(layout.writer(rows).parquet)
+        if provided():
+            self._publish(name, output, [folder], _Description(rows.schema, layout))
 
     def write_fact(self, name: str, plays: DataFrame) -> None:
         """Replace a table of plays, partitioned by day and clustered by track and source."""
@@ -122,18 +140,41 @@ class Warehouse:
         self._publish(name, output, [folder], _Description(rows.schema, stored.layout, deliveries or stored.deliveries))
 
     def add_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str]) -> None:
-        """Add rows that fall in partitions the table does not have yet, recording ``deliveries`` in the same step."""
+        """Add rows that fall in partitions the table does not have yet, recording ``deliveries`` in the same step.
+
+        Only the new partitions are listed and registered.
+        """
         output, stored = self._open(name)
-        folders = [*output.current.folders, output.write(stored.layout.writer(rows.to(stored.schema)).parquet)]
-        self._publish(name, output, folders, _Description(stored.schema, stored.layout, deliveries))
+        folder, before = output.write(stored.layout.writer(rows.to(stored.schema)).parquet), output.current
+        added = [f"{output.root}/{leaf}" for leaf in self._partitions(output.root, folder, stored.layout)]
+        folders = [*before.folders, folder] if added else before.folders
+        output.publish(folders, **replace(stored, deliveries=deliveries).details())
+        if self.namespace and catalog.registered_release(self.spark, self.namespace, name) == before.number:
+            depth = len(stored.layout.partition_by)
+            catalog.register_partitions(self.spark, self.namespace, name, output.current.number, added, depth)
+        elif self.namespace:
+            self._register(name, output.current)
+
+    def replace_partitions(self, name: str, rows: DataFrame, emptied: Sequence[str] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, all at once. The others are neither read nor written.
 
-    def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, all at once. The others are neither read nor written."""
+        Those named in ``emptied``, such as ``day=2025-01-06``, lose their earlier rows even if they get no new ones.
+        """
         output, stored = self._open(name)
         if not stored.layout.partition_by:
             raise ValueError(f"{name} has no partitions")
-        folders = [*output.current.folders, output.write(stored.layout.writer(rows.to(stored.schema)).parquet)]
-        self._publish(name, output, self._partitions(output.root, folders, stored.layout) or folders, stored)
+        folder = output.write(stored.layout.writer(rows.to(stored.schema)).parquet)
+        replaced = {*emptied, *(leaf.partition("/")[2] for leaf in self._partitions(output.root, folder, stored.layout))}
+        kept = self._without(output.current, stored.layout, lambda leaf: leaf.partition("/")[2] in replaced)
+        self._publish(name, output, [*kept, folder], stored)
+
+    def rewrite_folders(self, name: str, folders: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some folders of ``files`` with ``change`` of their rows, which also deals them out to tasks."""
+        output, stored = self._open(name)
+        rows = change(self._read(replace(output.current, folders=folders), stored.schema))
+        folder = output.write(stored.layout.task_writer(rows).parquet)
+        kept = self._without(output.current, stored.layout, set(folders).__contains__)
+        self._publish(name, output, [*kept, folder], stored)
 
     def replace_bundle(self, name: str, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables as one, so that no reader sees some new and some old."""
@@ -165,20 +206,25 @@ class Warehouse:
         output = self._published(name)
         return output, _Description.of(output.current)
 
-    def _read(self, release: Release, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", release.root)
-        return reader.parquet(*release.paths).select(*schema.names)
-
-    def _partitions(self, root: str, folders: Sequence[str], layout: Layout) -> list[str]:
-        """The partition folders within ``folders``. Where several hold the same partition, the last one counts."""
-
-        def leaves(folder: str) -> list[str]:
-            if folder.count("/") == len(layout.partition_by):
-                return [folder]
-            inside = [name for name in SharedPath(self.spark, f"{root}/{folder}").children() if "=" in name]
-            return [leaf for name in inside for leaf in leaves(f"{folder}/{name}")]
-
-        return sorted({leaf.partition("/")[2]: leaf for folder in folders for leaf in leaves(folder)}.values())
+    def _read(self, release: Release, schema: StructType, source: str = "parquet") -> DataFrame:
+        reader = self.spark.read.format(source).schema(schema).option("basePath", release.root)
+        return reader.load(release.paths).select(*schema.names)
+
+    def _partitions(self, root: str, folder: str, layout: Layout) -> list[str]:
+        """The innermost partition folders within ``folder``, which may be one itself."""
+        if folder.count("/") == len(layout.partition_by):
+            return [folder]
+        inside = [name for name in SharedPath(self.spark, f"{root}/{folder}").children() if "=" in name]
+        return [leaf for name in inside for leaf in self._partitions(root, f"{folder}/{name}", layout)]
+
+    def _without(self, release: Release, layout: Layout, is_replaced: Callable[[str], bool]) -> list[str]:
+        """The folders of a release less some partitions. A data folder that loses none is still named as a whole."""
+        kept = []
+        for folder in release.folders:
+            leaves = self._partitions(release.root, folder, layout)
+            staying = [leaf for leaf in leaves if not is_replaced(leaf)]
+            kept += [folder] if leaves and staying == leaves else staying
+        return kept
 
     def _publish(self, name: str, output: Output, folders: Sequence[str], table: _Description) -> None:
         output.publish(folders, **table.details())
@@ -188,17 +234,17 @@ class Warehouse:
     def _register(self, name: str, release: Release) -> None:
         table, path, scattered = _Description.of(release), f"{release.root}/{release.newest}", []
         if release.paths != [path]:
-            leaves = self._partitions(release.root, release.folders, table.layout)
-            scattered = [f"{release.root}/{leaf}" for leaf in leaves]
-        partition_by = table.layout.partition_by
-        catalog.register_table(self.spark, self.namespace, name, path, table.schema, partition_by, scattered)
+            for folder in release.folders:
+                scattered += [f"{release.root}/{leaf}" for leaf in self._partitions(release.root, folder, table.layout)]
+        keys = table.layout.partition_by
+        catalog.register_table(self.spark, self.namespace, name, release.number, path, table.schema, keys, scattered)
 
     def _register_missing(self) -> None:
         """Bring the catalog up to date: it may be new, or a job may have stopped just before updating it."""
         for name in self.names():
             release = self._output(name).current
-            registered = catalog.table_location(self.spark, self.namespace, name) or ""
-            if "members" not in release.details and not registered.endswith(release.newest):
+            registered = catalog.registered_release(self.spark, self.namespace, name)
+            if "members" not in release.details and registered != release.number:
                 self._register(name, release)
 
 

@@ -1,5 +1,8 @@
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -12,7 +15,7 @@ from playmetrics.session import materialized, scratch_folder, small_table
 from playmetrics.sources.catalog import scan_table, unique_namespace
 from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.warehouse import Layout, Warehouse
-from tests.support import day, in_order, play, rows, settings, table
+from tests.support import Stopped, day, in_order, play, rows, settings, table
 
 
 def local(uri):
@@ -117,6 +120,35 @@ def test_opening_a_warehouse_brings_the_catalog_up_to_date(spark, tmp_path):
     assert [scan_table(spark, namespace, name).count() for name in ("numbers", "fact")] == [4, 2]
 
 
+def test_a_table_keeps_its_name_whichever_statement_a_job_stops_at(spark, tmp_path):
+    namespace, run_sql = unique_namespace("test"), spark.sql
+    for stop_at in count():
+        warehouse, statements = Warehouse(spark, str(tmp_path), namespace), count()
+        warehouse.replace("numbers", spark.range(3))
+
+        def stopping(statement, statements=statements, stop_at=stop_at):
+            if next(statements) == stop_at:
+                raise Stopped
+            return run_sql(statement)
+
+        with mock.patch.object(spark, "sql", stopping), suppress(Stopped):
+            warehouse.replace("numbers", spark.range(4))
+            break
+        assert scan_table(spark, namespace, "numbers").count() in (3, 4)
+        assert Warehouse(spark, str(tmp_path), namespace).table("numbers").count() == 4
+    assert stop_at >= 3
+    assert len(spark.catalog.listTables(namespace)) == 2
+
+
+def test_a_delivery_registers_only_its_own_partitions(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), unique_namespace("test"))
+    warehouse.replace("lots", spark.range(5).withColumn("lot", F.col("id")), Layout(("lot",)))
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        warehouse.add_partitions("lots", spark.range(5, 6).withColumn("lot", F.col("id")), ["second"])
+    assert sum(call.args[0].count("PARTITION (") for call in sql.call_args_list) == 1
+    assert warehouse.table("lots").count() == 6
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
     namespace = unique_namespace("test")
     spark.sql(f"CREATE DATABASE {namespace} LOCATION '{tmp_path}/theirs'")
