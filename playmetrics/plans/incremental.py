@@ -18,7 +18,8 @@ from playmetrics.functions.measures import seconds_recorded
 from playmetrics.functions.plays import has_valid_duration
 from playmetrics.operators.listeners import listener_totals
 from playmetrics.operators.track_changes import apply_updates, deciding_updates
-from playmetrics.schemas import DIM_TRACK, TEXT, record
+from playmetrics.schemas import DIM_TRACK, INPUT_SCHEMAS, TEXT, record
+from playmetrics.session import small_table
 from playmetrics.sources.warehouse import FACT_LAYOUT, FLAT, Layout, Warehouse
 
 STAGED_FACT, LISTENER_TOTALS, TRACK_CHANGES = "staged_streams", "listener_totals", "track_changes"
@@ -28,8 +29,9 @@ STAGED_FACT, LISTENER_TOTALS, TRACK_CHANGES = "staged_streams", "listener_totals
 class Delivery:
     """A named batch of input.
 
-    A stream only ever repeats its latest batch. Its deliveries are ``sequential``: their names ascend,
-    and a table remembers just the last one instead of a list that grows for ever.
+    A stream only ever repeats its latest batch. Its deliveries are ``sequential``: their names are the
+    stream's id, a hyphen and an ascending number, and a table remembers just the last one instead of a list
+    that grows for ever. A stream that starts over has a new id, and is refused.
     """
 
     name: str
@@ -38,7 +40,7 @@ class Delivery:
     def recorded_after(self, applied: Sequence[str]) -> list[str]:
         if not self.sequential:
             return [*applied, self.name]
-        if applied and self.name < applied[-1]:
+        if applied and (self.name < applied[-1] or self.name.rpartition("-")[0] != applied[-1].rpartition("-")[0]):
             raise ValueError(f"{self.name} cannot follow {applied[-1]}; has the stream lost its checkpoint?")
         return [self.name]
 
@@ -128,12 +130,20 @@ def merge_listener_totals(warehouse: Warehouse, plays: DataFrame, delivery: Deli
     return merge_delivery(warehouse, LISTENER_TOTALS, listener_totals(plays), ["user_id"], delivery, extremes)
 
 
+def store_catalog(warehouse: Warehouse, tracks: DataFrame) -> None:
+    """Start the track dimension afresh from ``tracks``, forgetting the changes merged into the one before."""
+    warehouse.replace(DIM_TRACK.name, tracks)
+    if warehouse.exists(TRACK_CHANGES):
+        warehouse.replace(TRACK_CHANGES, small_table(warehouse.spark, [], INPUT_SCHEMAS["track_updates"]))
+
+
 def upsert_tracks(warehouse: Warehouse, updates: DataFrame) -> None:
     """Merge catalog changes into the stored track dimension.
 
     Each track's deciding update, deletions included, is kept in a table of its own. A backdated update
     in a later batch thus cannot undo a newer change, and batches may come in any order or twice.
-    That table outlives a reload of the dimension, so the next merge applies all known changes again.
+    That table outlives a CSV load of the dimension, so the next merge applies all known changes again;
+    ``store_catalog`` empties it.
     """
     warehouse.create(TRACK_CHANGES, updates.schema)
     warehouse.revise(TRACK_CHANGES, lambda known: deciding_updates(known.unionByName(updates), "track_id"))

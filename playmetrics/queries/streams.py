@@ -50,4 +50,4 @@ def stream_breakout_alerts(spark: SparkSession, data_dir: str, target: str | Non
     """Raise, revise and withdraw alerts on tracks that break out against their last four weeks."""
     warehouse, plays = open_warehouse(spark, target), stream_table(spark, data_dir, "plays")
     alerts.start_breakout_alerts(plays, read_table(spark, data_dir, "calendar_days"), warehouse).awaitTermination()
-    return warehouse.table(alerts.BREAKOUT_ALERTS)
+    return warehouse.table(alerts.BREAKOUT_ALERTS).drop("month_start")

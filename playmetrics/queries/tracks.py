@@ -65,6 +65,6 @@ def track_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_tracks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the catalog and merge its inserts, updates and deletions into it."""
     warehouse = open_warehouse(spark, target)
-    warehouse.replace(DIM_TRACK.name, read_table(spark, data_dir, "tracks"))
+    incremental.store_catalog(warehouse, read_table(spark, data_dir, "tracks"))
     incremental.upsert_tracks(warehouse, read_table(spark, data_dir, "track_updates"))
     return warehouse.table(DIM_TRACK.name)

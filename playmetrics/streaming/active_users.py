@@ -69,4 +69,4 @@ def start_daily_active_users(plays: DataFrame, warehouse: Warehouse, every: str
         changes = _daily_changes(warehouse.table(USER_DAYS).where(own), warehouse.table(FIRST_DAYS).where(own))
         merge_delivery(warehouse, DAILY_ACTIVE_USERS, changes, ["listen_date"], delivery)
 
-    return start_job(DAILY_ACTIVE_USERS, stream, warehouse, apply, every)
+    return start_job(DAILY_ACTIVE_USERS, stream, warehouse, apply, every, appended=[USER_DAYS, FIRST_DAYS])

@@ -42,17 +42,32 @@ def _reassess(alerts: DataFrame, counts: DataFrame, arrived: DataFrame, calendar
     return alerts.join(played, near_new_plays(0), "left_anti").unionByName(judged)
 
 
+def _affected_months(arrived: DataFrame) -> list[str]:
+    """The first days of the months in which newly ``arrived`` counts can change an alert."""
+    reached = F.array(month_start(), month_start(F.date_add("listen_date", ALERT_BASELINE_DAYS)))
+    return [month for (month,) in arrived.select(F.explode(reached.cast("array<string>"))).distinct().collect()]
+
+
 def start_breakout_alerts(
     plays: DataFrame, calendar: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Raise, revise and withdraw the alerts of ``breakouts.daily_breakouts`` in a stored table."""
+    """Raise, revise and withdraw the alerts of ``breakouts.daily_breakouts`` in a table partitioned by month.
+
+    A batch replaces only the months that it can affect.
+    """
     create_appendable(warehouse, TRACK_DAYS, record(_TRACK_DAY, month_start=DATE), BY_MONTH)
-    warehouse.create(BREAKOUT_ALERTS, record(_TRACK_DAY, prior_streams=INTEGER, spike_ratio=NUMBER))
+    alert = record(_TRACK_DAY, prior_streams=INTEGER, spike_ratio=NUMBER, month_start=DATE)
+    warehouse.create(BREAKOUT_ALERTS, alert, BY_MONTH)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         append_delivery(warehouse, TRACK_DAYS, track_days(batch, calendar).select("*", month_start()), delivery)
         counts = warehouse.table(TRACK_DAYS)
         arrived = counts.where(F.col("delivery") == delivery.name)
-        warehouse.revise(BREAKOUT_ALERTS, lambda alerts: _reassess(alerts, counts, arrived, calendar))
+        months = _affected_months(arrived)
+        is_affected = F.col("month_start").isin([F.lit(month).cast("date") for month in months])
+        earlier = warehouse.table(BREAKOUT_ALERTS).where(is_affected).drop("month_start")
+        revised = _reassess(earlier, counts, arrived, calendar).select("*", month_start()).where(is_affected)
+        warehouse.replace_partitions(BREAKOUT_ALERTS, revised, emptied=[f"month_start={month}" for month in months])
 
-    return start_job(BREAKOUT_ALERTS, plays.select("track_id", "listen_date"), warehouse, apply, every)
+    stream = plays.select("track_id", "listen_date")
+    return start_job(BREAKOUT_ALERTS, stream, warehouse, apply, every, appended=[TRACK_DAYS])

@@ -27,7 +27,7 @@ def start_line_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
             append_delivery(warehouse, FACT.name, good_lines(judged), delivery)
             append_delivery(warehouse, QUARANTINED_LINES, bad_lines(judged), delivery)
 
-    return start_job("line_ingest", lines, warehouse, apply, every)
+    return start_job("line_ingest", lines, warehouse, apply, every, appended=[FACT.name, QUARANTINED_LINES])
 
 
 def summarize_ingest(warehouse: Warehouse) -> DataFrame:

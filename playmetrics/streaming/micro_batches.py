@@ -7,16 +7,20 @@ the tables remember the last batch they took: together, exactly once across rest
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmetrics.plans.compaction import compact
 from playmetrics.plans.incremental import Delivery
+from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.warehouse import Layout, Warehouse
 
 # For the history that a job looks back on: a batch reads only the months it touches.
 BY_MONTH = Layout(partition_by=("month_start",))
+BATCHES_PER_COMPACTION = 10
 
 
 def start_job(
@@ -25,17 +29,25 @@ def start_job(
     warehouse: Warehouse,
     apply: Callable[[DataFrame, Delivery], None],
     every: str | None = None,
+    appended: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start or resume a job that hands each micro-batch to ``apply``.
 
     With ``every``, such as ``"5 minutes"``, it runs until stopped; without, it ends when it has caught
     up. The checkpoint lives in the warehouse, because it is only valid together with those tables.
+    The ``appended`` tables gain a folder with every batch, and are compacted at intervals.
     """
+    checkpoint = SharedPath(warehouse.spark, f"{warehouse.root}/_checkpoints/{job}")
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        delivery = Delivery(f"{stream_id}-{number:09d}", sequential=True)
+        apply(batch, delivery)
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in appended:
+                # This batch may yet be repeated, and has to recognise its own rows then.
+                compact(warehouse, table, spare=delivery.name)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: apply(batch, Delivery(f"batch-{number:09d}", sequential=True)))
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{job}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+    return writer.option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()

@@ -82,9 +82,10 @@ def start_hourly_load(plays: DataFrame, warehouse: Warehouse, every: str | None
     )
     warehouse.create(HOURLY_LOAD, hours.schema)
 
-    def apply(touched: DataFrame, _: Delivery) -> None:
+    def apply(touched: DataFrame, delivery: Delivery) -> None:
         # Both totals only ever grow, so the larger is the newer.
         newest = [F.max(name).alias(name) for name in ("streams", "listened_sec")]
-        warehouse.revise(HOURLY_LOAD, lambda stored: touched.unionByName(stored).groupBy(*slot).agg(*newest))
+        taken = delivery.recorded_after(warehouse.deliveries(HOURLY_LOAD))
+        warehouse.revise(HOURLY_LOAD, lambda stored: touched.unionByName(stored).groupBy(*slot).agg(*newest), taken)
 
     return start_job(HOURLY_LOAD, hours, warehouse, apply, every)

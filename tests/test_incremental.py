@@ -7,10 +7,11 @@ from playmetrics.operators.listeners import listener_totals
 from playmetrics.plans import incremental, ingest
 from playmetrics.plans.incremental import Delivery
 from playmetrics.queries import sql_definition
+from playmetrics.queries.tracks import upsert_tracks
 from playmetrics.schemas import PLAY_FIELDS
 from playmetrics.sources.parquet_files import read_table, read_tables
 from playmetrics.sources.warehouse import FACT_LAYOUT
-from tests.support import HEADER, assert_matches_sql, day, file_lines, play, rows, stopping_before, table
+from tests.support import HEADER, add_files, assert_matches_sql, day, file_lines, play, rows, stopping_before, table
 
 GOOD_LINE = "5,1,1,2025-01-02,12,Radio,30,False,False,False"
 # A deliberately damaged line, made up for the tests.
@@ -73,6 +74,12 @@ def test_a_stream_that_starts_over_is_refused_instead_of_counted_twice(spark, wa
     assert rows(warehouse.table(incremental.LISTENER_TOTALS), "streams") == [(2,)]
 
 
+def test_a_new_starting_catalog_forgets_the_updates_of_an_earlier_run(spark, awkward_tables, awkward_folder, tmp_path):
+    unchanged = add_files(tmp_path / "data", tracks=awkward_tables["tracks"], track_updates=[])
+    upsert_tracks(spark, awkward_folder, f"{tmp_path}/tables")
+    assert_matches_sql(upsert_tracks(spark, unchanged, f"{tmp_path}/tables"), sql_definition("upsert_tracks"), unchanged)
+
+
 def test_catalog_updates_may_come_in_any_order_and_twice(spark, warehouse, awkward_folder):
     tracks, updates = read_tables(spark, awkward_folder, "tracks", "track_updates")
     warehouse.replace("dim_track", tracks)

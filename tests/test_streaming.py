@@ -1,11 +1,26 @@
 """However the input is cut into batches, and wherever a job dies, it ends with the batch answer."""
 
+import shutil
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playmetrics.queries import sql_definition, streams
-from playmetrics.sources.parquet_files import stream_table
-from playmetrics.streaming import monitors
-from tests.support import add_files, assert_matches_sql, calendar_days, day, play, rows, stopping_before
+from playmetrics.sources.parquet_files import read_table, stream_table
+from playmetrics.sources.releases import Output
+from playmetrics.sources.warehouse import Warehouse
+from playmetrics.streaming import ingest, micro_batches, monitors
+from tests.support import (
+    HEADER,
+    add_files,
+    assert_matches_sql,
+    calendar_days,
+    day,
+    file_lines,
+    play,
+    rows,
+    stopping_before,
+)
 
 # Each job, its input, and the tables it writes per batch: a stop is tried before each of them.
 JOBS = [
@@ -19,7 +34,8 @@ JOBS = [
 
 
 @pytest.mark.parametrize(("job", "source", "stops"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
-def test_batches_and_stops_change_nothing(spark, awkward_tables, tmp_path, job, source, stops):
+def test_batches_and_stops_change_nothing(spark, awkward_tables, tmp_path, monkeypatch, job, source, stops):
+    monkeypatch.setattr(micro_batches, "BATCHES_PER_COMPACTION", 3)
     folder, target = tmp_path / "data", str(tmp_path / "tables")
     add_files(folder, **{name: records for name, records in awkward_tables.items() if name != source})
     for batch, table_name in enumerate(stops):
@@ -31,6 +47,51 @@ def test_batches_and_stops_change_nothing(spark, awkward_tables, tmp_path, job,
     assert rows(job(spark, str(folder), target)) == rows(result)
 
 
+@pytest.mark.parametrize(("job", "source"), [job[:2] for job in JOBS], ids=[job.__name__ for job, _, _ in JOBS])
+def test_partitioned_input_is_read_and_a_lost_checkpoint_refused(
+    spark, awkward_tables, awkward_folder, tmp_path, job, source
+):
+    folder = add_files(tmp_path / "data", **{name: found for name, found in awkward_tables.items() if name != source})
+    key = {"plays": "platform_id", "play_lines": "file_name"}[source]
+    read_table(spark, awkward_folder, source).write.partitionBy(key).parquet(f"{folder}/{source}.parquet")
+    assert_matches_sql(job(spark, folder, f"{tmp_path}/tables"), sql_definition(job.__name__), awkward_folder)
+
+    shutil.copytree(tmp_path / "tables", tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        job(spark, folder, f"{tmp_path}/restored")
+
+
+def test_plays_partitioned_by_day_are_streamed(spark, tmp_path):
+    plays = read_table(spark, add_files(tmp_path / "flat", plays=[play(), play(listen_date=None)]), "plays")
+    plays.write.partitionBy("listen_date").parquet(f"{tmp_path}/plays.parquet")
+    assert rows(streams.stream_hourly_load(spark, str(tmp_path))) == [(day("2025-01-06"), 12, 1, 1, 150)]
+
+
+def test_the_folders_in_use_do_not_grow_with_the_batches(spark, tmp_path, warehouse):
+    for batch in range(20):
+        # The last line is deliberately damaged, made up for the test.
+        lines = [HEADER, f"{batch},1,1,2025-01-0{1 + batch % 2},12,Radio,30,False,False,False", "cut"]
+        add_files(tmp_path, play_lines=file_lines({f"{batch:02}.csv": lines}))
+    job = ingest.start_line_ingest(stream_table(spark, str(tmp_path), "play_lines", bytes_per_batch=1), warehouse)
+    job.awaitTermination()
+    assert job.lastProgress["batchId"] == 19
+    assert rows(ingest.summarize_ingest(warehouse)) == [(f"{batch:02}.csv", 1, 1, 30) for batch in range(20)]
+    for table, files in {"fct_streams": 3, "quarantined_lines": 2}.items():
+        assert len(Output(spark, f"{warehouse.root}/{table}").current.folders) == 2
+        assert len(warehouse.table(table).inputFiles()) == files
+
+
+def test_a_batch_replaces_only_the_months_of_alerts_that_it_can_affect(spark, tmp_path):
+    add_files(tmp_path, calendar_days=calendar_days("2025-01-01", "2025-12-31"))
+
+    def files_after(spike):
+        folder = add_files(tmp_path, plays=[play(listen_date=day(spike))] * 5)
+        streams.stream_breakout_alerts(spark, folder, f"{tmp_path}/tables")
+        return set(Warehouse(spark, f"{tmp_path}/tables").table("breakout_alerts").inputFiles())
+
+    assert set() < files_after("2025-03-01") < files_after("2025-09-01")
+
+
 def test_a_late_play_moves_a_users_first_day_back(spark, tmp_path):
     first, second = day("2025-01-31"), day("2025-02-01")
 
