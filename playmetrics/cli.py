@@ -12,12 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators.staging import STAGED_STREAMS
-from playmetrics.plans import end_to_end, incremental, ingest, load, marts, reports
+from playmetrics.plans import compaction, end_to_end, incremental, ingest, load, marts, reports
 from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
 from playmetrics.session import small_table, start_session
 from playmetrics.sources.catalog import qualified
-from playmetrics.sources.csv_files import csv_path, read_csv_inferred, read_fact
+from playmetrics.sources.csv_files import csv_path, read_csv_named, read_fact
 from playmetrics.sources.parquet_files import read_table
 from playmetrics.sources.warehouse import Warehouse
 
@@ -32,6 +32,11 @@ _OPTIONS = {
     "--marts": {"default": "marts", "help": "the namespace of the built models (default: %(default)s)"},
     "--reports": {"default": "reports", "help": "the namespace of the reports (default: %(default)s)"},
     "--lenient": {"action": "store_true", "help": "accept rows whose keys are missing"},
+    "--file-mib": {
+        "type": int,
+        "default": compaction.TARGET_FILE_BYTES // 2**20,
+        "help": "the size of merged files (default: %(default)s)",
+    },
     "--rows": {"type": int, "default": 40, "help": "how many rows to print (default: %(default)s)"},
     "--output": {"help": "a new folder for the whole result as Parquet, instead of printing it"},
 }
@@ -53,6 +58,11 @@ def _validate(spark: SparkSession, args: Arguments) -> Failures:
     return [check.check_name for check in checks if not check.passed]
 
 
+def _profile(spark: SparkSession, args: Arguments) -> None:
+    """Read a CSV delivery without a schema, and show the type and range of each column."""
+    _print(load.profile_delivery(spark, args.data, args.fact))
+
+
 def _load(spark: SparkSession, args: Arguments) -> Failures:
     """Load a CSV delivery into the four star tables."""
     results = load.load_star(_warehouse(spark, args, args.raw), args.data, args.fact, strict=not args.lenient)
@@ -86,6 +96,12 @@ def _add_delivery(spark: SparkSession, args: Arguments) -> None:
         print(f"{table}: {'added' if apply(warehouse, plays, incremental.Delivery(args.name)) else 'already there'}")
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that deliveries have left in the staged fact."""
+    merged = compaction.compact(_warehouse(spark, args, args.marts), incremental.STAGED_FACT, args.file_mib * 2**20)
+    print(f"{incremental.STAGED_FACT}: {merged} folders merged")
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Replace the days of the loaded fact that a data folder's play lines deliver again."""
     days = ingest.backfill_days(read_table(spark, args.data, "play_lines"), _warehouse(spark, args, args.raw))
@@ -104,9 +120,10 @@ def _answers(spark: SparkSession, args: Arguments) -> None:
 
 
 def _charts(spark: SparkSession, args: Arguments) -> None:
-    """Store the data of the four report charts, straight from a CSV delivery."""
-    plays, tracks = read_fact(spark, args.data, args.fact), read_csv_inferred(spark, csv_path(args.data, DIM_TRACK))
-    _print(reports.publish_charts(plays, tracks, _warehouse(spark, args, args.reports)))
+    """Store the data of the four report charts, straight from a CSV delivery read by header name."""
+    tracks = read_csv_named(spark, csv_path(args.data, DIM_TRACK), DIM_TRACK.schema)
+    folder = f"{args.target}/{args.reports}/charts"
+    _print(reports.publish_charts_of_text(read_fact(spark, args.data, args.fact), tracks, folder))
 
 
 def _show_or_save(result: DataFrame, args: Arguments) -> None:
@@ -155,10 +172,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("validate", _validate, "--data", "--fact")
+    command("profile", _profile, "--data", "--fact")
     command("load", _load, "--data", "--fact", "--target", "--raw", "--lenient")
     command("build", _build, "--target", "--raw", "--marts")
     command("run", _run, "--data", "--fact", "--target", "--raw", "--marts")
     command("add-delivery", _add_delivery, "--data", "--target", "--marts").add_argument("name", help="such as 2025-12")
+    command("compact", _compact, "--target", "--marts", "--file-mib")
     command("backfill", _backfill, "--data", "--target", "--raw")
     command("update-tracks", _update_tracks, "--data", "--target", "--raw")
     command("answers", _answers, "--target", "--raw", "--reports")

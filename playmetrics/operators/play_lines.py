@@ -11,17 +11,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.functions.csv_text import parse_value, split_fields
+from playmetrics.functions.csv_text import inferred_type, parse_value, split_fields
 from playmetrics.functions.plays import has_valid_duration
-from playmetrics.operators.joins import lookup
-from playmetrics.schemas import DATE, FLAG, INTEGER, NUMBER, PLAY, PLAY_FIELDS, PLAY_KEYS, TEXT
+from playmetrics.operators.joins import broadcast_if_small, lookup
+from playmetrics.schemas import PLAY, PLAY_FIELDS, PLAY_KEYS, TEXT
 from playmetrics.session import materialize, spread
 
 OK, BAD_SHAPE, BAD_TYPE, MISSING_KEY = "ok", "bad_shape", "bad_type", "missing_key"
 
-# The types a column may be inferred to have, narrowest first.
-_TYPES = (INTEGER, NUMBER, FLAG, DATE, TEXT)
-
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``. As a generator's output it is computed once, not copied into every later filter."""
@@ -83,11 +80,10 @@ def _records(lines: DataFrame, headers: DataFrame, *header_columns: Column) -> D
     return _with_fields(paired).where(F.array_size("fields") == F.col("width"))
 
 
-def stage_play_files(lines: DataFrame) -> DataFrame:
+def plays_by_header(lines: DataFrame) -> DataFrame:
     """Read files by their header names, forgiving what a strict load refuses.
 
-    Columns may be reordered, extra or absent, and a value of the wrong type becomes null. As in all
-    staging, plays without a possible duration are dropped.
+    Columns may be reordered, extra or absent, and a value of the wrong type becomes null.
     """
     positions = [(F.array_position("names", name) - 1).cast("int").alias(f"{name}_at") for name in PLAY_FIELDS]
     typed = [
@@ -95,26 +91,23 @@ def stage_play_files(lines: DataFrame) -> DataFrame:
         for field in PLAY
     ]
     records = _records(lines, _headers(lines), *positions)
-    return records.select("file_name", "line_no", *typed).where(has_valid_duration())
+    return records.select("file_name", "line_no", *typed)
 
 
-def _common_type(seen: Column) -> Column:
-    """The name of the type that fits a column, given a bit for the narrowest type of each of its values."""
-    alone = [F.when(seen == 1 << n, kind.simpleString()) for n, kind in enumerate(_TYPES)]
-    numbers = sum(1 << _TYPES.index(kind) for kind in (INTEGER, NUMBER))
-    return F.coalesce(*alone, F.when(seen == numbers, NUMBER.simpleString()).otherwise(TEXT.simpleString()))
+def stage_play_files(lines: DataFrame) -> DataFrame:
+    """``plays_by_header`` without the plays that have no possible duration, as in all staging."""
+    return plays_by_header(lines).where(has_valid_duration())
 
 
 def infer_file_schemas(lines: DataFrame) -> DataFrame:
     """Each file's columns with the narrowest type that fits all their values, and the play fields it lacks."""
     headers, value = _headers(lines), F.col("value")
-    own_type = F.coalesce(*[F.when(parse_value(value, kind).isNotNull(), 1 << n) for n, kind in enumerate(_TYPES)])
     types = (
         _records(lines, headers)
         .select("file_name", F.posexplode("fields").alias("position", "value"))
         .where(value != "")
         .groupBy("file_name", "position")
-        .agg(F.bit_or(own_type).alias("seen"))
+        .agg(inferred_type(value).alias("fitting"))
     )
     named = headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
     expected = lines.select("file_name").distinct().withColumn("column_name", F.explode(F.lit(list(PLAY_FIELDS))))
@@ -132,7 +125,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             .when(F.col("column_name").isin(*PLAY_FIELDS), "expected")
             .otherwise("extra")
             .alias("status"),
-            F.when(present, _common_type(F.col("seen"))).alias("inferred_type"),
+            F.when(present, F.coalesce("fitting", F.lit(TEXT.simpleString()))).alias("inferred_type"),
         )
     )
 
@@ -143,9 +136,9 @@ def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     Plays have no id, so the two sides are compared as multisets of their ten fields. CSV cannot tell
     empty text from null, so here the two are equal.
     """
-    days = delivered.select("listen_date").distinct()
-    # One row per day, however many plays: safe to broadcast, and it prunes a partitioned fact.
-    comparable = stored.join(F.broadcast(days), "listen_date", "left_semi")
+    days = materialize(delivered.select("listen_date").distinct())
+    # Broadcast, the days also prune a partitioned fact.
+    comparable = stored.join(broadcast_if_small(days), "listen_date", "left_semi")
     sides = (
         delivered.select(*PLAY_FIELDS, F.lit(True).alias("in_files"))
         .unionByName(comparable.select(*PLAY_FIELDS, F.lit(False).alias("in_files")))

@@ -11,12 +11,11 @@ from playmetrics.operators.breakouts import viral_breakouts
 from playmetrics.operators.grouping import labelled
 from playmetrics.operators.seasons import seasonality
 from playmetrics.schemas import DIM_TIME, DIM_TRACK, FACT
-from playmetrics.session import run_together
+from playmetrics.session import materialized, run_together
 from playmetrics.sources.catalog import scan_table
+from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.warehouse import Warehouse
 
-CHARTS = "charts"
-
 
 def publish_business_answers(star_namespace: str, reports: Warehouse) -> DataFrame:
     """Answer the seven business questions into tables of their names; return each table's rows and plays.
@@ -44,7 +43,18 @@ def publish_business_answers(star_namespace: str, reports: Warehouse) -> DataFra
     return labelled("question", dict(run_together(spark, publish, answers)))
 
 
-def publish_charts(plays: DataFrame, tracks: DataFrame, reports: Warehouse) -> DataFrame:
-    """Replace the four chart datasets together and return their stored rows."""
-    reports.replace_bundle(CHARTS, charts.chart_datasets(plays, tracks))
-    return labelled("chart", reports.bundle(CHARTS))
+def publish_charts(plays: DataFrame, tracks: DataFrame, folder: str) -> DataFrame:
+    """Replace the four charts in ``folder``, each a plain Parquet dataset of its name, and return their stored rows."""
+    spark, datasets = plays.sparkSession, charts.chart_datasets(plays, tracks)
+
+    def publish(chart: str) -> tuple[str, DataFrame]:
+        SharedPath(spark, f"{folder}/{chart}").replace_folder(datasets[chart].write.parquet)
+        return chart, spark.read.schema(datasets[chart].schema).parquet(f"{folder}/{chart}")
+
+    return labelled("chart", dict(run_together(spark, publish, datasets)))
+
+
+def publish_charts_of_text(plays: DataFrame, tracks: DataFrame, folder: str) -> DataFrame:
+    """``publish_charts`` for tables read from text by header name. Plays are parsed once; absent columns are null."""
+    with materialized(plays.to(FACT.schema).select("track_id", "listen_date", "stream_source", "is_skipped")) as parsed:
+        return publish_charts(parsed, tracks.to(DIM_TRACK.schema), folder)

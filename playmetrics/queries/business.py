@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmetrics.operators import breakouts, business, charts, seasons
+from playmetrics.operators import breakouts, business, charts, play_lines, seasons
 from playmetrics.plans import reports
+from playmetrics.session import scratch_folder
 from playmetrics.sources.parquet_files import read_table, read_tables, register_star
 from playmetrics.sources.warehouse import open_warehouse
 
@@ -52,7 +53,14 @@ def business_questions_report(spark: SparkSession, data_dir: str, target: str |
 
 def chart_datasets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the data of the report's four charts."""
-    return reports.publish_charts(*read_tables(spark, data_dir, "plays", "tracks"), open_warehouse(spark, target))
+    return reports.publish_charts(*read_tables(spark, data_dir, "plays", "tracks"), target or scratch_folder(spark))
+
+
+def charts_from_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the data of the four report charts straight from delivered files, whatever their column order."""
+    lines, tracks = read_tables(spark, data_dir, "play_lines", "tracks")
+    stored = reports.publish_charts_of_text(play_lines.plays_by_header(lines), tracks, target or scratch_folder(spark))
+    return stored.drop("highlighted")
 
 
 def skip_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

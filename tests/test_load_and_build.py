@@ -1,5 +1,6 @@
 """From CSV deliveries to tested marts, through the library and through the command line."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -138,7 +139,25 @@ def test_reports_and_sql_follow_a_run(spark, target, healthy, tmp_path):
     assert main(["charts", "--data", healthy, "--target", str(tmp_path), "--reports", reports]) == 0
     assert main(["sql", f"FROM {reports}.circadian SELECT *", *target.options, "--output", f"{tmp_path}/out"]) == 0
     assert rows(spark.read.parquet(f"{tmp_path}/out")) == [(12, 20, 25.0)]
-    assert rows(Warehouse(spark, f"{tmp_path}/{reports}").bundle("charts")["monthly_volume"]) == [("1", 20.0, False)]
+    assert rows(spark.read.parquet(f"{tmp_path}/{reports}/charts/monthly_volume")) == [("1", 20.0, False)]
+
+
+def test_charts_read_the_fact_by_header_and_replace_the_earlier_ones(spark, healthy, tmp_path):
+    (tmp_path / "odd.csv").write_text("extra,listen_date,track_id\nx,2025-10-01,50.0\n")
+    assert main(["charts", "--data", healthy, "--target", str(tmp_path)]) == 0
+    assert main(["charts", "--data", healthy, "--target", str(tmp_path), "--fact", f"{tmp_path}/odd.csv"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/charts/monthly_volume")) == [("10", 1.0, False)]
+    assert rows(spark.read.parquet(f"{tmp_path}/reports/charts/track_trend")) == [("10", 1.0, True)]
+
+
+def test_a_delivery_is_profiled_without_a_schema(healthy, capsys):
+    assert main(["profile", "--data", healthy]) == 0
+    assert re.search(r"listen_date\| +4\| +date\| +20\|", capsys.readouterr().out)
+
+
+def test_a_fact_without_rows_loads(warehouse, healthy, deliver):
+    load_star(warehouse, healthy)
+    assert load_star(warehouse, deliver([]))[-1] == ("fct_streams", "loaded", 0, 0)
 
 
 def test_corrections_to_the_loaded_tables_reach_the_next_build(target, healthy, tmp_path):
@@ -157,6 +176,8 @@ def test_a_delivery_is_added_once_per_name(target, tmp_path):
     options = ["--data", add_files(tmp_path / "data", plays=HEALTHY), "--target", str(tmp_path)]
     for name in ("monday", "tuesday", "monday"):
         assert main(["add-delivery", name, *options, "--marts", target.marts.namespace]) == 0
+        assert main(["compact", "--target", str(tmp_path), "--marts", target.marts.namespace]) == 0
+    assert target.marts.files("staged_streams").count() == 1
     assert target.marts.table("staged_streams").count() == 40
     assert rows(target.marts.table("listener_totals"), "user_id", "streams", "skips") == [(1, 40, 10)]
 
