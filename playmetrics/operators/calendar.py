@@ -1,7 +1,4 @@
-"""The reporting calendar.
-
-It has one row per day however many plays there are, so it is the one table that is always broadcast.
-"""
+"""The reporting calendar, which has one row per day however many plays there are."""
 
 from __future__ import annotations
 
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.dates import day_name, is_weekend, month_start
 from playmetrics.operators.grouping import for_each
+from playmetrics.operators.joins import broadcast_if_small
 
 
 def _describe_days(spans: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -43,7 +41,7 @@ def build_calendar(plays: DataFrame) -> DataFrame:
 def in_calendar(plays: DataFrame, calendar: DataFrame, *attributes: str) -> DataFrame:
     """The plays dated in the calendar, with the given attributes of their day."""
     days = calendar.select(F.col("time_key").alias("listen_date"), *attributes)
-    return plays.join(F.broadcast(days), "listen_date")
+    return plays.join(broadcast_if_small(days), "listen_date")
 
 
 def calendar_months(calendar: DataFrame) -> DataFrame:

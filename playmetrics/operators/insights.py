@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import count_plays, count_where, percent, ratio, sums
-from playmetrics.operators.grouping import factor_values
+from playmetrics.operators.grouping import factor_values, tally
 from playmetrics.schemas import INTEGER, NUMBER, TEXT, record
 from playmetrics.session import materialize, small_table
 
@@ -24,17 +24,22 @@ _PATH_STEP = record(step_no=INTEGER, factor=TEXT, factor_value=TEXT, streams=INT
 
 
 def influence_counts(
-    rows: DataFrame, targets: Sequence[str], factors: Sequence[str], by: Sequence[str] = ()
+    cells: DataFrame, targets: Sequence[str], factors: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per target and factor value, the plays where the target is known (``support``) and true (``hits``)."""
-    counts = [
-        F.struct(F.lit(name).alias("target"), F.count(name).alias("support"), count_where(name).alias("hits"))
-        for name in targets
-    ]
+    """Per target and factor value, the plays where the target is known (``support``) and true (``hits``).
+
+    ``cells`` count the ``streams`` of each combination of factors and targets. They, not the plays, are repeated
+    for every factor.
+    """
+
+    def counts(target: str) -> Column:
+        support, hits = count_where(F.isnotnull(target), "streams"), count_where(target, "streams")
+        return F.struct(F.lit(target).alias("target"), support.alias("support"), hits.alias("hits"))
+
     return (
-        factor_values(rows, factors, keep=[*by, *targets])
+        factor_values(cells, factors, keep=[*by, *targets, "streams"])
         .groupBy(*by, "factor", "factor_value")
-        .agg(F.array(*counts).alias("counts"))
+        .agg(F.array(*map(counts, targets)).alias("counts"))
         .select(*by, "factor", "factor_value", F.inline("counts"))
     )
 
@@ -71,7 +76,7 @@ def key_influencers(
     min_support: int = 100,
 ) -> DataFrame:
     """The attribute values that most raise the chance of each target flag, from one pass over the plays."""
-    return rank_influencers(influence_counts(rows, targets, factors), min_support)
+    return rank_influencers(influence_counts(tally(rows, *factors, *targets), targets, factors), min_support)
 
 
 def decomposition_tree(

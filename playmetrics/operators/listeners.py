@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmetrics.functions.measures import flag_counts, percent, seconds_heard, total_revenue
+from playmetrics.functions.measures import flag_counts, or_zero, percent, ratio, seconds_heard, sums, total_revenue
 from playmetrics.functions.plays import has_valid_hour
-from playmetrics.operators.calendar import in_calendar
+from playmetrics.operators.calendar import in_calendar, last_day
 from playmetrics.operators.grouping import tally
-from playmetrics.operators.joins import lookup
+from playmetrics.operators.joins import Lookups
 
 
 def _most_played(value: str, eligible: Column) -> Column:
@@ -23,30 +23,36 @@ def _most_played(value: str, eligible: Column) -> Column:
 
 def listener_profiles(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each listener's volume, skip and like rates, favourite genre and best hour for a notification."""
-    own = plays.dropna(subset="user_id")
+    own, counts = plays.dropna(subset="user_id"), flag_counts()
+    opens_day = F.row_number().over(Window.partitionBy("user_id", "listen_date").orderBy("listen_hour")) == 1
     habits = (
-        own.groupBy("user_id", "listen_hour")
-        .agg(*flag_counts().values())
+        own.groupBy("user_id", "listen_date", "listen_hour")
+        .agg(*counts.values())
+        .repartition("user_id")
+        .withColumn("opens_day", opens_day & F.isnotnull("listen_date"))
+        .groupBy("user_id", "listen_hour")
+        .agg(*sums(*counts), F.count_if("opens_day").alias("active_days"))
         .groupBy("user_id")
         .agg(
-            F.sum("streams").alias("streams"),
+            *sums("streams", "active_days"),
             percent(F.sum("skips"), F.sum("skip_known")).alias("skip_rate_pct"),
             percent(F.sum("likes"), F.sum("like_known")).alias("like_rate_pct"),
             _most_played("listen_hour", has_valid_hour()).alias("best_hour"),
         )
     )
-    reach = own.groupBy("user_id").agg(
-        F.count_distinct("track_id").alias("distinct_tracks"), F.count_distinct("listen_date").alias("active_days")
-    )
-    genres = lookup(own.select("user_id", "track_id"), tracks.select("track_id", "main_genre"), "track_id", "inner")
+    # A track counts once as distinct, but its plays count for the genre of each of its catalog rows.
+    genres = tracks.groupBy("track_id").agg(F.collect_list("main_genre").alias("genres"))
     taste = (
-        tally(genres, "user_id", "main_genre")
+        Lookups(own)
+        .join(tally(own, "user_id", "track_id"), genres, "track_id")
+        .select("*", F.posexplode_outer("genres").alias("listing", "main_genre"))
+        .groupBy("user_id", "main_genre")
+        .agg(*sums("streams"), F.count_if(F.isnotnull("track_id") & (or_zero("listing") == 0)).alias("distinct_tracks"))
         .groupBy("user_id")
-        .agg(_most_played("main_genre", F.col("main_genre").isNotNull()).alias("top_genre"))
+        .agg(*sums("distinct_tracks"), _most_played("main_genre", F.isnotnull("main_genre")).alias("top_genre"))
     )
     return (
-        habits.join(reach, "user_id")
-        .join(taste, "user_id", "left")
+        habits.join(taste, "user_id")
         .select(
             "user_id",
             "streams",
@@ -148,3 +154,35 @@ def conversion_funnel(plays: DataFrame, listeners: DataFrame, calendar: DataFram
             F.median(F.when(converted, F.datediff("first_paid", "first_free"))).alias("median_days"),
         )
     )
+
+
+def listener_survival(
+    plays: DataFrame, calendar: DataFrame, trial_days: int = 28, high_skip_share: float = 0.25, silent_days: int = 60
+) -> DataFrame:
+    """Kaplan-Meier curves of how long listeners stay, by whether they skipped much in their first ``trial_days``.
+
+    Lifetimes start when that trial ends, so that a listener's group is settled before any time counts. They end
+    with the last play, or at a cutoff ``silent_days`` before the calendar does: only who has not played since
+    then is known to have left. Listeners whose trial outlasts either are left out. ``high_skip`` is null for
+    those without a known skip flag in the trial.
+    """
+    day, start, last = F.col("listen_date"), F.col("start"), F.col("last")
+    trial_skip_share = ratio(*(F.sum(F.when(day < start, F.col(count))) for count in ("skips", "skip_known")))
+    users = (
+        in_calendar(plays.dropna(subset="user_id"), calendar)
+        .groupBy("user_id", day)
+        .agg(*flag_counts().values())
+        .withColumn("start", F.date_add(F.min(day).over(Window.partitionBy("user_id")), trial_days))
+        .groupBy("user_id", start)
+        .agg(F.max(day).alias("last"), (trial_skip_share >= high_skip_share).alias("high_skip"))
+        .withColumn("cutoff", F.date_sub(last_day(calendar), silent_days))
+        .withColumn("lifetime_days", F.datediff(F.least(last, "cutoff"), start).cast("bigint"))
+    )
+    group = Window.partitionBy("high_skip")
+    return (
+        users.where(F.col("lifetime_days") >= 0)
+        .groupBy("high_skip", "lifetime_days")
+        .agg(F.count("*").alias("at_risk"), F.count_if(last <= F.col("cutoff")).alias("left_users"))
+        .withColumn("at_risk", F.sum("at_risk").over(group.orderBy(F.desc("lifetime_days"))))
+        .withColumn("survival", F.product(1 - ratio("left_users", "at_risk")).over(group.orderBy("lifetime_days")))
+    )

@@ -4,7 +4,7 @@ Distinct users and rates cannot be re-aggregated by a front end, so every datase
 every setting of the two slicers: each country or all, and each genre or all. ``slicer_mask`` adds 2
 where a country is selected and 1 where a genre is, which tells "all" from a selected null.
 
-All datasets derive from one stored copy of the plays in which each play counts once, and they are
+All datasets derive from one pass over the plays in which each play counts once, and they are
 published in one step. Under any setting, the pages therefore agree with each other.
 """
 
@@ -29,7 +29,7 @@ from playmetrics.functions.plays import tier
 from playmetrics.operators import audience, insights
 from playmetrics.operators.calendar import fill_months, in_calendar
 from playmetrics.operators.engagement import engagement_measures
-from playmetrics.operators.grouping import labelled, tally
+from playmetrics.operators.grouping import labelled
 from playmetrics.operators.joins import lookup, with_attributes
 from playmetrics.session import materialize, run_together
 from playmetrics.sources.warehouse import Warehouse
@@ -83,16 +83,13 @@ def _with_retention(active: DataFrame, signed_up: DataFrame, *keys: str) -> Data
     )
 
 
-def _audience(wide: DataFrame) -> DataFrame:
+def _audience(per_user: DataFrame) -> DataFrame:
     """Users, plays and revenue per setting: overall, by month, and by month and tier.
 
     A user has one country, so users are counted per country and "all countries" is a sum of those counts.
     """
     period = ["month_start", "is_subscriber"]
     subsets = [[*genre, *period[:depth]] for genre in (["main_genre"], []) for depth in (2, 1, 0)]
-    per_user = wide.groupBy("user_id", "country", "main_genre", month_start(), "is_subscriber").agg(
-        F.count("*").alias("streams"), *sums("revenue")
-    )
     grain = F.when(F.col("by_is_subscriber"), "tier").when(F.col("by_month_start"), "month").otherwise("all")
     return (
         _under_every_setting(audience.users_per_subset(per_user, subsets, ["streams", "revenue"], by=["country"]))
@@ -102,19 +99,29 @@ def _audience(wide: DataFrame) -> DataFrame:
 
 
 def _summaries(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, calendar: DataFrame) -> Sequence[DataFrame]:
-    """The four small aggregates that all datasets are cut from, so that the plays are joined only once."""
+    """The four small aggregates that all datasets are cut from, so that the plays are read only once."""
     one_per_track = tracks.groupBy("track_id").agg(
         F.min("main_genre").alias("main_genre"), F.bool_or("is_frontline").alias("is_frontline")
     )
     factors, targets, slicers = insights.INFLUENCE_FACTORS, insights.INFLUENCE_TARGETS, ["country", "main_genre"]
     joined = with_attributes(in_calendar(plays, calendar), factors, one_per_track, listeners)
-    wide = materialize(joined.select("user_id", "listen_date", "revenue", *factors, *targets))
+    grains = {
+        "user_id": ["user_id", *slicers, "month_start", "is_subscriber"],
+        "listen_date": [*slicers, "listen_date"],
+        "listen_hour": [*factors, *targets],
+    }
+    keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
+    # Each grain is known by a key that no other has.
+    grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in grains)).alias("per")
+    counted = joined.select("*", month_start()).groupingSets(list(grains.values()), *keys)
+    counted = materialize(counted.agg(grain, F.count("*").alias("streams"), *sums("revenue")))
+    per_user, days, cells = (counted.where(F.col("per") == key) for key in grains)
     additive = [
-        tally(wide, *slicers, "platform_id", "stream_source", *targets),
-        tally(wide, *slicers, "listen_date"),
-        insights.influence_counts(wide, targets, factors, slicers),
+        cells.groupBy(*slicers, "platform_id", "stream_source", *targets).agg(*sums("streams")),
+        days.select(*slicers, "listen_date", "streams"),
+        insights.influence_counts(cells, targets, factors, slicers),
     ]
-    users, *others = run_together(plays.sparkSession, materialize, [_audience(wide), *additive])
+    users, *others = run_together(plays.sparkSession, materialize, [_audience(per_user), *additive])
     return users, *map(_under_every_setting, others)
 
 

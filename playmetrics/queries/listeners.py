@@ -26,3 +26,8 @@ def subscription_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the way from sign-up through free listening to a subscription."""
     return listeners.conversion_funnel(*read_tables(spark, data_dir, "plays", "listeners", "calendar_days"))
+
+
+def listener_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listeners stay, by whether they skipped much in their first four weeks."""
+    return listeners.listener_survival(*read_tables(spark, data_dir, "plays", "calendar_days"))

@@ -1,14 +1,14 @@
 """Properties of the physical plans that decide whether a query still works on a thousand times the data."""
 
 import re
+from unittest import mock
 
 import pytest
 
-from playmetrics.models.recommendations import SHELF_SIZE
-from playmetrics.operators.grouping import top_per_group
+from playmetrics.plans import dashboard
 from playmetrics.queries import all_queries
-from playmetrics.sources.parquet_files import read_table
-from tests.support import physical_plan
+from playmetrics.sources.parquet_files import read_table, read_tables
+from tests.support import data_folder, physical_plan, settings
 
 QUERIES = all_queries()
 
@@ -59,9 +59,31 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(name))
 
 
-def test_a_whole_shelf_is_still_short_enough_to_be_cut_before_the_shuffle(spark, awkward_folder):
-    shelves = top_per_group(read_table(spark, awkward_folder, "tracks"), ["main_genre"], ["track_id"], SHELF_SIZE, "at")
-    assert f"{SHELF_SIZE}, Partial" in physical_plan(shelves)
+@pytest.mark.parametrize("name", ["viral_breakouts", "frontline_growth"])
+def test_a_small_calendar_is_broadcast_beside_a_catalog_that_is_not(spark, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plan = physical_plan(QUERIES[name](spark, data_folder("sf0.1")))
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#", plan) == ["listen_date"]
+    assert "SortMergeJoin [track_id" in plan
+
+
+def test_profiles_read_the_plays_twice_and_never_expand_them(plan_of):
+    plan = plan_of("listener_profiles")
+    assert len(play_scans(plan)) == 2 and "Expand" not in plan
+
+
+def test_influencers_stack_counted_cells_instead_of_plays(plan_of):
+    below_the_stack = plan_of("key_influencers").partition("Generate stack")[2]
+    assert below_the_stack.index("HashAggregate") < below_the_stack.index("Join")
+
+
+def test_the_dashboard_stores_only_aggregates_and_reads_the_plays_for_one_of_them(spark, awkward_folder, plan_of):
+    inputs = read_tables(spark, awkward_folder, "plays", "tracks", "listeners", "platforms", "calendar_days")
+    with mock.patch.object(dashboard, "materialize", wraps=dashboard.materialize) as stored:
+        dashboard.dashboard_datasets(*inputs)
+    plans = [physical_plan(call.args[0]) for call in stored.call_args_list]
+    assert all("HashAggregate" in plan for plan in plans if play_scans(plan))
+    assert sum(len(play_scans(plan)) for plan in plans) == 1
 
 
 @pytest.mark.parametrize(
