@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmetrics.operators import calendar, discovery, quality, sketches, staging
-from playmetrics.plans import marts
+from playmetrics.operators.grouping import labelled
+from playmetrics.plans import conformed, marts, restatement
 from playmetrics.schemas import DIM_TIME
 from playmetrics.session import is_shuffled, materialize, small_table
 from playmetrics.sources.parquet_files import read_table, read_tables, register_star
@@ -54,6 +55,24 @@ def build_marts(spark: SparkSession, data_dir: str, target: str | None = None) -
     return small_table(spark, results, marts.BUILD_REPORT)
 
 
+def restate_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the enriched fact and the mart, carry the catalog's changes into them, and show how the figures moved."""
+    warehouse, staged = open_warehouse(spark, target), stage_streams(spark, data_dir)
+    restatement.store_marts(staged, stage_tracks(spark, data_dir), warehouse)
+    before = warehouse.table(marts.ENRICHED_FACT)
+    restatement.restate_marts(staged, read_table(spark, data_dir, "track_updates"), warehouse)
+    phases = {"before": before, "after": warehouse.table(marts.ENRICHED_FACT)}
+    return labelled("phase", {phase: restatement.completion_by_source(fact) for phase, fact in phases.items()})
+
+
+def conform_star_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish a star whose joins neither drop nor repeat a play, and count its members and plays by origin."""
+    warehouse = open_warehouse(spark, target)
+    sources = {each.input_name: read_table(spark, data_dir, each.input_name) for each in conformed.DIMENSIONS}
+    conformed.publish_conformed_star(read_table(spark, data_dir, "plays"), sources, warehouse)
+    return conformed.summarize_origins(warehouse)
+
+
 def build_calendar(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the calendar dimension for every year that has a play."""
     days = calendar.build_calendar(read_table(spark, data_dir, "plays"))
