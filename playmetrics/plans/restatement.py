@@ -34,7 +34,8 @@ def restate_marts(staged_plays: DataFrame, updates: DataFrame, warehouse: Wareho
         is_restated = F.col("listen_date").eqNullSafe(F.col("day"))
         stored = warehouse.table(ENRICHED_FACT).join(broadcast_if_small(days), is_restated, "left_semi")
         restated = enrich_streams(affected, warehouse.table(DIM_TRACK.name))
-        warehouse.replace_partitions(ENRICHED_FACT, restated.unionByName(lookup(stored, updated, "track_id", "left_anti")))
+        unchanged = lookup(stored, updated, "track_id", "left_anti")
+        warehouse.replace_partitions(ENRICHED_FACT, restated.unionByName(unchanged))
     rebuild_discovery_mart(warehouse.table(ENRICHED_FACT), warehouse)
 
 

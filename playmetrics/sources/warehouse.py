@@ -164,7 +164,8 @@ class Warehouse:
         if not stored.layout.partition_by:
             raise ValueError(f"{name} has no partitions")
         folder = output.write(stored.layout.writer(rows.to(stored.schema)).parquet)
-        replaced = {*emptied, *(leaf.partition("/")[2] for leaf in self._partitions(output.root, folder, stored.layout))}
+        written = self._partitions(output.root, folder, stored.layout)
+        replaced = {*emptied, *(leaf.partition("/")[2] for leaf in written)}
         kept = self._without(output.current, stored.layout, lambda leaf: leaf.partition("/")[2] in replaced)
         self._publish(name, output, [*kept, folder], stored)
 

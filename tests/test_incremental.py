@@ -77,7 +77,8 @@ def test_a_stream_that_starts_over_is_refused_instead_of_counted_twice(spark, wa
 def test_a_new_starting_catalog_forgets_the_updates_of_an_earlier_run(spark, awkward_tables, awkward_folder, tmp_path):
     unchanged = add_files(tmp_path / "data", tracks=awkward_tables["tracks"], track_updates=[])
     upsert_tracks(spark, awkward_folder, f"{tmp_path}/tables")
-    assert_matches_sql(upsert_tracks(spark, unchanged, f"{tmp_path}/tables"), sql_definition("upsert_tracks"), unchanged)
+    stored = upsert_tracks(spark, unchanged, f"{tmp_path}/tables")
+    assert_matches_sql(stored, sql_definition("upsert_tracks"), unchanged)
 
 
 def test_catalog_updates_may_come_in_any_order_and_twice(spark, warehouse, awkward_folder):

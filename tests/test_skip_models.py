@@ -136,7 +136,8 @@ def test_a_planted_segment_is_found_and_confirmed(spark):
 
 
 def test_held_out_listeners_have_no_say_in_the_choice_of_segments(spark):
-    plays = table(spark, "plays", random_plays(lambda play: {"Radio": 0.6, "Search": 0.4}.get(play["stream_source"], 0.1)))
+    chances = {"Radio": 0.6, "Search": 0.4}
+    plays = table(spark, "plays", random_plays(lambda play: chances.get(play["stream_source"], 0.1)))
     contrary = F.when(F.xxhash64("user_id") >= 2**62, F.col("stream_source") == "Search").otherwise(F.col("is_skipped"))
     before, after = (
         rows(skip_segments.skip_top_segments(given, ["stream_source"]), "segment_rank", "rule")
