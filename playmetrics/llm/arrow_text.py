@@ -1,4 +1,4 @@
-"""Arrow strings as NumPy buffers, for task code. The strings must be valid UTF-8 and not null."""
+"""Texts in Python tasks: Arrow strings as NumPy buffers. The strings must be valid UTF-8 and not null."""
 
 from __future__ import annotations
 
@@ -7,10 +7,22 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Texts are worked on in chunks this large, so that working arrays stay small whatever Spark's batch size.
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 2**10
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, with their session set to send Python two megabytes at a time unless it has a limit of its own.
+
+    Spark's default is 64 MB, and each task holds a batch several times over outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.arrow_text import CHUNK_BYTES, CHUNK_ROWS, chunks, code_points, map_characters
+from playmetrics.llm.arrow_text import CHUNK_BYTES, CHUNK_ROWS, chunks, code_points, in_small_batches, map_characters
 from playmetrics.llm.columns import readable, with_fields
 from playmetrics.session import shipped
 
@@ -97,7 +97,7 @@ def train_language_model(
                 np.add.at(totals, language[row] << hash_bits | bucket, occurrences)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    texts = labelled.select("lang", _padded_text().alias("text"))
+    texts = in_small_batches(labelled).select("lang", _padded_text().alias("text"))
     cells = texts.mapInArrow(shipped(count), "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.full(shape, smoothing, np.float64)
     counts.flat[cells[0].to_numpy()] += cells[1].to_numpy()
@@ -136,7 +136,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         score = has_letter / np.exp(posteriors - posteriors.max(axis=0)).sum(axis=0)
         return pa.StructArray.from_arrays([pc.if_else(has_letter, best, UNDETERMINED), score], ["lang_pred", "score"])
 
-    return with_fields(docs, F.arrow_udf(shipped(identify), "lang_pred string, score double")(_padded_text()))
+    identified = F.arrow_udf(shipped(identify), "lang_pred string, score double")(_padded_text())
+    return with_fields(in_small_batches(docs), identified)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmetrics.llm.arrow_text import chunks, cut_at, offsets_of
+from playmetrics.llm.arrow_text import chunks, cut_at, in_small_batches, offsets_of
 from playmetrics.llm.columns import readable, row_digest, unwrapped, wrapped
 from playmetrics.llm.tokenizing import TextEncoder
 from playmetrics.session import materialize, shipped, shuffle_partitions, small_table
@@ -97,7 +97,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: in
             for part, (ids, offsets) in zip(parts, encoder.encode([part["text"] for part in parts]), strict=True):
                 yield _pieces(part["doc_id"], ids, offsets, max_length, end_id)
 
-    texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     return texts.mapInArrow(shipped(tokenize), PIECES)
 
 

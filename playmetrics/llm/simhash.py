@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.llm.arrow_text import CHUNK_BYTES
+from playmetrics.llm.arrow_text import CHUNK_BYTES, in_small_batches
 from playmetrics.llm.columns import row_digest, unwrapped, wrapped
 from playmetrics.llm.components import with_component_minimum
 from playmetrics.llm.golay import INDEX_BITS, WORD_BITS, GolayDecoder, bit_masks
@@ -73,6 +73,10 @@ def fingerprint(text: str = "text", shingle_words: int = 3) -> Column:
     return F.arrow_udf(shipped(simhash), "long")(F.col(text).cast("binary"))
 
 
+def _stored_fingerprints(docs: DataFrame, label: Column, shingle_words: int) -> DataFrame:
+    return materialize(in_small_batches(docs).select(label, fingerprint("text", shingle_words).alias("node")))
+
+
 def _fuzzy_keys(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Every ``key`` under which a fingerprint looks for partners; ``filed`` marks those that it is found under."""
     decoder, segments = GolayDecoder(), max(max_distance, 1) + 1
@@ -141,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     result. Ids are only labels: rows with the same id are grouped by their texts, and a null id names a group
     only if it has no other.
     """
-    prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("node")))
+    prints = _stored_fingerprints(docs, F.col("doc_id"), shingle_words)
     groups = _group_minima(prints, F.col("doc_id"), max_distance).select("node", F.col("minimum").alias("component_id"))
     return lookup(prints, groups, "node", "inner").select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
@@ -152,7 +156,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     It is the one with the smallest id, null last. Among rows with the same id a hash of the row decides.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_digest(docs).alias("digest"))
-    prints = materialize(docs.select(identity.alias("identity"), fingerprint("text", shingle_words).alias("node")))
+    prints = _stored_fingerprints(docs, identity.alias("identity"), shingle_words)
     firsts = _group_minima(prints, F.col("identity"), max_distance).where(F.col("value") == F.col("minimum"))
     # Each task drops its own repeated rows before the shuffle, which the join then reuses.
     distinct = wrapped(docs, identity=identity).dropDuplicates(["identity"])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from playmetrics.llm.arrow_text import chunks, code_points, cut_at, map_characters, utf8_bytes
+from playmetrics.llm.arrow_text import chunks, code_points, cut_at, in_small_batches, map_characters, utf8_bytes
 from playmetrics.llm.columns import SPACES, readable, with_fields
 from playmetrics.session import shipped
 
@@ -119,7 +119,8 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     in a five-word window that the text has twice or more. ``n_lines`` have a word, and ``n_dup_lines`` of them
     equal an earlier line.
     """
-    return with_fields(docs, F.arrow_udf(shipped(_text_counts), from_arrow_type(_COUNTS_TYPE))(readable("text")))
+    counts = F.arrow_udf(shipped(_text_counts), from_arrow_type(_COUNTS_TYPE))(readable("text"))
+    return with_fields(in_small_batches(docs), counts)
 
 
 def style_statistics() -> dict[str, Column]:

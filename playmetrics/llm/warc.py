@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from playmetrics.llm.arrow_text import in_small_batches
 from playmetrics.llm.columns import readable
 from playmetrics.llm.urls import url_host, url_path
 from playmetrics.llm.warc_records import BLANK_LINE, PAGE_ID_FIELD, info_record, page_record, read_records
@@ -195,7 +196,7 @@ def write_archive(
     if (target / MANIFEST_NAME).exists():
         raise FileExistsError(f"{target} already holds an archive")
     target.make_folder()
-    folder, keyed = str(target), _keyed(pages)
+    folder, keyed = str(target), _keyed(in_small_batches(pages))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for n in range(0, len(batch), 64) for row in batch.slice(n, 64).to_pylist())
