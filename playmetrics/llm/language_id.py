@@ -136,8 +136,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         score = has_letter / np.exp(posteriors - posteriors.max(axis=0)).sum(axis=0)
         return pa.StructArray.from_arrays([pc.if_else(has_letter, best, UNDETERMINED), score], ["lang_pred", "score"])
 
-    identified = F.arrow_udf(shipped(identify), "lang_pred string, score double")(_padded_text())
-    return with_fields(in_small_batches(docs), identified)
+    # Marked so that Spark does not run it a second time for a filter on its result.
+    identified = F.arrow_udf(shipped(identify), "lang_pred string, score double").asNondeterministic()
+    return with_fields(in_small_batches(docs), identified(_padded_text()))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
