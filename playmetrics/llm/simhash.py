@@ -158,6 +158,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_digest(docs).alias("digest"))
     prints = _stored_fingerprints(docs, identity.alias("identity"), shingle_words)
     firsts = _group_minima(prints, F.col("identity"), max_distance).where(F.col("value") == F.col("minimum"))
-    # Each task drops its own repeated rows before the shuffle, which the join then reuses.
-    distinct = wrapped(docs, identity=identity).dropDuplicates(["identity"])
-    return unwrapped(distinct.join(materialize(firsts.select(F.col("value").alias("identity"))), "identity", "semi"))
+    keepers = materialize(firsts.select(F.to_json("value").alias("key")))
+    # Each task drops its own repeated rows before the shuffle. On a key of text, the join reuses that shuffle.
+    return unwrapped(wrapped(docs, key=F.to_json(identity)).dropDuplicates(["key"]).join(keepers, "key", "semi"))
