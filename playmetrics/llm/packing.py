@@ -29,7 +29,7 @@ from playmetrics.session import materialize, shipped, shuffle_partitions, small_
 
 ID_BYTES = 4
 # A task holds about this much text at a time.
-TEXT_BYTES_AT_ONCE = 48 * 2**20
+TEXT_BYTES_AT_ONCE = 4 * 2**20
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 RUNS = "length long, first_rank long, repeats long, sequences long, first_sequence long, first_offset long"
 

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, inside a task.
 
 A byte-level BPE never merges across the space before a word, and a corpus repeats its words. So the tokenizer
-is shown each distinct word of a large run of texts once, and the texts are put together from the results.
+is shown only the words that the task has not met yet, and the texts are put together from the results.
 That gives the same ids several times faster. Any other kind of tokenizer is shown the whole texts.
 """
 
@@ -18,6 +18,8 @@ from playmetrics.llm.arrow_text import chunks, cut_at, offsets_of, utf8_bytes
 
 # Distinct words are joined to texts of this many, because each text costs the tokenizer a fixed amount.
 WORDS_PER_TEXT = 256
+# The words met so far are forgotten once they take more room than this.
+KNOWN_WORD_BYTES = 2**23
 # Bytes that never start white space in UTF-8.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -66,6 +68,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._forget_words()
         self._token_bytes = None
         if _splits_before_words(self._tokenizer):
             vocabulary = self._tokenizer.get_vocab()
@@ -73,21 +76,31 @@ class TextEncoder:
             self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, parts: Sequence[pa.Array]) -> Iterator[Encoded]:
-        """The ids of each array of texts in turn. The more are passed together, the more words they share."""
+        """The ids of each array of texts in turn. A call indexes the known words anew, so pass megabytes at once."""
         if self._token_bytes is None:
             yield from map(self._encode_whole, parts)
             return
         words, first_words = zip(*map(_cut_into_words, parts), strict=True)
-        numbered = pa.chunked_array(words).dictionary_encode()
-        word_ids, id_offsets = self._encode_words(numbered.chunk(0).dictionary if len(numbered) else words[0])
-        id_counts = np.diff(id_offsets)
-        # Arrow leaves out the chunks that are empty.
-        numbers = (chunk.indices.to_numpy() for chunk in numbered.chunks if len(chunk))
-        for part, firsts in zip(words, first_words, strict=True):
-            used = next(numbers) if len(part) else np.empty(0, np.int32)
-            counts = id_counts[used]
+        for used, firsts in zip(self._number_words(words), first_words, strict=True):
+            starts = self._id_offsets[used]
+            counts = self._id_offsets[used + 1] - starts
             offsets = offsets_of(counts)
-            yield word_ids[np.repeat(id_offsets[used] - offsets[:-1], counts) + np.arange(offsets[-1])], offsets[firsts]
+            yield self._word_ids[np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])], offsets[firsts]
+
+    def _forget_words(self) -> None:
+        self._words, self._word_ids, self._id_offsets = pa.array([], pa.binary()), np.empty(0, "u4"), offsets_of([])
+
+    def _number_words(self, parts: Sequence[pa.Array]) -> list[np.ndarray]:
+        """The place of each word among the known ones, after encoding and adding those that are new."""
+        if self._words.nbytes > KNOWN_WORD_BYTES:
+            self._forget_words()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, *parts]).dictionary_encode()
+        pa.default_memory_pool().release_unused()
+        ids, offsets = self._encode_words(numbered.dictionary[known:])
+        self._id_offsets = np.concatenate([self._id_offsets, offsets[1:] + len(self._word_ids)])
+        self._words, self._word_ids = numbered.dictionary, np.concatenate([self._word_ids, ids])
+        return np.split(numbered.indices.to_numpy()[known:], np.cumsum([len(part) for part in parts])[:-1])
 
     def _encode_whole(self, texts: pa.Array) -> Encoded:
         ids, lengths = [np.empty(0, np.uint32)], []

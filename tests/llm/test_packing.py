@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playmetrics.llm import packing
+from playmetrics.llm import packing, tokenizing
 from playmetrics.llm.tokenizing import TextEncoder
 from tests import support
 from tests.llm.support import ODD_TEXTS, doc, documents, frame, prose, tokenizer_file, with_clutter
@@ -66,6 +66,7 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
 
 def test_every_id_lies_in_exactly_one_piece(spark, monkeypatch):
     monkeypatch.setattr(packing, "TEXT_BYTES_AT_ONCE", 100_000)
+    monkeypatch.setattr(tokenizing, "KNOWN_WORD_BYTES", 1000)
     records = [doc(n, text) for n, text in enumerate([*ODD_TEXTS, " a" * 63, " a" * 64])] + [doc(None, "twice")] * 2
     docs, tokenizer = with_clutter(documents(spark, records), "ids", "length"), Tokenizer.from_file(tokenizer_file())
     expected = []
