@@ -1,8 +1,8 @@
 """Connected components of a graph that is too large for one machine.
 
-The graph is a table of links from a node to a smaller node, its ``root``. Each round lets every link
+The graph is a table of links from a node to a smaller node, its ``root``. Each step lets every link
 jump to its root's own smallest root, then gathers the links of each node in one task, which rewrites
-all that it holds as stars. Rounds grow with the logarithm of the longest path. The centre of a giant
+all that it holds as stars. Steps grow with the logarithm of the longest path. The centre of a giant
 component is only ever aggregated or salted, so no task receives a component whole.
 """
 
@@ -38,7 +38,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def contracted(links: np.ndarray) -> pa.RecordBatch:
+    def as_stars(links: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch(list(stars(*links)), names=["node", "root"])
 
     held = np.empty((2, 0), np.int64)
@@ -47,25 +47,25 @@ def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         if held.shape[1] >= LINKS_IN_MEMORY:
             # The last node's links may go on in the next batch, and have to be merged together.
             waiting = held[0] == held[0, -1]
-            yield contracted(held[:, ~waiting])
+            yield as_stars(held[:, ~waiting])
             held = held[:, waiting]
     if held.size:
-        yield contracted(held)
+        yield as_stars(held)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For two columns of non-null longs: each ``node`` that reaches a smaller one, with the smallest as ``root``."""
-    contract, latest = shipped(_stars_of_task), LatestStep()
-    forest, previous = latest.store(links.mapInArrow(contract, STARS)), None
+    to_stars, latest = shipped(_stars_of_task), LatestStep()
+    forest, previous = latest.store(links.mapInArrow(to_stars, STARS)), None
     while True:
-        # A round that changes anything either removes links or lowers roots.
+        # A step that changes anything either removes links or lowers roots.
         progress = forest.agg(F.count("*"), F.sum(F.col("root").cast("decimal(20)"))).first()
         if progress == previous or not progress[0]:
             return forest
         above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")
         jumped = lookup(forest, above, "root").select("node", F.coalesce("above", "root").alias("root"))
         gathered = jumped.repartition("node").sortWithinPartitions("node", "root")
-        forest, previous = latest.store(gathered.mapInArrow(contract, STARS)), progress
+        forest, previous = latest.store(gathered.mapInArrow(to_stars, STARS)), progress
 
 
 def with_component_minimum(nodes: DataFrame, links: DataFrame, value: str) -> DataFrame:

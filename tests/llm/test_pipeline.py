@@ -10,8 +10,12 @@ ARTICLE = prose(1000, 4000)
 CLEAN = [doc(n, prose(n, 60, "aa" if n % 2 else "bb"), "aa" if n % 2 else "bb", f"site {n % 3}") for n in range(150)]
 CORPUS = [
     *(doc(n, f"{text}\n{FOOTER}" if source == "site 0" else text, lang, source) for n, text, lang, source, _ in CLEAN),
-    *[doc(200, None), doc(201, ""), doc(202, "12 345 !")],
-    *[doc(210, ARTICLE, None, None), doc(211, f"{ARTICLE} ka", source="mirror"), doc(212, CLEAN[1][1], source="mirror")],
+    doc(200, None),
+    doc(201, ""),
+    doc(202, "12 345 !"),
+    doc(210, ARTICLE, None, None),
+    doc(211, f"{ARTICLE} ka", source="mirror"),
+    doc(212, CLEAN[1][1], source="mirror"),
     CLEAN[2],
     doc(None, LONG_TEXT, source="site 1"),
 ]

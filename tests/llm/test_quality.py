@@ -94,7 +94,8 @@ def test_base_rules_at_their_limits_with_nulls_repeats_and_clashing_names(spark)
         return "a b c d e " + " ".join(f"w{n}" for n in range(n_words - 10)) + " a b c d e"
 
     texts = [None, "", prose(1, 9), with_refrain(49), prose(1, 10), with_refrain(50)]
-    records = [doc(n, text, source=f"alone {n}") for n, text in enumerate(texts)] + [doc(None, prose(2), None, None)] * 3
+    records = [doc(n, text, source=f"alone {n}") for n, text in enumerate(texts)]
+    records += [doc(None, prose(2), None, None)] * 3
     docs = with_clutter(documents(spark, records), "n_words", "group", "vector", "estimate", "kept", "results")
     expected = [(n, n < 4, n >= 4) for n in range(6)] + [(None, False, True)] * 3
     assert rows(judge_quality(with_text_counts(docs)), "doc_id", "base_failed", "kept") == in_order(expected)

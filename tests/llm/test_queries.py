@@ -1,13 +1,16 @@
 """The ready-made queries on stored tables: the given data, awkward rows, and no rows at all."""
 
 import math
+import struct
 import zlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from playmetrics.llm import queries
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, PAGES, doc, frame, prose, with_clutter
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, PAGES, doc, frame, prose, tokenizer_file, with_clutter
 from tests.support import assert_close, assert_matches_sql, data_folder, rows
 
 # Each query and the table that it has a row for.
@@ -81,7 +84,9 @@ def test_queries_match_their_sql(spark, name):
     ],
     ids=["language", "quality"],
 )
-def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path, query, table, label, prediction, folds, held_out):
+def test_held_out_labels_are_predicted_and_never_used(
+    spark, tmp_path, query, table, label, prediction, folds, held_out
+):
     tables = {name: spark.read.parquet(f"{data_folder('sf0.01')}/{name}.parquet") for name in ("documents", "labels")}
     result, truth = query(spark, data_folder("sf0.01")).collect(), dict(rows(tables[table], "doc_id", label))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == held_out) for row in result)
@@ -96,7 +101,18 @@ def test_held_out_labels_are_predicted_and_never_used(spark, tmp_path, query, ta
     assert_close(query(spark, str(tmp_path)).collect(), result)
 
 
+def test_fingerprints_and_checksums_are_written_unsigned(spark, tmp_path):
+    texts = [f"word {n}" for n in range(100)]
+    folder = stored(spark, tmp_path, {("documents", DOCUMENTS): [doc(n, text) for n, text in enumerate(texts)]})
+    hexadecimal = [xxhash.xxh64_hexdigest(text.encode(), seed=42) for text in texts]
+    assert rows(queries.simhash_groups(spark, folder), "doc_id", "fingerprint") == list(enumerate(hexadecimal))
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    checksums = [zlib.crc32(struct.pack(f"<{len(text.ids) + 1}I", *text.ids, 1)) for text in encoded]
+    assert rows(queries.packed_pieces(spark, folder), "doc_id", "ids_crc32") == list(enumerate(checksums))
+
+
 def test_the_given_documents_pack_with_little_padding(spark):
-    filled = queries.packed_pieces(spark, data_folder("sf0.01")).groupBy("sequence_id").agg(F.sum("length").alias("used"))
+    pieces = queries.packed_pieces(spark, data_folder("sf0.01"))
+    filled = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used"))
     fullest, mean = filled.agg(F.max("used"), F.avg("used")).first()
     assert fullest <= 2048 and mean > 0.99 * 2048

@@ -94,7 +94,7 @@ def test_revisits_nulls_repeats_and_hostile_content(spark, tmp_path, without_bro
     records = read_archive(spark, str(tmp_path)).collect()
     page_of = {record.record_id: record.page_id for record in records if record.record_type == "response"}
     assert len({record.record_id for record in records}) == len(pages)
-    assert in_order((r.page_id, r.url, r.payload, r.refers_to_record and page_of[r.refers_to_record]) for r in records) == [
+    assert in_order((row.page_id, row.url, row.payload, page_of.get(row.refers_to_record)) for row in records) == [
         (None, "http://a/None", None, 3),
         (1, "http://a/1", None, 3),
         (3, "http://a/3", None, 3),
