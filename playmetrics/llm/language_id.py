@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -82,28 +83,30 @@ def train_language_model(
     """
     if longest_ngram < 1 or smoothing <= 0 or not 1 < 2**hash_bits <= 2**32 // CHUNK_ROWS:
         raise ValueError("the n-gram length, hash size or smoothing is out of range")
-    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    most_languages = MAX_MODEL_CELLS >> hash_bits
-    documents = dict(sorted(labelled.groupBy("lang").count().take(most_languages + 1)))
-    if len(documents) > most_languages:
+    labelled, most_languages = in_small_batches(docs).where(F.isnotnull("lang")), MAX_MODEL_CELLS >> hash_bits
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(most_languages + 1))
+    if len(languages) > most_languages:
         raise ValueError(f"{hash_bits} hash bits leave room for only {most_languages} languages")
-    languages, shape = list(documents), (len(documents), 2**hash_bits)
+    # Each language has a cell per bucket, and a last one for its number of texts.
+    width = 2**hash_bits + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(shape[0] * shape[1], np.int64)
+        totals = np.zeros(len(languages) * width, np.int64)
         for batch in batches:
-            language = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            first_cell = width * pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            np.add.at(totals, first_cell + width - 1, pc.binary_length(batch["text"]).to_numpy() > 0)
             for row, bucket, occurrences in ngram_counts(batch["text"], longest_ngram, hash_bits):
-                np.add.at(totals, language[row] << hash_bits | bucket, occurrences)
+                np.add.at(totals, first_cell[row] + bucket, occurrences)
         yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
-    texts = in_small_batches(labelled).select("lang", _padded_text().alias("text"))
+    texts = labelled.select("lang", _padded_text().alias("text"))
     cells = texts.mapInArrow(shipped(count), "cell long, count long").groupBy("cell").sum("count").toArrow()
-    counts = np.full(shape, smoothing, np.float64)
-    counts.flat[cells[0].to_numpy()] += cells[1].to_numpy()
-    sizes = np.array(list(documents.values()), np.float64)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, np.log(sizes / sizes.sum()), log_probabilities, longest_ngram)
+    counts = np.zeros((len(languages), width))
+    counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
+    learned = counts[:, -1] > 0
+    ngrams, sizes = counts[learned, :-1] + smoothing, counts[learned, -1]
+    log_priors, log_probabilities = np.log(sizes / sizes.sum()), np.log(ngrams / ngrams.sum(axis=1, keepdims=True))
+    return LanguageModel(list(compress(languages, learned)), log_priors, np.float32(log_probabilities), longest_ngram)
 
 
 def _log_posteriors(model: LanguageModel, texts: pa.Array) -> np.ndarray:
