@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +30,10 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def local(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
 def play(**changes) -> dict:
     """A play that breaks no rule, with some fields changed."""
     return {

@@ -1,9 +1,7 @@
 from contextlib import suppress
 from itertools import count
-from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
-from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,11 +13,7 @@ from playmetrics.session import materialized, scratch_folder, small_table
 from playmetrics.sources.catalog import scan_table, unique_namespace
 from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.warehouse import Layout, Warehouse
-from tests.support import Stopped, day, in_order, play, rows, settings, table
-
-
-def local(uri):
-    return Path(unquote(urlparse(uri).path))
+from tests.support import Stopped, day, in_order, local, play, rows, settings, table
 
 
 def failing(spark):
