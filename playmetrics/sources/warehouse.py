@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
 from playmetrics.schemas import INTEGER, TEXT, record
-from playmetrics.session import run_together, scratch_folder
+from playmetrics.session import run_together, scratch_folder, small_table
 from playmetrics.sources import catalog
 from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.releases import Output, Release
@@ -89,12 +89,15 @@ class Warehouse:
         return self._read(output.current, stored.schema)
 
     def files(self, name: str) -> DataFrame:
-        """Each data file in use: its partition values, ``folder`` within the table and ``length``. None is opened."""
+        """Each data file in use: its partition values, ``folder`` within the table and ``length`` in bytes."""
         output, stored = self._open(name)
         keys = stored.layout.partition_by
         listing = record(_FILE_LISTING, StructType([stored.schema[key] for key in keys]))
         folder = F.array_join(F.slice(F.split("path", "/"), -len(keys) - 2, len(keys) + 1), "/")
-        return self._read(output.current, listing, "binaryFile").select(*keys, folder.alias("folder"), "length")
+        # Without any file, Spark could not tell that the keys are partitions.
+        is_empty = self._read(output.current, stored.schema).isEmpty()
+        files = small_table(self.spark, [], listing) if is_empty else self._read(output.current, listing, "binaryFile")
+        return files.select(*keys, folder.alias("folder"), "length")
 
     def layout(self, name: str) -> Layout:
         return self._open(name)[1].layout
