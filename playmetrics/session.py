@@ -22,13 +22,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # By default, Spark does not cut files into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
-# Results do not depend on these; they only make jobs faster or quieter.
+# Results do not depend on these; they only make jobs faster, leaner or quieter.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

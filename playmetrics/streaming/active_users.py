@@ -1,72 +1,61 @@
 """Exact daily active and first-time users, while plays arrive in any order.
 
-What has been seen so far grows with users times days, so it is kept in two append-only tables rather
-than in executor state. A batch works out only what it changes and adds that to the daily figures.
+What has been seen so far is kept in Spark's state store, so a batch reads and writes only the users that it
+holds. That state grows with users times days; ``start_session`` therefore puts it on disk, in RocksDB.
+A batch works out what it changes and adds that to the daily figures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmetrics.functions.dates import month_start
-from playmetrics.operators.grouping import union_all
-from playmetrics.plans.incremental import Delivery, append_delivery, create_appendable, merge_delivery
+from playmetrics.functions.measures import sums
+from playmetrics.plans.incremental import Delivery, merge_delivery
 from playmetrics.schemas import DATE, INTEGER, record
 from playmetrics.session import materialized
 from playmetrics.sources.warehouse import Warehouse
-from playmetrics.streaming.micro_batches import BY_MONTH, start_job
+from playmetrics.streaming.micro_batches import start_job
 
-DAILY_ACTIVE_USERS, USER_DAYS, FIRST_DAYS = "daily_active_users", "user_days", "first_days"
+DAILY_ACTIVE_USERS = "daily_active_users"
 
 
-def _new_user_days(user_days: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's user-days that no earlier batch had. Only the months it touches are read."""
-    # As text, because PySpark cannot pass on the dates before the year 1000 that a broken clock may report.
-    touched = user_days.select("month_start").distinct().select(F.col("month_start").cast("string")).collect()
-    months = [F.lit(month).cast("date") for (month,) in touched]
-    key = ["user_id", "listen_date"]
-    # Narrowing the history first lets a small batch be broadcast, where an anti join would shuffle the history.
-    repeats = seen.where(F.col("month_start").isin(months)).join(user_days, key, "left_semi")
-    return user_days.join(repeats, key, "left_anti")
+def _running_state(plays: DataFrame) -> DataFrame:
+    """A row per user and ``day`` that says if it ``is_new``, and one per user, without a day, of all their ``days``."""
+    # In a stream the current time is that of the batch, and stays the same if the batch is repeated.
+    marked = plays.select("user_id", "listen_date", F.current_timestamp().alias("batch")).dropna()
+    return (
+        marked.withColumn("day", F.explode(F.array("listen_date", F.lit(None))))
+        .groupBy("user_id", "day")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"), F.collect_set("listen_date").alias("days"))
+    )
 
 
-def _new_first_days(user_days: DataFrame, seen: DataFrame) -> DataFrame:
-    """The users who are new or whose first day moves back, with the day it was before."""
-    firsts = user_days.groupBy("user_id").agg(F.min("listen_date").alias("first_date"))
-    former = seen.join(firsts, "user_id", "left_semi").groupBy("user_id").agg(F.min("first_date").alias("former_date"))
-    is_earlier = F.col("former_date").isNull() | (F.col("first_date") < F.col("former_date"))
-    return firsts.join(former, "user_id", "left").where(is_earlier)
+def _daily_changes(touched: DataFrame) -> DataFrame:
+    """What the state rows that a batch touched add to each day."""
 
+    def change(day: Column, active: int = 0, new: int = 0) -> Column:
+        return F.struct(day.alias("listen_date"), F.lit(active).alias("active_users"), F.lit(new).alias("new_users"))
 
-def _daily_changes(user_days: DataFrame, first_days: DataFrame) -> DataFrame:
-    def change(rows: DataFrame, day: str, active: int, new: int) -> DataFrame:
-        return rows.select(F.col(day).alias("listen_date"), F.lit(active).alias("active"), F.lit(new).alias("new"))
-
-    changes = [
-        change(user_days, "listen_date", active=1, new=0),
-        change(first_days, "first_date", active=0, new=1),
-        change(first_days.dropna(subset="former_date"), "former_date", active=0, new=-1),
-    ]
-    totals = [F.sum("active").alias("active_users"), F.sum("new").alias("new_users")]
-    return union_all(changes).groupBy("listen_date").agg(*totals)
+    users = touched.groupBy("user_id").agg(
+        F.collect_list(F.when(F.col("is_new"), F.col("day"))).alias("new_days"),
+        F.flatten(F.collect_list(F.when(F.isnull("day"), F.col("days")))).alias("days"),
+    )
+    # A user is taken off their former first day, if they had one, and put on the present one, which may be the same.
+    first_day, former_first_day = F.array_min("days"), F.array_min(F.array_except("days", "new_days"))
+    moved = F.array(change(first_day, new=1), change(former_first_day, new=-1))
+    changes = users.select(F.inline(F.concat(moved, F.transform("new_days", lambda day: change(day, active=1)))))
+    return changes.dropna().groupBy("listen_date").agg(*sums("active_users", "new_users"))
 
 
 def start_daily_active_users(plays: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep ``active_users`` and ``new_users`` per day. A late play can move a user's first day back."""
-    stream = plays.select("user_id", "listen_date", month_start()).dropna()
-    create_appendable(warehouse, USER_DAYS, stream.schema, BY_MONTH)
-    create_appendable(warehouse, FIRST_DAYS, record(user_id=INTEGER, first_date=DATE, former_date=DATE))
     warehouse.create(DAILY_ACTIVE_USERS, record(listen_date=DATE, active_users=INTEGER, new_users=INTEGER))
 
-    def apply(batch: DataFrame, delivery: Delivery) -> None:
-        # A batch that is repeated after a stop must not mistake its own rows for earlier ones.
-        own = F.col("delivery") == delivery.name
-        with materialized(batch.distinct()) as user_days:
-            for table, find_new in ((USER_DAYS, _new_user_days), (FIRST_DAYS, _new_first_days)):
-                append_delivery(warehouse, table, find_new(user_days, warehouse.table(table).where(~own)), delivery)
-        changes = _daily_changes(warehouse.table(USER_DAYS).where(own), warehouse.table(FIRST_DAYS).where(own))
-        merge_delivery(warehouse, DAILY_ACTIVE_USERS, changes, ["listen_date"], delivery)
+    def apply(touched: DataFrame, delivery: Delivery) -> None:
+        # Spark saves its state only as the batch is computed, so that is done even if the table has it already.
+        with materialized(_daily_changes(touched)) as changes:
+            merge_delivery(warehouse, DAILY_ACTIVE_USERS, changes, ["listen_date"], delivery)
 
-    return start_job(DAILY_ACTIVE_USERS, stream, warehouse, apply, every, appended=[USER_DAYS, FIRST_DAYS])
+    return start_job(DAILY_ACTIVE_USERS, _running_state(plays), warehouse, apply, every)

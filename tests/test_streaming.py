@@ -1,6 +1,7 @@
 """However the input is cut into batches, and wherever a job dies, it ends with the batch answer."""
 
 import shutil
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,10 @@ from playmetrics.queries import sql_definition, streams
 from playmetrics.sources.parquet_files import read_table, stream_table
 from playmetrics.sources.releases import Output
 from playmetrics.sources.warehouse import Warehouse
-from playmetrics.streaming import ingest, micro_batches, monitors
+from playmetrics.streaming import active_users, ingest, micro_batches, monitors
 from tests.support import (
     HEADER,
+    Stopped,
     add_files,
     assert_matches_sql,
     calendar_days,
@@ -28,8 +30,8 @@ JOBS = [
     (streams.stream_discovery_mart, "plays", ["mart_discovery_efficiency_totals", "mart_discovery_efficiency"]),
     (streams.stream_quality_monitor, "plays", ["arrival_quality_totals", "arrival_quality"]),
     (streams.stream_hourly_load, "plays", ["hourly_load", "hourly_load"]),
-    (streams.stream_daily_active_users, "plays", ["user_days", "first_days", "daily_active_users"]),
-    (streams.stream_breakout_alerts, "plays", ["track_days", "breakout_alerts"]),
+    (streams.stream_daily_active_users, "plays", ["daily_active_users"] * 3),
+    (streams.stream_breakout_alerts, "plays", ["track_days", "breakout_alerts"] * 2),
 ]
 
 
@@ -103,6 +105,23 @@ def test_a_late_play_moves_a_users_first_day_back(spark, tmp_path):
     assert after(play(listen_date=day("0001-01-08"))) == [(day("0001-01-08"), 1, 1), (first, 1, 0), (second, 1, 0)]
 
 
+def test_a_batch_touches_only_its_own_users_and_may_be_repeated_after_it_was_published(spark, tmp_path, warehouse):
+    def run(*plays):
+        stream = stream_table(spark, add_files(tmp_path, plays=plays), "plays")
+        job = active_users.start_daily_active_users(stream, warehouse)
+        job.awaitTermination()
+        return job.lastProgress["stateOperators"][0]["numRowsUpdated"]
+
+    def merge_and_stop(*arguments, merge=active_users.merge_delivery):
+        merge(*arguments)
+        raise Stopped
+
+    with mock.patch.object(active_users, "merge_delivery", merge_and_stop), pytest.raises(StreamingQueryException):
+        run(*[play(user_id=n) for n in range(1000)])
+    assert run(play(user_id=7), play(user_id=1000)) == 4
+    assert rows(warehouse.table(active_users.DAILY_ACTIVE_USERS)) == [(day("2025-01-06"), 1001, 1001)]
+
+
 def test_late_plays_revise_and_then_withdraw_an_alert(spark, tmp_path):
     add_files(tmp_path, calendar_days=calendar_days("2025-01-01", "2025-03-31"))
     spike = day("2025-03-01")
