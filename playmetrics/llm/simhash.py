@@ -26,7 +26,7 @@ from playmetrics.llm.columns import row_digest, unwrapped, wrapped
 from playmetrics.llm.components import with_component_minimum
 from playmetrics.llm.golay import INDEX_BITS, WORD_BITS, GolayDecoder, bit_masks
 from playmetrics.operators.joins import lookup
-from playmetrics.session import materialize, shipped
+from playmetrics.session import materialize, materialized, shipped
 
 HASH_SEED = 42
 LARGEST_DISTANCE = 4
@@ -119,10 +119,10 @@ def link_fingerprints(nodes: DataFrame, max_distance: int = 2, crowded_key: int
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"the bit distance must be from 0 to {LARGEST_DISTANCE}")
-    keys = materialize(_fuzzy_keys(nodes, max_distance))
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("filed").alias("occupied"))
-    shared = materialize(sizes.where(F.col("occupied") & (F.col("size") > 1)).select("key", "size"))
-    candidates = materialize(lookup(keys, shared, "key", "inner"))
+    with materialized(_fuzzy_keys(nodes, max_distance)) as keys:
+        sizes = keys.groupBy("key").agg(F.count("*").alias("size"), F.bool_or("filed").alias("occupied"))
+        with materialized(sizes.where(F.col("occupied") & (F.col("size") > 1)).select("key", "size")) as shared:
+            candidates = materialize(lookup(keys, shared, "key", "inner"))
 
     crowded = F.col("size") > crowded_key
     filed = candidates.where(~crowded & F.col("filed")).select("key", F.col("node").alias("partner"))
