@@ -8,7 +8,9 @@ Where plain SQL can state a query's result, ``sql/<name>.sql`` does so in DuckDB
 
 from __future__ import annotations
 
+import inspect
 import os
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +43,13 @@ URL_RULES = (
 )
 
 
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this module by name."""
+    own = [value for value in globals().values() if inspect.isfunction(value) and value.__module__ == __name__]
+    queries = [function for function in own if "data_dir" in inspect.signature(function).parameters]
+    return {query.__name__: query for query in queries if not query.__name__.startswith("_")}
+
+
 def sql_definition(name: str) -> str | None:
     """The SQL that states the result of the query function ``name``, if there is any."""
     file = resources.files(__package__) / "sql" / f"{name}.sql"

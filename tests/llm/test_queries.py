@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmetrics.llm import queries
+from playmetrics.llm.__main__ import main
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, PAGES, doc, frame, prose, tokenizer_file, with_clutter
 from tests.support import assert_close, assert_matches_sql, data_folder, rows
 
@@ -116,3 +117,9 @@ def test_the_given_documents_pack_with_little_padding(spark):
     filled = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used"))
     fullest, mean = filled.agg(F.max("used"), F.avg("used")).first()
     assert fullest <= 2048 and mean > 0.99 * 2048
+
+
+def test_every_query_is_on_the_command_line(spark, awkward, tmp_path):
+    assert set(queries.all_queries().values()) == set(QUERIES)
+    main(["url_verdicts", "--data", awkward, "--output", f"{tmp_path}/out"])
+    assert rows(spark.read.parquet(f"{tmp_path}/out")) == rows(queries.url_verdicts(spark, awkward))
