@@ -7,6 +7,8 @@ Null and repeated ids, null languages and sources, and empty tables pass through
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from playmetrics.llm.language_id import keep_identified, train_language_model
 from playmetrics.llm.mixing import repeat_copies
 from playmetrics.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, standard_mix, standard_packing
 from playmetrics.llm.simhash import drop_near_duplicates
-from playmetrics.session import LatestStep, spread
+from playmetrics.session import LatestStep, spread, start_session
+from playmetrics.sources.filesystem import SharedPath
 from playmetrics.sources.parquet_files import read_as_stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -62,9 +65,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared scratch space and read by the next."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the last result. Each is written as Parquet and read by the next.
+
+    With a ``target`` the results are kept there, in a folder per stage. Without one they go to shared scratch
+    space, and each is removed once the next is stored.
+    """
     docs, latest = read_as_stored(spark, sf_dir, "documents"), LatestStep()
-    for _, stage in STAGES:
-        docs = latest.store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        if target:
+            SharedPath(spark, f"{target}/{name}").replace_folder(result.write.parquet)
+            docs = spark.read.parquet(f"{target}/{name}")
+        else:
+            docs = latest.store(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--target", required=True, help="the folder for the results of the stages")
+    args = parser.parse_args()
+    run(start_session(args.local), args.data, args.target)
