@@ -52,3 +52,10 @@ def test_every_stage_takes_an_empty_table_and_rows_of_nulls(spark, tmp_path):
 
     assert counts([]) == [0, 0, 0, 0, 0]
     assert counts([doc(None, None, None, None)] * 2) == [0, 2, 1, 0, 2]
+
+
+def test_a_target_keeps_the_result_of_every_stage(spark, tmp_path):
+    documents(spark, [doc(1, prose(1)), doc(2, prose(1)), doc(3, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages")
+    stored = [spark.read.parquet(f"{tmp_path}/stages/{name}").count() for name, _ in corpus_pipeline.STAGES]
+    assert stored == [2, 2, 1, 2, 2]
