@@ -29,10 +29,12 @@ from playmetrics.session import materialize, shipped
 
 # Axes are found for vectors of up to this many dimensions, which keeps their broadcast within 128 MiB.
 MAX_TURNED_DIMENSIONS = 4096
+# By default a tile has at most this many components, which keeps a task below about 200 MB.
+TILE_COMPONENTS = 2**21
 BOX_DIMENSIONS = 8
 # The bound is tested after each of this many equal parts of the dimensions.
 STAGES = 4
-STRIP_ROWS = 128
+PAIRS_AT_ONCE = 2**20
 # Bounds are widened by this much, so that rounding in the turned coordinates never loses a pair.
 SLACK = 1e-9
 
@@ -120,6 +122,11 @@ def _in_grid_order(vectors: DataFrame, axes: Broadcast, reach: float) -> DataFra
     return stored.withColumn("node", F.col("place") - F.get(F.lit(gaps), "part")).drop("part", "place")
 
 
+def _default_tile_rows(vectors: int, dimensions: int, cores: int) -> int:
+    """Every vector is shuffled once per tile, so tiles are as large as memory and four meetings per core allow."""
+    return max(min(TILE_COMPONENTS // dimensions, math.ceil(vectors / math.sqrt(8 * cores))), 1)
+
+
 def _meetings(tiled: DataFrame, last_tile: int, reach: float) -> DataFrame:
     """The tiles, ``left`` up to ``right``, whose bounding boxes are within ``reach`` and may share a length."""
     axes = [F.col("length"), *(F.col("leading")[n] for n in range(BOX_DIMENSIONS))]
@@ -164,8 +171,9 @@ def _compare(members: pa.Table, left: int, right: int, axes: np.ndarray, thresho
     for places, vectors in _matrices(members["embedding"]):
         tile = _Tile.of(vectors, axes)
         rows, columns = np.flatnonzero(tiles[places] == left), np.flatnonzero(tiles[places] == right)
-        for start in range(0, len(rows), STRIP_ROWS):
-            strip = rows[start : start + STRIP_ROWS]
+        strip_rows = math.ceil(PAIRS_AT_ONCE / max(len(columns), 1))
+        for start in range(0, len(rows), strip_rows):
+            strip = rows[start : start + strip_rows]
             a, b = (places[ends] for ends in _linked(tile, strip, columns[columns > strip[0]], threshold))
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
@@ -183,7 +191,7 @@ def _digest() -> Column:
     return F.when(usable, F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in (1, 2))))
 
 
-def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_rows: int = 8192) -> DataFrame:
+def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_rows: int | None = None) -> DataFrame:
     """One row per row of ``vec_id`` and ``embedding``: its ``n_links``, ``component_id``, and whether it is ``kept``.
 
     Two rows link exactly if their cosine, in double precision, is at least ``threshold``. The component is named
@@ -205,13 +213,15 @@ def embedding_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_ro
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
     axes = embeddings.sparkSession.sparkContext.broadcast(principal_axes(distinct))
+    count, cores = distinct.count(), embeddings.sparkSession.sparkContext.defaultParallelism
+    tile_rows = tile_rows or _default_tile_rows(count, len(axes.value) or MAX_TURNED_DIMENSIONS, cores)
     tiled = _in_grid_order(distinct, axes, reach).withColumn("tile", F.floor(F.col("node") / tile_rows))
 
     def compare(tiles: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         return _compare(members, tiles[0].as_py(), tiles[1].as_py(), axes.value, threshold)
 
     found = materialize(
-        _meetings(tiled, (distinct.count() - 1) // tile_rows, reach)
+        _meetings(tiled, (count - 1) // tile_rows, reach)
         .withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
         .join(tiled.select("tile", "node", "copies", "embedding"), "tile")
         .groupBy("left", "right")

@@ -17,7 +17,7 @@ def by_all_pairs(vectors, threshold):
     return [(n, close[n].sum(), first[n], first[n] == n) for n in range(len(units))]
 
 
-@pytest.mark.parametrize(("dimensions", "threshold", "tile_rows"), [(24, 0.95, 100), (3, 0.995, 64), (64, 0.8, 8192)])
+@pytest.mark.parametrize(("dimensions", "threshold", "tile_rows"), [(24, 0.95, 100), (3, 0.995, None), (64, 0.8, 8192)])
 def test_links_and_groups_match_brute_force(spark, without_broadcasts, dimensions, threshold, tile_rows):
     rng = np.random.default_rng(dimensions)
     turn = np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0]
