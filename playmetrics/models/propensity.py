@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +72,7 @@ def _features() -> Column:
 
     activity = [F.log(pace), *map(F.log1p, (idle, pace * idle, "active_days_30", "active_days_90"))]
     habits = [share("skips", 0.25), share("likes", 0.02), share("algorithmic", 0.4), share("paid", 0)]
-    return array_to_vector(F.array(*activity, *habits))
+    return F.array(*activity, *habits)
 
 
 def _score(snapshots: DataFrame, outcome: str, score: str) -> DataFrame:
@@ -80,8 +80,11 @@ def _score(snapshots: DataFrame, outcome: str, score: str) -> DataFrame:
     training, scored = described.where("is_training"), described.where(~F.col("is_training"))
     users, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
     if 0 < positives < users:
-        scored = LogisticRegression(regParam=L2_PENALTY, tol=1e-5).fit(training).transform(scored)
-        chance = vector_to_array(F.col("probability"))[1]
+        points = training.withColumn("features", array_to_vector(F.col("features")))
+        fit = LogisticRegression(regParam=L2_PENALTY, tol=1e-5).fit(points)
+        # The fitted model refers to its session, which cannot be sent to tasks once it has observed a DataFrame.
+        terms = (weight * F.col("features")[n] for n, weight in enumerate(fit.coefficients.toArray().tolist()))
+        chance = 1 / (1 + F.exp(-sum(terms, F.lit(fit.intercept))))
     else:
         # With only one outcome in the past there is nothing to tell users apart by.
         chance = F.lit((positives + 1) / (users + 2))

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playmetrics.models import recommendations, segments
 from playmetrics.queries import models
+from playmetrics.session import observed
 from tests.support import add_files, assert_close, data_folder, day, play, rows, sql_rows, table, track
 
 COUNTED = "FROM plays JOIN calendar_days ON listen_date = time_key WHERE user_id IS NOT NULL"
@@ -36,6 +38,11 @@ def test_conversion_scores_rank(spark):
     assert area_under_curve(users.converted, users.conversion_probability) > 0.7
 
 
+def test_listeners_are_scored_in_a_session_that_has_observed_a_load(spark):
+    observed(spark.range(1), F.count("*"))[0].collect()
+    assert len(set(rows(models.churn_prediction(spark, data_folder("sf0.001")), "churn_probability"))) > 1
+
+
 @pytest.mark.parametrize(
     ("model", "as_of", "sql"),
     [
