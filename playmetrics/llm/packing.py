@@ -2,7 +2,8 @@
 
 ``cut_pieces`` cuts documents into pieces that fit a sequence. ``place_pieces`` plans on the histogram of their
 lengths alone, which has the same size for any corpus, and joins the resulting patterns back to the pieces by
-their rank among those of equal length. ``assemble_sequences`` gives the padded sequences.
+their rank among those of equal length. ``pack_tightly`` first cuts those lengths again that would leave much
+padding. ``assemble_sequences`` gives the padded sequences.
 
 Token ids travel as binary: unsigned 32-bit integers, little-endian.
 """
@@ -12,7 +13,8 @@ from __future__ import annotations
 import heapq
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
@@ -25,12 +27,13 @@ from pyspark.sql.types import StructType
 from playmetrics.llm.arrow_text import chunks, cut_at, in_small_batches, offsets_of
 from playmetrics.llm.columns import readable, row_digest, unwrapped, wrapped
 from playmetrics.llm.tokenizing import TextEncoder
-from playmetrics.session import materialize, shipped, shuffle_partitions, small_table
+from playmetrics.session import LatestStep, materialize, shipped, shuffle_partitions, small_table
 
 ID_BYTES = 4
 # A task holds about this much text at a time.
 TEXT_BYTES_AT_ONCE = 4 * 2**20
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+PARTS = "length long, skipped long, part long"
 RUNS = "length long, first_rank long, repeats long, sequences long, first_sequence long, first_offset long"
 
 
@@ -124,6 +127,56 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
+def _halves(length: int, max_length: int) -> tuple[int, int]:
+    """A length cut after the largest of a half, a quarter and so on of a sequence, for those fit together."""
+    head = max_length
+    while head >= length:
+        head //= 2
+    return head, length - head
+
+
+def further_cuts(histogram: Mapping[int, int], max_length: int, max_padding: float) -> dict[int, list[int]]:
+    """Parts to cut some lengths into, so that no more room is left than ``max_padding`` of all ids and one sequence.
+
+    Each round plans the packing and cuts the lengths that open the sequences with half of the room. Pieces only
+    get shorter, and those of one id leave no room, so the rounds end.
+    """
+    allowed = max_padding * sum(length * pieces for length, pieces in histogram.items()) + max_length
+    cuts = {length: [length] for length in histogram}
+    while True:
+        counts, room = Counter(), Counter()
+        for length, parts in cuts.items():
+            for part in parts:
+                counts[part] += histogram[length]
+        for pattern in shortest_pack_first(counts, max_length):
+            room[pattern.runs[0][0]] += (max_length - pattern.used) * pattern.sequences
+        if room.total() <= allowed:
+            return {length: parts for length, parts in cuts.items() if len(parts) > 1}
+        halves, to_free = {}, room.total() / 2
+        for length, its_room in room.most_common():
+            if length > 1 and to_free > 0:
+                halves[length], to_free = _halves(length, max_length), to_free - its_room
+        cuts = {length: [half for part in parts for half in halves.get(part, [part])] for length, parts in cuts.items()}
+
+
+def _cut_again(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    """Rows of ``cut_pieces``, with those of a length in ``cuts`` replaced by their parts."""
+    listed = (
+        (length, end - part, part)
+        for length, parts in cuts.items()
+        for part, end in zip(parts, accumulate(parts), strict=True)
+    )
+    # No length has more parts than ids, so the sequence length alone bounds this table.
+    parts = F.broadcast(small_table(pieces.sparkSession, listed, StructType.fromDDL(PARTS)))
+    skipped, length = F.coalesce("skipped", F.lit(0)), F.coalesce("part", "length")
+    return unwrapped(
+        wrapped(pieces, length=F.col("length")).join(parts, "length", "left"),
+        start=F.col("row.start") + skipped,
+        length=length,
+        ids=F.col("row.ids").substr((ID_BYTES * skipped + 1).cast("int"), (ID_BYTES * length).cast("int")),
+    )
+
+
 def _numbered_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """Each run of each pattern, with the ranks of the pieces it takes and where it puts them."""
     next_rank, first_sequence = Counter(), 0
@@ -136,16 +189,18 @@ def _numbered_runs(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         first_sequence += pattern.sequences
 
 
-def place_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
-    """``pieces``, each of some ``length``, with the ``sequence_id`` that holds it and its ``offset`` there.
+class _Counted(NamedTuple):
+    """Stored pieces with their ``slice``, the size of each slice, and the number of pieces of each length."""
 
-    Sequences are numbered from 0 and filled from offset 0 without gaps. Equal rows are separate pieces and get
-    places of their own. Pieces of equal length are ranked by a hash of the row, so the result does not depend on
-    how they are stored. A length that is null, below 1 or above ``max_length`` is an error.
-    """
+    sliced: DataFrame
+    slices: DataFrame
+    histogram: dict[int, int]
+
+
+def _counted(pieces: DataFrame, max_length: int, latest: LatestStep) -> _Counted:
     # One length can be that of a third of all pieces, so each is ranked in slices of the hash's range.
     slice_bits = shuffle_partitions(pieces.sparkSession).bit_length()
-    stored = materialize(wrapped(pieces, length=F.col("length").cast("long"), order=row_digest(pieces)))
+    stored = latest.store(wrapped(pieces, length=F.col("length").cast("long"), order=row_digest(pieces)))
     sliced = stored.withColumn("slice", F.shiftright("order", 64 - slice_bits))
     slices = materialize(sliced.groupBy("length", "slice").count())
 
@@ -153,9 +208,14 @@ def place_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     histogram = dict(slices.groupBy(fitting).sum("count").collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces do not have from 1 to {max_length} tokens")
+    return _Counted(sliced, slices, histogram)
+
+
+def _placed(counted: _Counted, max_length: int) -> DataFrame:
+    sliced, slices, histogram = counted
     # At most two patterns per length, each with fewer than sqrt(2 * max_length) runs.
     runs = _numbered_runs(shortest_pack_first(histogram, max_length))
-    runs = F.broadcast(small_table(pieces.sparkSession, runs, StructType.fromDDL(RUNS)))
+    runs = F.broadcast(small_table(sliced.sparkSession, runs, StructType.fromDDL(RUNS)))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("order")) - 1
@@ -173,6 +233,37 @@ def place_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     )
 
 
+def place_pieces(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
+    """``pieces``, each of some ``length``, with the ``sequence_id`` that holds it and its ``offset`` there.
+
+    Sequences are numbered from 0 and filled from offset 0 without gaps. Equal rows are separate pieces and get
+    places of their own. Pieces of equal length are ranked by a hash of the row, so the result does not depend on
+    how they are stored. A length that is null, below 1 or above ``max_length`` is an error.
+    """
+    return _placed(_counted(pieces, max_length, LatestStep()), max_length)
+
+
+def pack_tightly(
+    pieces: DataFrame,
+    max_length: int = 2048,
+    max_padding: float = 0.02,
+    summarise: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """``place_pieces`` for rows of ``cut_pieces``, with padding of at most ``max_padding`` of all ids and one sequence.
+
+    Mixed lengths fit together as they are, and no piece is then cut. But many copies of a text just over half a
+    sequence would each leave the other half empty. Pieces of such lengths are cut again, which reads ``pieces`` a
+    second time. ``summarise`` is applied before pieces are stored and shuffled, and may replace their ``ids``.
+    """
+    if max_padding < 0:
+        raise ValueError("the padding may not be negative")
+    latest = LatestStep()
+    counted = _counted(summarise(pieces), max_length, latest)
+    if cuts := further_cuts(counted.histogram, max_length, max_padding):
+        counted = _counted(summarise(_cut_again(pieces, cuts)), max_length, latest)
+    return _placed(counted, max_length)
+
+
 def assemble_sequences(placed: DataFrame, pad_id: int, max_length: int = 2048) -> DataFrame:
     """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order.
 

@@ -21,7 +21,7 @@ from playmetrics.llm.columns import fold_number, word_count
 from playmetrics.llm.embedding_dedup import embedding_duplicates
 from playmetrics.llm.language_id import identify_languages, train_language_model
 from playmetrics.llm.mixing import mix_sources, repeating_weights
-from playmetrics.llm.packing import cut_pieces, place_pieces
+from playmetrics.llm.packing import cut_pieces, pack_tightly
 from playmetrics.llm.quality_classifier import fit_discriminant, score_quality
 from playmetrics.llm.quality_rules import judge_quality
 from playmetrics.llm.simhash import near_duplicate_groups
@@ -61,6 +61,10 @@ def standard_mix(docs: DataFrame, size: Column | None = None) -> DataFrame:
     return mix_sources(docs, repeating_weights(5, 2, 1), total_share=1.5, max_epochs=2, size=size)
 
 
+def _with_checksums(pieces: DataFrame) -> DataFrame:
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+
+
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids.
 
@@ -68,8 +72,7 @@ def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = cut_pieces(docs, tokenizer_file, END_ID, SEQUENCE_LENGTH)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(summed, SEQUENCE_LENGTH)
+    return pack_tightly(pieces, SEQUENCE_LENGTH, summarise=_with_checksums)
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -106,3 +106,37 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 def test_pieces_that_fit_no_sequence_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         packing.place_pieces(frame(spark, "length long", [(None,), (0,), (11,), (10,)]), 10)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 10**9)), st.integers(30, 33), st.sampled_from([0, 0.02, 0.2]))
+def test_further_cuts_bound_the_padding_for_any_lengths(histogram, max_length, max_padding):
+    cuts, counts = packing.further_cuts(histogram, max_length, max_padding), Counter()
+    assert all(sum(parts) == length and min(parts) > 0 for length, parts in cuts.items())
+    for length, pieces in histogram.items():
+        for part in cuts.get(length, [length]):
+            counts[part] += pieces
+    room = sum((max_length - p.used) * p.sequences for p in packing.shortest_pack_first(counts, max_length))
+    assert room <= max_padding * sum(length * n for length, n in histogram.items()) + max_length
+
+
+def test_only_a_length_that_packs_badly_is_cut_again():
+    histogram = {length: 10**9 // (200 + length) for length in range(1, 2049)}
+    assert packing.further_cuts(histogram, 2048, 0.02) == {}
+    assert packing.further_cuts(histogram | {1100: sum(histogram.values()) // 2}, 2048, 0.02) == {1100: [1024, 76]}
+
+
+def test_copies_just_over_half_a_sequence_are_packed_tightly_and_whole(spark, without_broadcasts):
+    texts = [" ".join(map(str, range(34)))] * 200 + [None, "", *(prose(n, n) for n in range(1, 40))]
+    docs = documents(spark, [doc(n, text) for n, text in enumerate(texts)]).coalesce(1)
+    pieces = with_clutter(packing.cut_pieces(docs, tokenizer_file(), end_id=1, max_length=64), "part", "skipped")
+    placed, joined, filled = packing.pack_tightly(pieces, 64).collect(), defaultdict(list), Counter()
+    for piece in sorted(placed, key=lambda piece: piece.start):
+        assert (piece.start, piece.length) == (len(joined[piece.doc_id]), len(as_ids(piece.ids)))
+        joined[piece.doc_id] += as_ids(piece.ids)
+    for piece in sorted(placed, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    assert joined == {n: [*encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    assert max(filled.values()) <= 64 and 64 * len(filled) <= 1.02 * filled.total() + 64
