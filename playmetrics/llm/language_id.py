@@ -7,6 +7,7 @@ multiplies them with the broadcast matrix of log probabilities. Texts are never
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from itertools import compress
@@ -109,42 +110,58 @@ def train_language_model(
     return LanguageModel(list(compress(languages, learned)), log_priors, np.float32(log_probabilities), longest_ngram)
 
 
-def _log_posteriors(model: LanguageModel, texts: pa.Array) -> np.ndarray:
-    """Per language and text, the logarithm of the posterior up to a constant."""
-    hash_bits = model.log_probabilities.shape[1].bit_length() - 1
-    evidence = np.zeros((len(model.languages), len(texts)))
-    for row, bucket, count in ngram_counts(texts, model.longest_ngram, hash_bits):
+def _weigh(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per language and text: the log posterior up to a constant, and the share of n-grams that are common there."""
+    buckets = model.log_probabilities.shape[1]
+    evidence, common = np.zeros((2, len(model.languages), len(texts)))
+    ngrams, chance = np.zeros(len(texts)), -math.log(buckets)
+    for row, bucket, count in ngram_counts(texts, model.longest_ngram, buckets.bit_length() - 1):
         firsts = np.flatnonzero(np.diff(row, prepend=-1))
-        for total, log_probabilities in zip(evidence, model.log_probabilities, strict=True):
-            total[row[firsts]] += np.add.reduceat(log_probabilities[bucket] * count, firsts)
+        ngrams[row[firsts]] += np.add.reduceat(count, firsts)
+        for language, log_probabilities in enumerate(model.log_probabilities):
+            weights = log_probabilities[bucket]
+            evidence[language, row[firsts]] += np.add.reduceat(weights * count, firsts)
+            common[language, row[firsts]] += np.add.reduceat((weights > chance) * count, firsts)
     # N-grams overlap, so each character has been counted this many times.
     overlap = model.longest_ngram * (model.longest_ngram + 1) / 2
-    return model.log_priors[:, None] + evidence / overlap
+    return model.log_priors[:, None] + evidence / overlap, common / np.maximum(ngrams, 1)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, the likeliest language of the whole ``text``, and its probability as ``score``.
 
-    A text that is null or has no letter is ``und`` with the score 0, as is every text if the model knows no
-    language. A tie goes to the first language in code point order. Each row is judged by its text alone.
+    The score only compares the learned languages, so it can be high for a text in none of them. ``coverage`` tells:
+    it is the share of the text's n-grams that the predicted language uses more often than an average hash bucket.
+
+    A text that is null or has no letter is ``und`` with a score and coverage of 0, as is every text if the model
+    knows no language. A tie goes to the first language in code point order. Each row is judged by its text alone.
     """
     if not model.languages:
-        return with_fields(docs, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score")))
+        nothing = (F.lit(0.0).alias(name) for name in ("score", "coverage"))
+        return with_fields(docs, F.struct(F.lit(UNDETERMINED).alias("lang_pred"), *nothing))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def identify(texts: pa.Array) -> pa.Array:
         local = LanguageModel(*shared.value)
-        posteriors, has_letter = _log_posteriors(local, texts), pc.binary_length(texts).to_numpy() > 0
-        best = pa.array(local.languages).take(posteriors.argmax(axis=0))
+        (posteriors, coverages), has_letter = _weigh(local, texts), pc.binary_length(texts).to_numpy() > 0
+        best = posteriors.argmax(axis=0)
+        language = pc.if_else(has_letter, pa.array(local.languages).take(best), UNDETERMINED)
         score = has_letter / np.exp(posteriors - posteriors.max(axis=0)).sum(axis=0)
-        return pa.StructArray.from_arrays([pc.if_else(has_letter, best, UNDETERMINED), score], ["lang_pred", "score"])
+        coverage = coverages[best, np.arange(len(texts))]
+        return pa.StructArray.from_arrays([language, score, coverage], ["lang_pred", "score", "coverage"])
 
     # Marked so that Spark does not run it a second time for a filter on its result.
-    identified = F.arrow_udf(shipped(identify), "lang_pred string, score double").asNondeterministic()
+    identified = F.arrow_udf(shipped(identify), "lang_pred string, score double, coverage double").asNondeterministic()
     return with_fields(in_small_batches(docs), identified(_padded_text()))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows of ``identify_languages`` that have a language with a score of at least ``min_score``."""
-    identified = identify_languages(docs, model)
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, min_coverage: float = 0.25
+) -> DataFrame:
+    """The rows of ``identify_languages`` that have a language, with at least ``min_score`` and ``min_coverage``.
+
+    With n-grams of up to three characters, a known alphabet alone covers a third. The default therefore rejects
+    texts in a script that the model has not learned, and spares those that are merely full of rare words.
+    """
+    convincing = (F.col("score") >= min_score) & (F.col("coverage") >= min_coverage)
+    return identify_languages(docs, model).where((F.col("lang_pred") != UNDETERMINED) & convincing)

@@ -82,3 +82,12 @@ def test_without_labels_no_language_is_known(spark):
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="only 8 languages"):
         train_language_model(documents(spark, [doc(n, "text", f"lang {n}") for n in range(9)]), hash_bits=22)
+
+
+def test_a_script_that_was_never_learned_is_rejected_whatever_its_score(spark, model):
+    greek = prose(7, 400).lower().translate(str.maketrans("adeiklmnoprstuv", "αδεικλμνοπρστυβ"))
+    docs = numbered(spark, [greek, prose(7, 400), f"{prose(8, 400)} {greek[:500]}"])
+    (_, score, coverage), *_ = rows(identify_languages(docs, model), "doc_id", "score", "coverage")
+    assert score > 0.99
+    assert coverage == pytest.approx(plain_ngrams(greek)[" "] / plain_ngrams(greek).total(), abs=0.01)
+    assert rows(keep_identified(docs, model), "doc_id") == [(1,), (2,)]
