@@ -27,8 +27,9 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that documents are labelled with, and drop those that are not clearly in one of them.
 
-    Null texts and texts without a letter go. Unlabelled documents are judged like the rest, so all go if none
-    has a label. Rows that stay, repeats included, get the language that was identified as their ``lang``.
+    Null texts, texts without a letter and texts in a script that no language uses go. Unlabelled documents are judged
+    like the rest, so all go if none has a label. Rows that stay, repeats included, get the language that was
+    identified as their ``lang``.
     """
     docs = spread(docs.select(DOCUMENT_COLUMNS))
     identified = keep_identified(docs, train_language_model(docs))
