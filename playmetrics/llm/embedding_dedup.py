@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +34,12 @@ TILE_COMPONENTS = 2**21
 BOX_DIMENSIONS = 8
 # The bound is tested after each of this many equal parts of the dimensions.
 STAGES = 4
-PAIRS_AT_ONCE = 2**20
-# Bounds are widened by this much, so that rounding in the turned coordinates never loses a pair.
+# This many vectors are compared with as many at a time, so that their bounds stay in the processor's cache.
+BLOCK_ROWS = 512
+# Boxes are widened by this much, so that rounding in the turned coordinates never loses a pair.
 SLACK = 1e-9
+# Bounds are in single precision, and widened by this much per term of their sums for the same reason.
+SLACK_PER_TERM = 2.0**-21
 
 
 class _Tile(NamedTuple):
@@ -52,7 +55,7 @@ class _Tile(NamedTuple):
         turned = _turned(vectors, axes)
         edges = np.linspace(0, vectors.shape[1], STAGES + 1).astype(int)
         stages = [np.column_stack([turned[:, a:b], np.linalg.norm(turned[:, b:], axis=1)]) for a, b in pairwise(edges)]
-        return cls(vectors, np.linalg.norm(vectors, axis=1), stages)
+        return cls(vectors, np.linalg.norm(vectors, axis=1), [stage.astype(np.float32) for stage in stages])
 
 
 def _matrices(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -146,21 +149,55 @@ def _meetings(tiled: DataFrame, last_tile: int, reach: float) -> DataFrame:
     )
 
 
-def _linked(tile: _Tile, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of one of ``rows`` and a later one of ``columns`` whose cosine reaches the threshold."""
-    so_far = 0.0
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + BLOCK_ROWS] for start in range(0, len(rows), BLOCK_ROWS)]
+
+
+def _hopeful(tile: _Tile, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``rows`` and of ``columns`` with a pair whose cosine no stage rules out."""
+    needed, so_far = threshold - SLACK_PER_TERM * (tile.vectors.shape[1] + 4 * STAGES), None
     for stage in tile.stages:
         # With the suffix norms as one more coordinate, a single product bounds all that is still to come.
-        to_come = stage[rows] @ stage[columns].T
-        hopeful = to_come >= threshold - SLACK - so_far
-        live_rows, live_columns = hopeful.any(axis=1), hopeful.any(axis=0)
-        live, rows, columns = np.ix_(live_rows, live_columns), rows[live_rows], columns[live_columns]
-        added = to_come[live] - np.outer(stage[rows, -1], stage[columns, -1])
-        so_far = np.broadcast_to(so_far, to_come.shape)[live] + added
-    # The verdict comes from the vectors as given, so it does not depend on the axes.
-    cosines = tile.vectors[rows] @ tile.vectors[columns].T / np.outer(tile.norms[rows], tile.norms[columns])
-    row, column = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
-    return rows[row], columns[column]
+        bound = stage.take(rows, axis=0) @ stage.take(columns, axis=0).T
+        if so_far is not None:
+            bound += so_far
+        live_rows = bound.max(axis=1) >= needed
+        if not live_rows.any():
+            return rows[:0], columns[:0]
+        bound = bound[live_rows]
+        live_columns = bound.max(axis=0) >= needed
+        rows, columns = rows[live_rows], columns[live_columns]
+        so_far = bound.compress(live_columns, axis=1) - np.outer(stage[rows, -1], stage[columns, -1])
+    return rows, columns
+
+
+def _linked_blocks(
+    tile: _Tile, left: np.ndarray, right: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of ``left``, columns of ``right``, and a matrix of which row links with which later column."""
+    for rows, columns in product(_blocks(left), _blocks(right)):
+        if rows[0] >= columns[-1]:
+            continue
+        rows, columns = _hopeful(tile, rows, columns, threshold)
+        if len(rows):
+            # The verdict comes from the vectors as given, in double precision, so it does not depend on the axes.
+            cosines = tile.vectors[rows] @ tile.vectors[columns].T / np.outer(tile.norms[rows], tile.norms[columns])
+            yield rows, columns, (cosines >= threshold) & (rows[:, None] < columns)
+
+
+def _merged(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Each vector's ``root`` once a matrix of links is added.
+
+    A round follows one link per row and per column, which at least halves the groups that are still to be merged.
+    """
+    while (apart := linked & (root[rows, None] != root[columns])).any():
+        from_row, from_column = apart.any(axis=1), apart.any(axis=0)
+        starts = np.concatenate([rows[from_row], columns[from_column]])
+        ends = np.concatenate([columns[apart.argmax(axis=1)][from_row], rows[apart.argmax(axis=0)][from_column]])
+        merged, into = stars(root[starts], root[ends])
+        root[merged] = into
+        root = root[root]
+    return root
 
 
 def _compare(members: pa.Table, left: int, right: int, axes: np.ndarray, threshold: float) -> pa.Table:
@@ -169,18 +206,12 @@ def _compare(members: pa.Table, left: int, right: int, axes: np.ndarray, thresho
     nodes, copies, tiles = (members[name].to_numpy() for name in ("node", "copies", "tile"))
     n_links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for places, vectors in _matrices(members["embedding"]):
-        tile = _Tile.of(vectors, axes)
-        rows, columns = np.flatnonzero(tiles[places] == left), np.flatnonzero(tiles[places] == right)
-        strip_rows = math.ceil(PAIRS_AT_ONCE / max(len(columns), 1))
-        for start in range(0, len(rows), strip_rows):
-            strip = rows[start : start + strip_rows]
-            a, b = (places[ends] for ends in _linked(tile, strip, columns[columns > strip[0]], threshold))
-            np.add.at(n_links, a, copies[b])
-            np.add.at(n_links, b, copies[a])
-            apart = root[a] != root[b]
-            merged, into = stars(root[a[apart]], root[b[apart]])
-            root[merged] = into
-            root = root[root]
+        sides = np.flatnonzero(tiles[places] == left), np.flatnonzero(tiles[places] == right)
+        for rows, columns, linked in _linked_blocks(_Tile.of(vectors, axes), *sides, threshold):
+            rows, columns = places[rows], places[columns]
+            n_links[rows] += np.einsum("rc,c->r", linked, copies[columns])
+            n_links[columns] += np.einsum("rc,r->c", linked, copies[rows])
+            root = _merged(root, rows, columns, linked)
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(n_links > 0)
 
 

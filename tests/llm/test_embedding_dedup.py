@@ -48,3 +48,21 @@ def test_unusable_vectors_ties_extremes_odd_ids_and_clashing_names(spark):
         + [(20, 1, 20, True), (21, 1, 20, False), (30, 1, 30, True), (31, 1, 30, False)]
         + [(40, 2, 40, True), (40, 2, 40, True), (None, 2, 40, False), (None, 0, None, True)]
     )
+
+
+def test_a_family_and_a_chain_that_span_many_blocks_match_brute_force(spark):
+    rng = np.random.default_rng(0)
+    # Each step of the chain moves a window of 30 ones on by one, so only neighbours reach 29 / 30.
+    chain = np.array([np.roll(np.arange(400) < 30, step) for step in range(360)], float)
+    family = rng.normal(size=400) + rng.normal(size=(1500, 400)) * 0.23
+    vectors = rng.permutation(np.vstack([chain, family]))
+    found = embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())), tile_rows=1200)
+    assert rows(found) == by_all_pairs(vectors, 0.95)
+
+
+def test_cosines_too_near_the_threshold_for_single_precision_are_told_apart(spark):
+    planes = np.linalg.qr(np.random.default_rng(0).normal(size=(300, 64, 2)))[0]
+    cosines = 0.95 + np.resize([1e-12, -1e-12], (300, 1))
+    vectors = np.vstack([planes[..., 0], cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]])
+    found = embedding_duplicates(frame(spark, VECTORS, enumerate(vectors.tolist())))
+    assert rows(found, "vec_id", "n_links") == [(n, 1 - n % 2) for n in range(600)]
