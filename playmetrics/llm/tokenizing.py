@@ -1,12 +1,14 @@
 """Token ids from a ``tokenizers`` file, inside a task.
 
-A byte-level BPE never merges across the space before a word, and a corpus repeats its words. So the tokenizer
-is shown only the words that the task has not met yet, and the texts are put together from the results.
-That gives the same ids several times faster. Any other kind of tokenizer is shown the whole texts.
+A byte-level BPE never merges a word with the previous word, with a line feed or with punctuation, and a corpus
+repeats its words. So the tokenizer is shown only the words that the task has not met yet, and the texts are put
+together from the results. That gives the same ids several times faster. Any other kind of tokenizer is shown
+the whole texts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -20,8 +22,11 @@ from playmetrics.llm.arrow_text import chunks, cut_at, offsets_of, utf8_bytes
 WORDS_PER_TEXT = 256
 # The words met so far are forgotten once they take more room than this.
 KNOWN_WORD_BYTES = 2**23
-# Bytes that never start white space in UTF-8.
-_STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# Bytes that never start white space in UTF-8, nor a special token, before which white space stays in one piece.
+_STARTS_WORD = np.array([byte > 0x20 and byte not in b"<\xc2\xe1\xe2\xe3" for byte in range(256)])
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+# A special token that no cut can fall into.
+_UNCUT_TOKEN = re.compile(r"<[\w|/>]*", re.ASCII)
 
 Encoded = tuple[np.ndarray, np.ndarray]
 """The ids of several texts end to end, and the offsets at which they start, with the total last."""
@@ -38,24 +43,31 @@ def _splits_before_words(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
-            token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip)
+            _UNCUT_TOKEN.fullmatch(token.content) and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte and for the end: whether it is a space with a word of the same text right behind it."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == 0x20) & _STARTS_WORD[data[1:]]
-    starts[offsets - 1] = False
-    return starts
+def _before_word(gap: str, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte and for the end: whether it is ``gap`` with a word of the same text right behind it."""
+    found, gaps = np.zeros(len(data) + 1, bool), np.flatnonzero(data[:-1] == ord(gap))
+    found[gaps] = _STARTS_WORD[data[gaps + 1]]
+    found[offsets - 1] = False
+    return found
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each such space, and the offsets of each text's words."""
+    """The texts cut into words, and the offsets of each text's words.
+
+    A word keeps the space before it. A line feed before it and a full stop or comma behind it are words of their
+    own, or every such combination would be new to the tokenizer.
+    """
     data, offsets = utf8_bytes(texts)
-    is_cut = _word_starts(data, offsets)
+    line_feeds = _before_word("\n", data, offsets)
+    is_cut = _before_word(" ", data, offsets) | line_feeds | np.roll(line_feeds, 1)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[marks] |= _IS_ALPHANUMERIC[data[marks - 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_at(data, cuts), np.searchsorted(cuts, offsets)
@@ -113,8 +125,8 @@ class TextEncoder:
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         data, offsets = utf8_bytes(words)
-        # The first word of a text brings no space along, and would merge with whatever stood before it.
-        begins_text = ~_word_starts(data, offsets)[offsets]
+        # A word that brings no space along would merge with whatever stood before it.
+        begins_text = ~_before_word(" ", data, offsets)[offsets]
         begins_text[::WORDS_PER_TEXT] = True
         ids, _ = self._encode_whole(cut_at(data, offsets[begins_text]))
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)

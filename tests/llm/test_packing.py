@@ -7,7 +7,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from playmetrics.llm import packing, tokenizing
 from playmetrics.llm.tokenizing import TextEncoder
@@ -16,7 +16,7 @@ from tests.llm.support import ODD_TEXTS, doc, documents, frame, prose, tokenizer
 from tests.support import in_order, rows
 
 FRAGMENTS = [" ", " ", " ", "\n", "\t", "the", "é", "'s", "'", "12", ".", "<|endoftext|>", "\0", "\x1c", "\x7f", "€"]
-FRAGMENTS += ["\u00a0", "\u2003", "\u3000", "\u1680", "\x85", "\ufeff", "\U0001f3b5", "日本"]
+FRAGMENTS += ["\u00a0", "\u2003", "\u3000", "\u1680", "\x85", "\ufeff", "\U0001f3b5", "日本", "\n\n", "\r", ",", "<"]
 
 
 def as_ids(data):
@@ -32,6 +32,7 @@ def encoders(request):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1), min_size=1))
 @example([[""], ["a ", "b", " ", " c"], ["", ""], [prose(1, 3000)]])
+@example([["a.\n\nb, c \nd...\n", "e", ".5,\n's", "a\n\n<|endoftext|>.\n<b>", "x\n\n\u00a0y"]])
 def test_encoding_each_distinct_word_once_gives_the_tokenizers_own_ids(encoders, parts):
     encoder, tokenizer = encoders
     for texts, (ids, offsets) in zip(parts, encoder.encode([pa.array(texts) for texts in parts]), strict=True):
@@ -39,6 +40,18 @@ def test_encoding_each_distinct_word_once_gives_the_tokenizers_own_ids(encoders,
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("special", ["<|end|>", "[END]", "<end.of,text>"])
+def test_white_space_before_a_special_token_is_merged_as_the_tokenizer_merges_it(special):
+    # A made-up vocabulary of single bytes and one token for two spaces.
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), "ĠĠ"]
+    tokenizer = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, [("Ġ", "Ġ")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.add_special_tokens([special])
+    text = f"one  {special}  two"
+    ((ids, _),) = TextEncoder(tokenizer.to_str()).encode([pa.array([text])])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.integers(1, 32), st.integers(1, 30)))
 def test_patterns_equal_placing_piece_by_piece(histogram):
