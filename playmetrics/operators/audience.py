@@ -17,6 +17,9 @@ from playmetrics.functions.plays import tier
 from playmetrics.operators.calendar import calendar_months, fill_months, in_calendar, with_previous_month
 from playmetrics.operators.grouping import for_each
 
+# So many months make an *era*, and a user's months within one are the bits of a single number.
+MONTHS_PER_ERA = 48
+
 
 def _user_plays(plays: DataFrame, calendar: DataFrame) -> DataFrame:
     return in_calendar(plays.dropna(subset="user_id"), calendar)
@@ -31,19 +34,49 @@ def active_users(plays: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame
     return plays.groupBy(*by).agg(F.count_distinct("user_id").alias("active_users"))
 
 
+def month_bits() -> dict[str, Column]:
+    """A play's ``era``, and its month as a bit of ``months``. Combine those with ``bit_or``."""
+    number = F.year("listen_date") * 12 + F.month("listen_date") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(MONTHS_PER_ERA)))
+    return {"era": F.floor(number / MONTHS_PER_ERA).cast("int"), "months": bit}
+
+
 def users_per_subset(
-    rows: DataFrame, subsets: Sequence[Sequence[str]], totals: Sequence[str] = (), by: Sequence[str] = ()
+    users: DataFrame,
+    cells: DataFrame,
+    subsets: Sequence[Sequence[str]],
+    totals: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Exact ``active_users`` and the summed ``totals`` for several subsets of keys at once, each per ``by``.
 
-    The first subset names all keys. For each key, the flag ``by_<key>`` says if a row is grouped by it.
+    The first subset names all keys, ``month_start`` among them. For each key, the flag ``by_<key>`` says if a row
+    is grouped by it. ``cells`` have the keys and the totals. ``users`` have ``user_id`` and the keys, but with
+    ``month_bits`` for the month, so that no user is shuffled once per month.
     """
-    keys = subsets[0]
+    keys, flags = subsets[0], [f"by_{key}" for key in subsets[0]]
+
+    def per_subset(rows: DataFrame, always: Sequence[str], *aggregates: Column) -> DataFrame:
+        grouped = rows.groupingSets([[*always, *subset] for subset in subsets], *always, *keys)
+        return grouped.agg(*[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *aggregates)
+
+    # Until the users are counted, the era stands in for the month.
+    eras = users.dropna(subset="user_id").withColumn("month_start", F.col("era"))
+    months = F.when(F.col("by_month_start"), F.col("months")).otherwise(1)
+    span = F.sequence(F.bit_count(months.bitwiseAND(-months) - 1), F.ceil(F.log2(months)).cast("int"))
+    number = F.col("month_start") * MONTHS_PER_ERA + F.col("bit")
+    active = (
+        per_subset(eras, ["user_id", *by], F.bit_or("months").alias("months"))
+        .withColumn("bit", F.explode(span))
+        .where(F.bit_get(months, F.col("bit")) == 1)
+        .groupBy(*by, *keys, *flags, "bit")
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("month_start", F.add_months(F.make_date(F.lit(1), F.lit(1), F.lit(1)), number - 12))
+    )
     return (
-        rows.groupingSets([["user_id", *by, *subset] for subset in subsets], "user_id", *by, *keys)
-        .agg(*[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *sums(*totals))
-        .groupBy(*by, *keys, *[f"by_{key}" for key in keys])
-        .agg(F.count("user_id").alias("active_users"), *sums(*totals))
+        active.unionByName(per_subset(cells, by, *sums(*totals)), allowMissingColumns=True)
+        .groupBy(*by, *keys, *flags)
+        .agg(or_zero(F.sum("active_users")).alias("active_users"), *sums(*totals))
     )
 
 

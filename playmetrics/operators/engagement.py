@@ -18,10 +18,11 @@ from playmetrics.functions.measures import (
     skip_rate_pct,
     sums,
 )
-from playmetrics.operators.audience import users_per_subset
+from playmetrics.operators.audience import month_bits, users_per_subset
 from playmetrics.operators.calendar import in_calendar
 from playmetrics.operators.grouping import tally
 from playmetrics.operators.joins import Lookups, counted, join_counted, suppliers, with_attributes
+from playmetrics.session import materialize
 
 Filters = Mapping[str, Sequence]
 
@@ -99,18 +100,20 @@ def engagement_cube(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, c
     A user has one country, so user counts add up over countries: users are counted for the four
     subsets of month and genre only, and the other four are sums of those.
     """
-    counts = flag_counts()
-    per_user = (
-        with_attributes(in_calendar(plays, calendar), ["main_genre"], tracks)
-        .groupBy("user_id", month_start(), "main_genre")
-        .agg(*counts.values())
-        .join(listeners, "user_id", "left")
+    counts, slicers = flag_counts(), ["country", "main_genre"]
+    grains = [[*slicers, "user_id", "era"], [*slicers, "month_start"]]
+    summary = materialize(
+        with_attributes(in_calendar(plays, calendar), slicers, tracks, listeners)
+        .withColumns({"month_start": month_start(), **month_bits()})
+        .groupingSets(grains, *slicers, "user_id", "era", "month_start")
+        .agg(*counts.values(), F.bit_or("months").alias("months"))
     )
+    per_user, months = summary.where(F.isnotnull("era")), summary.where(F.isnull("era"))
     subsets = [["month_start", "main_genre"], ["month_start"], ["main_genre"], []]
     cell = ["month_start", "by_month_start", "main_genre", "by_main_genre"]
     mask = 4 * F.col("by_month_start").cast("bigint") + 2 * F.col("by_country") + F.col("by_main_genre").cast("bigint")
     return (
-        users_per_subset(per_user, subsets, list(counts), by=["country"])
+        users_per_subset(per_user, months, subsets, list(counts), by=["country"])
         .groupingSets([[*cell, "country"], cell], *cell, "country")
         .agg((1 - F.grouping("country")).alias("by_country"), *sums("active_users", *counts))
         .select(

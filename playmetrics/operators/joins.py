@@ -25,6 +25,8 @@ HOT_KEY_SAMPLE = 0.02
 FEWEST_SAMPLED_ROWS = 4
 # Salts are hashed to partitions; with several for each, the partitions fill evenly.
 SALTS_PER_PARTITION = 4
+# The stored bytes of a dimension that one task may hold as a hash table, which cannot spill.
+HASHED_BYTES_PER_TASK = 8 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -93,22 +95,29 @@ class Lookups:
     def __init__(self, source: DataFrame):
         self._salts = cache(lambda key: _salt_count(source, key))
 
-    def join(self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    def join(
+        self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hashed: bool = False
+    ) -> DataFrame:
         """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
 
         A dimension that fits is broadcast. Otherwise a small job finds the hot keys; their fact rows,
         and those with a null key, are spread over the shuffle partitions, and only the dimension rows
         of hot keys are repeated.
+
+        ``hashed`` is for dimensions much smaller than the facts. A task then holds its share of the dimension,
+        if that fits, and streams its facts past it instead of sorting them.
         """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
         if fits_broadcast(dimension):
             return facts.join(F.broadcast(dimension), key, how)
 
+        hashed = hashed and estimated_bytes(dimension) <= HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession)
         if how in ("left_semi", "left_anti"):
             dimension = dimension.select(key).distinct()
         every_salt = F.explode(F.sequence(F.lit(0), self._salts(key) - 1))
         repeated = dimension.dropna(subset=[key]).withColumn("_salt", every_salt)
+        repeated = repeated.hint("shuffle_hash") if hashed else repeated
         return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")
 
     def _salted(self, facts: DataFrame, key: str) -> DataFrame:
@@ -141,9 +150,9 @@ class RepeatedLookups(Lookups):
             arranged.unpersist()
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hashed: bool = False) -> DataFrame:
     """A single join of ``Lookups``."""
-    return Lookups(facts).join(facts, dimension, key, how)
+    return Lookups(facts).join(facts, dimension, key, how, hashed)
 
 
 def suppliers(plays: DataFrame, attributes: Iterable[str], dimensions: Iterable[DataFrame]) -> list[DataFrame]:
@@ -164,7 +173,7 @@ def with_attributes(plays: DataFrame, attributes: Sequence[str], *dimensions: Da
     """
     lookups = Lookups(plays)
     for dimension in suppliers(plays, attributes, dimensions):
-        plays = lookups.join(plays, dimension, dimension.columns[0])
+        plays = lookups.join(plays, dimension, dimension.columns[0], hashed=True)
     return plays
 
 

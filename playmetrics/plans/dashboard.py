@@ -83,7 +83,7 @@ def _with_retention(active: DataFrame, signed_up: DataFrame, *keys: str) -> Data
     )
 
 
-def _audience(per_user: DataFrame) -> DataFrame:
+def _audience(per_user: DataFrame, months: DataFrame) -> DataFrame:
     """Users, plays and revenue per setting: overall, by month, and by month and tier.
 
     A user has one country, so users are counted per country and "all countries" is a sum of those counts.
@@ -91,11 +91,8 @@ def _audience(per_user: DataFrame) -> DataFrame:
     period = ["month_start", "is_subscriber"]
     subsets = [[*genre, *period[:depth]] for genre in (["main_genre"], []) for depth in (2, 1, 0)]
     grain = F.when(F.col("by_is_subscriber"), "tier").when(F.col("by_month_start"), "month").otherwise("all")
-    return (
-        _under_every_setting(audience.users_per_subset(per_user, subsets, ["streams", "revenue"], by=["country"]))
-        .where(F.col("by_main_genre") == _selects(_GENRE))
-        .withColumn("grain", grain)
-    )
+    counted = audience.users_per_subset(per_user, months, subsets, ["streams", "revenue"], by=["country"])
+    return _under_every_setting(counted).where(F.col("by_main_genre") == _selects(_GENRE)).withColumn("grain", grain)
 
 
 def _summaries(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, calendar: DataFrame) -> Sequence[DataFrame]:
@@ -103,25 +100,30 @@ def _summaries(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, calend
     one_per_track = tracks.groupBy("track_id").agg(
         F.min("main_genre").alias("main_genre"), F.bool_or("is_frontline").alias("is_frontline")
     )
-    factors, targets, slicers = insights.INFLUENCE_FACTORS, insights.INFLUENCE_TARGETS, ["country", "main_genre"]
+    factors, targets, slicers = insights.SEGMENT_FACTORS, insights.INFLUENCE_TARGETS, ["country", "main_genre"]
     joined = with_attributes(in_calendar(plays, calendar), factors, one_per_track, listeners)
     grains = {
-        "user_id": ["user_id", *slicers, "month_start", "is_subscriber"],
+        "user_id": ["user_id", *slicers, "era", "is_subscriber"],
+        "month_start": [*slicers, "month_start", "is_subscriber"],
         "listen_date": [*slicers, "listen_date"],
-        "listen_hour": [*factors, *targets],
+        # The hour is kept apart from the other factors, whose combinations it would multiply.
+        "listen_hour": [*slicers, "listen_hour", *targets],
+        "platform_id": [*factors, *targets],
     }
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
     # Each grain is known by a key that no other has.
     grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in grains)).alias("per")
-    counted = joined.select("*", month_start()).groupingSets(list(grains.values()), *keys)
-    counted = materialize(counted.agg(grain, F.count("*").alias("streams"), *sums("revenue")))
-    per_user, days, cells = (counted.where(F.col("per") == key) for key in grains)
+    dated = joined.select("*", month_start()).withColumns(audience.month_bits())
+    totals = F.count("*").alias("streams"), *sums("revenue"), F.bit_or("months").alias("months")
+    counted = materialize(dated.groupingSets(list(grains.values()), *keys).agg(grain, *totals))
+    per_user, months, days, hours, cells = (counted.where(F.col("per") == key) for key in grains)
+    by_hour = insights.influence_counts(hours, targets, ["listen_hour"], slicers)
     additive = [
         cells.groupBy(*slicers, "platform_id", "stream_source", *targets).agg(*sums("streams")),
         days.select(*slicers, "listen_date", "streams"),
-        insights.influence_counts(cells, targets, factors, slicers),
+        insights.influence_counts(cells, targets, factors, slicers).unionByName(by_hour),
     ]
-    users, *others = run_together(plays.sparkSession, materialize, [_audience(per_user), *additive])
+    users, *others = run_together(plays.sparkSession, materialize, [_audience(per_user, months), *additive])
     return users, *map(_under_every_setting, others)
 
 

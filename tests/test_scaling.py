@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles
-from tests.support import assert_close, physical_plan
+from playmetrics.operators import audience, grouping
+from tests.support import assert_close, day, physical_plan, play, table
 
 
 def exchanges(result):
@@ -27,3 +28,15 @@ def test_a_product_with_the_pairs_moves_only_packed_vectors(spark, monkeypatch,
         product = tiles.with_user_means(tracks, F.col("track_id"))
         assert "ENSURE_REQUIREMENTS" not in physical_plan(product)
         assert_close(product.collect(), enumerate(counts.T @ (counts @ np.arange(20) / counts.sum(axis=1))))
+
+
+def test_users_are_counted_per_month_from_one_row_per_era(spark):
+    dates = [day("1969-12-01"), day("2023-12-01"), day("2024-01-01"), day("2025-06-01"), day("2027-12-01")]
+    plays = [play(user_id=user, listen_date=date) for user in (1, 1, 2, None) for date in dates]
+    dated = table(spark, "plays", [*plays, play(user_id=None, listen_date=day("2025-07-01"))])
+    users = dated.withColumns(audience.month_bits()).groupBy("user_id", "era").agg(F.bit_or("months").alias("months"))
+    assert users.where("user_id = 1").count() == 3
+    cells = grouping.tally(dated, F.col("listen_date").alias("month_start"))
+    counted = audience.users_per_subset(users, cells, [["month_start"], []], ["streams"])
+    expected = [(None, False, 2, 21), (day("2025-07-01"), True, 0, 1), *[(date, True, 2, 4) for date in dates]]
+    assert_close(counted.collect(), expected)
