@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles
-from playmetrics.operators import audience, grouping
+from playmetrics.operators import audience, grouping, staging
+from playmetrics.sources.parquet_files import read_tables
 from tests.support import assert_close, day, physical_plan, play, table
 
 
@@ -40,3 +41,7 @@ def test_users_are_counted_per_month_from_one_row_per_era(spark):
     counted = audience.users_per_subset(users, cells, [["month_start"], []], ["streams"])
     expected = [(None, False, 2, 21), (day("2025-07-01"), True, 0, 1), *[(date, True, 2, 4) for date in dates]]
     assert_close(counted.collect(), expected)
+
+
+def test_plays_are_not_sorted_to_be_enriched(spark, awkward_folder, without_broadcasts):
+    assert "Sort" not in physical_plan(staging.enrich_streams(*read_tables(spark, awkward_folder, "plays", "tracks")))
