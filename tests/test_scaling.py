@@ -2,14 +2,17 @@
 
 import re
 from contextlib import closing
+from unittest import mock
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles
-from playmetrics.operators import audience, grouping, staging
+from playmetrics.operators import audience, engagement, grouping, staging
+from playmetrics.queries import all_queries
 from playmetrics.sources.parquet_files import read_tables
-from tests.support import assert_close, day, physical_plan, play, table
+from tests.support import assert_close, day, physical_plan, play, rows, table
 
 
 def exchanges(result):
@@ -45,3 +48,23 @@ def test_users_are_counted_per_month_from_one_row_per_era(spark):
 
 def test_plays_are_not_sorted_to_be_enriched(spark, awkward_folder, without_broadcasts):
     assert "Sort" not in physical_plan(staging.enrich_streams(*read_tables(spark, awkward_folder, "plays", "tracks")))
+
+
+@pytest.fixture
+def query(spark, awkward_folder, without_broadcasts):
+    return lambda name: all_queries()[name](spark, awkward_folder)
+
+
+@pytest.fixture
+def first_stored(query):
+    def run(module, name):
+        with mock.patch.object(module, "materialize", wraps=module.materialize) as stored:
+            query(name)
+        return stored.call_args_list[0].args[0]
+
+    return run
+
+
+def test_the_cube_keeps_no_row_per_user_and_month(first_stored):
+    per_user = first_stored(engagement, "engagement_cube").dropna(subset="user_id")
+    assert rows(per_user.select("month_start").distinct()) == [(None,)]
