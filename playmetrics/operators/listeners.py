@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmetrics.functions.measures import flag_counts, or_zero, percent, ratio, seconds_heard, sums, total_revenue
 from playmetrics.functions.plays import has_valid_hour
 from playmetrics.operators.calendar import in_calendar, last_day
-from playmetrics.operators.grouping import tally
+from playmetrics.operators.grouping import group_in_tasks, tally, task_count
 from playmetrics.operators.joins import Lookups
 
 
@@ -85,11 +85,12 @@ def listener_totals(plays: DataFrame) -> DataFrame:
 def listening_sessions(plays: DataFrame) -> DataFrame:
     """Each user's runs of consecutive clock hours with a play, across midnight too."""
     clock_hour = F.unix_date("listen_date").cast("bigint") * 24 + F.col("listen_hour")
+    timed = plays.dropna(subset=["user_id", "listen_date"]).where(has_valid_hour()).withColumn("clock_hour", clock_hour)
+    tasks = task_count(plays.select("user_id", "listen_date"))
     hours = (
-        plays.dropna(subset=["user_id", "listen_date"])
-        .where(has_valid_hour())
-        .groupBy("user_id", clock_hour.alias("clock_hour"))
+        group_in_tasks(timed, tasks, "user_id", "clock_hour")
         .agg(F.count("*").alias("streams"), F.count_if("is_skipped").alias("skips"), seconds_heard().alias("seconds"))
+        .repartition(tasks, "user_id")
     )
     # Within a run the hour and its position rise together, so their difference names the run.
     session = F.col("clock_hour") - F.row_number().over(Window.partitionBy("user_id").orderBy("clock_hour"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmetrics.models import pair_tiles
 from playmetrics.operators import audience, engagement, grouping, staging
 from playmetrics.queries import all_queries
-from playmetrics.sources.parquet_files import read_tables
+from playmetrics.sources.parquet_files import read_table, read_tables
 from tests.support import assert_close, day, physical_plan, play, rows, table
 
 
@@ -68,3 +68,16 @@ def first_stored(query):
 def test_the_cube_keeps_no_row_per_user_and_month(first_stored):
     per_user = first_stored(engagement, "engagement_cube").dropna(subset="user_id")
     assert rows(per_user.select("month_start").distinct()) == [(None,)]
+
+
+@pytest.fixture
+def tasks(spark, awkward_folder, monkeypatch):
+    """Make tasks so small that the plays need more of them than there are shuffle partitions."""
+    keys = read_table(spark, awkward_folder, "plays").select("user_id", "listen_date")
+    monkeypatch.setattr(grouping, "KEY_BYTES_PER_TASK", grouping.estimated_bytes(keys) / 10.5)
+    return 11
+
+
+def test_sessions_are_found_in_as_many_tasks_as_the_plays_need(query, tasks):
+    expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, clock_hour, {tasks})"]
+    assert exchanges(query("listening_sessions")) == expected
