@@ -7,7 +7,7 @@ therefore knows its counts in full and passes on only each track's best partners
 
 No basket is capped. Each of its entries travels at most once per block, and both the pairing of its pieces
 and their arithmetic are shared out over many tasks. With many blocks the pieces of an ordinary basket are
-single tracks; its pairs are then simply counted, within each task first, before they reach their tiles.
+single tracks. It is paired where it is gathered, and its pairs go straight to their tiles unless both are hits.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmetrics.operators.grouping import top_per_group
+from playmetrics.operators.grouping import task_count, top_per_group
 from playmetrics.operators.joins import lookup
 from playmetrics.session import materialize, shipped, shuffle_partitions
 
@@ -30,6 +30,9 @@ TILE_ENTRIES = 2_000_000
 ADDITIONS_PER_STEP = 200_000
 # The pieces of a basket are paired in one task, or *lane*, per this many of its tracks.
 TRACKS_PER_LANE = 64
+# Equal pairs of pieces are counted on the way to their tile if they can have more copies or entries than this.
+MOST_UNCOUNTED_COPIES = 1000
+MOST_UNCOUNTED_ENTRIES = 16
 
 _BASKET = ["user_id", "listen_date"]
 _PARTNERS = "track_id bigint, other_track_id bigint, shared_baskets bigint, similarity double"
@@ -130,23 +133,51 @@ def _block_count(sizes: DataFrame) -> int:
 def paired_pieces(members: DataFrame, sizes: DataFrame, blocks: int) -> DataFrame:
     """For each basket and tile, the basket's pieces in the tile's ``low_block`` (``left``) and ``high_block``.
 
-    A large basket has a pair of pieces for almost every tile, so it is joined in several lanes. Each takes some
-    of the left pieces and all right ones. ``sizes`` has the ``count`` of each basket's tracks.
+    An ordinary basket is one row, whose pieces are paired without a shuffle. A large basket has a pair of pieces
+    for almost every tile, so it is joined in several lanes. Each takes some of the left pieces and all right ones.
+    ``sizes`` has the ``count`` of each basket's tracks.
     """
-    basket, lanes = F.xxhash64(*_BASKET).alias("basket"), F.coalesce("lanes", F.lit(1))
+    basket, lanes = F.xxhash64(*_BASKET).alias("basket"), F.col("lanes")
     large = sizes.where(F.col("count") > TRACKS_PER_LANE).groupBy(basket)
     large = large.agg(F.least(F.ceil(F.max("count") / TRACKS_PER_LANE), F.lit(blocks)).alias("lanes"))
-    pieces = materialize(
-        members.groupBy(*_BASKET, F.pmod(F.hash("track_id"), F.lit(blocks)).alias("block")).agg(
-            F.sort_array(F.collect_list(F.struct("baskets", "track_id"))).alias("piece")
-        )
+
+    def block_of(track_id: Column) -> Column:
+        return F.pmod(F.hash(track_id), F.lit(blocks))
+
+    def piece_in(block: Column) -> Column:
+        piece = F.filter("entries", lambda entry: block_of(entry["track_id"]) == block)
+        return F.struct(block.alias("block"), piece.alias("piece"))
+
+    reached = F.array_distinct(F.transform("entries.track_id", block_of))
+    gathered = materialize(
+        lookup(members.select("*", basket), materialize(large), "basket", hashed=True)
+        .groupBy(*_BASKET, "lanes", F.when(lanes.isNotNull(), block_of(F.col("track_id"))).alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("baskets", "track_id"))).alias("entries"))
+        .where(lanes.isNotNull() | (F.size("entries") > 1))
+        .select(*_BASKET, "lanes", F.transform(reached, piece_in).alias("pieces"))
+    )
+    ordinary = (
+        gathered.where(lanes.isNull())
+        .select("pieces", F.inline("pieces").alias("low_block", "left"))
+        .select("low_block", "left", F.inline("pieces").alias("high_block", "right"))
     )
-    pieces = lookup(pieces.select("*", basket), materialize(large), "basket")
+    pieces = gathered.where(lanes.isNotNull()).select(*_BASKET, "lanes", F.inline("pieces"))
     left = pieces.select(*_BASKET, F.col("block") % lanes, "block", "piece")
     right = pieces.select(*_BASKET, F.explode(F.sequence(F.lit(0), lanes - 1)), "block", "piece")
     low, high, lane = F.col("low_block"), F.col("high_block"), [*_BASKET, "lane"]
     paired = left.toDF(*lane, "low_block", "left").join(right.toDF(*lane, "high_block", "right"), lane)
-    return paired.where((low < high) | ((low == high) & (F.size("left") > 1))).drop(*lane)
+    return paired.drop(*lane).unionByName(ordinary).where((low < high) | ((low == high) & (F.size("left") > 1)))
+
+
+def _with_copies(paired: DataFrame) -> DataFrame:
+    """Count the ``copies`` of pairs that would otherwise flood their tile: those of hits, and those of large pieces.
+
+    The others seldom repeat, and are spared that shuffle. No pair has more copies than its rarest track has baskets.
+    """
+    rarest = F.least(*[F.get(side, 0)["baskets"] for side in ("left", "right")])
+    floods = (rarest > MOST_UNCOUNTED_COPIES) | (F.size("left") + F.size("right") > MOST_UNCOUNTED_ENTRIES)
+    counted = paired.where(floods).groupBy(*paired.columns).agg(F.count("*").alias("copies"))
+    return counted.unionByName(paired.where(~floods).withColumn("copies", F.lit(1)))
 
 
 def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
@@ -164,12 +195,10 @@ def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> Da
     frequent = members.groupBy("track_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)
     sizes = materialize(members.groupBy(*_BASKET).count())
     spark, low, high = plays.sparkSession, F.col("low_block"), F.col("high_block")
-    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism, task_count(sizes))
+    entries = lookup(members, frequent, "track_id", "inner", hashed=True)
     candidates = (
-        paired_pieces(lookup(members, frequent, "track_id", "inner"), sizes, _block_count(sizes))
-        # Equal pieces are counted rather than repeated, or two hits would flood their tile.
-        .groupBy(low, high, "left", "right")
-        .agg(F.count("*").alias("copies"))
+        _with_copies(paired_pieces(entries, sizes, _block_count(sizes)))
         # A tile's work is not in proportion to its bytes, so tiles are dealt out in turn, not packed by size.
         .withColumn("task", ((high / 2 * (high + 1) + low) % tasks).cast("int"))
         .repartitionById(tasks, "task")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles
-from playmetrics.operators import audience, engagement, grouping, staging
+from playmetrics.operators import audience, co_listening, engagement, grouping, staging
 from playmetrics.queries import all_queries
 from playmetrics.sources.parquet_files import read_table, read_tables
 from tests.support import assert_close, day, physical_plan, play, rows, table
@@ -81,3 +81,15 @@ def tasks(spark, awkward_folder, monkeypatch):
 def test_sessions_are_found_in_as_many_tasks_as_the_plays_need(query, tasks):
     expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, clock_hour, {tasks})"]
     assert exchanges(query("listening_sessions")) == expected
+
+
+def test_ordinary_baskets_are_paired_without_a_join_and_only_hits_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(co_listening, "MOST_UNCOUNTED_COPIES", 2)
+    baskets = [(1, 2), (1, 2), (1, 2), (3, 4), (3, 4)]
+    plays = [play(user_id=user, track_id=track_id) for user, basket in enumerate(baskets) for track_id in basket]
+    members = table(spark, "plays", plays).withColumn("baskets", F.when(F.col("track_id") < 3, 3).otherwise(2))
+    paired = co_listening.paired_pieces(members, members.groupBy("user_id", "listen_date").count(), blocks=4)
+    assert "Join" not in paired._jdf.queryExecution().optimizedPlan().children().last().toString()
+    assert rows(co_listening._with_copies(paired), "copies") == [(1,), (1,), (3,)]
+    expected = [(1, 1, 2, 3, 1.0), (2, 1, 1, 3, 1.0), (3, 1, 4, 2, 1.0), (4, 1, 3, 2, 1.0)]
+    assert rows(co_listening.co_listened_tracks(table(spark, "plays", plays))) == expected
