@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import count_where
 from playmetrics.operators.calendar import in_calendar
+from playmetrics.operators.grouping import group_in_tasks, task_count
 from playmetrics.schemas import ALGORITHMIC
 from playmetrics.session import materialize
 
@@ -35,10 +36,12 @@ def _snapshots(plays: DataFrame, calendar: DataFrame, as_of: dt.date, until: dt.
         "free": ~F.col("is_subscriber"),
         "algorithmic": F.col("stream_source") == ALGORITHMIC,
     }
+    dated = in_calendar(plays.dropna(subset="user_id").where(F.col("listen_date") <= until), calendar)
+    tasks = task_count(plays.select("user_id", "listen_date"))
     days = (
-        in_calendar(plays.dropna(subset="user_id").where(F.col("listen_date") <= until), calendar)
-        .groupBy("user_id", "listen_date")
+        group_in_tasks(dated, tasks, "user_id", "listen_date")
         .agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+        .repartition(tasks, "user_id")
     )
     age = F.col("age")
     past = age >= 0

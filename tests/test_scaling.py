@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmetrics.models import pair_tiles
+from playmetrics.models import pair_tiles, propensity
 from playmetrics.operators import audience, co_listening, engagement, grouping, staging
 from playmetrics.queries import all_queries
 from playmetrics.sources.parquet_files import read_table, read_tables
@@ -93,3 +93,8 @@ def test_ordinary_baskets_are_paired_without_a_join_and_only_hits_are_counted(sp
     assert rows(co_listening._with_copies(paired), "copies") == [(1,), (1,), (3,)]
     expected = [(1, 1, 2, 3, 1.0), (2, 1, 1, 3, 1.0), (3, 1, 4, 2, 1.0), (4, 1, 3, 2, 1.0)]
     assert rows(co_listening.co_listened_tracks(table(spark, "plays", plays))) == expected
+
+
+def test_churn_histories_are_summed_in_as_many_tasks_as_the_plays_need(first_stored, tasks):
+    expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, listen_date, {tasks})"]
+    assert exchanges(first_stored(propensity, "churn_prediction"))[:2] == expected
