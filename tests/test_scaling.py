@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles, propensity
 from playmetrics.operators import audience, co_listening, engagement, grouping, staging
+from playmetrics.plans import load
 from playmetrics.queries import all_queries
+from playmetrics.schemas import DIM_TRACK
+from playmetrics.sources.csv_files import write_csv
 from playmetrics.sources.parquet_files import read_table, read_tables
-from tests.support import assert_close, day, physical_plan, play, rows, table
+from tests.support import assert_close, day, physical_plan, play, rows, table, track
 
 
 def exchanges(result):
@@ -98,3 +101,12 @@ def test_ordinary_baskets_are_paired_without_a_join_and_only_hits_are_counted(sp
 def test_churn_histories_are_summed_in_as_many_tasks_as_the_plays_need(first_stored, tasks):
     expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, listen_date, {tasks})"]
     assert exchanges(first_stored(propensity, "churn_prediction"))[:2] == expected
+
+
+def test_compressed_parts_load_like_plain_ones(spark, tmp_path, warehouse):
+    titles = ["a,b", 'say "hi"', "two\nlines", "two\r\nlines", " Forró "]
+    tracks = table(spark, "tracks", [track(number, track_title=title) for number, title in enumerate(titles)])
+    write_csv(tracks.repartition(2), str(tmp_path / "tracks.csv"), compressed=True)
+    assert {part.suffix for part in (tmp_path / "tracks.csv").glob("part-*")} == {".gz"}
+    assert load.load_table(warehouse, DIM_TRACK, str(tmp_path / "tracks.csv")).status == load.LOADED
+    assert rows(warehouse.table(DIM_TRACK.name)) == rows(tracks)
