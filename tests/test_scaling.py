@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles, propensity
-from playmetrics.operators import audience, co_listening, engagement, grouping, staging
+from playmetrics.operators import audience, co_listening, engagement, grouping, insights, joins, staging
 from playmetrics.plans import load
 from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
@@ -110,3 +110,13 @@ def test_compressed_parts_load_like_plain_ones(spark, tmp_path, warehouse):
     assert {part.suffix for part in (tmp_path / "tracks.csv").glob("part-*")} == {".gz"}
     assert load.load_table(warehouse, DIM_TRACK, str(tmp_path / "tracks.csv")).status == load.LOADED
     assert rows(warehouse.table(DIM_TRACK.name)) == rows(tracks)
+
+
+def test_the_best_path_never_sorts_plays(first_stored):
+    assert "Sort" not in physical_plan(first_stored(insights, "decomposition_best_path"))
+
+
+def test_a_dimension_too_large_for_hash_tables_is_merged(spark, awkward_folder, monkeypatch, without_broadcasts):
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 1)
+    plays, tracks = read_tables(spark, awkward_folder, "plays", "tracks")
+    assert "SortMergeJoin" in physical_plan(joins.with_attributes(plays, ["main_genre"], tracks))
