@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import or_zero, ratio
 from playmetrics.operators.calendar import first_day, in_calendar
-from playmetrics.operators.grouping import tally
+from playmetrics.operators.grouping import group_in_tasks, tally, task_count
 
 # A breakout is at least this multiple of the track's own baseline.
 BREAKOUT_RATIO = 3
@@ -68,8 +68,9 @@ def breakouts_vs_median(
 
 
 def track_days(plays: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Plays per track and calendar day."""
-    return tally(in_calendar(plays.dropna(subset="track_id"), calendar), "track_id", "listen_date")
+    """Plays per track and calendar day, in tasks of a fixed size."""
+    keys, dated = ("track_id", "listen_date"), in_calendar(plays.dropna(subset="track_id"), calendar)
+    return group_in_tasks(dated, task_count(plays.select(*keys)), *keys).agg(F.count("*").alias("streams"))
 
 
 def daily_breakouts(daily: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def create_appendable(warehouse: Warehouse, table: str, schema: StructType, layo
     warehouse.create(table, record(schema, delivery=TEXT), by_delivery)
 
 
-def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery: Delivery) -> bool:
+def append_delivery(
+    warehouse: Warehouse, table: str, rows: DataFrame, delivery: Delivery, rebalance: bool = True
+) -> bool:
     """Add a delivery's rows to a table exactly once. Returns false if it had them already.
 
     The rows go to partitions of their own, so nothing that other deliveries brought is rewritten. They
@@ -63,7 +65,7 @@ def append_delivery(warehouse: Warehouse, table: str, rows: DataFrame, delivery:
     if delivery.name in applied:
         return False
     marked = rows.withColumn("delivery", F.lit(delivery.name))
-    warehouse.add_partitions(table, marked, delivery.recorded_after(applied))
+    warehouse.add_partitions(table, marked, delivery.recorded_after(applied), rebalance)
     return True
 
 

@@ -142,13 +142,14 @@ class Warehouse:
         folder = output.write(stored.layout.writer(rows).parquet)
         self._publish(name, output, [folder], _Description(rows.schema, stored.layout, deliveries or stored.deliveries))
 
-    def add_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str]) -> None:
+    def add_partitions(self, name: str, rows: DataFrame, deliveries: Sequence[str], rebalance: bool = True) -> None:
         """Add rows that fall in partitions the table does not have yet, recording ``deliveries`` in the same step.
 
-        Only the new partitions are listed and registered.
+        Only the new partitions are listed and registered. Rows that are in tasks of a good size need no ``rebalance``.
         """
         output, stored = self._open(name)
-        folder, before = output.write(stored.layout.writer(rows.to(stored.schema)).parquet), output.current
+        writer = stored.layout.writer if rebalance else stored.layout.task_writer
+        folder, before = output.write(writer(rows.to(stored.schema)).parquet), output.current
         added = [f"{output.root}/{leaf}" for leaf in self._partitions(output.root, folder, stored.layout)]
         folders = [*before.folders, folder] if added else before.folders
         output.publish(folders, **replace(stored, deliveries=deliveries).details())

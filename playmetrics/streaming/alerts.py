@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmetrics.functions.dates import month_start
 from playmetrics.operators.breakouts import ALERT_BASELINE_DAYS, daily_breakouts, track_days
+from playmetrics.operators.grouping import task_count
 from playmetrics.plans.incremental import Delivery, append_delivery, create_appendable
 from playmetrics.schemas import DATE, INTEGER, NUMBER, record
 from playmetrics.sources.warehouse import Warehouse
@@ -32,9 +33,11 @@ def _reassess(alerts: DataFrame, counts: DataFrame, arrived: DataFrame, calendar
         days = F.date_sub("first_played", days_before), F.date_add("last_played", ALERT_BASELINE_DAYS)
         return (F.col("track_id") == F.col("played_id")) & F.col("listen_date").between(*days)
 
+    recent = counts.where(F.col("month_start").between(F.trunc(since, "month"), until))
     daily = (
-        counts.where(F.col("month_start").between(F.trunc(since, "month"), until))
-        .join(played, near_new_plays(ALERT_BASELINE_DAYS), "left_semi")
+        recent.repartition(task_count(recent), "track_id")
+        # ``played`` has each track once. A semi join would be moved ahead of the repartition, into larger tasks.
+        .join(played, near_new_plays(ALERT_BASELINE_DAYS))
         .groupBy("track_id", "listen_date")
         .agg(F.sum("streams").alias("streams"))
     )
@@ -60,7 +63,8 @@ def start_breakout_alerts(
     warehouse.create(BREAKOUT_ALERTS, alert, BY_MONTH)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        append_delivery(warehouse, TRACK_DAYS, track_days(batch, calendar).select("*", month_start()), delivery)
+        days = track_days(batch, calendar).select("*", month_start())
+        append_delivery(warehouse, TRACK_DAYS, days, delivery, rebalance=False)
         counts = warehouse.table(TRACK_DAYS)
         arrived = counts.where(F.col("delivery") == delivery.name)
         months = _affected_months(arrived)

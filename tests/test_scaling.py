@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.models import pair_tiles, propensity
-from playmetrics.operators import audience, co_listening, engagement, grouping, insights, joins, staging
+from playmetrics.operators import audience, breakouts, co_listening, engagement, grouping, insights, joins, staging
 from playmetrics.plans import load
 from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
@@ -120,3 +120,8 @@ def test_a_dimension_too_large_for_hash_tables_is_merged(spark, awkward_folder,
     monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 1)
     plays, tracks = read_tables(spark, awkward_folder, "plays", "tracks")
     assert "SortMergeJoin" in physical_plan(joins.with_attributes(plays, ["main_genre"], tracks))
+
+
+def test_track_days_are_counted_in_as_many_tasks_as_the_plays_need(spark, awkward_folder, tasks):
+    days = breakouts.track_days(*read_tables(spark, awkward_folder, "plays", "calendar_days"))
+    assert exchanges(days)[0] == f"hashpartitioning(track_id, listen_date, {tasks})"
