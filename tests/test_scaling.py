@@ -125,3 +125,7 @@ def test_a_dimension_too_large_for_hash_tables_is_merged(spark, awkward_folder,
 def test_track_days_are_counted_in_as_many_tasks_as_the_plays_need(spark, awkward_folder, tasks):
     days = breakouts.track_days(*read_tables(spark, awkward_folder, "plays", "calendar_days"))
     assert exchanges(days)[0] == f"hashpartitioning(track_id, listen_date, {tasks})"
+
+
+def test_the_tree_streams_plays_past_both_dimensions(query):
+    assert re.findall(r"\w+Join", physical_plan(query("decomposition_tree"))) == ["ShuffledHashJoin"] * 2
