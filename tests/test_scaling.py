@@ -129,3 +129,8 @@ def test_track_days_are_counted_in_as_many_tasks_as_the_plays_need(spark, awkwar
 
 def test_the_tree_streams_plays_past_both_dimensions(query):
     assert re.findall(r"\w+Join", physical_plan(query("decomposition_tree"))) == ["ShuffledHashJoin"] * 2
+
+
+def test_conversion_histories_are_summed_in_as_many_tasks_as_the_plays_need(first_stored, tasks):
+    expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, listen_date, {tasks})"]
+    assert exchanges(first_stored(propensity, "conversion_propensity"))[:2] == expected
