@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmetrics.functions.csv_text import inferred_type
 from playmetrics.models import pair_tiles, propensity
 from playmetrics.operators import audience, breakouts, co_listening, engagement, grouping, insights, joins, staging
 from playmetrics.plans import load
@@ -134,3 +135,17 @@ def test_the_tree_streams_plays_past_both_dimensions(query):
 def test_conversion_histories_are_summed_in_as_many_tasks_as_the_plays_need(first_stored, tasks):
     expected = [f"hashpartitioning(user_id, {tasks})", f"hashpartitioning(user_id, listen_date, {tasks})"]
     assert exchanges(first_stored(propensity, "conversion_propensity"))[:2] == expected
+
+
+def test_usual_flags_are_inferred_before_any_pattern_and_odd_values_keep_their_type(spark):
+    spellings = {
+        "bigint": ["0", "-7", "9" * 18, str(2**63 - 1), str(-(2**63)), "0" * 30],
+        "double": ["1.5", "-0.000001", str(2**63), "9" * 400 + ".0"],
+        "boolean": ["True", "False", "tRUE", "FALSE"],
+        "date": ["2024-02-29"],
+        "string": ["", "-", "1.", ".5", " 1", "1e3", "Radio", "Search", "2025-02-29", "0000-01-01", "2025-1-1", "é"],
+    }
+    expected = [(text, kind) for kind, texts in spellings.items() for text in texts]
+    inferred = spark.createDataFrame(expected, ["text", "kind"]).groupBy("text").agg(inferred_type(F.col("text")))
+    assert "IN(True,False)" in physical_plan(inferred).replace(" ", "").partition("RLIKE")[0]
+    assert_close(inferred.collect(), expected)
