@@ -149,3 +149,7 @@ def test_usual_flags_are_inferred_before_any_pattern_and_odd_values_keep_their_t
     inferred = spark.createDataFrame(expected, ["text", "kind"]).groupBy("text").agg(inferred_type(F.col("text")))
     assert "IN(True,False)" in physical_plan(inferred).replace(" ", "").partition("RLIKE")[0]
     assert_close(inferred.collect(), expected)
+
+
+def test_influencers_stream_plays_past_both_dimensions(query):
+    assert re.findall(r"\w+Join", physical_plan(query("key_influencers"))) == ["ShuffledHashJoin"] * 2
