@@ -77,7 +77,7 @@ def publish_conformed_star(plays: DataFrame, sources: Mapping[str, DataFrame], w
 
     run_together(warehouse.spark, publish, DIMENSIONS)
     keys = {dimension.key: _member_key(dimension.play_column) for dimension in DIMENSIONS}
-    warehouse.write_fact(FACT.name, plays.withColumns(keys))
+    warehouse.write_fact(FACT.name, plays, **keys)
     require(star_tests(warehouse))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType, TimestampType
 
@@ -23,15 +23,15 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def writer(self, rows: DataFrame, **derived: Column) -> DataFrameWriter:
         """Few, sorted files per partition. Unlike ``repartition``, a rebalance splits a heavy day over tasks."""
-        return self.task_writer(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
+        return self.task_writer(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, **derived)
 
-    def task_writer(self, rows: DataFrame) -> DataFrameWriter:
-        """One sorted file for each partition that a task has rows of."""
+    def task_writer(self, rows: DataFrame, **derived: Column) -> DataFrameWriter:
+        """One sorted file for each partition that a task has rows of, with the ``derived`` columns added last."""
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        return rows.write.partitionBy(*self.partition_by)
+        return (rows.withColumns(derived) if derived else rows).write.partitionBy(*self.partition_by)
 
 
 FLAT = Layout()
@@ -118,17 +118,25 @@ class Warehouse:
             self._publish(name, output, [folder], _Description(schema, layout))
 
     def replace(
-        self, name: str, rows: DataFrame, layout: Layout = FLAT, provided: Callable[[], bool] = lambda: True
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: Layout = FLAT,
+        provided: Callable[[], bool] = lambda: True,
+        **derived: Column,
     ) -> None:
-        """Replace the whole table, or create it, if ``provided`` holds once the rows are written."""
+        """Replace the whole table, or create it, if ``provided`` holds once the rows are written.
+
+        ``derived`` columns are worked out as the rows are written, so they are neither shuffled nor sorted.
+        """
         output = self._output(name)
-        folder = output.write(layout.writer(rows).parquet)
+        folder = output.write(layout.writer(rows, **derived).parquet)
         if provided():
-            self._publish(name, output, [folder], _Description(rows.schema, layout))
+            self._publish(name, output, [folder], _Description(rows.withColumns(derived).schema, layout))
 
-    def write_fact(self, name: str, plays: DataFrame) -> None:
+    def write_fact(self, name: str, plays: DataFrame, **derived: Column) -> None:
         """Replace a table of plays, partitioned by day and clustered by track and source."""
-        self.replace(name, plays, FACT_LAYOUT)
+        self.replace(name, plays, FACT_LAYOUT, **derived)
 
     def materialize_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild an unpartitioned table in full and return what was stored."""

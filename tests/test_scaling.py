@@ -16,6 +16,7 @@ from playmetrics.queries import all_queries
 from playmetrics.schemas import DIM_TRACK
 from playmetrics.sources.csv_files import write_csv
 from playmetrics.sources.parquet_files import read_table, read_tables
+from playmetrics.sources.warehouse import FACT_LAYOUT
 from tests.support import assert_close, day, physical_plan, play, rows, table, track
 
 
@@ -153,3 +154,11 @@ def test_usual_flags_are_inferred_before_any_pattern_and_odd_values_keep_their_t
 
 def test_influencers_stream_plays_past_both_dimensions(query):
     assert re.findall(r"\w+Join", physical_plan(query("key_influencers"))) == ["ShuffledHashJoin"] * 2
+
+
+def test_derived_columns_of_a_fact_are_stored_but_neither_shuffled_nor_sorted(spark, warehouse):
+    plays, key = table(spark, "plays", [play(user_id=5), play(user_id=6)]), F.col("user_id").cast("string")
+    above_the_sort, _, below = physical_plan(FACT_LAYOUT.writer(plays, user_key=key)._df).partition("Sort")
+    assert "user_key" in above_the_sort and "user_key" not in below and "Exchange" in below
+    warehouse.write_fact("fact", plays, user_key=key)
+    assert rows(warehouse.table("fact")) == rows(plays.withColumn("user_key", key))
