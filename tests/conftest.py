@@ -30,6 +30,13 @@ def without_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def without_temporary_views(spark):
+    """Drop the views that earlier tests left in the shared session, which every namespace would list."""
+    for view in spark.sql("SHOW VIEWS").where("isTemporary").collect():
+        spark.catalog.dropTempView(view.viewName)
+
+
 @pytest.fixture(scope="session")
 def awkward_tables():
     return awkward.tables()

@@ -114,7 +114,7 @@ def test_opening_a_warehouse_brings_the_catalog_up_to_date(spark, tmp_path):
     assert [scan_table(spark, namespace, name).count() for name in ("numbers", "fact")] == [4, 2]
 
 
-def test_a_table_keeps_its_name_whichever_statement_a_job_stops_at(spark, tmp_path):
+def test_a_table_keeps_its_name_whichever_statement_a_job_stops_at(spark, tmp_path, without_temporary_views):
     namespace, run_sql = unique_namespace("test"), spark.sql
     for stop_at in count():
         warehouse, statements = Warehouse(spark, str(tmp_path), namespace), count()
