@@ -15,7 +15,7 @@ from playmetrics.functions.dates import month_start
 from playmetrics.functions.measures import count_where, or_zero, percent, share_pct, sums
 from playmetrics.functions.plays import tier
 from playmetrics.operators.calendar import calendar_months, fill_months, in_calendar, with_previous_month
-from playmetrics.operators.grouping import for_each
+from playmetrics.operators.grouping import for_each, task_count
 
 # So many months make an *era*, and a user's months within one are the bits of a single number.
 MONTHS_PER_ERA = 48
@@ -56,25 +56,32 @@ def users_per_subset(
     """
     keys, flags = subsets[0], [f"by_{key}" for key in subsets[0]]
 
-    def per_subset(rows: DataFrame, always: Sequence[str], *aggregates: Column) -> DataFrame:
-        grouped = rows.groupingSets([[*always, *subset] for subset in subsets], *always, *keys)
-        return grouped.agg(*[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *aggregates)
+    def cell(subset: Sequence[str]) -> Column:
+        kept = [F.when(F.lit(key in subset), F.col(key)).alias(key) for key in keys]
+        return F.struct(*kept, *[F.lit(key in subset).alias(f"by_{key}") for key in keys])
 
     # Until the users are counted, the era stands in for the month.
     eras = users.dropna(subset="user_id").withColumn("month_start", F.col("era"))
     months = F.when(F.col("by_month_start"), F.col("months")).otherwise(1)
     span = F.sequence(F.bit_count(months.bitwiseAND(-months) - 1), F.ceil(F.log2(months)).cast("int"))
     number = F.col("month_start") * MONTHS_PER_ERA + F.col("bit")
+    # Users are dealt out before they are repeated. Grouping sets would shuffle them once per subset.
     active = (
-        per_subset(eras, ["user_id", *by], F.bit_or("months").alias("months"))
+        eras.repartition(task_count(users), "user_id")
+        .select("user_id", *by, "months", F.inline(F.array(*map(cell, subsets))))
+        .groupBy("user_id", *by, *keys, *flags)
+        .agg(F.bit_or("months").alias("months"))
         .withColumn("bit", F.explode(span))
         .where(F.bit_get(months, F.col("bit")) == 1)
         .groupBy(*by, *keys, *flags, "bit")
         .agg(F.count("*").alias("active_users"))
         .withColumn("month_start", F.add_months(F.make_date(F.lit(1), F.lit(1), F.lit(1)), number - 12))
     )
+    summed = cells.groupingSets([[*by, *subset] for subset in subsets], *by, *keys).agg(
+        *[(F.grouping(key) == 0).alias(f"by_{key}") for key in keys], *sums(*totals)
+    )
     return (
-        active.unionByName(per_subset(cells, by, *sums(*totals)), allowMissingColumns=True)
+        active.unionByName(summed, allowMissingColumns=True)
         .groupBy(*by, *keys, *flags)
         .agg(or_zero(F.sum("active_users")).alias("active_users"), *sums(*totals))
     )

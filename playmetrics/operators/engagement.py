@@ -20,7 +20,7 @@ from playmetrics.functions.measures import (
 )
 from playmetrics.operators.audience import month_bits, users_per_subset
 from playmetrics.operators.calendar import in_calendar
-from playmetrics.operators.grouping import tally
+from playmetrics.operators.grouping import tally, task_count
 from playmetrics.operators.joins import Lookups, counted, join_counted, suppliers, with_attributes
 from playmetrics.session import materialize
 
@@ -102,9 +102,12 @@ def engagement_cube(plays: DataFrame, tracks: DataFrame, listeners: DataFrame, c
     """
     counts, slicers = flag_counts(), ["country", "main_genre"]
     grains = [[*slicers, "user_id", "era"], [*slicers, "month_start"]]
+    dated, tasks = in_calendar(plays, calendar), task_count(plays.select("user_id", "listen_date"))
+    described = with_attributes(dated, slicers, tracks)
+    for countries in suppliers(plays, slicers, [listeners]):
+        described = Lookups(dated).join(described, countries, "user_id", hashed=True, tasks=tasks)
     summary = materialize(
-        with_attributes(in_calendar(plays, calendar), slicers, tracks, listeners)
-        .withColumns({"month_start": month_start(), **month_bits()})
+        described.withColumns({"month_start": month_start(), **month_bits()})
         .groupingSets(grains, *slicers, "user_id", "era", "month_start")
         .agg(*counts.values(), F.bit_or("months").alias("months"))
     )

@@ -96,7 +96,13 @@ class Lookups:
         self._salts = cache(lambda key: _salt_count(source, key))
 
     def join(
-        self, facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hashed: bool = False
+        self,
+        facts: DataFrame,
+        dimension: DataFrame,
+        key: str,
+        how: str = "left",
+        hashed: bool = False,
+        tasks: int | None = None,
     ) -> DataFrame:
         """``facts.join(dimension, key, how)`` for a left, inner, semi or anti join.
 
@@ -106,19 +112,28 @@ class Lookups:
 
         ``hashed`` is for dimensions much smaller than the facts. A task then holds its share of the dimension,
         if that fits, and streams its facts past it instead of sorting them.
+
+        With ``tasks``, the facts are dealt out by key to so many tasks even if the dimension is broadcast. Sums per
+        key then take a group in one task rather than in all of them.
         """
         if how not in ("left", "inner", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            return rows.repartition(tasks, key, "_salt") if tasks else rows
+
         if fits_broadcast(dimension):
+            facts = dealt(self._salted(facts, key)).drop("_salt") if tasks else facts
             return facts.join(F.broadcast(dimension), key, how)
 
-        hashed = hashed and estimated_bytes(dimension) <= HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession)
+        partitions = tasks or shuffle_partitions(facts.sparkSession)
+        hashed = hashed and estimated_bytes(dimension) <= HASHED_BYTES_PER_TASK * partitions
         if how in ("left_semi", "left_anti"):
             dimension = dimension.select(key).distinct()
         every_salt = F.explode(F.sequence(F.lit(0), self._salts(key) - 1))
-        repeated = dimension.dropna(subset=[key]).withColumn("_salt", every_salt)
+        repeated = dealt(dimension.dropna(subset=[key]).withColumn("_salt", every_salt))
         repeated = repeated.hint("shuffle_hash") if hashed else repeated
-        return self._salted(facts, key).join(repeated, [key, "_salt"], how).drop("_salt")
+        return dealt(self._salted(facts, key)).join(repeated, [key, "_salt"], how).drop("_salt")
 
     def _salted(self, facts: DataFrame, key: str) -> DataFrame:
         # A salt has to separate identical plays, which a hash does not, and be the same when a lost task

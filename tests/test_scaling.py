@@ -17,7 +17,7 @@ from playmetrics.schemas import DIM_TRACK
 from playmetrics.sources.csv_files import write_csv
 from playmetrics.sources.parquet_files import read_table, read_tables
 from playmetrics.sources.warehouse import FACT_LAYOUT
-from tests.support import assert_close, day, physical_plan, play, rows, table, track
+from tests.support import assert_close, day, physical_plan, play, rows, settings, table, track
 
 
 def exchanges(result):
@@ -162,3 +162,20 @@ def test_derived_columns_of_a_fact_are_stored_but_neither_shuffled_nor_sorted(sp
     assert "user_key" in above_the_sort and "user_key" not in below and "Exchange" in below
     warehouse.write_fact("fact", plays, user_key=key)
     assert rows(warehouse.table("fact")) == rows(plays.withColumn("user_key", key))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"], ids=["shuffled listeners", "broadcast listeners"])
+def test_the_cube_sums_users_in_as_many_tasks_as_the_plays_need(spark, first_stored, tasks, threshold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert exchanges(first_stored(engagement, "engagement_cube"))[1] == f"hashpartitioning(user_id, _salt, {tasks})"
+
+
+def test_users_are_shuffled_once_for_all_subsets(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "FEWEST_KEY_BYTES", 1)
+    plays = table(spark, "plays", [play(user_id=user, platform_id=kind) for user in (1, 2) for kind in (1, None)])
+    users, cells = plays.withColumns(audience.month_bits()), plays.withColumn("month_start", F.lit(day("2025-01-01")))
+    counted = audience.users_per_subset(users, cells, [["month_start", "platform_id"], ["platform_id"], []])
+    by_user = [keys for keys in exchanges(counted) if "user_id" in keys]
+    assert by_user == [f"hashpartitioning(user_id, {spark.sparkContext.defaultParallelism})"]
+    overall = rows(counted.where("NOT by_month_start"), "platform_id", "by_platform_id", "active_users")
+    assert overall == [(None, False, 2), (None, True, 2), (1, True, 2)]
