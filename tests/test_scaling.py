@@ -13,11 +13,11 @@ from playmetrics.models import pair_tiles, propensity
 from playmetrics.operators import audience, breakouts, co_listening, engagement, grouping, insights, joins, staging
 from playmetrics.plans import load
 from playmetrics.queries import all_queries
-from playmetrics.schemas import DIM_TRACK
+from playmetrics.schemas import DIM_TRACK, FACT
 from playmetrics.sources.csv_files import write_csv
 from playmetrics.sources.parquet_files import read_table, read_tables
 from playmetrics.sources.warehouse import FACT_LAYOUT
-from tests.support import assert_close, day, physical_plan, play, rows, settings, table, track
+from tests.support import HEADER, assert_close, day, physical_plan, play, rows, settings, table, track
 
 
 def exchanges(result):
@@ -179,3 +179,19 @@ def test_users_are_shuffled_once_for_all_subsets(spark, monkeypatch):
     assert by_user == [f"hashpartitioning(user_id, {spark.sparkContext.defaultParallelism})"]
     overall = rows(counted.where("NOT by_month_start"), "platform_id", "by_platform_id", "active_users")
     assert overall == [(None, False, 2), (None, True, 2), (1, True, 2)]
+
+
+@pytest.mark.parametrize("keys", [",1,1,2025-01-06", '1,"",1,2025-01-06', "1,1,1,"])
+def test_a_fact_that_lacks_a_key_is_counted_in_full_but_not_written(warehouse, tmp_path, keys):
+    # Made up for the test: a good line, a deliberately damaged one, and one without a key.
+    starts = ["1,1,1,2025-01-06,12", "1,1,1,2025-01-06,noon", f"{keys},12"]
+    (tmp_path / "plays.csv").write_text("\n".join([HEADER, *(f"{start},Radio,30,True,True,True" for start in starts)]))
+    assert load.load_table(warehouse, FACT, str(tmp_path / "plays.csv")) == (FACT.name, load.REJECTED, 2, 0)
+    assert list(tmp_path.rglob("*.parquet")) == []
+
+
+def test_quoted_text_that_looks_like_a_missing_key_still_loads(spark, warehouse, tmp_path):
+    tracks = table(spark, "tracks", [track(1, track_title="one\n,two")])
+    write_csv(tracks, str(tmp_path / "tracks.csv"))
+    assert load.load_table(warehouse, DIM_TRACK, str(tmp_path / "tracks.csv")).status == load.LOADED
+    assert rows(warehouse.table(DIM_TRACK.name)) == rows(tracks)
