@@ -9,12 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from playmetrics.session import estimated_bytes, shuffle_partitions
+from playmetrics.session import estimated_bytes, input_bytes, shuffle_partitions
 
 # The stored bytes of key columns that one task takes. Two keys of a million plays come to about this.
 KEY_BYTES_PER_TASK = 2 * 2**20
 # Less than this is not worth a task, even if cores are idle.
 FEWEST_KEY_BYTES = 2**16
+# The stored bytes of whole rows that one task sorts: about a million plays.
+SORTED_BYTES_PER_TASK = 8 * 2**20
 # Spark reports an absurdly large size for rows that it knows nothing about.
 _UNKNOWN_SIZE = 2**50
 
@@ -28,6 +30,12 @@ def task_count(keys: DataFrame) -> int:
     return max(busy_cores, math.ceil(size / KEY_BYTES_PER_TASK))
 
 
+def sorting_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to sort these stored rows at a fixed size per task; at least the shuffle partitions."""
+    size, partitions = input_bytes(rows), shuffle_partitions(rows.sparkSession)
+    return partitions if size >= _UNKNOWN_SIZE else max(partitions, math.ceil(size / SORTED_BYTES_PER_TASK))
+
+
 def group_in_tasks(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
     """``groupBy`` for keys that few rows share.
 

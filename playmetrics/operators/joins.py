@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import sums
+from playmetrics.operators.grouping import sorting_tasks
 from playmetrics.session import estimated_bytes, is_shuffled, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.02
@@ -93,6 +94,7 @@ class Lookups:
     """
 
     def __init__(self, source: DataFrame):
+        self._source = source
         self._salts = cache(lambda key: _salt_count(source, key))
 
     def join(
@@ -111,7 +113,8 @@ class Lookups:
         of hot keys are repeated.
 
         ``hashed`` is for dimensions much smaller than the facts. A task then holds its share of the dimension,
-        if that fits, and streams its facts past it instead of sorting them.
+        if that fits, and streams its facts past it instead of sorting them. If it does not fit, the facts are
+        sorted in tasks of a fixed size.
 
         With ``tasks``, the facts are dealt out by key to so many tasks even if the dimension is broadcast. Sums per
         key then take a group in one task rather than in all of them.
@@ -127,7 +130,9 @@ class Lookups:
             return facts.join(F.broadcast(dimension), key, how)
 
         partitions = tasks or shuffle_partitions(facts.sparkSession)
-        hashed = hashed and estimated_bytes(dimension) <= HASHED_BYTES_PER_TASK * partitions
+        if hashed and estimated_bytes(dimension) > HASHED_BYTES_PER_TASK * partitions:
+            hashed, needed = False, sorting_tasks(self._source)
+            tasks = needed if needed > partitions else tasks
         if how in ("left_semi", "left_anti"):
             dimension = dimension.select(key).distinct()
         every_salt = F.explode(F.sequence(F.lit(0), self._salts(key) - 1))

@@ -129,6 +129,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Unlike their own estimate, a join does not inflate it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+
+
 def is_shuffled(rows: DataFrame) -> bool:
     """Whether computing ``rows`` takes a shuffle. Runs no job."""
     pending = [rows._jdf.queryExecution().executedPlan()]
@@ -155,9 +161,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Large inputs have splits enough, and are returned as they are.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(n).stats().sizeInBytes() for n in range(inputs.size()))
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     return rows.repartition(cores) if SMALLEST_SPLIT_BYTES / 8 < size < SMALLEST_SPLIT_BYTES * cores / 2 else rows
 
 

@@ -195,3 +195,15 @@ def test_quoted_text_that_looks_like_a_missing_key_still_loads(spark, warehouse,
     write_csv(tracks, str(tmp_path / "tracks.csv"))
     assert load.load_table(warehouse, DIM_TRACK, str(tmp_path / "tracks.csv")).status == load.LOADED
     assert rows(warehouse.table(DIM_TRACK.name)) == rows(tracks)
+
+
+def test_plays_are_merged_with_large_dimensions_in_tasks_of_a_fixed_size(
+    spark, awkward_folder, monkeypatch, first_stored
+):
+    expected = rows(first_stored(insights, "decomposition_best_path"))
+    size = grouping.estimated_bytes(read_table(spark, awkward_folder, "plays"))
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(grouping, "SORTED_BYTES_PER_TASK", size / 10.5, raising=False)
+    cells = first_stored(insights, "decomposition_best_path")
+    assert set(exchanges(cells)[1:]) == {f"hashpartitioning({key}, _salt, 11)" for key in ("track_id", "user_id")}
+    assert rows(cells) == expected
