@@ -207,3 +207,12 @@ def test_plays_are_merged_with_large_dimensions_in_tasks_of_a_fixed_size(
     cells = first_stored(insights, "decomposition_best_path")
     assert set(exchanges(cells)[1:]) == {f"hashpartitioning({key}, _salt, 11)" for key in ("track_id", "user_id")}
     assert rows(cells) == expected
+
+
+def test_the_tree_sorts_plays_in_more_tasks_as_they_grow(spark, awkward_folder, monkeypatch, query):
+    size = grouping.estimated_bytes(read_table(spark, awkward_folder, "plays"))
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 1)
+    for count in (11, 22):
+        monkeypatch.setattr(grouping, "SORTED_BYTES_PER_TASK", size / (count - 0.5), raising=False)
+        salted = {keys for keys in exchanges(query("decomposition_tree")) if "_salt" in keys}
+        assert salted == {f"hashpartitioning({key}, _salt, {count})" for key in ("track_id", "user_id")}
