@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import count_plays, count_where, percent, ratio, sums
-from playmetrics.operators.grouping import factor_values, tally
+from playmetrics.operators.grouping import factor_values
 from playmetrics.schemas import INTEGER, NUMBER, TEXT, record
 from playmetrics.session import materialize, small_table
 
@@ -19,6 +19,8 @@ SEGMENT_FACTORS = ("country", "is_frontline", "is_subscriber", "main_genre", "pl
 INFLUENCE_FACTORS = (*SEGMENT_FACTORS, "listen_hour")
 INFLUENCE_TARGETS = ("is_skipped", "is_liked")
 DRILL_PATH = ("stream_source", "main_genre", "country")
+# Each further factor that plays are counted by multiplies the cells that a task holds.
+FACTORS_PER_CELL = 4
 
 _PATH_STEP = record(step_no=INTEGER, factor=TEXT, factor_value=TEXT, streams=INTEGER, skip_rate_pct=NUMBER)
 
@@ -75,8 +77,17 @@ def key_influencers(
     factors: Sequence[str] = INFLUENCE_FACTORS,
     min_support: int = 100,
 ) -> DataFrame:
-    """The attribute values that most raise the chance of each target flag, from one pass over the plays."""
-    return rank_influencers(influence_counts(tally(rows, *factors, *targets), targets, factors), min_support)
+    """The attribute values that most raise the chance of each target flag, from one pass over the plays.
+
+    Factors are judged one by one, so plays are counted by a few at a time and never by the combination of all.
+    """
+    groups = [factors[start : start + FACTORS_PER_CELL] for start in range(0, len(factors), FACTORS_PER_CELL)]
+    cells = rows.groupingSets([[*group, *targets] for group in groups], *factors, *targets).agg(
+        F.array(*[F.when(F.grouping(name) == 0, name) for name in factors]).alias("counted_by"),
+        F.count("*").alias("streams"),
+    )
+    counts = influence_counts(cells, targets, factors, by=["counted_by"])
+    return rank_influencers(counts.where(F.array_contains("counted_by", F.col("factor"))), min_support)
 
 
 def decomposition_tree(

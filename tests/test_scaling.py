@@ -216,3 +216,13 @@ def test_the_tree_sorts_plays_in_more_tasks_as_they_grow(spark, awkward_folder,
         monkeypatch.setattr(grouping, "SORTED_BYTES_PER_TASK", size / (count - 0.5), raising=False)
         salted = {keys for keys in exchanges(query("decomposition_tree")) if "_salt" in keys}
         assert salted == {f"hashpartitioning({key}, _salt, {count})" for key in ("track_id", "user_id")}
+
+
+def test_influencers_are_not_counted_by_every_combination_of_factors(spark):
+    digits = {name: F.floor(F.col("id") / 3**n) % 3 for n, name in enumerate(insights.INFLUENCE_FACTORS)}
+    plays = spark.range(3**7).withColumns({name: F.nullif(digit, F.lit(2)) for name, digit in digits.items()})
+    with mock.patch.object(insights, "influence_counts", wraps=insights.influence_counts) as counts:
+        found = insights.key_influencers(plays.withColumn("is_skipped", digits["country"] > 0), ["is_skipped"])
+    assert counts.call_args.args[0].count() == 3**4 + 2 * 3**3
+    by_country = rows(found.where("factor = 'country'"), "factor_value", "support", "rate_inside", "rate_outside")
+    assert by_country == [("0", 3**6, 0.0, 1.0), ("1", 3**6, 1.0, 0.5)]
