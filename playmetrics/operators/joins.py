@@ -28,6 +28,8 @@ FEWEST_SAMPLED_ROWS = 4
 SALTS_PER_PARTITION = 4
 # The stored bytes of a dimension that one task may hold as a hash table, which cannot spill.
 HASHED_BYTES_PER_TASK = 8 * 2**20
+# A narrow row takes about 100 bytes in a hash table, even if its file packs it into one.
+MOST_BROADCAST_ROWS = 4_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -114,7 +116,8 @@ class Lookups:
 
         ``hashed`` is for dimensions much smaller than the facts. A task then holds its share of the dimension,
         if that fits, and streams its facts past it instead of sorting them. If it does not fit, the facts are
-        sorted in tasks of a fixed size.
+        sorted in tasks of a fixed size. As a small file can hold millions of rows, such a dimension is counted
+        before it is broadcast, and shared out over enough tasks instead if it has too many.
 
         With ``tasks``, the facts are dealt out by key to so many tasks even if the dimension is broadcast. Sums per
         key then take a group in one task rather than in all of them.
@@ -125,14 +128,16 @@ class Lookups:
         def dealt(rows: DataFrame) -> DataFrame:
             return rows.repartition(tasks, key, "_salt") if tasks else rows
 
-        if fits_broadcast(dimension):
+        few_bytes = fits_broadcast(dimension)
+        needed = math.ceil(dimension.count() / MOST_BROADCAST_ROWS) if hashed and few_bytes else 1
+        if few_bytes and needed <= 1:
             facts = dealt(self._salted(facts, key)).drop("_salt") if tasks else facts
             return facts.join(F.broadcast(dimension), key, how)
 
         partitions = tasks or shuffle_partitions(facts.sparkSession)
-        if hashed and estimated_bytes(dimension) > HASHED_BYTES_PER_TASK * partitions:
+        if hashed and not few_bytes and estimated_bytes(dimension) > HASHED_BYTES_PER_TASK * partitions:
             hashed, needed = False, sorting_tasks(self._source)
-            tasks = needed if needed > partitions else tasks
+        tasks = needed if needed > partitions else tasks
         if how in ("left_semi", "left_anti"):
             dimension = dimension.select(key).distinct()
         every_salt = F.explode(F.sequence(F.lit(0), self._salts(key) - 1))

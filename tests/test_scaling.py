@@ -12,12 +12,24 @@ from playmetrics.functions.csv_text import inferred_type
 from playmetrics.models import pair_tiles, propensity
 from playmetrics.operators import audience, breakouts, co_listening, engagement, grouping, insights, joins, staging
 from playmetrics.plans import load
-from playmetrics.queries import all_queries
+from playmetrics.queries import all_queries, sql_definition
 from playmetrics.schemas import DIM_TRACK, FACT
 from playmetrics.sources.csv_files import write_csv
 from playmetrics.sources.parquet_files import read_table, read_tables
 from playmetrics.sources.warehouse import FACT_LAYOUT
-from tests.support import HEADER, assert_close, day, physical_plan, play, rows, settings, table, track
+from tests.support import (
+    HEADER,
+    add_files,
+    assert_close,
+    assert_matches_sql,
+    day,
+    physical_plan,
+    play,
+    rows,
+    settings,
+    table,
+    track,
+)
 
 
 def exchanges(result):
@@ -226,3 +238,21 @@ def test_influencers_are_not_counted_by_every_combination_of_factors(spark):
     assert counts.call_args.args[0].count() == 3**4 + 2 * 3**3
     by_country = rows(found.where("factor = 'country'"), "factor_value", "support", "rate_inside", "rate_outside")
     assert by_country == [("0", 3**6, 0.0, 1.0), ("1", 3**6, 1.0, 0.5)]
+
+
+@pytest.mark.parametrize(("most_rows", "count"), [(200, 8), (20, 15)])
+def test_the_tree_shares_out_many_listeners_however_small_their_file(spark, tmp_path, monkeypatch, most_rows, count):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", most_rows, raising=False)
+    users = [*range(310), None, *[7] * 300]
+    folder = add_files(
+        tmp_path,
+        plays=[play(user_id=user, track_id=track_id) for user in users for track_id in (1, 2, 3, None)],
+        tracks=[track(1), track(2), track(2, main_genre="Folk")],
+        listeners=[{"user_id": user, "country": ("US", "BR", None)[user % 3]} for user in range(300)],
+    )
+    assert joins.fits_broadcast(read_table(spark, folder, "listeners"))
+    tree = all_queries()["decomposition_tree"](spark, folder)
+    kinds = re.findall(r"(\w+Join) \[(\w+)#", physical_plan(tree))
+    assert kinds == [("ShuffledHashJoin", "user_id"), ("BroadcastHashJoin", "track_id")]
+    assert {keys for keys in exchanges(tree) if "_salt" in keys} == {f"hashpartitioning(user_id, _salt, {count})"}
+    assert_matches_sql(tree, sql_definition("decomposition_tree"), folder)
