@@ -8,14 +8,14 @@ import pytest
 from playmetrics.cli import main
 from playmetrics.plans.end_to_end import validate_load_build
 from playmetrics.plans.export import export_sample, export_star
-from playmetrics.plans.load import create_star_schema, load_star
+from playmetrics.plans.load import create_star_schema, load_star, load_table
 from playmetrics.plans.marts import DISCOVERY_MART, build_marts
-from playmetrics.schemas import PLAY_FIELDS, STAR_TABLES
+from playmetrics.schemas import DIM_PLATFORM, FACT, PLAY_FIELDS, STAR_TABLES
 from playmetrics.sources.catalog import scan_table, unique_namespace
-from playmetrics.sources.csv_files import sample_path
+from playmetrics.sources.csv_files import csv_path, sample_path
 from playmetrics.sources.parquet_files import read_table
 from playmetrics.sources.warehouse import Warehouse
-from tests.support import HEADER, add_files, calendar_days, day, file_lines, play, rows, table, track
+from tests.support import HEADER, add_files, calendar_days, day, file_lines, play, rows, rows_read, table, track
 
 HEALTHY = [play(stream_source="Algorithmic", is_skipped=True)] * 5 + [play(stream_source="Editorial")] * 15
 
@@ -72,6 +72,38 @@ def test_a_refused_file_leaves_the_earlier_table(warehouse, healthy, keyless, tm
     assert [warehouse.table(star.name).count() for star in STAR_TABLES] == [2, 1, 31, 20]
 
 
+@pytest.mark.parametrize(("last", "reads"), [(",keyless", 1), ('2,"two\nlines"', 2)], ids=["refused", "stitched"])
+def test_a_second_load_reads_only_what_it_writes_and_counts(spark, warehouse, tmp_path, last, reads):
+    file, loaded = tmp_path / "platforms.csv", {}
+    file.write_text("header\n" + "1,plain\n" * 99 + last)
+    load_table(warehouse, DIM_PLATFORM, str(file), strict=False, loaded=loaded)
+    assert rows_read(spark, lambda: load_table(warehouse, DIM_PLATFORM, str(file), loaded=loaded)) == 100 * reads
+
+
+@pytest.mark.parametrize(
+    ("records", "modes", "expected"),
+    [
+        ("", (False, True), [("loaded", 0, 0), ("loaded", 0, 0)]),
+        ("1,a\n1,a\n1,\n", (False, True), [("loaded", 0, 3), ("loaded", 0, 3)]),
+        ('1,a\n,\n,\n"",b\n', (False, True), [("loaded", 0, 4), ("rejected", 3, 4)]),
+        ('1,a\n,\n,\n"",b\n', (True, False), [("rejected", 3, 0), ("loaded", 0, 4)]),
+        # A deliberately damaged record, made up for the test.
+        ("1,a\n,b\nx,c\n", (False, True), [("rejected", 1, 0), ("rejected", 2, 0)]),
+        ("1,a\n,b\nx,c\n", (True, False), [("rejected", 2, 0), ("rejected", 1, 0)]),
+    ],
+)
+def test_repeated_loads_each_get_their_own_verdict(warehouse, tmp_path, records, modes, expected):
+    file, loaded = tmp_path / "platforms.csv", {}
+    file.write_text(f"header\n{records}")
+    assert [load_table(warehouse, DIM_PLATFORM, str(file), strict, loaded)[1:] for strict in modes] == expected
+
+
+def test_every_missing_key_of_a_loaded_fact_counts_against_a_strict_load(target, deliver):
+    folder, loaded = deliver([play(), play(), {}, *(play(**{key: None}) for key in FACT.required)]), {}
+    results = [load_table(target.raw, FACT, csv_path(folder, FACT), strict, loaded)[1:] for strict in (False, True)]
+    assert results == [("loaded", 0, 7), ("rejected", 5, 7)]
+
+
 def test_the_sample_loads_in_place_of_the_fact(spark, warehouse, healthy, tmp_path):
     sample = export_sample(table(spark, "plays", [play(user_id=n) for n in range(30)]), str(tmp_path), seed=1)
     load_star(warehouse, healthy, sample_path(str(tmp_path)))
