@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.operators.grouping import task_count, top_per_group
 from playmetrics.operators.joins import lookup
-from playmetrics.session import materialize, shipped, shuffle_partitions
+from playmetrics.session import materialize, observed, shipped, shuffle_partitions
 
 # These bound a task's memory: the basket entries sent to one tile, and the additions done in one step.
 TILE_ENTRIES = 2_000_000
@@ -122,12 +122,20 @@ def _best_partners(own: _Pieces, other: _Pieces, copies: np.ndarray, k: int, min
         )
 
 
-def _block_count(sizes: DataFrame) -> int:
-    """Enough blocks to keep a tile near ``TILE_ENTRIES`` and to give every core a tile."""
+def _basket_sizes(members: DataFrame) -> tuple[DataFrame, float, float]:
+    """In one pass, the ``count`` of each large basket's tracks, and the sums of all baskets' sizes and squares."""
     size = F.col("count").cast("double")
-    entries, squares = sizes.agg(F.sum(size), F.sum(size * size)).fillna(0).first()
+    sizes, totals = observed(members.groupBy(*_BASKET).count(), F.sum(size), F.sum(size * size))
+    # With a nearly empty file per task, the few large baskets would look too big for a broadcast.
+    large = materialize(sizes.where(size > TRACKS_PER_LANE).hint("rebalance"))
+    entries, squares = totals()
+    return large, entries or 0, squares or 0
+
+
+def _block_count(entries: float, squares: float, cores: int) -> int:
+    """Enough blocks to keep a tile near ``TILE_ENTRIES`` and to give every core a tile."""
     for_memory = min(2 * entries / TILE_ENTRIES, math.sqrt(2 * squares / TILE_ENTRIES))
-    return math.ceil(max(for_memory, math.sqrt(2 * sizes.sparkSession.sparkContext.defaultParallelism)))
+    return math.ceil(max(for_memory, math.sqrt(2 * cores)))
 
 
 def paired_pieces(members: DataFrame, sizes: DataFrame, blocks: int) -> DataFrame:
@@ -135,7 +143,7 @@ def paired_pieces(members: DataFrame, sizes: DataFrame, blocks: int) -> DataFram
 
     An ordinary basket is one row, whose pieces are paired without a shuffle. A large basket has a pair of pieces
     for almost every tile, so it is joined in several lanes. Each takes some of the left pieces and all right ones.
-    ``sizes`` has the ``count`` of each basket's tracks.
+    ``sizes`` has the ``count`` of each basket's tracks, and may leave out the ordinary ones.
     """
     basket, lanes = F.xxhash64(*_BASKET).alias("basket"), F.col("lanes")
     large = sizes.where(F.col("count") > TRACKS_PER_LANE).groupBy(basket)
@@ -150,7 +158,7 @@ def paired_pieces(members: DataFrame, sizes: DataFrame, blocks: int) -> DataFram
 
     reached = F.array_distinct(F.transform("entries.track_id", block_of))
     gathered = materialize(
-        lookup(members.select("*", basket), materialize(large), "basket", hashed=True)
+        lookup(members.select("*", basket), large, "basket", hashed=True)
         .groupBy(*_BASKET, "lanes", F.when(lanes.isNotNull(), block_of(F.col("track_id"))).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("baskets", "track_id"))).alias("entries"))
         .where(lanes.isNotNull() | (F.size("entries") > 1))
@@ -193,12 +201,13 @@ def co_listened_tracks(plays: DataFrame, k: int = 10, min_shared: int = 2) -> Da
 
     members = materialize(plays.where(~F.col("is_skipped")).select(*_BASKET, "track_id").dropna().distinct())
     frequent = members.groupBy("track_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)
-    sizes = materialize(members.groupBy(*_BASKET).count())
+    sizes, *size_totals = _basket_sizes(members)
     spark, low, high = plays.sparkSession, F.col("low_block"), F.col("high_block")
-    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism, task_count(sizes))
-    entries = lookup(members, frequent, "track_id", "inner", hashed=True)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(shuffle_partitions(spark), 2 * cores, task_count(members.select(*_BASKET)))
+    entries = lookup(members, materialize(frequent), "track_id", "inner", hashed=True, of_counts=True)
     candidates = (
-        _with_copies(paired_pieces(entries, sizes, _block_count(sizes)))
+        _with_copies(paired_pieces(entries, sizes, _block_count(*size_totals, cores)))
         # A tile's work is not in proportion to its bytes, so tiles are dealt out in turn, not packed by size.
         .withColumn("task", ((high / 2 * (high + 1) + low) % tasks).cast("int"))
         .repartitionById(tasks, "task")

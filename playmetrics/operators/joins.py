@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark import StorageLevel
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmetrics.functions.measures import sums
 from playmetrics.operators.grouping import sorting_tasks
-from playmetrics.session import estimated_bytes, is_shuffled, shuffle_partitions
+from playmetrics.session import estimated_bytes, is_shuffled, observed, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.02
 # A key that the sample shows less often than this has too few rows to matter, whatever its share.
@@ -62,25 +62,32 @@ def join_counted(
     return rows.groupBy(*rows.drop(*totals).columns).agg(*sums(*totals)).join(dimension, key, how)
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> dict:
+def find_hot_keys(rows: DataFrame, key: str, per_key: DataFrame | None = None) -> dict:
     """The non-null keys that would fill half a shuffle partition or more, each with its share of the rows.
 
     There are at most two per partition. They are counted in a sample of that one column: the answer only
-    decides how work is spread, and a missed or a needless key never changes a result.
+    decides how work is spread, and a missed or a needless key never changes a result. The rows are not
+    read at all if their number is already known ``per_key``, as a table of the key and its count.
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(F.col(key).alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
-    # Two more rows make room for the null key and the grand total, which comes first.
-    largest = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS).orderBy(F.desc("count")).take(most + 2)
-    shares = {value: count / largest[0]["count"] for value, count in largest if value is not None}
+    if per_key is None:
+        counts = rows.select(F.col(key).alias("key")).sample(HOT_KEY_SAMPLE, seed=0).rollup("key").count()
+        # Two more rows make room for the null key and the grand total, which comes first.
+        largest = counts.where(F.col("count") >= FEWEST_SAMPLED_ROWS).orderBy(F.desc("count")).take(most + 2)
+        total = largest[0]["count"] if largest else 0
+    else:
+        counts, totals = observed(per_key.toDF("key", "count"), F.sum("count"))
+        largest = counts.orderBy(F.desc("count")).take(most)
+        (total,) = totals()
+    shares = {value: count / total for value, count in largest if value is not None}
     return {value: share for value, share in shares.items() if share * most >= 1}
 
 
-def _salt_count(rows: DataFrame, key: str) -> Column:
+def _salt_count(rows: DataFrame, key: str, per_key: DataFrame | None = None) -> Column:
     """Into how many parts each key is split: a hot key by its share, the null key fully, and others not at all."""
     full = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     keys_by_count = defaultdict(list)
-    for value, share in find_hot_keys(rows, key).items():
+    for value, share in find_hot_keys(rows, key, per_key).items():
         keys_by_count[2 ** math.ceil(math.log2(share * full))].append(value)
     salts = F.when(F.col(key).isNull(), full)
     for count, values in keys_by_count.items():
@@ -93,11 +100,15 @@ class Lookups:
 
     Hot keys are looked for in ``source``, and once per key. A chain of joins therefore never has to
     run its first link just to plan the second. Inputs must be read in a repeatable order, as files are.
+
+    ``counts`` has, by key, those dimensions that only count the source's rows per key. They show the hot keys
+    without a scan of the source. As they grow with it, its size decides how they are joined.
     """
 
-    def __init__(self, source: DataFrame):
+    def __init__(self, source: DataFrame, counts: Mapping[str, DataFrame] | None = None):
         self._source = source
-        self._salts = cache(lambda key: _salt_count(source, key))
+        self._counts = counts = counts or {}
+        self._salts = cache(lambda key: _salt_count(source, key, counts.get(key)))
 
     def join(
         self,
@@ -128,14 +139,15 @@ class Lookups:
         def dealt(rows: DataFrame) -> DataFrame:
             return rows.repartition(tasks, key, "_salt") if tasks else rows
 
-        few_bytes = fits_broadcast(dimension)
+        sized_by = self._source if dimension is self._counts.get(key) else dimension
+        few_bytes = fits_broadcast(sized_by)
         needed = math.ceil(dimension.count() / MOST_BROADCAST_ROWS) if hashed and few_bytes else 1
         if few_bytes and needed <= 1:
             facts = dealt(self._salted(facts, key)).drop("_salt") if tasks else facts
             return facts.join(F.broadcast(dimension), key, how)
 
         partitions = tasks or shuffle_partitions(facts.sparkSession)
-        if hashed and not few_bytes and estimated_bytes(dimension) > HASHED_BYTES_PER_TASK * partitions:
+        if hashed and not few_bytes and estimated_bytes(sized_by) > HASHED_BYTES_PER_TASK * partitions:
             hashed, needed = False, sorting_tasks(self._source)
         tasks = needed if needed > partitions else tasks
         if how in ("left_semi", "left_anti"):
@@ -175,9 +187,11 @@ class RepeatedLookups(Lookups):
             arranged.unpersist()
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hashed: bool = False) -> DataFrame:
-    """A single join of ``Lookups``."""
-    return Lookups(facts).join(facts, dimension, key, how, hashed)
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hashed: bool = False, of_counts: bool = False
+) -> DataFrame:
+    """A single join of ``Lookups``. A dimension ``of_counts`` has just the key and its number of facts."""
+    return Lookups(facts, {key: dimension} if of_counts else None).join(facts, dimension, key, how, hashed)
 
 
 def suppliers(plays: DataFrame, attributes: Iterable[str], dimensions: Iterable[DataFrame]) -> list[DataFrame]:

@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmetrics.operators import co_listening
-from tests.support import assert_close, day, play, settings, table
+from playmetrics.sources.parquet_files import read_table
+from tests.support import add_files, assert_close, day, play, rows, rows_read, settings, table
 
 
 def by_brute_force(baskets, k):
@@ -72,3 +73,29 @@ def test_the_pieces_of_a_giant_basket_are_paired_in_many_tasks(spark, without_br
     entries = [task[1] for task in tasks]
     assert sum(entries) > 6000 * 299
     assert max(entries) < 0.12 * sum(entries)
+
+
+def test_basket_sizes_and_hot_tracks_are_found_without_rereading(spark, tmp_path):
+    records = [play(user_id=user, track_id=(user + n) % 20) for user in range(1000) for n in range(2)]
+    plays = read_table(spark, add_files(tmp_path, plays=records), "plays")
+    # The list of large baskets fits this, but the entries do not.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        read = rows_read(spark, lambda: co_listening.co_listened_tracks(plays).collect())
+    # The plays once, the entries and the gathered baskets three times each, and the counts per track twice.
+    assert read <= 2000 + 3 * 2000 + 3 * 1000 + 2 * 20
+
+
+@pytest.mark.parametrize(("counts", "stored"), [([1, 3, 64], []), ([1, 3, 65], [(65,)])])
+def test_all_baskets_are_measured_but_only_large_ones_are_stored(spark, counts, stored):
+    members = [play(user_id=user, track_id=n) for user, count in enumerate(counts) for n in range(count)]
+    large, entries, squares = co_listening._basket_sizes(table(spark, "plays", members))
+    assert (rows(large, "count"), entries, squares) == (stored, sum(counts), sum(count**2 for count in counts))
+
+
+def test_repeats_skips_and_missing_keys_change_no_neighbours(spark, without_broadcasts):
+    heard = [play(user_id=user, track_id=track_id) for user in (1, 1, 2) for track_id in (1, 2)] + [play(user_id=3)]
+    faults = [{"user_id": None}, {"track_id": None}, {"listen_date": None}, {"is_skipped": None}, {"is_skipped": True}]
+    ignored = [play(user_id=user, track_id=n) | fault for fault in faults for user in (4, 5) for n in (1, 2)]
+    found = co_listening.co_listened_tracks(table(spark, "plays", heard + ignored))
+    assert rows(found) == [(1, 1, 2, 2, 2 / 3), (2, 1, 1, 2, 2 / 3)]
+    assert rows(co_listening.co_listened_tracks(table(spark, "plays", ignored))) == []

@@ -43,6 +43,16 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, wi
         assert largest_share(lookup(arrange(facts), dimension, "key")) < 0.3
 
 
+def test_counts_show_the_hot_keys_without_a_scan_of_the_facts(spark, facts, without_broadcasts):
+    counts = facts.groupBy("key").count()
+    unreadable = facts.select(F.raise_error("read").cast("long").alias("key"))
+    assert find_hot_keys(unreadable, "key", counts) == {7: pytest.approx(1 / 3, abs=0.001)}
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(facts, counts, "key", hashed=True, of_counts=True)
+        assert rows(joined) == rows(facts.join(counts, "key", "left"))
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.3 * 24_000
+
+
 def test_what_counts_as_hot_follows_the_number_of_partitions(spark):
     skewed = spark.range(400_000).select(F.when(F.col("id") % 1000 == 0, -1).otherwise(F.col("id")).alias("key"))
     assert find_hot_keys(skewed, "key") == {}
